@@ -17,5 +17,9 @@ class TrainingDataError(RiskloomError):
     """The rows given cannot train a classifier."""
 
 
+class CheckpointError(RiskloomError):
+    """A stream's checkpoint does not belong to the output that it is writing to."""
+
+
 class ConcurrentWriteError(RiskloomError):
     """Another writer changed a table while this one was preparing its change."""

@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -26,6 +26,11 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({(moment - EPOCH) // MICROSECOND}L)"
 
 
+def utc_date(moment: datetime) -> date:
+    """The UTC date of a timezone-aware moment."""
+    return moment.astimezone(UTC).date()
+
+
 def from_micros(micros: int) -> datetime:
     """The moment that lies so many microseconds after the epoch."""
     return EPOCH + micros * MICROSECOND

@@ -2,97 +2,108 @@
 
 ``from_json`` alone is too forgiving for a fraud system: it ignores text after the closing brace,
 reads a number as a name, and cannot say why a field is null. Reading the fields as VARIANT keeps
-their JSON types and settles all that, at three times the cost. So a payload in the producer's own
-layout, which a pattern proves well formed and well typed, goes straight to ``from_json``, and only
-the others take the careful way.
+their JSON types and settles all that, at several times the cost. So every payload is first read
+with the transaction schema, and only those where that reading is in doubt are read again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from riskloom.functions.sql import finite, let, struct
-from riskloom.schemas import LABELS, REQUIRED_FIELDS, TRANSACTION, TRANSACTION_TYPES, ddl
+from pyspark.sql import DataFrame
 
-NOT_OBJECT = "not_object"
-BAD_STEP = "bad_step"
+from riskloom.functions import csv_record
+from riskloom.functions.sql import finite, with_columns, with_columns_once
+from riskloom.schemas import TEXT_FIELDS, TRANSACTION, ddl
 
-_TOKENS = {
-    "int": r"-?(?:0|[1-9]\d{0,8}+)",
-    "double": r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?+(?:[eE][+-]?\d\d?+)?+",
-    "string": r'"[ !#-\[\]-~]*+"',
-}
+# The columns that `with_parsed` adds. For a JSON object one of them is set, otherwise neither.
+TYPED = "_typed"
+MEMBERS = "_members"
+IS_OBJECT = f"({TYPED} IS NOT NULL OR {MEMBERS} IS NOT NULL)"
 
+_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
+# The characters with which a JSON value other than a string or an object can begin.
+_BARE_VALUE_STARTS = "0123456789+-[tfNI"
+# How the names of the VARIANT types begin that each declared type accepts.
+_JSON_TYPES = {"int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
 
-def _plain_layout(type_token: str) -> str:
-    tokens = {name: _TOKENS[kind] for name, kind in TRANSACTION.items()} | {"type": type_token}
-    required = ", ?+".join(f'"{name}": ?+{tokens[name]}' for name in REQUIRED_FIELDS)
-    optional = "".join(f'(?:, ?+"{name}": ?+(?:null|{tokens[name]}))?+' for name in LABELS)
-    return rf"\A\{{{required}{optional}\}}\z"
 
+def with_parsed(rows: DataFrame, payload: str, fields: Collection[str]) -> DataFrame:
+    """Read the given transaction fields from a column of JSON text or bytes.
 
-def is_plain(text: str) -> str:
-    """True for a well-typed payload in the producer's layout. False proves nothing."""
-    return f"{text} RLIKE r'{_plain_layout(_TOKENS['string'])}'"
+    ``TYPED`` holds them with their declared types if the payload is certainly a well-typed object.
+    For any other complete object, ``MEMBERS`` holds them as VARIANTs.
+    """
+    text = f"string({payload})"
+    schema = ddl({name: TRANSACTION[name] for name in fields} | {"damaged": "string"})
+    first = with_columns(rows, _first=f"from_json({text}, '{schema}', {_STRICT})")
+    judged = with_columns(first, _certain=_is_certain("_first", payload, fields))
+    second = with_columns(judged, _second=f"if(_certain, NULL, {_framed(text, fields)})")
+    whole = f"_second.damaged IS NULL AND get(_second.items, 1).marker = {_marker(text)}"
+    parsed = with_columns_once(
+        second,
+        **{
+            TYPED: "if(_certain, _first, NULL)",
+            MEMBERS: f"if({whole}, get(_second.items, 0), NULL)",
+        },
+    )
+    return parsed.drop("_first", "_certain", "_second")
 
 
-def is_plain_with_known_type(text: str) -> str:
-    """Like :func:`is_plain`, and the type is one of the declared symbols."""
-    symbols = '"(?:' + "|".join(TRANSACTION_TYPES) + ')"'
-    return f"{text} RLIKE r'{_plain_layout(symbols)}'"
+def _is_certain(parsed: str, payload: str, fields: Collection[str]) -> str:
+    """True if the parser met no error, the object ends at the last byte, and names were quoted."""
+    all_but_last_byte = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
+    starts = ", ".join(str(ord(character)) for character in _BARE_VALUE_STARTS)
+    checks = [
+        f"{parsed} IS NOT NULL AND {parsed}.damaged IS NULL",
+        f"NOT contains({all_but_last_byte}, '}}')",
+        f"is_valid_utf8(string({payload}))",
+    ]
+    for name in TEXT_FIELDS:
+        if name in fields:
+            checks.append(f"coalesce(ascii({parsed}.{name}), 0) NOT IN ({starts})")
+    return " AND ".join(checks)
 
 
-def members(text: str) -> str:
-    """The transaction fields as a struct of VARIANTs; null unless the text is one JSON object.
+def _framed(text: str, fields: Collection[str]) -> str:
+    """Parse the text and a marker as an array. The marker comes second only after one value."""
+    members = ", ".join(f"{name}: variant" for name in fields)
+    return f"""from_json(
+        concat('{{"items":[', try_validate_utf8({text}), ',{{"marker":"', {_marker(text)}, '"}}]}}'),
+        'items array<struct<{members}, marker: string>>, damaged string',
+        {_STRICT})"""
 
-    The text is parsed as the first item of an array that ends in a marker. Finding the marker
-    second shows that nothing followed the object.
-    """
-    item = ", ".join(f"{name}: variant" for name in (*TRANSACTION, "end_marker"))
-    framed = f"""from_json(
-        concat('{{"items":[', try_validate_utf8({text}), ',{{"end_marker":1}}]}}'),
-        'items array<struct<{item}>>, damaged string',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged'))"""
-    whole = "j.damaged IS NULL AND size(j.items) = 2 AND get(j.items, 1).end_marker IS NOT NULL"
-    return let("j", framed, f"if({whole}, get(j.items, 0), NULL)")
 
+def _marker(text: str) -> str:
+    """A value that the text cannot contain by design: its own hash."""
+    return f"string(xxhash64({text}))"
 
-def is_absent(member: str) -> str:
-    """True for a member that is missing or JSON null."""
-    return f"({member} IS NULL OR is_variant_null({member}))"
 
+def is_absent(name: str) -> str:
+    """True for a field that is missing or JSON null."""
+    member = f"{MEMBERS}.{name}"
+    return f"({TYPED}.{name} IS NULL AND ({member} IS NULL OR is_variant_null({member})))"
 
-def as_type(member: str, kind: str) -> str:
-    """A member as the declared type, or null if JSON gave it another. NaN is still a number."""
-    json_types = {"int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}[kind]
-    fits = f"schema_of_variant({member}) RLIKE '^({json_types})'"
-    return f"if({fits}, try_cast({member} AS {kind}), NULL)"
 
-
-def typed_fields(json_object: str) -> dict[str, str]:
-    """Per field, its value in :func:`members`; null if missing, mistyped or not finite."""
-    values = {name: as_type(f"{json_object}.{name}", kind) for name, kind in TRANSACTION.items()}
-    return {
-        name: finite(sql) if TRANSACTION[name] == "double" else sql for name, sql in values.items()
-    }
+def member_as(name: str, kind: str) -> str:
+    """A field of ``MEMBERS`` as the given type, or null if JSON gave it another."""
+    member = f"{MEMBERS}.{name}"
+    fits = f"schema_of_variant({member}) RLIKE '^({_JSON_TYPES[kind]})'"
+    return f"if({fits}, try_cast({member} AS {kind}), NULL)"
 
 
-def transaction(text: str) -> str:
-    """The typed transaction as a struct; null unless the text is one complete JSON object."""
-    careful = let("o", members(text), f"if(o IS NULL, NULL, {struct(**typed_fields('o'))})")
-    return f"if({is_plain(text)}, from_json({text}, '{ddl(TRANSACTION)}'), {careful})"
+def declared(name: str) -> str:
+    """A field with its declared type; null if it is absent or mistyped. NaN is still a number."""
+    return f"coalesce({TYPED}.{name}, {member_as(name, TRANSACTION[name])})"
 
 
-def rejection_reason(json_object: str, step: str) -> str:
-    """Why a parsed payload is a dead letter, or null if it is valid. Only ``step`` is required."""
-    return (
-        f"CASE WHEN {json_object} IS NULL THEN '{NOT_OBJECT}'"
-        f" WHEN {step} IS NULL THEN '{BAD_STEP}' END"
-    )
+def field(name: str) -> str:
+    """A field's value; null if it is absent, mistyped or not finite."""
+    return finite(declared(name)) if TRANSACTION[name] == "double" else declared(name)
 
 
-def rejection(text: str) -> str:
-    """The rejection reason straight from the text, for jobs that need none of the fields."""
-    careful = let("o", members(text), rejection_reason("o", as_type("o.step", "int")))
-    return f"if({is_plain(text)}, NULL, {careful})"
+def number(name: str) -> str:
+    """A field as a finite double, whether or not it was quoted; null if it is no such number."""
+    quoted = csv_record.parse_double(member_as(name, "string"))
+    return finite(f"coalesce(double({TYPED}.{name}), {member_as(name, 'double')}, {quoted})")
 
 
 def encode(columns: Iterable[str]) -> str:

@@ -4,6 +4,8 @@ Expressions in this library are SQL text. Catalyst treats them exactly like ``Co
 wide projection reaches the JVM in one call instead of one call per operator.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ def total(number: str, where: str = "true") -> str:
     return f"coalesce(sum(if({where}, {number}, NULL)), 0)"
 
 
+def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
+    """A window clause; without keys, the window spans all rows."""
+    partition_by = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    order_by = f"ORDER BY {order}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"
+
+
 def struct(**fields: str) -> str:
     """A struct with the given named fields."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
@@ -55,6 +64,10 @@ def rows_of(*structs: str) -> str:
     return f"inline(array({', '.join(structs)}))"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and give it a name inside ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def with_columns_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it. It
+    cannot do that with the output of a generator.
+    """
+    return rows.selectExpr("*", rows_of(struct(**expressions)))

@@ -3,9 +3,11 @@
 from riskloom.functions.sql import share, total
 
 # Metrics over the columns made by `outcomes`; each is 0 when its denominator is.
-PRECISION = share("tp", "tp + fp")
-RECALL = share("tp", "tp + fn")
-F1 = share("2 * tp", "2 * tp + fp + fn")
+RATES = {
+    "precision": share("tp", "tp + fp"),
+    "recall": share("tp", "tp + fn"),
+    "f1": share("2 * tp", "2 * tp + fp + fn"),
+}
 FALSE_POSITIVE_RATE = share("fp", "fp + tn")
 
 

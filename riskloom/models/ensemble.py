@@ -1,5 +1,7 @@
 """A boosted-tree model, and its evaluation on batches of rows."""
 
+import functools
+import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -73,9 +75,8 @@ def margin_function(model: Model, staged: bool = False) -> Callable[[np.ndarray]
         result = np.empty((count, trees) if staged else count)
         for start in range(0, count, chunk_rows):
             chunk = slice(start, start + chunk_rows)
-            reached, *others = (masks.take(bins[chunk], axis=0) for masks, bins in lookups)
-            for possible in others:
-                reached &= possible
+            possible = (masks.take(bins[chunk], axis=0) for masks, bins in lookups)
+            reached = functools.reduce(operator.iand, possible)
             leaves = leaf_values.take(word_starts + np.bitwise_count(reached - np.uint64(1)))
             result[chunk] = leaves.cumsum(axis=1)[:, last_words] if staged else leaves.sum(axis=1)
         return result + base_margin

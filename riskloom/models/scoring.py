@@ -18,6 +18,7 @@ from riskloom.models.ensemble import Model, margin_function
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"
+CHALLENGER_SHARE = 0.2
 
 
 class Scorer:
@@ -30,12 +31,12 @@ class Scorer:
         def tree_margin(*columns: pa.Array) -> pa.Array:
             choice, *features = (column.to_numpy(zero_copy_only=False) for column in columns)
             matrix = np.array(features, dtype=np.float64)
-            incomplete = np.isnan(matrix).any(axis=0)
+            unscored = np.isnan(matrix).any(axis=0) | (choice < 0)
             result = np.zeros(len(choice))
             for index, margins in enumerate(functions):
-                rows = np.flatnonzero((choice == index) & ~incomplete)
+                rows = np.flatnonzero((choice == index) & ~unscored)
                 result[rows] = margins(matrix.take(rows, axis=1))
-            return pa.array(result, mask=incomplete)
+            return pa.array(result, mask=unscored)
 
         self._udf = tree_margin
 
@@ -43,7 +44,7 @@ class Scorer:
         """A row's margin, null if a feature is.
 
         ``replace`` feeds other values in place of feature columns. ``choice`` is the position of
-        the one model that scores the row.
+        the one model that scores the row, or -1 to leave it unscored.
         """
         inputs = [(replace or {}).get(name, name) for name in FEATURES]
         return self._udf(F.expr(choice), *inputs)
@@ -51,7 +52,7 @@ class Scorer:
 
 def probability(margin: str) -> str:
     """The fraud probability that a margin stands for."""
-    return f"1 / (1 + exp(-{margin}))"
+    return f"(1 / (1 + exp(-{margin})))"
 
 
 def staged_margins(model: Model) -> Column:
@@ -69,7 +70,8 @@ def staged_margins(model: Model) -> Column:
 
 def score(transactions: DataFrame, model: Model) -> DataFrame:
     """Add the features, ``model_version`` and ``fraud_probability`` (null if a feature is)."""
-    rows = with_features(transactions, model.type_mapping).withColumn("_margin", Scorer(model).margin())
+    features = with_features(transactions, model.type_mapping)
+    rows = features.withColumn("_margin", Scorer(model).margin())
     return with_columns(
         rows, model_version=f"{model.version}L", fraud_probability=probability("_margin")
     ).drop("_margin")

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -12,6 +12,7 @@ from riskloom.errors import TrainingDataError
 from riskloom.functions.features import FEATURES, LABELLED, SCORABLE, require_inputs, with_features
 from riskloom.functions.sql import double, named
 from riskloom.models.ensemble import Model, Node
+from riskloom.operators.ordered import with_preceding
 from riskloom.sources.workspace import run_folder, task_slots
 
 # A model carries its type dictionary to every task, so its size is checked against this bound.
@@ -34,13 +35,15 @@ class TrainingSettings:
     seed: int = 42
 
 
+STANDARD = TrainingSettings()
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model, not yet registered, with the facts of its training."""
 
     model: Model
-    fitted_rows: int
-    scale_pos_weight: float
+    parameters: Mapping[str, float | int]
 
 
 def type_dictionary(transactions: DataFrame, order: str) -> DataFrame:
@@ -48,10 +51,15 @@ def type_dictionary(transactions: DataFrame, order: str) -> DataFrame:
 
     Types are numbered from 0 by first appearance, so later rows never change an existing code.
     """
-    firsts = transactions.where("type IS NOT NULL").groupBy(*named(code="type"))
-    return firsts.agg(*named(first_seen=f"min({order})")).selectExpr(
-        "code", "row_number() OVER (ORDER BY first_seen, code) - 1 AS idx", "first_seen"
+    types = transactions.where("type IS NOT NULL").groupBy(*named(code="type"))
+    numbered = with_preceding(
+        types.agg(*named(first_seen=f"min({order})")),
+        keys=[],
+        order="first_seen, code",
+        block="shiftright(first_seen, 20)",
+        sums={"earlier": "1"},
     )
+    return numbered.selectExpr("code", "int(earlier) AS idx", "first_seen")
 
 
 def learn_type_mapping(transactions: DataFrame, order: str) -> dict[str, int]:
@@ -99,7 +107,7 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
     folder = run_folder(spark, "boosting")
     fitted = classifier.fit(assembler.transform(examples.repartition(partitions)))
     model = Model(0, 0.0, FEATURES, dict(mapping), export_trees(spark, fitted, folder))
-    return Fit(model, rows, weight)
+    return Fit(model, {**asdict(settings), "fitted_rows": rows, "scale_pos_weight": weight})
 
 
 def export_trees(

@@ -60,6 +60,41 @@ DECISION = {
     "risk_level": "string",
 }
 
+PREDICT_REQUEST = {"request_id": "bigint", "received_at": "timestamp", "body": "string"}
+
+SERVICE_TIMING = {
+    "timing_id": "bigint",
+    "metric": "string",
+    "variant": "string",
+    "started_at": "timestamp",
+    "latency_s": "double",
+    "error_text": "string",
+}
+
+# What a streaming query reports about one micro-batch.
+PROGRESS = {
+    "progress_id": "bigint",
+    "query_name": "string",
+    "run_id": "string",
+    "batch_no": "bigint",
+    "reported_at": "timestamp",
+    "input_rows": "bigint",
+    "input_rows_per_second": "double",
+    "processed_rows_per_second": "double",
+    "batch_duration_ms": "bigint",
+}
+
+# The tables of a data folder that the platform's own services write.
+TABLES = {
+    "ledger_lines": LEDGER_LINE,
+    "tx_messages": MESSAGE,
+    "scored_transactions": SCORED_TRANSACTION,
+    "predict_requests": PREDICT_REQUEST,
+    "container_logs": LOG_LINE,
+    "service_timings": SERVICE_TIMING,
+    "progress_events": PROGRESS,
+}
+
 
 def ddl(fields: Mapping[str, str]) -> str:
     """A layout as the schema string that Spark's readers and ``from_json`` take."""

@@ -4,16 +4,18 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.schemas import ddl
+from riskloom.schemas import TABLES, ddl
 from riskloom.sources.files import Location
-from riskloom.sources.workspace import task_slots
+from riskloom.sources.workspace import run_folder, task_slots
 
-ROW_GROUP_BYTES = 128 << 20
+TASK_BYTES = 128 << 20
+ROW_GROUP_BYTES = 32 << 20
 SMALLEST_TASK_BYTES = 512 << 10
 
 
@@ -22,12 +24,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_path(spark: SparkSession, path: str, spread_by: str | None = None) -> DataFrame:
-    """Read a table. CPU-heavy jobs name an id column in ``spread_by``; see :func:`spread`."""
+def existing_table(spark: SparkSession, path: str) -> Location:
+    """The location of a table that a job cannot do without."""
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"no table at {path}")
-    rows = spark.read.parquet(str(location))
+    return location
+
+
+def read_path(
+    spark: SparkSession,
+    path: str,
+    layout: Mapping[str, str] | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Read a table with the given layout, or with the one in its files.
+
+    CPU-heavy jobs name an id column in ``spread_by``; see :func:`spread`.
+    """
+    location = existing_table(spark, path)
+    reader = spark.read.schema(ddl(layout)) if layout else spark.read
+    rows = reader.parquet(str(location))
     return spread(rows, location, spread_by) if spread_by else rows
 
 
@@ -35,7 +52,7 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
 ) -> DataFrame:
     """Read a named table of a data folder."""
-    return read_path(spark, table_path(data_dir, name), spread_by)
+    return read_path(spark, table_path(data_dir, name), TABLES.get(name), spread_by)
 
 
 def spread(rows: DataFrame, source: Location, column: str) -> DataFrame:
@@ -52,7 +69,7 @@ def spread(rows: DataFrame, source: Location, column: str) -> DataFrame:
 
 def batch_bytes(spark: SparkSession) -> int:
     """The input of one micro-batch while a stream catches up: a few waves of tasks."""
-    return 4 * task_slots(spark) * ROW_GROUP_BYTES
+    return 4 * task_slots(spark) * TASK_BYTES
 
 
 def stream_path(
@@ -60,21 +77,27 @@ def stream_path(
     path: str,
     layout: Mapping[str, str],
     spread_by: str | None = None,
-    files_per_batch: int | None = None,
+    bounded: bool = True,
+    partitioned: bool = False,
 ) -> DataFrame:
-    """Stream a table that grows by files, in micro-batches of bounded size."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise MissingInputError(f"no table at {path}")
-    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", "true")
-    if files_per_batch is None:
+    """Stream a table that grows by files.
+
+    Unless ``bounded``, a micro-batch takes all new files. If ``partitioned``, folder names hold
+    some of the columns.
+    """
+    location = existing_table(spark, path)
+    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", not partitioned)
+    if bounded:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(str(location))
+    rows = reader.parquet(str(location)).selectExpr(*layout)
     return spread(rows, location, spread_by) if spread_by else rows
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a named table of a data folder."""
+    return stream_path(spark, table_path(data_dir, name), TABLES[name])
+
+
 def read_output(spark: SparkSession, path: str, layout: Mapping[str, str]) -> DataFrame:
     """Read what a job has written so far, which may be no file at all."""
     return spark.read.schema(ddl(layout)).parquet(path).selectExpr(*layout)
@@ -86,6 +109,22 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Save an intermediate result in the shared folder and go on from the saved copy.
+
+    This cuts the lineage, survives the loss of executors, and shows the planner the result's true
+    size, by which it decides whether a join may broadcast it.
+    """
+    return write_table(rows, run_folder(rows.sparkSession, name))
+
+
+def counted_scratch_table(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """A :func:`scratch_table` and its number of rows, counted while they are written."""
+    seen = Observation()
+    saved = scratch_table(rows.observe(seen, F.expr("count(*) AS rows")), name)
+    return saved, seen.get["rows"]
+
+
 def small_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], layout: Mapping[str, str]
 ) -> DataFrame:

@@ -6,26 +6,27 @@ up the table. Until that file exists, readers and reruns see the table as it was
 writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.errors import ConcurrentWriteError, MissingInputError
-from riskloom.functions.sql import with_columns
+from riskloom.errors import CheckpointError, ConcurrentWriteError, MissingInputError
+from riskloom.functions.sql import over, with_columns
 from riskloom.sources.files import Location
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """The state of a table. Number 0 stands for a table that has never been written."""
 
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    folders: list[str] = dataclasses.field(default_factory=list)
     batch_id: int = -1
+    keys: list[str] = dataclasses.field(default_factory=list)
 
 
 class VersionedTable:
@@ -42,16 +43,28 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def read(self) -> DataFrame:
-        return self._rows(self._current())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only the given leading partitions."""
+        version = self._current()
+        if partitions is not None:
+            folders = [name for name in version.folders if _partition_of(name) in partitions]
+            version = dataclasses.replace(version, folders=folders)
+        return self._rows(version)
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether this micro-batch has been written before. Only the last one can come again."""
+        last = self._current().batch_id
+        if batch_id < last:
+            raise CheckpointError(f"{self._root} is at batch {last}, but the stream at {batch_id}")
+        return batch_id == last
 
     def partitions(self) -> set[str]:
         """The values of the leading partition column, as they are written in folder names."""
         return {_partition_of(folder) for folder in self._current().folders}
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch_id: int = -1) -> None:
         base = self._current()
-        self._commit(base, rows.schema, self._write(rows))
+        self._commit(base, rows.schema, self._write(rows), batch_id)
 
     def append(self, rows: DataFrame) -> None:
         self.replace(rows, partitions=())
@@ -113,8 +126,8 @@ class VersionedTable:
     ) -> None:
         if self._current().number != base.number:
             raise ConcurrentWriteError(f"{self._root} changed during this write; run it again")
-        version = Version(base.number + 1, schema.jsonValue(), folders, batch_id)
-        (self._root / _version_file(version.number)).create_json(asdict(version))
+        version = Version(base.number + 1, schema.jsonValue(), folders, batch_id, base.keys)
+        (self._root / _version_file(version.number)).create_json(dataclasses.asdict(version))
         self._made.add(_version_file(version.number))
 
 
@@ -127,41 +140,34 @@ class UpsertTable(VersionedTable):
 
     MAX_CHANGE_SETS = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = tuple(keys)
-
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, keys: Sequence[str]) -> None:
         """Make the table readable before its first batch. An existing table is left as it is."""
-        base = self._current()
-        if base.number == 0:
-            self._commit(base, StructType(list(schema.fields)).add("batch_id", "long"), [])
+        if not self.exists():
+            stamped = StructType(list(schema.fields)).add("batch_id", "long")
+            self._commit(Version(keys=list(keys)), stamped, [])
 
     def read(self) -> DataFrame:
-        version = self._current()
-        rows = self._rows(version)
-        return (self._newest(rows) if len(version.folders) > 1 else rows).drop("batch_id")
-
-    def changed_in(self, batch_id: int) -> DataFrame:
-        """The rows that the given micro-batch upserted, as long as it is the latest one."""
-        return self._rows(self._current()).where(f"batch_id = {batch_id}").drop("batch_id")
+        return self._newest(self._current()).drop("batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch once, however often it is delivered. Fits ``foreachBatch``."""
-        base = self._current()
-        if batch_id <= base.batch_id:
+        if self.has_applied(batch_id):
             # A stateful query commits its state only when the batch is evaluated.
             changes.write.format("noop").mode("append").save()
             return
+        base = self._current()
         rows, kept = with_columns(changes, batch_id=f"{batch_id}L"), base.folders
         if len(kept) >= self.MAX_CHANGE_SETS:
             # What the previous fold replaced has had time to lose its readers.
             self.reclaim()
-            kept = self._write(self._newest(self._rows(base)))
+            kept = self._write(self._newest(base))
         self._commit(base, rows.schema, kept + self._write(rows), batch_id)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_id DESC)"
+    def _newest(self, version: Version) -> DataFrame:
+        rows = self._rows(version)
+        if len(version.folders) < 2:
+            return rows
+        age = f"row_number() {over(version.keys, 'batch_id DESC')}"
         return with_columns(rows, _age=age).where("_age = 1").drop("_age")
 
 
