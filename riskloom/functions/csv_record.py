@@ -1,14 +1,24 @@
 """Splitting and typing one CSV record.
 
-``from_csv`` does not fit the ledger: it reads an absent field and an empty one alike, while the
-quarantine has to tell them apart, and one line with too many commas fails its whole job.
+``from_csv`` is right for regular lines only. It reads an absent field and an empty one alike, while
+the quarantine has to tell them apart; it takes ``15d`` for a number; and one line with too many
+commas fails its whole job. Other lines are therefore split and typed field by field.
 """
 
+from collections.abc import Iterable
+
 from riskloom.functions.sql import finite
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Fields without quotes or padding, with numbers too short to overflow.
+_REGULAR = {"int": r"-?\d{1,9}+", "double": r"-?\d{1,30}+\.?+\d{0,30}+", "string": r"[ -!#-+\--~]*+"}
+
+
+def is_regular(line: str, kinds: Iterable[str]) -> str:
+    """True for a line of plain, readable fields of the given types. False proves nothing."""
+    return rf"({line} RLIKE r'\A{','.join(_REGULAR[kind] for kind in kinds)}\z')"
 
 
 def fields(line: str) -> str:

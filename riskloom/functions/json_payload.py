@@ -6,18 +6,16 @@ their JSON types and settles all that, at several times the cost. So every paylo
 with the transaction schema, and only those where that reading is in doubt are read again.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions import csv_record
-from riskloom.functions.sql import finite, with_columns, with_columns_once
-from riskloom.schemas import TEXT_FIELDS, TRANSACTION, ddl
+from riskloom.functions.sql import INFINITY, finite, let, rows_of, struct
+from riskloom.schemas import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION, ddl
 
-# The columns that `with_parsed` adds. For a JSON object one of them is set, otherwise neither.
-TYPED = "_typed"
+# The columns that `with_parsed` adds beside the fields.
+IS_OBJECT = "_is_object"
 MEMBERS = "_members"
-IS_OBJECT = f"({TYPED} IS NOT NULL OR {MEMBERS} IS NOT NULL)"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
 # The characters with which a JSON value other than a string or an object can begin.
@@ -26,61 +24,60 @@ _BARE_VALUE_STARTS = "0123456789+-[tfNI"
 _JSON_TYPES = {"int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
 
 
-def with_parsed(rows: DataFrame, payload: str, fields: Collection[str]) -> DataFrame:
-    """Read the given transaction fields from a column of JSON text or bytes.
+def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
+    """Add the given transaction fields, read from a column of JSON text or bytes.
 
-    ``TYPED`` holds them with their declared types if the payload is certainly a well-typed object.
-    For any other complete object, ``MEMBERS`` holds them as VARIANTs.
+    A field is null if it is absent, mistyped or not finite. ``IS_OBJECT`` tells whether the payload
+    is one complete JSON object. If any of its fields is mistyped or not finite, ``MEMBERS`` holds
+    them all as VARIANTs.
     """
     text = f"string({payload})"
     schema = ddl({name: TRANSACTION[name] for name in fields} | {"damaged": "string"})
-    first = with_columns(rows, _first=f"from_json({text}, '{schema}', {_STRICT})")
-    judged = with_columns(first, _certain=_is_certain("_first", payload, fields))
-    second = with_columns(judged, _second=f"if(_certain, NULL, {_framed(text, fields)})")
-    whole = f"_second.damaged IS NULL AND get(_second.items, 1).marker = {_marker(text)}"
-    parsed = with_columns_once(
-        second,
-        **{
-            TYPED: "if(_certain, _first, NULL)",
-            MEMBERS: f"if({whole}, get(_second.items, 0), NULL)",
-        },
+    as_read = struct(**{name: f"typed.{name}" for name in fields}, _is_object="true", _members="NULL")
+    strictly = struct(
+        **{name: _strict_value(name) for name in fields},
+        _is_object=f"{MEMBERS} IS NOT NULL",
+        _members=MEMBERS,
+    )
+    read_again = let(MEMBERS, _members(text, fields), strictly)
+    choice = f"if({_is_certain('typed', payload, fields)}, {as_read}, {read_again})"
+    return rows.selectExpr(
+        "*", rows_of(let("typed", f"from_json({text}, '{schema}', {_STRICT})", choice))
     )
-    return parsed.drop("_first", "_certain", "_second")
 
 
-def _is_certain(parsed: str, payload: str, fields: Collection[str]) -> str:
-    """True if the parser met no error, the object ends at the last byte, and names were quoted."""
+def _is_certain(typed: str, payload: str, fields: Sequence[str]) -> str:
+    """The parser met no error, the object ends at the last byte, and no value was coerced."""
     all_but_last_byte = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
     starts = ", ".join(str(ord(character)) for character in _BARE_VALUE_STARTS)
-    checks = [
-        f"{parsed} IS NOT NULL AND {parsed}.damaged IS NULL",
-        f"NOT contains({all_but_last_byte}, '}}')",
-        f"is_valid_utf8(string({payload}))",
+    doubts = [
+        f"{typed} IS NULL OR {typed}.damaged IS NOT NULL",
+        f"contains({all_but_last_byte}, '}}')",
+        f"NOT is_valid_utf8(string({payload}))",
+        *(f"ascii({typed}.{name}) IN ({starts})" for name in fields if name in TEXT_FIELDS),
+        *(f"abs({typed}.{name}) >= {INFINITY}" for name in fields if name in MONEY_FIELDS),
     ]
-    for name in TEXT_FIELDS:
-        if name in fields:
-            checks.append(f"coalesce(ascii({parsed}.{name}), 0) NOT IN ({starts})")
-    return " AND ".join(checks)
-
+    return f"({' OR '.join(doubts)}) IS NOT TRUE"
 
-def _framed(text: str, fields: Collection[str]) -> str:
-    """Parse the text and a marker as an array. The marker comes second only after one value."""
-    members = ", ".join(f"{name}: variant" for name in fields)
-    return f"""from_json(
-        concat('{{"items":[', try_validate_utf8({text}), ',{{"marker":"', {_marker(text)}, '"}}]}}'),
-        'items array<struct<{members}, marker: string>>, damaged string',
-        {_STRICT})"""
 
+def _members(text: str, fields: Sequence[str]) -> str:
+    """The fields as a struct of VARIANTs; null unless the text is exactly one JSON object.
 
-def _marker(text: str) -> str:
-    """A value that the text cannot contain by design: its own hash."""
-    return f"string(xxhash64({text}))"
+    The text is parsed as the first item of an array. Finding a marker second shows that nothing
+    followed the object. The marker is the text's own hash, which the text cannot imitate.
+    """
+    item = ", ".join([*(f"{name}: variant" for name in fields), "marker: string"])
+    marker = f"string(xxhash64({text}))"
+    framed = f"""from_json(
+        concat('{{"items":[', try_validate_utf8({text}), ',{{"marker":"', {marker}, '"}}]}}'),
+        'items array<struct<{item}>>, damaged string', {_STRICT})"""
+    whole = f"framed.damaged IS NULL AND get(framed.items, 1).marker = {marker}"
+    return let("framed", framed, f"if({whole}, get(framed.items, 0), NULL)")
 
 
-def is_absent(name: str) -> str:
-    """True for a field that is missing or JSON null."""
-    member = f"{MEMBERS}.{name}"
-    return f"({TYPED}.{name} IS NULL AND ({member} IS NULL OR is_variant_null({member})))"
+def _strict_value(name: str) -> str:
+    value = member_as(name, TRANSACTION[name])
+    return finite(value) if name in MONEY_FIELDS else value
 
 
 def member_as(name: str, kind: str) -> str:
@@ -90,20 +87,10 @@ def member_as(name: str, kind: str) -> str:
     return f"if({fits}, try_cast({member} AS {kind}), NULL)"
 
 
-def declared(name: str) -> str:
-    """A field with its declared type; null if it is absent or mistyped. NaN is still a number."""
-    return f"coalesce({TYPED}.{name}, {member_as(name, TRANSACTION[name])})"
-
-
-def field(name: str) -> str:
-    """A field's value; null if it is absent, mistyped or not finite."""
-    return finite(declared(name)) if TRANSACTION[name] == "double" else declared(name)
-
-
-def number(name: str) -> str:
-    """A field as a finite double, whether or not it was quoted; null if it is no such number."""
-    quoted = csv_record.parse_double(member_as(name, "string"))
-    return finite(f"coalesce(double({TYPED}.{name}), {member_as(name, 'double')}, {quoted})")
+def is_absent(name: str) -> str:
+    """True for a parsed field that was missing or JSON null, rather than unreadable."""
+    member = f"{MEMBERS}.{name}"
+    return f"({name} IS NULL AND ({member} IS NULL OR is_variant_null({member})))"
 
 
 def encode(columns: Iterable[str]) -> str:

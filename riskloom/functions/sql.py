@@ -60,14 +60,14 @@ def struct(**fields: str) -> str:
 
 
 def rows_of(*structs: str) -> str:
-    """Generator: one output row per struct, with the struct's fields as columns."""
-    return f"inline(array({', '.join(structs)}))"
+    """Generator: one output row per struct, with the struct's fields as columns.
 
+    This also suits a single costly struct. Catalyst copies a projection's expressions into the
+    filters that it pushes below it, but evaluates a generator once.
+    """
+    return f"inline(array({', '.join(structs)}))"
 
-def with_columns_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it. It
-    cannot do that with the output of a generator.
-    """
-    return rows.selectExpr("*", rows_of(struct(**expressions)))
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and give it a name inside ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

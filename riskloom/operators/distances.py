@@ -3,24 +3,31 @@
 The current rows carry a ``period`` column, and every period is compared with the one reference.
 """
 
-import functools
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.sql import double, named, rows_of, struct, total, with_columns
-from riskloom.operators.ordered import with_group_totals, with_preceding, with_range_block
-from riskloom.sources.tables import small_table
+from riskloom.operators.ordered import with_group_totals
 from riskloom.sources.workspace import shuffle_width
 
 # The period under which the reference is kept beside the current periods, which count from 0.
 REFERENCE = -1
 # Keeps the normalised Wasserstein distance finite for a feature that the reference holds constant.
 SMALLEST_SCALE = 0.001
-# Periods compared in one sort; each of them is a column of counts.
-PERIODS_PER_PASS = 16
-NUMERIC_DISTANCE = {"period": "int", "feature": "string", "distance": "double", "ks": "double"}
+
+# What bounds memory: the Arrow batches that a task sorts together, the values in a block, and the
+# rows drawn to find the blocks' edges.
+CHUNK_BATCHES = 100
+BLOCK_VALUES = 4_000_000
+MOST_BLOCKS = 250_000
+DRAWS_PER_BLOCK = 8
+
+_COUNTED_VALUES = """feature string, block bigint, period bigint, below bigint, size bigint,
+    values array<double>, counts array<bigint>"""
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], weight: str = "1") -> DataFrame:
@@ -79,73 +86,106 @@ def numeric_distances(
     """Compare the periods of ``rows`` with its ``REFERENCE`` period, given their :func:`profile`.
 
     ``distance`` is the Wasserstein-1 distance in units of the reference's standard deviation, and
-    ``ks`` the greatest gap between the two distribution functions. Null where a side is empty.
+    ``ks`` the greatest gap between the two distribution functions. An empty side gives no row.
+
+    Both need every value in order. Each feature's range is cut into blocks of similar size; tasks
+    count their own values and shuffle them as one array per block, and each block is then swept on
+    its own. A value that many rows share travels once per task.
     """
-    periods = sorted(profiles.keys() - {REFERENCE})
-    if REFERENCE not in profiles or not periods:
-        return small_table(rows.sparkSession, [], NUMERIC_DISTANCE)
-    cuts = _block_cuts(rows, features, profiles)
-    return functools.reduce(
-        DataFrame.union,
-        (
-            _sweep(rows, features, [profiles[period] for period in (REFERENCE, *chunk)], cuts)
-            for chunk in itertools.batched(periods, PERIODS_PER_PASS)
-        ),
+    period_rows = rows.selectExpr("period", *(f"double({name}) AS {name}" for name in features))
+    counter = _value_counter(_block_cuts(period_rows, features, profiles))
+    scale = " ".join(
+        f"WHEN '{name}' THEN {double(max(_spread(profiles, name), SMALLEST_SCALE))}"
+        for name in features
+    )
+    return (
+        period_rows.mapInArrow(counter, _COUNTED_VALUES)
+        # Arrays compress so well that adaptive execution would merge too many of these tasks.
+        .repartition(shuffle_width(rows.sparkSession), "feature", "block")
+        .groupBy("feature", "block")
+        .applyInArrow(_block_sweeper(), "period bigint, feature string, area double, gap double")
+        .groupBy(*named(period="int(period)"), "feature")
+        .agg(*named(distance=f"abs(sum(area)) / CASE feature {scale} END", ks="max(gap)"))
     )
 
 
+def _spread(profiles: Mapping[int, Row], feature: str) -> float:
+    return profiles[REFERENCE][feature].spread or 0 if REFERENCE in profiles else 0
+
+
 def _block_cuts(
     rows: DataFrame, features: Sequence[str], profiles: Mapping[int, Row]
-) -> list[float]:
-    """Values that cut every feature into similar blocks. They steer the work, not the result."""
-    blocks = 2 * shuffle_width(rows.sparkSession)
+) -> dict[str, np.ndarray]:
+    """Per feature, the values at which its blocks meet. They steer the work, not the result."""
     count = max(sum(side[name].n for side in profiles.values()) for name in features)
-    drawn = rows.select(*features).sample(min(1.0, blocks / max(count, 1)), seed=0).collect()
-    return [value for row in drawn for value in row if value is not None]
+    blocks = min(max(shuffle_width(rows.sparkSession), count // BLOCK_VALUES), MOST_BLOCKS)
+    drawn = rows.sample(min(1.0, DRAWS_PER_BLOCK * blocks / max(count, 1)), seed=0).toArrow()
+    return {
+        name: np.unique(np.sort(drawn[name].drop_null().to_numpy())[::DRAWS_PER_BLOCK])
+        for name in features
+    }
 
 
-def _sweep(
-    rows: DataFrame, features: Sequence[str], sides: Sequence[Row], cuts: Sequence[float]
-) -> DataFrame:
-    """Walk once along each feature's distinct values, with a running count for every side."""
-
-    def by_feature(values: Sequence[str]) -> str:
-        return f"array({', '.join(values)})[feature_no]"
+def _value_counter(cuts: Mapping[str, np.ndarray]) -> Callable:
+    """The task side of the shuffle, which reports every chunk of rows to every block.
 
-    def share(count: str, side: Row) -> str:
-        return f"try_divide({count}, {by_feature([f'{side[name].n}L' for name in features])})"
-
-    values = rows.where(f"period IN ({', '.join(str(side.period) for side in sides)})").selectExpr(
-        "period",
-        f"posexplode(array({', '.join(f'double({name})' for name in features)}))"
-        " AS (feature_no, value)",
-    )
-    counts = (
-        values.where("value IS NOT NULL")
-        .groupBy("feature_no", "value")
-        .agg(*named(**{f"at{i}": f"count_if(period = {s.period})" for i, s in enumerate(sides)}))
-    )
-    running = with_preceding(
-        with_range_block(counts, "value", cuts),
-        ["feature_no"],
-        order="value",
-        block="int(block)",
-        sums={f"below{i}": f"at{i}" for i in range(len(sides))},
-    )
-    reference, results = sides[0], {}
-    scale = by_feature([double(max(reference[name].spread or 0, SMALLEST_SCALE)) for name in features])
-    for i, side in enumerate(sides[1:], start=1):
-        gap_before = f"abs({share('below0', reference)} - {share(f'below{i}', side)})"
-        gap_after = f"abs({share('below0 + at0', reference)} - {share(f'below{i} + at{i}', side)})"
-        # The area between the distribution functions, summed by parts: no row needs its neighbour.
-        area = f"sum(value * ({gap_before} - {gap_after}))"
-        results[f"side{i}"] = struct(
-            period=str(side.period), distance=f"abs({area}) / {scale}", ks=f"max({gap_after})"
+    A report also says how many of the chunk's values lie ``below`` the block, and its ``size``. So
+    a block can work out the distribution functions without hearing from any other.
+    """
+    chunk_batches = CHUNK_BATCHES
+
+    def report(period: int, feature: str, column: pa.ChunkedArray) -> pa.RecordBatch:
+        values, counts = np.unique(column.drop_null().to_numpy(), return_counts=True)
+        starts = np.r_[0, np.searchsorted(values, cuts[feature]), len(values)].astype(np.int32)
+        blocks = len(starts) - 1
+        return pa.record_batch(
+            {
+                "feature": pa.repeat(feature, blocks),
+                "block": np.arange(blocks),
+                "period": np.full(blocks, period),
+                "below": np.r_[0, counts.cumsum()][starts[:-1]],
+                "size": np.full(blocks, counts.sum()),
+                "values": pa.ListArray.from_arrays(starts, values),
+                "counts": pa.ListArray.from_arrays(starts, counts),
+            }
         )
-    feature = by_feature([f"'{name}'" for name in features])
-    return (
-        running.groupBy("feature_no")
-        .agg(*named(**results))
-        .selectExpr(f"{feature} AS feature", rows_of(*results))
-        .select(*NUMERIC_DISTANCE)
-    )
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, itertools.batched(batches, chunk_batches)):
+            for period in chunk["period"].unique().to_pylist():
+                side = chunk.filter(chunk["period"].to_numpy() == period)
+                yield from (report(period, feature, side[feature]) for feature in cuts)
+
+    return count_values
+
+
+def _block_sweeper() -> Callable:
+    """The block side of the shuffle: a block's part of each period's distances."""
+    reference = REFERENCE
+    schema = pa.schema({"period": "int64", "feature": "string", "area": "double", "gap": "double"})
+
+    def sweep(reports: pa.Table) -> pa.Table:
+        def flat(table: pa.Table, column: str) -> np.ndarray:
+            return table[column].combine_chunks().flatten().to_numpy()
+
+        values, periods = np.unique(flat(reports, "values")), reports["period"].to_numpy()
+
+        def distribution(period: int) -> np.ndarray:
+            """The share of a side below the block, and then at or below each of its values."""
+            side = reports.filter(periods == period)
+            positions = np.searchsorted(values, flat(side, "values")) + 1
+            steps = np.bincount(positions, flat(side, "counts"), minlength=len(values) + 1)
+            return (side["below"].to_numpy().sum() + steps.cumsum()) / side["size"].to_numpy().sum()
+
+        filled, parts = set(periods[reports["size"].to_numpy() > 0].tolist()), []
+        if reference in filled:
+            known = distribution(reference)
+            for period in filled - {reference}:
+                gaps = np.abs(known - distribution(period))
+                # The area between the two functions, summed by parts, needs no neighbouring block.
+                area = -(values * np.diff(gaps)).sum()
+                feature = reports["feature"][0].as_py()
+                parts.append({"period": period, "feature": feature, "area": area, "gap": gaps.max()})
+        return pa.Table.from_pylist(parts, schema)
+
+    return sweep

@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame
 
 from riskloom.functions import csv_record, json_payload
-from riskloom.functions.sql import named, with_columns_once
-from riskloom.schemas import LABELS, LEDGER_LINE, REQUIRED_FIELDS, TEXT_FIELDS, TRANSACTION
+from riskloom.functions.sql import let, named, rows_of, struct, with_columns
+from riskloom.schemas import LABELS, LEDGER_LINE, REQUIRED_FIELDS, TEXT_FIELDS, TRANSACTION, ddl
 
 HEADER = ",".join(TRANSACTION)
 TOPIC_PARTITIONS = 6
 REJECTED_LINE = {**LEDGER_LINE, "reason": "string"}
 
-_TEXT = {name: f"get(_fields, {position})" for position, name in enumerate(TRANSACTION)}
+_IS_REGULAR = csv_record.is_regular("line_text", TRANSACTION.values())
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor a header, each split into ``_fields``."""
-    records = lines.where(f"line_text NOT IN ('', '{HEADER}')")
-    return with_columns_once(records, _fields=csv_record.fields("line_text"))
+def _with_fields(lines: DataFrame, missing_label: str) -> DataFrame:
+    """The lines that are neither empty nor a header, with their fields; unreadable ones are null."""
+    values = {}
+    for position, (name, kind) in enumerate(TRANSACTION.items()):
+        cell = f"get(cells, {position})"
+        values[name] = csv_record.parse(cell, kind)
+        if name in LABELS:
+            values[name] = f"if(coalesce({cell}, '') = '', {missing_label}, {values[name]})"
+    cell_by_cell = let("cells", csv_record.fields("line_text"), struct(**values))
+    record = f"if({_IS_REGULAR}, from_csv(line_text, '{ddl(TRANSACTION)}'), {cell_by_cell})"
+    return lines.where(f"line_text NOT IN ('', '{HEADER}')").selectExpr("*", rows_of(record))
 
 
 def lenient_transactions(lines: DataFrame) -> DataFrame:
     """Every record as a transaction; a field that is absent, empty or unreadable is null."""
-    values = {name: csv_record.parse(_TEXT[name], kind) for name, kind in TRANSACTION.items()}
-    return _records(lines).select("line_id", *named(**values))
+    return _with_fields(lines, missing_label="NULL").selectExpr("line_id", *TRANSACTION)
 
 
 def checked_transactions(lines: DataFrame) -> DataFrame:
@@ -30,22 +36,19 @@ def checked_transactions(lines: DataFrame) -> DataFrame:
 
     Every number must be readable, except that an empty or absent label stands for 0.
     """
-    values = {}
-    for name, kind in TRANSACTION.items():
-        text = _TEXT[name]
-        values[name] = text if name in TEXT_FIELDS else csv_record.parse(text, kind)
-        if name in LABELS:
-            values[name] = f"if(coalesce({text}, '') = '', 0, {values[name]})"
-    failures = [f"WHEN size(_fields) < {len(REQUIRED_FIELDS)} THEN 'too_few_fields'"] + [
-        f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in TRANSACTION if name not in TEXT_FIELDS
-    ]
-    return with_columns_once(_records(lines), **values).selectExpr(
-        *LEDGER_LINE, *TRANSACTION, f"CASE {' '.join(failures)} END AS reason"
-    )
-
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The failing lines of :func:`checked_transactions`, unchanged, with their reasons."""
+    numbers = [name for name in TRANSACTION if name not in TEXT_FIELDS]
+    too_few = f"size({csv_record.fields('line_text')}) < {len(REQUIRED_FIELDS)}"
+    reason = f"""CASE
+        WHEN {" AND ".join(f"{name} IS NOT NULL" for name in numbers)} THEN NULL
+        WHEN {too_few} THEN 'too_few_fields'
+        {" ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in numbers)} END"""
+    texts = {name: f"coalesce({name}, '')" for name in TEXT_FIELDS}
+    return with_columns(_with_fields(lines, missing_label="0"), **texts, reason=reason)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that fail :func:`checked_transactions`, unchanged, with their reasons."""
+    checked = checked_transactions(lines.where(f"NOT {_IS_REGULAR}"))
     return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_LINE)
 
 

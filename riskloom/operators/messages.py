@@ -5,15 +5,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions import json_payload
-from riskloom.functions.json_payload import IS_OBJECT, MEMBERS, TYPED, with_parsed
-from riskloom.functions.sql import is_finite, rows_of, struct, with_columns, with_columns_once
+from riskloom.functions.csv_record import parse_double
+from riskloom.functions.json_payload import IS_OBJECT, MEMBERS, is_absent, member_as, with_parsed
+from riskloom.functions.sql import rows_of, struct, with_columns
 from riskloom.schemas import (
     LABELS,
     MESSAGE,
     MONEY_FIELDS,
     REQUIRED_FIELDS,
-    TEXT_FIELDS,
     TRANSACTION,
     TRANSACTION_TYPES,
 )
@@ -33,10 +32,9 @@ def with_transactions(messages: DataFrame, fields: Collection[str] = TRANSACTION
     A message needs to be a JSON object with an integer ``step``; any other damaged field is null.
     """
     wanted = [name for name in TRANSACTION if name == "step" or name in fields]
-    values = {name: json_payload.field(name) for name in wanted}
-    typed = with_columns(with_parsed(messages, "payload", wanted), **values)
-    reason = f"CASE WHEN NOT {IS_OBJECT} THEN '{NOT_OBJECT}' WHEN step IS NULL THEN '{BAD_STEP}' END"
-    return with_columns(typed, reason=reason).drop(TYPED, MEMBERS)
+    reason = f"if({IS_OBJECT}, if(step IS NULL, '{BAD_STEP}', NULL), '{NOT_OBJECT}')"
+    parsed = with_parsed(messages, "payload", wanted)
+    return parsed.selectExpr(*messages.columns, *wanted, f"{reason} AS reason")
 
 
 def valid_transactions(messages: DataFrame, fields: Collection[str] = TRANSACTION) -> DataFrame:
@@ -54,35 +52,29 @@ def with_repaired_transactions(letters: DataFrame) -> DataFrame:
 
     ``step`` stays null where the letter is beyond repair.
     """
-    number, text = json_payload.member_as("step", "double"), json_payload.member_as("step", "string")
-    values = {name: json_payload.field(name) for name in TRANSACTION}
-    values["step"] = rf"""CASE
+    number, text = member_as("step", "double"), member_as("step", "string")
+    step = rf"""CASE
         WHEN {number} % 1 = 0 THEN try_cast({number} AS int)
         WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS int) END"""
-    parsed = with_parsed(letters, "payload", TRANSACTION)
-    return with_columns_once(parsed, **values).drop(TYPED, MEMBERS)
+    parsed = with_parsed(letters, "payload", list(TRANSACTION))
+    return with_columns(parsed, step=step).drop(IS_OBJECT, MEMBERS)
 
 
 def schema_violations(messages: DataFrame) -> DataFrame:
     """One row per message and ``field`` that breaks the wire schema, naming the ``problem``."""
-    symbols = ", ".join(f"'{symbol}'" for symbol in TRANSACTION_TYPES)
-    problems = {"*": f"if({IS_OBJECT}, NULL, '{NOT_OBJECT}')"}
+    unknown_symbol = f"type NOT IN {TRANSACTION_TYPES}"
+    findings = [struct(field="'*'", problem=f"if({IS_OBJECT}, NULL, '{NOT_OBJECT}')")]
     for name in TRANSACTION:
-        cases = {
-            f"NOT {IS_OBJECT}": "NULL",
-            json_payload.is_absent(name): "NULL" if name in LABELS else "'missing'",
-            f"{name} IS NULL": "'wrong_type'",
-        }
+        cases = {unknown_symbol: "'unknown_symbol'"} if name == "type" else {}
+        cases[f"{name} IS NOT NULL OR NOT {IS_OBJECT}"] = "NULL"
+        cases[is_absent(name)] = "NULL" if name in LABELS else "'missing'"
         if name in MONEY_FIELDS:
-            cases[f"NOT {is_finite(name)}"] = "'not_finite'"
-        if name == "type":
-            cases[f"type NOT IN ({symbols})"] = "'unknown_symbol'"
+            cases[f"{member_as(name, 'double')} IS NOT NULL"] = "'not_finite'"
         branches = " ".join(f"WHEN {test} THEN {problem}" for test, problem in cases.items())
-        problems[name] = f"CASE {branches} END"
-    values = {name: json_payload.declared(name) for name in TRANSACTION}
-    typed = with_columns(with_parsed(messages, "payload", TRANSACTION), **values)
-    findings = rows_of(*(struct(field=f"'{name}'", problem=sql) for name, sql in problems.items()))
-    return typed.selectExpr(*messages.columns, findings).where("problem IS NOT NULL")
+        findings.append(struct(field=f"'{name}'", problem=f"CASE {branches} ELSE 'wrong_type' END"))
+    signs = [f"{MEMBERS} IS NOT NULL", unknown_symbol, *(f"{n} IS NULL" for n in REQUIRED_FIELDS)]
+    suspects = with_parsed(messages, "payload", list(TRANSACTION)).where(" OR ".join(signs))
+    return suspects.selectExpr(*messages.columns, rows_of(*findings)).where("problem IS NOT NULL")
 
 
 def with_request_fields(requests: DataFrame) -> DataFrame:
@@ -91,18 +83,20 @@ def with_request_fields(requests: DataFrame) -> DataFrame:
     Unlike the topic, the service requires every field but the labels, and takes quoted numbers.
     ``step`` may be any whole number; one beyond 32 bits is reduced to its hour of the day.
     """
-    exact_step = f"try_cast({MEMBERS}.step AS decimal(38, 0))"
-    read = with_columns_once(
-        with_parsed(requests, "body", TRANSACTION),
-        **{
-            name: json_payload.field(name) if name in TEXT_FIELDS else json_payload.number(name)
-            for name in TRANSACTION
-        },
+
+    def number(name: str) -> str:
+        return f"coalesce({name}, {parse_double(f'string({MEMBERS}.{name})')})"
+
+    lenient = with_columns(
+        with_parsed(requests, "body", list(TRANSACTION)),
+        **{name: number(name) for name in ("step", *MONEY_FIELDS)},
+        **{name: f"if({is_absent(name)}, 0, {number(name)})" for name in LABELS},
     )
-    checks = [f"{name} IS NOT NULL" for name in REQUIRED_FIELDS] + ["step % 1 = 0"]
-    checks += [f"({json_payload.is_absent(name)} OR {name} % 1 = 0)" for name in LABELS]
+    checks = [f"{name} IS NOT NULL" for name in TRANSACTION]
+    checks += [f"{name} % 1 = 0" for name in ("step", *LABELS)]
+    exact_step = f"try_cast({MEMBERS}.step AS decimal(38, 0))"
     return with_columns(
-        read,
-        accepted=f"coalesce({' AND '.join(checks)}, false)",
+        lenient,
+        accepted=" AND ".join(checks),
         step=f"coalesce(try_cast(step AS int), int(pmod({exact_step}, 24)), int(pmod(step, 24)))",
-    ).drop(TYPED, MEMBERS, *LABELS)
+    ).drop(IS_OBJECT, MEMBERS, *LABELS)

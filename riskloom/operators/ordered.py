@@ -8,7 +8,6 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
 from riskloom.functions.sql import double, named, over, rows_of, struct, with_columns
@@ -82,12 +81,6 @@ def with_group_totals(
     return salted.join(totals, salt_keys, "left").drop("_salt")
 
 
-def with_range_block(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
-    """Add ``block``: how many of the finite ``cuts`` lie at or below the column's value."""
-    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
-
-
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order.
 

@@ -38,8 +38,8 @@ def load_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines that the replay would skip, each with the first thing wrong with it."""
-    checked = ledger.checked_transactions(read_table(spark, data_dir, "ledger_lines", "line_id"))
-    return write_table(ledger.rejected_lines(checked), output or run_folder(spark, "quarantine"))
+    lines = read_table(spark, data_dir, "ledger_lines")
+    return write_table(ledger.rejected_lines(lines), output or run_folder(spark, "quarantine"))
 
 
 def parse_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import instant, utc_date
 from riskloom.functions.decisions import with_decisions
-from riskloom.functions.features import with_finite_numbers
 from riskloom.functions.sql import finite, named, with_columns
 from riskloom.models.ensemble import Model
 from riskloom.models.registry import latest_model
@@ -17,7 +16,7 @@ from riskloom.models.scoring import score
 from riskloom.operators import messages
 from riskloom.operators.recency import WEEK, last_write
 from riskloom.schemas import MESSAGE_KEY, MONEY_FIELDS, TRANSACTION
-from riskloom.sources.store import STORE_COLUMNS, TransactionStore, store_rows
+from riskloom.sources.store import STORE_COLUMNS, TransactionStore
 from riskloom.sources.tables import read_table, scratch_table, write_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import checkpointed, run_folder
@@ -126,14 +125,8 @@ def redrive(letters: DataFrame, store: TransactionStore, model: Model) -> DataFr
     A message whose partition and offset the store already has is not added again.
     """
     examined = scratch_table(messages.with_repaired_transactions(letters), "redrive")
-    repaired = examined.where("step IS NOT NULL")
-    if store.exists():
-        keys = list(MESSAGE_KEY)
-        # The semi join lets the few repaired keys travel to the store instead of the reverse.
-        present = store.read().select(*keys).join(repaired, keys, "left_semi")
-        repaired = repaired.join(present, keys, "left_anti")
-    decided = with_decisions(score(repaired, model))
-    store.append(store_rows(with_columns(decided, processed_at="current_timestamp()")))
+    decided = with_decisions(score(examined.where("step IS NOT NULL"), model))
+    store.add_new(with_columns(decided, processed_at="current_timestamp()"))
     return examined.where("step IS NULL").select(*letters.columns)
 
 

@@ -1,6 +1,6 @@
 """The investigators' store: scored transactions with their decisions, arranged for lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import utc_day
 from riskloom.functions.decisions import MODEL_THRESHOLD, with_decisions
 from riskloom.functions.sql import is_finite, with_columns
-from riskloom.schemas import DECISION, SCORED_TRANSACTION
+from riskloom.schemas import DECISION, MESSAGE_KEY, SCORED_TRANSACTION
 from riskloom.sources.versioned import VersionedTable
 
 # Where a row came from and what has happened to it; null where that does not apply.
@@ -54,6 +54,19 @@ class TransactionStore(VersionedTable):
         """Make these scored transactions the store's content; a rerun doubles nothing."""
         self.overwrite(store_rows(with_decisions(scored, threshold)))
 
+    def add_new(self, decided: DataFrame, days: Collection[str] | None = None) -> None:
+        """Append the messages whose partition and offset the store does not have yet.
+
+        ``days`` narrows the search for them, if it is known where they would be.
+        """
+        rows = store_rows(decided)
+        if self.exists():
+            keys = list(MESSAGE_KEY)
+            # The semi join lets a few new keys travel to the store, instead of the reverse.
+            present = self.read(days).select(*keys).join(rows, keys, "left_semi")
+            rows = rows.join(present, keys, "left_anti").selectExpr(*STORE_COLUMNS)
+        self.append(rows)
+
     def lookup(
         self,
         *,

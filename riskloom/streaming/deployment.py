@@ -1,5 +1,7 @@
 """Several jobs chained behind one entry point, as a deployment runs them."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.decisions import MODEL_THRESHOLD
@@ -10,6 +12,7 @@ from riskloom.models.training import STANDARD, TrainingSettings
 from riskloom.plans.ingest import load_ledger_csv
 from riskloom.plans.training import train
 from riskloom.schemas import MESSAGE_KEY
+from riskloom.sources.store import TransactionStore
 from riskloom.sources.tables import table_path, write_table
 from riskloom.sources.topics import FolderTopic, input_topic
 from riskloom.sources.workspace import run_folder
@@ -18,6 +21,19 @@ from riskloom.streaming.runtime import StreamSettings, drain
 from riskloom.streaming.scoring import read_scored, start_scoring
 
 
+def level_summary(decided: DataFrame) -> DataFrame:
+    """What a store holds at each risk level."""
+    return decided.groupBy("risk_level").agg(
+        *named(
+            transactions="count(*)",
+            rule_hits="count_if(rule_engine_flag)",
+            labelled_frauds="count_if(isFraud = 1)",
+            total_amount="sum(amount)",
+            avg_fraud_score="avg(fraud_probability)",
+        )
+    )
+
+
 def ledger_to_store(
     spark: SparkSession,
     ledger_path: str,
@@ -33,19 +49,7 @@ def ledger_to_store(
     settings = StreamSettings(f"{folder}/store", f"{folder}/checkpoints/store")
     replay(spark, ledger_path, topic.path, folder)
     drain(start_scoring(topic.stream(spark), model, settings, threshold))
-    return (
-        read_scored(spark, settings.output)
-        .groupBy("risk_level")
-        .agg(
-            *named(
-                transactions="count(*)",
-                rule_hits="count_if(rule_engine_flag)",
-                labelled_frauds="count_if(isFraud = 1)",
-                total_amount="sum(amount)",
-                avg_fraud_score="avg(fraud_probability)",
-            )
-        )
-    )
+    return level_summary(read_scored(spark, settings.output))
 
 
 def ledger_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,25 @@ def ledger_to_store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_to_store(spark, ledger_path, data_dir, run_folder(spark, "ledger-to-store"))
 
 
+def archive(scoring_output: str, store: TransactionStore, since: date) -> None:
+    """Merge what the scoring stream has stored from day ``since`` on into the investigators' store.
+
+    The stream leaves a few small files per batch; this turns them into large, sorted ones that can
+    be searched, scored again and expired. Running it twice adds nothing twice.
+    """
+    scored = read_scored(store.spark, scoring_output).where(f"processed_day >= DATE '{since}'")
+    store.add_new(scored, {day for day in store.partitions() if day >= since.isoformat()})
+
+
+def archive_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic, archive the result in an investigators' store, and sum that store up."""
+    folder, started = run_folder(spark, "archive"), datetime.now(UTC).date()
+    settings, store = StreamSettings.under(folder), TransactionStore(spark, f"{folder}/store")
+    drain(start_scoring(input_topic(data_dir).stream(spark), latest_model(spark, data_dir), settings))
+    archive(settings.output, store, since=started)
+    return level_summary(store.read())
+
+
 def train_deploy_and_score(
     spark: SparkSession,
     data_dir: str,

@@ -35,8 +35,7 @@ def start_publishing(lines: DataFrame, settings: StreamSettings) -> StreamingQue
 
 def start_quarantine(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Append the lines that cannot be published, with their reasons, to the output table."""
-    rejected = ledger.rejected_lines(ledger.checked_transactions(lines))
-    return start_appends(rejected, "quarantine", settings)
+    return start_appends(ledger.rejected_lines(lines), "quarantine", settings)
 
 
 def replay(

@@ -114,8 +114,12 @@ ROUTE_CONTAINER_LOGS = f"""
 
 REPLAY_LEDGER_TO_TOPIC = f"SELECT line_id, nameOrig AS msg_key, {FIELD_LIST} FROM {REPLAYED_LEDGER}"
 
-LEDGER_TO_STORE_END_TO_END = f"""
+_LEVEL_SUMMARY = f"""
     SELECT risk_level, count(*) AS transactions, {count("rule_engine_flag")} AS rule_hits,
         {count("isFraud = 1")} AS labelled_frauds, sum(amount) AS total_amount,
-        avg(fraud_probability) AS avg_fraud_score
+        avg(fraud_probability) AS avg_fraud_score"""
+
+LEDGER_TO_STORE_END_TO_END = f"""{_LEVEL_SUMMARY}
     FROM {decided(scored(REPLAYED_LEDGER))} GROUP BY risk_level"""
+
+ARCHIVE_SCORED_STREAM = f"{_LEVEL_SUMMARY} FROM {_DECIDED_MESSAGES} GROUP BY risk_level"

@@ -4,6 +4,7 @@ No sink here catches an error. A failed write fails the query, and a restart doe
 """
 
 import contextlib
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so it must not start under another's.
+_STARTING = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -52,14 +55,15 @@ def interval(period: timedelta) -> str:
 @contextlib.contextmanager
 def query_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Give the queries started inside these settings, where the session has not made a choice."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> StreamingQuery:
@@ -67,8 +71,11 @@ def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> Stre
     name = f"{job}-{zlib.crc32(settings.checkpoint.encode()):08x}"
     writer = writer.queryName(name).option("checkpointLocation", settings.checkpoint)
     if settings.every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=interval(settings.every)).start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval(settings.every))
+    with _STARTING:
+        return writer.start()
 
 
 def start_appends(

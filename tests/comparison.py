@@ -1,5 +1,7 @@
 """Comparing a job's result with that of DuckDB SQL."""
 
+import contextlib
+import io
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -18,6 +20,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order, with floats equal to nine digits."""
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
