@@ -22,6 +22,15 @@ def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def with_blank_rows(rows: DataFrame, /, **keys: str) -> DataFrame:
+    """Add a row of nulls, so that its group appears even if it has no data.
+
+    ``keys`` fill some of its columns; a generator among them makes several such rows.
+    """
+    blank = rows.sparkSession.range(0, 1, 1, 1).select(*named(**keys))
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def double(value: float) -> str:
     """A literal for exactly this double; a bare ``0.3`` would be a decimal."""
     return f"double('{float(value)!r}')"

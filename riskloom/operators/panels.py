@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.display import risk_band
-from riskloom.functions.sql import named, share, total
+from riskloom.functions.sql import named, share, total, with_blank_rows
 from riskloom.operators.ordered import first_rows
 
 SCORE_BINS = 50
@@ -99,8 +99,7 @@ def by_score_bin(scored: DataFrame, bins: int, **aggregates: str) -> DataFrame:
     binned = scored.where("fraud_probability BETWEEN 0 AND 1").selectExpr(
         "*", f"least(int(fraud_probability * {bins}), {bins - 1}) AS bin"
     )
-    blanks = scored.sparkSession.range(0, bins, 1, 1).selectExpr("int(id) AS bin")
-    padded = binned.unionByName(blanks, allowMissingColumns=True)
+    padded = with_blank_rows(binned, bin=f"explode(sequence(0, {bins - 1}))")
     return padded.groupBy("bin").agg(*named(**aggregates))
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions import statistics
 from riskloom.functions.clock import MICROSECOND, instant, micros_between
 from riskloom.functions.features import INDICATORS, with_derived_features
-from riskloom.functions.sql import double, finite, named, rows_of, struct, with_columns
+from riskloom.functions.sql import (
+    double,
+    finite,
+    named,
+    rows_of,
+    struct,
+    with_blank_rows,
+    with_columns,
+)
 from riskloom.operators import distances
 from riskloom.operators.distances import REFERENCE
 from riskloom.operators.recency import WEEK, last_write, written_within
@@ -48,6 +56,10 @@ def compared_features(transactions: DataFrame, period: str | int) -> DataFrame:
     return rows.selectExpr("period", *NUMERIC, *CATEGORICAL)
 
 
+def _both_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
+    return compared_features(reference, REFERENCE).union(compared_features(current, 0))
+
+
 def has_drifted(threshold: float = DRIFT_DISTANCE) -> str:
     """A condition on column ``distance``. A feature that could not be compared has not drifted."""
     return f"coalesce(distance >= {double(threshold)}, false)"
@@ -174,7 +186,7 @@ def significance_report(
 
 def _summaries(reference: DataFrame, current: DataFrame) -> DataFrame:
     """Moments and range of the numbers, and the commonest category, with a column per side."""
-    rows = compared_features(reference, REFERENCE).union(compared_features(current, 0))
+    rows = _both_sides(reference, current)
     functions = {"mean": "avg", "stddev": "stddev_pop", "min": "min", "max": "max"}
     moments = {
         name: struct(
@@ -222,8 +234,7 @@ def screen(reference: DataFrame, current: DataFrame) -> DataFrame:
     reached = [f"size(filter({side}_points, point -> point <= x))" for side in _SIDES]
     gaps = f"transform(concat(reference_points, current_points), x -> abs({' - '.join(reached)}))"
     return (
-        compared_features(reference, REFERENCE)
-        .union(compared_features(current, 0))
+        with_blank_rows(_both_sides(reference, current), period="0")
         .groupBy("period")
         .agg(*named(**sketches))
         .selectExpr("period", rows_of(*sketches))

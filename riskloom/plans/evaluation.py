@@ -15,7 +15,7 @@ from riskloom.functions.features import (
     with_derived_features,
     with_features,
 )
-from riskloom.functions.sql import double, named, with_columns
+from riskloom.functions.sql import double, named, with_blank_rows, with_columns
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.models.scoring import Scorer, probability, score, staged_margins
 from riskloom.operators.ordered import exact_quantiles
@@ -134,10 +134,8 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     model = latest_model(spark, data_dir)
     rows = with_features(_held_out(spark, data_dir), model.type_mapping).where(SCORABLE)
     staged = rows.select("isFraud", staged_margins(model).alias("margins"))
-    # A row without a label counts nowhere, but keeps every tree in the report.
-    blank = spark.range(0, 1, 1, 1).selectExpr("int(NULL)", f"array_repeat(0D, {len(model.trees)})")
     return (
-        staged.union(blank)
+        with_blank_rows(staged, margins=f"array_repeat(0D, {len(model.trees)})")
         .selectExpr("isFraud", "posexplode(margins) AS (position, margin)")
         .selectExpr("*", "margin * (1 - 2 * isFraud) AS miss")
         .groupBy(*named(tree_no="position + 1L"))

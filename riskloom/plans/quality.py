@@ -15,6 +15,7 @@ from riskloom.functions.sql import (
     rows_of,
     struct,
     total,
+    with_blank_rows,
     with_columns,
 )
 from riskloom.operators.panels import by_score_bin
@@ -69,10 +70,9 @@ def approx_auc_roc(
 
     A group whose scores lie too close together for the histogram gets its exact AUC instead.
     """
-    scoped = _judged(spark, data_dir).selectExpr(
-        "isFraud",
-        "fraud_probability",
-        "explode(if(type IS NULL, array(type), array(NULL, type))) AS type",
+    scopes = "explode(if(type IS NULL, array(type), array(NULL, type))) AS type"
+    scoped = with_blank_rows(
+        _judged(spark, data_dir).selectExpr("isFraud", "fraud_probability", scopes)
     )
     columns = ("type", "positives", "negatives", "auc_roc")
     estimates = checkpointed(binned_auc(scoped, ["type"]))
@@ -94,9 +94,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest = "rint(least(greatest(fraud_probability, 0), 1) * 100)"
     exceeded = f"int({nearest}) + int(fraud_probability > {nearest} / 100)"
     rows = _judged(spark, data_dir).select("isFraud", *named(exceeded=exceeded, rule_hit=RULE_HIT))
-    blank = spark.range(0, 1, 1, 1).selectExpr("0 AS exceeded")
     counts = (
-        rows.unionByName(blank, allowMissingColumns=True)
+        with_blank_rows(rows, exceeded="0")
         .groupBy("exceeded")
         .agg(
             *named(

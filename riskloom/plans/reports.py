@@ -13,7 +13,7 @@ from riskloom.sources.tables import read_table
 RISKY_TRANSFERS_AND_PAYMENTS = View(("TRANSFER", "PAYMENT"), ("HIGH", "MEDIUM"))
 
 
-def decided_transactions(
+def _decided(
     spark: SparkSession, data_dir: str, threshold: float = MODEL_THRESHOLD
 ) -> DataFrame:
     """The stored transactions with finite numbers, flags and risk levels."""
@@ -25,7 +25,7 @@ def risk_decisions(
     spark: SparkSession, data_dir: str, threshold: float = MODEL_THRESHOLD
 ) -> DataFrame:
     """What the model, at the given threshold, and the rule decide about each stored transaction."""
-    return decided_transactions(spark, data_dir, threshold).select(
+    return _decided(spark, data_dir, threshold).select(
         "doc_id", "model_flag", "rule_engine_flag", "fraud_flag", "rule_triggered", "risk_level"
     )
 
@@ -34,7 +34,7 @@ def filtered_transactions(
     spark: SparkSession, data_dir: str, view: View = RISKY_TRANSFERS_AND_PAYMENTS
 ) -> DataFrame:
     """Every stored transaction that passes an investigator's filter, however old it is."""
-    return view.apply(decided_transactions(spark, data_dir)).select(
+    return view.apply(_decided(spark, data_dir)).select(
         "doc_id",
         "processed_at",
         "type",
@@ -48,32 +48,32 @@ def filtered_transactions(
 
 def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, threats, capital at risk and the risk index of the whole store."""
-    return panels.key_figures(decided_transactions(spark, data_dir))
+    return panels.key_figures(_decided(spark, data_dir))
 
 
 def step_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How volume and flagged transactions move from one hourly step to the next."""
-    return panels.volume_by_step(decided_transactions(spark, data_dir))
+    return panels.volume_by_step(_decided(spark, data_dir))
 
 
 def type_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which transaction types are flagged most often."""
-    return panels.rate_by_type(decided_transactions(spark, data_dir))
+    return panels.rate_by_type(_decided(spark, data_dir))
 
 
 def type_flagged_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money a flagged transaction of each type moves on average."""
-    return panels.exposure_by_type(decided_transactions(spark, data_dir))
+    return panels.exposure_by_type(_decided(spark, data_dir))
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the store divides into risk levels."""
-    return panels.level_counts(decided_transactions(spark, data_dir))
+    return panels.level_counts(_decided(spark, data_dir))
 
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model and the rule catch the same transactions."""
-    return panels.overlap(decided_transactions(spark, data_dir))
+    return panels.overlap(_decided(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand transactions drawn evenly from the whole store, for plotting."""
-    return panels.scatter_points(decided_transactions(spark, data_dir))
+    return panels.scatter_points(_decided(spark, data_dir))
 
 
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:

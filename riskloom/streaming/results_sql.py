@@ -34,8 +34,9 @@ CLOSED_WINDOWS_WITHOUT_DROPS = f"""
     SELECT time_bucket(INTERVAL 5 MINUTE, sent_at) AS window_start,
         window_start + INTERVAL 5 MINUTE AS window_end, type, count(*) AS total_transactions,
         {count("fraud_flag")} AS fraud_count
-    FROM {_DECIDED_MESSAGES} GROUP BY ALL
-    HAVING window_end <= (SELECT max(sent_at) FROM {VALID_MESSAGES}) - INTERVAL 10 MINUTE"""
+    FROM {_DECIDED_MESSAGES}
+    WHERE window_end <= (SELECT max(sent_at) FROM {VALID_MESSAGES}) - INTERVAL 10 MINUTE
+    GROUP BY window_start, type"""
 
 STREAM_DEAD_LETTERS = f"""
     SELECT partition_no, msg_offset, hex(payload) AS payload_hex,

@@ -14,6 +14,8 @@ from riskloom.functions.features import FEATURES
 from riskloom.models.ensemble import Model
 from riskloom.schemas import MONEY_FIELDS, TRANSACTION
 
+TYPES = {"int": int, "double": float, "string": str}
+
 
 def is_finite(value: object) -> bool:
     return type(value) in (int, float) and math.isfinite(value)
@@ -84,7 +86,7 @@ def json_transaction(payload: bytes | None) -> dict | None:
         "string": lambda value: type(value) is str,
     }
     return {
-        name: members.get(name) if fits[kind](members.get(name)) else None
+        name: TYPES[kind](members[name]) if fits[kind](members.get(name)) else None
         for name, kind in TRANSACTION.items()
     }
 

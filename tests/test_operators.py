@@ -166,7 +166,7 @@ def test_rings_of_a_long_chain_a_hub_and_a_loner(spark):
 def test_trails_respect_time_and_end_despite_cycles(spark):
     draw = random.Random(6)
     accounts = ["hub"] * 10 + [f"C{number}" for number in range(20)]
-    moves = [(draw.choice(accounts), draw.choice(accounts), draw.randrange(-60, 60)) for _ in range(90)]
+    moves = [(draw.choice(accounts), draw.choice(accounts), draw.randrange(-60, 60)) for _ in range(200)]
     moves += [("C0", "C1", -50), ("C1", "C0", -50), ("C0", "in time", -26), ("C0", "too late", -75)]
     expected, frontier, hops = {}, {("C0", -50)}, 1
     while frontier:

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -211,7 +212,7 @@ def test_a_paced_replay_takes_its_time_and_resumes_after_a_stop(spark, tmp_path,
     topic, folder = str(tmp_path / "topic"), str(tmp_path / "replay")
     monkeypatch.setattr(replay, "BURST_SECONDS", 1000)
     with monkeypatch.context() as patch:
-        patch.setattr(time, "sleep", stop)
+        patch.setattr(replay, "time", SimpleNamespace(monotonic=time.monotonic, sleep=stop))
         with pytest.raises(KeyboardInterrupt):
             replay.replay(spark, ledger, topic, folder, lines_per_second=0.002)
     assert _offsets(FolderTopic(topic).read(spark)) == [0]
