@@ -137,7 +137,8 @@ class Commands:
 
     def detect_drift(self, reference, current, output):
         """Compare two tables of transactions, and say whether to retrain."""
-        return drift.detect(read_path(self._spark, reference), read_path(self._spark, current), output)
+        sides = read_path(self._spark, reference), read_path(self._spark, current)
+        return drift.detect(*sides, output)
 
     def serve(self, requests, registry, output, challenger_share=0.0):
         """Answer a table of scoring requests."""
@@ -204,7 +205,14 @@ class Commands:
         deployment.archive(scored, TransactionStore(self._spark, store), since)
 
     def lookup(
-        self, store, days=None, risk_levels=None, flagged=None, types=None, amounts=None, sender=None
+        self,
+        store,
+        days=None,
+        risk_levels=None,
+        flagged=None,
+        types=None,
+        amounts=None,
+        sender=None,
     ):
         """Search the investigators' store."""
         return TransactionStore(self._spark, store).lookup(

@@ -13,7 +13,11 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 # Fields without quotes or padding, with numbers too short to overflow.
-_REGULAR = {"int": r"-?\d{1,9}+", "double": r"-?\d{1,30}+\.?+\d{0,30}+", "string": r"[ -!#-+\--~]*+"}
+_REGULAR = {
+    "int": r"-?\d{1,9}+",
+    "double": r"-?\d{1,30}+\.?+\d{0,30}+",
+    "string": r"[ -!#-+\--~]*+",
+}
 
 
 def is_regular(line: str, kinds: Iterable[str]) -> str:

@@ -33,7 +33,8 @@ def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFra
     """
     text = f"string({payload})"
     schema = ddl({name: TRANSACTION[name] for name in fields} | {"damaged": "string"})
-    as_read = struct(**{name: f"typed.{name}" for name in fields}, _is_object="true", _members="NULL")
+    typed_values = {name: f"typed.{name}" for name in fields}
+    as_read = struct(**typed_values, _is_object="true", _members="NULL")
     strictly = struct(
         **{name: _strict_value(name) for name in fields},
         _is_object=f"{MEMBERS} IS NOT NULL",

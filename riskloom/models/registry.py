@@ -91,7 +91,7 @@ class ModelRegistry:
             "registered_at": datetime.now(UTC),
             "base_margin": model.base_margin,
             "feature_cols": list(model.feature_cols),
-            "type_mapping": [{"code": code, "idx": idx} for code, idx in model.type_mapping.items()],
+            "type_mapping": list(model.type_mapping.items()),
         }
         self._append("model_trees", trees)
         self._append("model_registry", [entry])

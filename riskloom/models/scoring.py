@@ -5,7 +5,7 @@ UDF for the trees: as CASE expressions, a hundred trees overflow whole-stage cod
 several times slower and take seconds to plan again for every micro-batch.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,17 +55,32 @@ def probability(margin: str) -> str:
     return f"(1 / (1 + exp(-{margin})))"
 
 
-def staged_margins(model: Model) -> Column:
-    """An array of a row's margins after each tree. The row must have all its features."""
-    margins, trees = margin_function(model, staged=True), len(model.trees)
+def staged_errors(rows: DataFrame, model: Model) -> DataFrame:
+    """Partial sums of ``rows``, ``loss``, ``fp`` and ``fn`` for the model cut at each ``tree_no``.
 
-    @F.arrow_udf("array<double>")
-    def tree_margins(*columns: pa.Array) -> pa.Array:
-        matrix = np.array([column.to_numpy() for column in columns], dtype=np.float64)
-        offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * trees
-        return pa.ListArray.from_arrays(offsets, margins(matrix).ravel())
+    The rows must have a label and all their features. Summing within each Arrow batch spares Spark
+    a row per transaction and tree.
+    """
+    margins, trees = margin_function(model, staged=True), len(model.trees)
 
-    return tree_margins(*FEATURES)
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, *features = (column.to_numpy() for column in batch.columns)
+            staged, is_fraud = margins(np.array(features, dtype=np.float64)), label == 1
+            misses = np.where(is_fraud[:, None], -staged, staged)
+            yield pa.record_batch(
+                {
+                    "tree_no": np.arange(trees) + 1,
+                    "rows": np.full(trees, len(label)),
+                    "loss": np.logaddexp(0, misses).sum(axis=0),
+                    "fp": (staged[~is_fraud] > 0).sum(axis=0),
+                    "fn": (staged[is_fraud] <= 0).sum(axis=0),
+                }
+            )
+
+    return rows.select("isFraud", *FEATURES).mapInArrow(
+        sum_errors, "tree_no bigint, rows bigint, loss double, fp bigint, fn bigint"
+    )
 
 
 def score(transactions: DataFrame, model: Model) -> DataFrame:

@@ -78,7 +78,8 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
     spark = transactions.sparkSession
     require_inputs(transactions)
     labelled = transactions.where(LABELLED)
-    counts = labelled.groupBy("isFraud").agg(*named(seen="count(*)", usable=f"count_if({SCORABLE})"))
+    sizes = named(seen="count(*)", usable=f"count_if({SCORABLE})")
+    counts = labelled.groupBy("isFraud").agg(*sizes)
     classes = {row.isFraud: row for row in counts.collect() if row.usable}
     if len(classes) < 2:
         raise TrainingDataError("training needs both frauds and non-frauds with complete features")
@@ -128,6 +129,7 @@ def export_trees(
         else:
             split = node["split"]
             threshold = math.nextafter(split["leftCategoriesOrThreshold"][0], math.inf)
-            converted = Node(split["featureIndex"], threshold, node["leftChild"], node["rightChild"])
+            children = node["leftChild"], node["rightChild"]
+            converted = Node(split["featureIndex"], threshold, *children)
         trees[node["treeID"]].append(converted)
     return trees

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.sql import double, named, rows_of, struct, total, with_columns
-from riskloom.operators.ordered import with_group_totals
 from riskloom.sources.workspace import shuffle_width
 
 # The period under which the reference is kept beside the current periods, which count from 0.
@@ -49,24 +48,26 @@ def categorical_distances(reference: DataFrame, current: DataFrame) -> DataFrame
     belong to the test of homogeneity. Categories that a period lacks contribute through their
     summed reference count alone, so the reference is not repeated for every period.
     """
-    sizes = reference.groupBy("feature").agg(*named(all_known="sum(n)", kinds_known="count(*)"))
     known = reference.select("feature", "category", *named(known="n"))
-    sized = with_group_totals(current, ["period", "feature"], "category", sums={"all_seen": "n"})
-    # The sizes are one row per feature.
-    paired = sized.join(known, ["feature", "category"], "left").join(
-        sizes.hint("broadcast"), "feature"
+    known_sizes = known.groupBy("feature").agg(*named(all_known="sum(known)", kinds="count(*)"))
+    seen_sizes = current.groupBy("period", "feature").agg(*named(all_seen="sum(n)"))
+    # The sizes are one row per feature and period, however many rows and categories there are.
+    paired = (
+        current.join(known, ["feature", "category"], "left")
+        .join(known_sizes.hint("broadcast"), "feature")
+        .join(seen_sizes.hint("broadcast"), ["period", "feature"])
     )
     shares = with_columns(paired, p="coalesce(known, 0) / all_known", q="n / all_seen")
     entropy = "if(p > 0, p * ln(2 * p / (p + q)), 0) + q * ln(2 * q / (p + q))"
     deviation = "pow(p - q, 2) * all_known * all_seen / (coalesce(known, 0) + n)"
     unseen = f"(all_known - {total('known')}) / all_known"
     return (
-        shares.groupBy("period", "feature", "all_known", "kinds_known", "all_seen")
+        shares.groupBy("period", "feature", "all_known", "kinds", "all_seen")
         .agg(
             *named(
                 distance=f"sqrt(greatest(sum({entropy}) + {unseen} * ln(2), 0) / 2)",
                 chi_square=f"sum({deviation}) + {unseen} * all_seen",
-                degrees="kinds_known + count_if(known IS NULL) - 1",
+                degrees="kinds + count_if(known IS NULL) - 1",
             )
         )
         .select("period", "feature", "distance", "chi_square", "degrees")
@@ -76,7 +77,8 @@ def categorical_distances(reference: DataFrame, current: DataFrame) -> DataFrame
 def profile(rows: DataFrame, numeric: Sequence[str], others: Sequence[str]) -> dict[int, Row]:
     """Per period and feature: its number ``n`` of values and, if numeric, their ``spread``."""
     summaries = {name: struct(n=f"count({name})") for name in others}
-    summaries |= {name: struct(n=f"count({name})", spread=f"stddev_pop({name})") for name in numeric}
+    for name in numeric:
+        summaries[name] = struct(n=f"count({name})", spread=f"stddev_pop({name})")
     return {row.period: row for row in rows.groupBy("period").agg(*named(**summaries)).collect()}
 
 
@@ -185,7 +187,7 @@ def _block_sweeper() -> Callable:
                 # The area between the two functions, summed by parts, needs no neighbouring block.
                 area = -(values * np.diff(gaps)).sum()
                 feature = reports["feature"][0].as_py()
-                parts.append({"period": period, "feature": feature, "area": area, "gap": gaps.max()})
+                parts.append(dict(period=period, feature=feature, area=area, gap=gaps.max()))
         return pa.Table.from_pylist(parts, schema)
 
     return sweep

@@ -6,27 +6,35 @@ sides come straight from a shuffle, which lets adaptive execution split the hub'
 """
 
 import functools
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import named, struct
+from riskloom.functions.sql import named
 from riskloom.sources.tables import counted_scratch_table, scratch_table
 
+# How many Arrow batches of links a task looks at together; this bounds its memory.
+CHUNK_BATCHES = 50
+# The levels of a search are merged into one table this often, to keep its plan short.
+LEVELS_PER_MERGE = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``account`` of the undirected links (``a``, ``b``) with its ``component``.
 
-    Each account merges into whichever of itself and its neighbours hashes lowest, and the merged
-    graph is contracted again until no link is left. The graph shrinks by a constant factor each
-    time, so a chain of any length takes logarithmically many steps (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    Each account merges into the lowest-hashing account that it is offered, and the merged graph is
+    contracted again until no link is left. Offering only neighbours would shrink the graph by a
+    constant factor each time, so a chain of any length takes logarithmically many steps (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
     merges, remaining = [], None
     while remaining != 0:
-        a, b = (struct(rank=f"xxhash64({end}, {len(merges)})", name=end) for end in "ab")
-        offers = links.selectExpr("explode(array(a, b)) AS account", f"least({a}, {b}) AS offer")
-        lowest = offers.groupBy("account").agg(*named(component="min(offer).name"))
+        offers = _offers(links, seed=len(merges))
+        lowest = offers.groupBy("account").agg(*named(component="min_by(offer, rank)"))
         merges.append(scratch_table(lowest, "merges"))
         merged = _renamed(_renamed(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
         distinct = merged.select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
@@ -36,6 +44,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """Per chunk of links and ``account``: the lowest-ranking account that the chunk ties it to."""
+    chunk_batches = CHUNK_BATCHES
+
+    def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+        lowest = np.arange(count)
+        while (lowest[a] != lowest[b]).any():
+            np.minimum.at(lowest, np.r_[lowest[a], lowest[b]], np.r_[lowest[b], lowest[a]])
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        return lowest
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, itertools.batched(batches, chunk_batches)):
+            ends = chunk["ends"].combine_chunks().flatten().dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = chunk["ranks"].combine_chunks().flatten()
+            by_rank = np.argsort(ranks)
+            a, b = np.argsort(by_rank)[ends.indices].reshape(-1, 2).T
+            best = by_rank[lowest_connected(a, b, len(ranks))]
+            names = {"account": ends.dictionary.take(by_rank), "offer": ends.dictionary.take(best)}
+            yield pa.record_batch(names | {"rank": ranks[best]})
+
+    ranks = f"array(xxhash64(a, {seed}), xxhash64(b, {seed}))"
+    pairs = links.select(*named(ends="array(a, b)", ranks=ranks))
+    return pairs.mapInArrow(offer, "account string, offer string, rank bigint")
+
+
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the accounts in a column by those that they merged into."""
     targets = merges.select(*named(**{column: "account"}, _target="component"))
@@ -68,6 +104,8 @@ def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame
         frontier, size = counted_scratch_table(unseen, "hop")
         hops += 1
         reached = reached.union(frontier.selectExpr("*", f"{hops} AS hops"))
+        if hops % LEVELS_PER_MERGE == 0:
+            reached = scratch_table(reached, "reached")
     return reached
 
 

@@ -14,7 +14,7 @@ _IS_REGULAR = csv_record.is_regular("line_text", TRANSACTION.values())
 
 
 def _with_fields(lines: DataFrame, missing_label: str) -> DataFrame:
-    """The lines that are neither empty nor a header, with their fields; unreadable ones are null."""
+    """The lines that are neither empty nor a header, with their fields, null if unreadable."""
     values = {}
     for position, (name, kind) in enumerate(TRANSACTION.items()):
         cell = f"get(cells, {position})"

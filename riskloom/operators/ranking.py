@@ -12,7 +12,7 @@ from riskloom.functions.decisions import MODEL_THRESHOLD
 from riskloom.functions.sql import double, named, over, total, with_columns
 
 RUNNING = "ROWS UNBOUNDED PRECEDING"
-# Score bins of the estimate, per unit of log-odds. They are finest near 0 and 1, where scores crowd.
+# Score bins per unit of log-odds, which makes them finest near 0 and 1, where scores crowd.
 BINS_PER_LOGIT = 512
 
 
@@ -48,21 +48,29 @@ def quality(scored: DataFrame, keys: Sequence[str] = (), /, **counters: str) ->
     return with_columns(merged, **statistics.RATES)
 
 
-def binned_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: class sizes, an estimate ``auc_roc``, and a certain bound ``max_error`` on it.
-
-    Each task sends on a histogram of a few thousand bins. A pair within one bin counts as a tie,
-    which is off by a half at most, and not at all if the bin holds a single score.
-    """
+def score_bins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, a histogram of a few thousand bins, which is all that a task has to send on."""
     clamped = "least(greatest(fraud_probability, 1e-12D), 1 - 1e-12D)"
     score_bin = f"floor({BINS_PER_LOGIT} * ln({clamped} / (1 - {clamped})))"
-    bins = scored.groupBy(*keys, *named(score_range=score_bin)).agg(
+    return scored.groupBy(*keys, *named(score_range=score_bin)).agg(
         *named(
             positives="count_if(isFraud = 1)",
             negatives="count_if(isFraud = 0)",
-            mixed="min(fraud_probability) < max(fraud_probability)",
+            lowest="min(fraud_probability)",
+            highest="max(fraud_probability)",
         )
     )
+
+
+def binned_auc(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From :func:`score_bins`: class sizes, an estimate ``auc_roc`` and its certain ``max_error``.
+
+    A pair within one bin counts as a tie, which is off by a half at most, and not at all if the bin
+    holds a single score.
+    """
+    bins = histograms.groupBy(*keys, "score_range").agg(
+        *named(**_totals("positives", "negatives"), mixed="min(lowest) < max(highest)")
+    )
     tied = with_columns(bins, wins="positives * (negatives / 2)")
     merged = _merge_ranges(tied, keys, doubtful=total("wins", "mixed"))
     return with_columns(merged, max_error=_per_pair("doubtful")).drop("doubtful")

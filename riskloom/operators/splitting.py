@@ -39,7 +39,7 @@ def with_folds(transactions: DataFrame, key: str, folds: int, seed: int = SEED)
 
 @dataclass
 class _Boundary:
-    """Lies after all hashes below ``prefix`` and after ``remaining`` of those that begin with it."""
+    """Lies after all hashes below ``prefix``, and after ``remaining`` of those that have it."""
 
     label: int
     remaining: int

@@ -27,7 +27,8 @@ def overview(recent: DataFrame, total_docs: int, view: View = EVERYTHING) -> Dat
 
 def panel(name: str, figures: DataFrame, item: str, value: str) -> DataFrame:
     """Figures in the shape of a chart: one ``value`` per ``item``."""
-    return figures.select(*named(panel=f"'{name}'", item=f"string({item})", value=f"double({value})"))
+    columns = named(panel=f"'{name}'", item=f"string({item})", value=f"double({value})")
+    return figures.select(*columns)
 
 
 def analytics(recent: DataFrame, view: View = EVERYTHING) -> DataFrame:

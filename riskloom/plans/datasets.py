@@ -44,12 +44,12 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"{rows} - ({rows} * {TEST_PERCENT} + 50) div 100"
 
     counts = read_table(spark, data_dir, "tx_history").select(
-        *named(negatives="count_if(isFraud = 0)", positives="count_if(isFraud = 1)", seen="count(*)")
+        *named(negatives="count_if(isFraud = 0)", positives="count_if(isFraud = 1)", n="count(*)")
     )
     return counts.select(
         *named(
             train_negatives=training_side("negatives"),
             train_positives=training_side("positives"),
-            ignored_rows="seen - negatives - positives",
+            ignored_rows="n - negatives - positives",
         )
     ).selectExpr("*", "try_divide(train_negatives, train_positives) AS scale_pos_weight")

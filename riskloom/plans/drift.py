@@ -94,7 +94,8 @@ def compare(
         for feature in (*NUMERIC, *CATEGORICAL)
     ]
     categorical = distances.categorical_distances(
-        distances.category_counts(before, CATEGORICAL), distances.category_counts(after, CATEGORICAL)
+        distances.category_counts(before, CATEGORICAL),
+        distances.category_counts(after, CATEGORICAL),
     )
     measured = distances.numeric_distances(rows, NUMERIC, profiles).unionByName(
         categorical, allowMissingColumns=True
@@ -106,7 +107,7 @@ def compare(
 
 
 def verdict(report: DataFrame, share: float = DRIFT_SHARE) -> DataFrame:
-    """One row from a :func:`compare` report: retrain if at least ``share`` of the features drift."""
+    """One row from a :func:`compare` report: retrain if this ``share`` of the features drift."""
     return report.select(
         *named(
             features="int(count(*))",
@@ -127,7 +128,9 @@ def detect(reference: DataFrame, current: DataFrame, output: str) -> DataFrame:
 
 
 def _per_feature(report: DataFrame) -> DataFrame:
-    return report.select("feature", "method", "reference_n", "current_n", "distance", "ks", "drifted")
+    return report.select(
+        "feature", "method", "reference_n", "current_n", "distance", "ks", "drifted"
+    )
 
 
 def history_and_last_week(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

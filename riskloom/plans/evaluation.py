@@ -15,9 +15,9 @@ from riskloom.functions.features import (
     with_derived_features,
     with_features,
 )
-from riskloom.functions.sql import double, named, with_blank_rows, with_columns
+from riskloom.functions.sql import double, named, total, with_blank_rows, with_columns
 from riskloom.models.registry import ModelRegistry, latest_model
-from riskloom.models.scoring import Scorer, probability, score, staged_margins
+from riskloom.models.scoring import Scorer, probability, score, staged_errors
 from riskloom.operators.ordered import exact_quantiles
 from riskloom.operators.ranking import quality
 from riskloom.operators.splitting import with_split
@@ -133,19 +133,11 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test loss and errors of the latest model after each tree, to see where it stops learning."""
     model = latest_model(spark, data_dir)
     rows = with_features(_held_out(spark, data_dir), model.type_mapping).where(SCORABLE)
-    staged = rows.select("isFraud", staged_margins(model).alias("margins"))
+    every_tree = f"explode(sequence(1L, {len(model.trees)}))"
     return (
-        with_blank_rows(staged, margins=f"array_repeat(0D, {len(model.trees)})")
-        .selectExpr("isFraud", "posexplode(margins) AS (position, margin)")
-        .selectExpr("*", "margin * (1 - 2 * isFraud) AS miss")
-        .groupBy(*named(tree_no="position + 1L"))
-        .agg(
-            *named(
-                log_loss="avg(greatest(miss, 0) + log1p(exp(-abs(miss))))",
-                fp="count_if(isFraud = 0 AND margin > 0)",
-                fn="count_if(isFraud = 1 AND margin <= 0)",
-            )
-        )
+        with_blank_rows(staged_errors(rows, model), tree_no=every_tree)
+        .groupBy("tree_no")
+        .agg(*named(log_loss="try_divide(sum(loss), sum(rows))", fp=total("fp"), fn=total("fn")))
     )
 
 

@@ -15,7 +15,8 @@ from riskloom.plans.shared_sql import (
     scored,
 )
 
-_TESTED = f"""WITH tested AS MATERIALIZED {scored(f"(FROM {SPLIT_HISTORY} WHERE split = 'test')")}"""
+_TEST_SIDE = f"(FROM {SPLIT_HISTORY} WHERE split = 'test')"
+_TESTED = f"WITH tested AS MATERIALIZED {scored(_TEST_SIDE)}"
 
 EVALUATE_LATEST_MODEL = f"""{_TESTED}
     SELECT {LATEST} AS model_version, test_rows, unscored, tn, fp, fn, tp, {RATES},

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import utc_day
-from riskloom.functions.decisions import FLAGGED, RULE_HIT
+from riskloom.functions.decisions import FLAGGED, RULE_HIT, above
 from riskloom.functions.features import MOVES_FUNDS_OUT, with_finite_numbers
-from riskloom.functions.sql import finite, is_finite, named, rows_of, struct, total
+from riskloom.functions.sql import finite, named, rows_of, struct, total
 from riskloom.operators import graph
 from riskloom.operators.ordered import with_group_totals
 from riskloom.sources.tables import read_table, scratch_table
@@ -97,7 +97,7 @@ def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "scored_transactions")
 
     def flows(kind: str, account: str) -> DataFrame:
-        wanted = f"type = '{kind}' AND {account} IS NOT NULL AND amount > 0 AND {is_finite('amount')}"
+        wanted = f"type = '{kind}' AND {account} IS NOT NULL AND {above('amount', 0)}"
         return stored.where(wanted).selectExpr("doc_id", f"{account} AS account", "amount", "step")
 
     pairs = graph.first_matches(

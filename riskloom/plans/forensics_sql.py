@@ -16,7 +16,8 @@ ACCOUNT_RISK_PROFILE = f"""
 
 TOP_FLAGGED_RECIPIENTS = f"""
     SELECT processed_day, row_number() OVER (
-            PARTITION BY processed_day ORDER BY flagged DESC, senders DESC, nameDest)::INT AS position,
+            PARTITION BY processed_day ORDER BY flagged DESC, senders DESC, nameDest
+        )::INT AS position,
         nameDest, flagged, senders, flagged_amount
     FROM (SELECT processed_day, nameDest, count(*) AS flagged, count(DISTINCT nameOrig) AS senders,
               coalesce(sum(amount), 0) AS flagged_amount
@@ -42,7 +43,8 @@ FLAGGED_ACCOUNT_RINGS = f"""
         SELECT b, label FROM labels JOIN neighbours ON a = account WHERE label < b),
     members AS (SELECT account, min(label) AS ring_id FROM labels GROUP BY account),
     traffic AS (
-        SELECT ring_id, count(*) AS ring_transfers FROM links JOIN members ON a = account GROUP BY 1)
+        SELECT ring_id, count(*) AS ring_transfers
+        FROM links JOIN members ON a = account GROUP BY ring_id)
     SELECT account, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_accounts, ring_transfers
     FROM members JOIN traffic USING (ring_id)"""
 

@@ -59,7 +59,8 @@ def expire(store: TransactionStore, now: datetime, retention: timedelta = RETENT
     cutoff_day = utc_date(cutoff).isoformat()
     affected = {day for day in store.partitions() if day <= cutoff_day}
     if affected:
-        store.replace(store.read({cutoff_day}).where(f"processed_at >= {instant(cutoff)}"), affected)
+        survivors = store.read({cutoff_day}).where(f"processed_at >= {instant(cutoff)}")
+        store.replace(survivors, affected)
         store.reclaim()
     after = store.read().groupBy("processed_day").agg(
         *named(kept="count(*)", oldest_kept="min(processed_at)")

@@ -20,7 +20,8 @@ BUILD_STORE_LAYOUT = f"""
 EXPIRE_OLD_TRANSACTIONS = f"""
     SELECT processed_day, {count("kept")} AS kept_rows, {count("NOT kept")} AS expired_rows,
         min(processed_at) FILTER (kept) AS oldest_kept
-    FROM (SELECT *, processed_at >= max(processed_at) OVER () - INTERVAL 30 DAY AS kept FROM {STORE})
+    FROM (SELECT *, processed_at >= max(processed_at) OVER () - INTERVAL 30 DAY AS kept
+          FROM {STORE})
     GROUP BY ALL"""
 
 _LAST_WEEK = f"""(
@@ -31,7 +32,8 @@ RESCORE_STORE_MERGE = f"""
     SELECT doc_id, model_version, fraud_probability, risk_level, previous_risk_level
     FROM {decided(scored(_LAST_WEEK))}
     UNION ALL
-    SELECT doc_id, NULL, fraud_probability, risk_level, risk_level FROM {STORE} WHERE weeks_ago > 0"""
+    SELECT doc_id, NULL, fraud_probability, risk_level, risk_level
+    FROM {STORE} WHERE weeks_ago > 0"""
 
 _NUMBER, _TEXT = json_value("step", "DOUBLE"), json_value("step", "VARCHAR")
 _MENDED_LETTERS = f"""(

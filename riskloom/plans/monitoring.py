@@ -28,7 +28,10 @@ def _log_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "container_logs")
         .selectExpr(
-            "event_id", "container.name AS container_name", f"{REPORTS_TROUBLE} AS trouble", *columns
+            "event_id",
+            "container.name AS container_name",
+            f"{REPORTS_TROUBLE} AS trouble",
+            *columns,
         )
         .distinct()
     )

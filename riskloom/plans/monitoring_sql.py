@@ -12,7 +12,8 @@ LOG_LINES = f"""(
         CASE WHEN container_name LIKE '%spark-%' THEN 'spark'
             WHEN container_name LIKE '%kafka-%' THEN 'kafka'
             WHEN container_name IN ('producer', 'model-server') THEN container_name END AS service,
-        message, coalesce(regexp_matches(message, 'exception|error|terminated', 'i'), false) AS trouble
+        message,
+        coalesce(regexp_matches(message, 'exception|error|terminated', 'i'), false) AS trouble
     FROM container_logs)"""
 
 VARIANT_REQUEST_COUNTS = f"""

@@ -19,9 +19,8 @@ from riskloom.functions.sql import (
     with_columns,
 )
 from riskloom.operators.panels import by_score_bin
-from riskloom.operators.ranking import binned_auc, quality
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import checkpointed
+from riskloom.operators.ranking import binned_auc, quality, score_bins
+from riskloom.sources.tables import read_table, scratch_table
 
 AUC_TOLERANCE = 0.002
 DETECTORS = {
@@ -39,7 +38,7 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's hits and errors, and how many rows were ``skipped`` for lack of label or score."""
+    """The model's hits and errors, and the rows ``skipped`` for lack of a label or a score."""
     stored = read_table(spark, data_dir, "scored_transactions")
     predicted = f"{finite('fraud_probability')} > {double(MODEL_THRESHOLD)}"
     return stored.select(*named(**statistics.outcomes(predicted), stored="count(*)")).select(
@@ -70,21 +69,24 @@ def approx_auc_roc(
 
     A group whose scores lie too close together for the histogram gets its exact AUC instead.
     """
-    scopes = "explode(if(type IS NULL, array(type), array(NULL, type))) AS type"
-    scoped = with_blank_rows(
-        _judged(spark, data_dir).selectExpr("isFraud", "fraud_probability", scopes)
-    )
-    columns = ("type", "positives", "negatives", "auc_roc")
-    estimates = checkpointed(binned_auc(scoped, ["type"]))
+    judged, columns = _judged(spark, data_dir), ("type", "positives", "negatives", "auc_roc")
+    histograms = with_blank_rows(_in_both_scopes(score_bins(judged, ["type"])))
+    estimates = scratch_table(binned_auc(histograms, ["type"]), "auc-estimates")
     too_rough = f"coalesce(max_error, 0) > {double(tolerance)}"
     result = estimates.where(f"NOT {too_rough}").select(*columns)
     rough = estimates.where(too_rough).selectExpr("type AS rough_type")
     if not rough.isEmpty():
-        again = scoped.join(rough, F.expr("type <=> rough_type"), "left_semi")
+        again = _in_both_scopes(judged).join(rough, F.expr("type <=> rough_type"), "left_semi")
         result = result.union(quality(again, ["type"]).select(*columns))
     return result.selectExpr("if(type IS NULL, 'all', 'type') AS scope", "*")
 
 
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    """Every row under a null ``type``, which stands for all, and again under its own type."""
+    scopes = "explode(if(type IS NULL, array(type), array(NULL, type))) AS type"
+    return rows.selectExpr("* EXCEPT (type)", scopes)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and alert volume for every whole-percent threshold, to choose one by.
 

@@ -1,4 +1,4 @@
-"""Reports over the whole store of scored transactions. Each is one scan with partial aggregation."""
+"""Reports over the whole store of scored transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

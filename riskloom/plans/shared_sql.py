@@ -207,7 +207,8 @@ LEDGER_RECORDS = f"""(
     FROM ledger_lines WHERE line_text NOT IN ('', '{",".join(FIELDS)}'))"""
 CHECKED_LEDGER = f"""(
     SELECT *, CASE WHEN len(cells) < 9 THEN 'too_few_fields'
-        {" ".join(f"WHEN {n} IS NULL THEN 'bad_{n}'" for n in FIELDS if n not in TEXTS)} END AS reason
+        {" ".join(f"WHEN {n} IS NULL THEN 'bad_{n}'" for n in FIELDS if n not in TEXTS)}
+        END AS reason
     FROM (SELECT *, {", ".join(f"{_replayed_field(name)} AS {name}" for name in FIELDS)}
           FROM {LEDGER_RECORDS}))"""
 REPLAYED_LEDGER = f"(SELECT line_id, {FIELD_LIST} FROM {CHECKED_LEDGER} WHERE reason IS NULL)"

@@ -121,7 +121,8 @@ def cross_validate(
 ) -> DataFrame:
     """Per ``max_depth`` and ``fold``: the quality of a model that was fitted on the other folds."""
     spark = transactions.sparkSession
-    dealt = scratch_table(with_folds(transactions.where(USABLE), key, folds, settings.seed), "folds")
+    usable = transactions.where(USABLE)
+    dealt = scratch_table(with_folds(usable, key, folds, settings.seed), "folds")
     if dealt.select("fold", "isFraud").distinct().count() < 2 * folds:
         raise TrainingDataError(f"each of the {folds} folds needs both frauds and non-frauds")
     mapping = learn_type_mapping(dealt, key)

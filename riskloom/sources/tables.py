@@ -77,18 +77,19 @@ def stream_path(
     path: str,
     layout: Mapping[str, str],
     spread_by: str | None = None,
-    bounded: bool = True,
+    bytes_per_batch: int | None = None,
     partitioned: bool = False,
 ) -> DataFrame:
     """Stream a table that grows by files.
 
-    Unless ``bounded``, a micro-batch takes all new files. If ``partitioned``, folder names hold
-    some of the columns.
+    A micro-batch takes whole files up to ``bytes_per_batch``, by default :func:`batch_bytes`. If
+    ``partitioned``, folder names hold some of the columns.
     """
     location = existing_table(spark, path)
-    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", not partitioned)
-    if bounded:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = spark.readStream.schema(ddl(layout)).options(
+        recursiveFileLookup=not partitioned,
+        maxBytesPerTrigger=bytes_per_batch or batch_bytes(spark),
+    )
     rows = reader.parquet(str(location)).selectExpr(*layout)
     return spread(rows, location, spread_by) if spread_by else rows
 

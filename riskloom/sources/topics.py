@@ -1,7 +1,8 @@
 """Message topics. Jobs see the same columns whether a topic is a folder or lives in Kafka."""
 
-from dataclasses import dataclass
-from urllib.parse import urlparse
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,25 +27,25 @@ class FolderTopic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Exactly-once: the sink's log hides the files of a batch that was tried twice."""
-        return messages.selectExpr(*MESSAGE).writeStream.format("parquet").option("path", self.path)
+        return messages.writeStream.format("parquet").option("path", self.path)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the classpath."""
+    """A Kafka topic. Needs Spark's Kafka connector, which ``options`` are passed on to."""
 
     brokers: str
     name: str
-    starting_offsets: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. Lost records fail the query, and a busy partition is read by several tasks."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
             "includeHeaders": "true",
             "minPartitions": task_slots(spark),
+            **self.options,
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
@@ -55,6 +56,7 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             "kafka.compression.type": "lz4",
             "topic": self.name,
+            **self.options,
         }
         return to_kafka_records(messages).writeStream.format("kafka").options(**options)
 
@@ -63,10 +65,10 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://broker:port,broker:port/name``, or else in the folder at that path."""
+    """The topic at ``kafka://brokers/name?option=value``, or else in the folder at that path."""
     url = urlparse(location)
     if url.scheme == "kafka":
-        return KafkaTopic(url.netloc, url.path.strip("/"))
+        return KafkaTopic(url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
     return FolderTopic(location)
 
 

@@ -50,8 +50,8 @@ CLOSED_WINDOW = {
 }
 
 
-def windowed(messages: DataFrame, model: Model, clock: str, **aggregates: str) -> DataFrame:
-    """Volume, flagged count and further aggregates per five minutes of column ``clock`` and type.
+def windowed(messages: DataFrame, model: Model, clock: str, **more: str) -> DataFrame:
+    """Volume, flagged count and ``more`` aggregates per five minutes of column ``clock`` and type.
 
     On a stream, a window's state is dropped once the clock is ten minutes past its end.
     """
@@ -61,12 +61,14 @@ def windowed(messages: DataFrame, model: Model, clock: str, **aggregates: str) -
         .where(f"{clock} IS NOT NULL")
         .withWatermark(clock, interval(ALLOWED_LATENESS))
         .groupBy(F.window(clock, interval(WINDOW)), "type")
-        .agg(*named(total_transactions="count(*)", fraud_count="count_if(fraud_flag)", **aggregates))
+        .agg(*named(total_transactions="count(*)", fraud_count="count_if(fraud_flag)", **more))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
 
 
-def start_fraud_rates(messages: DataFrame, model: Model, settings: StreamSettings) -> StreamingQuery:
+def start_fraud_rates(
+    messages: DataFrame, model: Model, settings: StreamSettings
+) -> StreamingQuery:
     """Keep the figures of every arrival window current, including the window that is still open."""
     rates = windowed(
         messages,

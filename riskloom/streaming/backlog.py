@@ -6,6 +6,7 @@ released into a watched folder one at a time.
 """
 
 import math
+import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import MESSAGE, MESSAGE_KEY
 from riskloom.sources.files import Location
-from riskloom.sources.tables import batch_bytes, existing_table, stream_path
+from riskloom.sources.tables import batch_bytes, existing_table, read_path, stream_path
 from riskloom.sources.topics import FolderTopic
 from riskloom.sources.workspace import shuffle_width
 
@@ -44,13 +45,15 @@ class Backlog:
 
     def stage_in_order(self, rows: DataFrame, order: Sequence[str], slices: int) -> None:
         """Write the rows as consecutive slices of similar size, each of them by many tasks."""
-        per_slice = min(shuffle_width(self._spark), 1 + rows.count() // slices // SMALLEST_FILE_ROWS)
+        slice_rows = rows.count() // slices
+        per_slice = min(shuffle_width(self._spark), 1 + slice_rows // SMALLEST_FILE_ROWS)
         ranged = rows.repartitionByRange(slices * per_slice, *order)
         self.stage(ranged, f"spark_partition_id() div {per_slice}")
 
     def stream(self) -> DataFrame:
         """The released rows. A slice is never split between micro-batches."""
-        return stream_path(self._spark, str(self._released), self._layout, bounded=False)
+        folder = str(self._released)
+        return stream_path(self._spark, folder, self._layout, bytes_per_batch=sys.maxsize)
 
     def releases(self) -> Iterator[DataFrame]:
         """Release the next slice, and yield the :meth:`stream`, until none is left.
@@ -88,3 +91,30 @@ def in_arrival_order(
             return
         backlog.stage_in_order(topic.read(spark), ARRIVAL_ORDER, batches)
     yield from backlog.releases()
+
+
+def halves(spark: SparkSession, topic: FolderTopic, folder: str) -> Backlog:
+    """A backlog of the messages from before the middle of the topic's time span, and the rest."""
+    span = "unix_micros(min(arrived_at)) + unix_micros(max(arrived_at))"
+    twice_midpoint = topic.read(spark).selectExpr(span).first()[0] or 0
+    backlog = Backlog(spark, folder, MESSAGE)
+    backlog.stage(
+        read_path(spark, topic.path, MESSAGE, spread_by="msg_offset"),
+        slice_no=f"int(2 * unix_micros(arrived_at) >= {twice_midpoint})",
+    )
+    return backlog
+
+
+def in_several_batches(spark: SparkSession, topic: FolderTopic, folder: str) -> DataFrame:
+    """A stream of the topic, in any order, that takes at least two batches for two messages.
+
+    Batches consist of whole files, so a topic that is a single file is copied into several.
+    """
+    path = topic.path
+    if len(topic.read(spark).inputFiles()) < 2:
+        half = math.ceil(topic.read(spark).count() / 2)
+        messages = read_path(spark, path, MESSAGE, spread_by="msg_offset")
+        messages.write.option("maxRecordsPerFile", half).parquet(folder)
+        path = folder
+    _, size = Location(spark, path).usage()
+    return stream_path(spark, path, MESSAGE, bytes_per_batch=min(batch_bytes(spark), size // 2))

@@ -13,12 +13,12 @@ from riskloom.operators import panels
 from riskloom.operators.panels import EVERYTHING, View
 from riskloom.operators.recency import newest
 from riskloom.plans import dashboard
-from riskloom.schemas import DECISION, MESSAGE, SCORED_TRANSACTION
+from riskloom.schemas import DECISION, SCORED_TRANSACTION
 from riskloom.sources.store import store_rows
 from riskloom.sources.topics import input_topic
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import ARRIVAL_ORDER, Backlog
+from riskloom.streaming.backlog import halves
 from riskloom.streaming.runtime import StreamSettings, drain, launch
 from riskloom.streaming.scoring import follow_scored, start_scoring
 
@@ -88,8 +88,8 @@ def read_pages(spark: SparkSession, output: str) -> DataFrame:
     return pages.read()
 
 
-def dashboard_live_refresh(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
-    """Let the topic arrive in waves at a running scoring stream, and return the final pages.
+def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the topic arrive in two waves at a running scoring stream, and return the final pages.
 
     A deployed dashboard is triggered every ``REFRESH_EVERY``. Here it is triggered as soon as each
     wave has been stored, which gives the same pages without the idle time.
@@ -97,8 +97,7 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, waves: int = 2) -
     folder = run_folder(spark, "dashboard")
     scoring = StreamSettings.under(f"{folder}/scoring", every=timedelta(milliseconds=250))
     refreshing = StreamSettings.under(f"{folder}/dashboard")
-    backlog = Backlog(spark, f"{folder}/topic", MESSAGE)
-    backlog.stage_in_order(input_topic(data_dir).read(spark), ARRIVAL_ORDER, waves)
+    backlog = halves(spark, input_topic(data_dir), f"{folder}/topic")
     scorer = start_scoring(backlog.stream(), latest_model(spark, data_dir), scoring)
     try:
         for _ in backlog.releases():

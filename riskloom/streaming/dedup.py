@@ -70,7 +70,7 @@ def _thinned(ids: DataFrame) -> DataFrame:
 
 
 def _earliest_of_new(batch: DataFrame) -> DataFrame:
-    """Reduce messages, mixed with rows without an offset that announce new ids, to those to keep."""
+    """The messages to keep. Among the batch's rows, those without an offset announce new ids."""
     columns = [*ARRIVAL_ORDER, *(name for name in MESSAGE if name not in ARRIVAL_ORDER)]
     alone = {f"_{name}": f"if(message_id IS NULL, {name}, NULL)" for name in MESSAGE_KEY}
     return (

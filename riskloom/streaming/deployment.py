@@ -72,7 +72,8 @@ def archive_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic, archive the result in an investigators' store, and sum that store up."""
     folder, started = run_folder(spark, "archive"), datetime.now(UTC).date()
     settings, store = StreamSettings.under(folder), TransactionStore(spark, f"{folder}/store")
-    drain(start_scoring(input_topic(data_dir).stream(spark), latest_model(spark, data_dir), settings))
+    model = latest_model(spark, data_dir)
+    drain(start_scoring(input_topic(data_dir).stream(spark), model, settings))
     archive(settings.output, store, since=started)
     return level_summary(store.read())
 

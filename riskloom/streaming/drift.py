@@ -35,7 +35,7 @@ def start_drift_monitor(
     """
     table = UpsertTable(messages.sparkSession, settings.output)
     table.create(StructType.fromDDL(ddl(DAILY_DRIFT)), ["arrival_day", "feature"])
-    known = distances.category_counts(compared_features(reference, distances.REFERENCE), CATEGORICAL)
+    known = distances.category_counts(compared_features(reference, period=0), CATEGORICAL)
     known = scratch_table(known, "reference-counts")
 
     def upsert(counts: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,9 @@ def _daily_distances(known: DataFrame, counts: DataFrame) -> DataFrame:
         .selectExpr("period", rows_of(*sizes))
         .join(distances.categorical_distances(known, seen), ["period", "feature"], "left")
         .selectExpr(
-            "period AS arrival_day", "feature", "current_n", "distance", f"{has_drifted()} AS drifted"
+            "period AS arrival_day",
+            *("feature", "current_n", "distance"),
+            f"{has_drifted()} AS drifted",
         )
     )
 

@@ -23,7 +23,7 @@ from riskloom.sources.files import Location
 from riskloom.sources.tables import read_output
 from riskloom.sources.topics import input_topic
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import in_arrival_order
+from riskloom.streaming.backlog import in_several_batches
 from riskloom.streaming.runtime import StreamSettings, drain, start_appends
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ EVENT_DELIVERY_TIMEOUT_S = 60
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Writes a JSON record for every micro-batch to ``batches``, and for starts and ends to ``runs``.
+    """Writes a JSON record of each micro-batch to ``batches``, and of starts and ends to ``runs``.
 
     A batch's file is named after its query and number, so queries do not overwrite each other and
     no batch is recorded twice. A record that cannot be written is logged, and the query goes on.
@@ -129,10 +129,10 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's valid messages in several batches, and sum up how fast that went."""
     folder = run_folder(spark, "ingest")
     settings = StreamSettings.under(folder)
+    messages = in_several_batches(spark, input_topic(data_dir), f"{folder}/topic")
     with recording_progress(spark, f"{folder}/progress"):
-        for messages in in_arrival_order(spark, input_topic(data_dir), f"{folder}/topic", 2):
-            query = start_appends(valid_transactions(messages), "ingest", settings)
-            drain(query)
+        query = start_appends(valid_transactions(messages), "ingest", settings)
+        drain(query)
     records = read_progress(spark, f"{folder}/progress").where(f"query_name = '{query.name}'")
     return records.select(
         *named(

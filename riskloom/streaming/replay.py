@@ -27,10 +27,11 @@ BURST_SECONDS = 5
 
 
 def start_publishing(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Publish the readable lines to the output topic; each batch's progress counts its ``lines``."""
+    """Publish the readable lines to the output topic; a batch's progress counts its ``lines``."""
     counts = named(produced="count_if(reason IS NULL)", skipped="count(reason)")
     checked = ledger.checked_transactions(lines).observe("lines", *counts)
-    return launch(open_topic(settings.output).writer(ledger.as_messages(checked)), "replay", settings)
+    writer = open_topic(settings.output).writer(ledger.as_messages(checked))
+    return launch(writer, "replay", settings)
 
 
 def start_quarantine(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -59,7 +60,9 @@ def replay(
     return counts
 
 
-def _publish(lines: DataFrame, publishing: StreamSettings, skipping: StreamSettings) -> Counter[str]:
+def _publish(
+    lines: DataFrame, publishing: StreamSettings, skipping: StreamSettings
+) -> Counter[str]:
     """Work off the available lines. A query remembers only its last reports, hence the watching."""
     publisher, batches = start_publishing(lines, publishing), {}
 
@@ -78,7 +81,7 @@ def _bursts(
     """Yield a stream of the ledger as often as there are new lines in it."""
     backlog = Backlog(spark, f"{folder}/backlog", LEDGER_LINE)
     if not backlog.is_staged():
-        # A position in the ledger itself means nothing in a paced copy, so such a run stays unpaced.
+        # A position in the ledger means nothing in a paced copy, so an unpaced replay stays so.
         if lines_per_second is None or Location(spark, f"{folder}/checkpoints").exists():
             yield stream_path(spark, ledger_path, LEDGER_LINE, spread_by="line_id")
             return

@@ -49,7 +49,9 @@ def auc(rows: Iterable[dict], score: str = "fraud_probability") -> float | None:
 def ks_and_wasserstein(reference: Sequence[float], current: Sequence[float]) -> tuple[float, float]:
     left, right = sorted(reference), sorted(current)
     values = sorted({*left, *right})
-    gaps = [abs(bisect_right(left, x) / len(left) - bisect_right(right, x) / len(right)) for x in values]
+    gaps = [
+        abs(bisect_right(left, x) / len(left) - bisect_right(right, x) / len(right)) for x in values
+    ]
     area = sum(gap * (high - low) for gap, (low, high) in zip(gaps, pairwise(values), strict=False))
     return max(gaps), area / max(statistics.pstdev(left), 0.001)
 

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,3 +37,14 @@ def spark() -> Iterator[SparkSession]:
     )
     yield session
     session.stop()
+
+
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, int], None]:
+    """Change a session setting for one test."""
+
+    def change(key: str, value: int) -> None:
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return change

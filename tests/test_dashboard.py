@@ -38,5 +38,6 @@ def test_an_empty_choice_shows_nothing(spark, tmp_path):
 
 
 def test_an_empty_store_raises_no_alarm(spark, tmp_path):
-    (figures,) = records(dashboard.dashboard_overview(spark, add_rows(tmp_path, scored_transactions=[])))
+    data_dir = add_rows(tmp_path, scored_transactions=[])
+    (figures,) = records(dashboard.dashboard_overview(spark, data_dir))
     assert list(figures.values()) == [0, 0, 0, 0, None, "NO DATA", None, 0]

@@ -12,7 +12,15 @@ from riskloom.plans import drift, forensics, monitoring, quality, reports
 from riskloom.schemas import MONEY_FIELDS
 from riskloom.sources.tables import read_table
 from tests import brute_force
-from tests.builders import START, add_rows, history, random_transactions, records, stored, transaction
+from tests.builders import (
+    START,
+    add_rows,
+    history,
+    random_transactions,
+    records,
+    stored,
+    transaction,
+)
 
 HISTORY_ROWS = history(random_transactions(2500, seed=1))
 
@@ -21,7 +29,8 @@ def _scored_rows():
     draw = random.Random(2)
     for row in random_transactions(3000, seed=3, scale=1.3):
         score = draw.random() ** (2 if row["isFraud"] == 1 else 12)
-        yield row | {"fraud_probability": draw.choice([score] * 8 + [0.0, 0.001, 1.0, None, math.nan])}
+        odd_scores = [0.0, 0.001, 1.0, None, math.nan]
+        yield row | {"fraud_probability": draw.choice([score] * 8 + odd_scores)}
 
 
 STORE_ROWS = stored(_scored_rows(), every=timedelta(minutes=6))
@@ -53,6 +62,12 @@ def test_scores_too_close_for_the_histogram_get_the_exact_auc(spark, tmp_path):
     assert [row["auc_roc"] for row in records(result)] == [1, 1]
 
 
+def test_estimates_keep_their_fixed_rows_on_empty_tables(spark, tmp_path):
+    empty = add_rows(tmp_path, tx_history=[], scored_transactions=[])
+    assert quality.approx_auc_roc(spark, empty).collect() == [("all", None, 0, 0, None)]
+    assert drift.approx_feature_drift(spark, empty).count() == 6
+
+
 def test_sketched_drift_is_within_its_tolerance(spark, tables):
     found = {row["feature"]: row for row in records(drift.approx_feature_drift(spark, tables))}
     assert found.keys() == set(drift.CONTINUOUS)

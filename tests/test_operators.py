@@ -93,7 +93,7 @@ def test_folds_are_even_within_each_label(spark):
     assert sorted(sizes.values()) == [3, 3, 4, 3000, 3000, 3001]
 
 
-def test_auc_counts_every_pair(spark):
+def test_auc_counts_every_pair(spark, configure):
     draw = random.Random(3)
     rows = [
         {"group": "mixed", "isFraud": int(draw.random() < 0.3), "fraud_probability": score}
@@ -103,12 +103,9 @@ def test_auc_counts_every_pair(spark):
     one_class = [row | {"group": "one class", "isFraud": 0} for row in rows]
     layout = {"group": "string", "isFraud": "int", "fraud_probability": "double"}
     table = small_table(spark, rows + flipped + one_class, layout)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = {row["group"]: row["auc_roc"] for row in records(ranking.quality(table, ["group"]))}
-        alone = records(ranking.quality(table.where("group = 'mixed'")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    found = {row["group"]: row["auc_roc"] for row in records(ranking.quality(table, ["group"]))}
+    alone = records(ranking.quality(table.where("group = 'mixed'")))
     expected = brute_force.auc(rows)
     assert found == pytest.approx({"mixed": expected, None: 1 - expected, "one class": None})
     assert alone[0]["auc_roc"] == pytest.approx(expected)
@@ -150,7 +147,10 @@ def test_categorical_distances_with_categories_on_one_side_only(spark):
     assert row["degrees"] == 4
 
 
-def test_rings_of_a_long_chain_a_hub_and_a_loner(spark):
+@pytest.mark.parametrize("links_per_chunk", [1, 100, 10_000])
+def test_rings_of_a_long_chain_a_hub_and_a_loner(spark, configure, monkeypatch, links_per_chunk):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_chunk)
+    monkeypatch.setattr(graph, "CHUNK_BATCHES", 1)
     chain = [f"chain {number}" for number in random.Random(5).sample(range(100, 600), 500)]
     spokes = [f"é{number}" for number in range(300)]
     links = [*itertools.pairwise(chain), *((spoke, "hub") for spoke in spokes * 2), ("", "")]
@@ -163,10 +163,11 @@ def test_rings_of_a_long_chain_a_hub_and_a_loner(spark):
     }
 
 
-def test_trails_respect_time_and_end_despite_cycles(spark):
+def test_trails_respect_time_and_end_despite_cycles(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 3)
     draw = random.Random(6)
     accounts = ["hub"] * 10 + [f"C{number}" for number in range(20)]
-    moves = [(draw.choice(accounts), draw.choice(accounts), draw.randrange(-60, 60)) for _ in range(200)]
+    moves = [(*draw.choices(accounts, k=2), draw.randrange(-60, 60)) for _ in range(200)]
     moves += [("C0", "C1", -50), ("C1", "C0", -50), ("C0", "in time", -26), ("C0", "too late", -75)]
     expected, frontier, hops = {}, {("C0", -50)}, 1
     while frontier:
@@ -201,6 +202,7 @@ def test_first_matches_with_heavily_repeated_payments(spark):
         ]
         if matches:
             expected[inflow["doc_id"]] = (*min(matches), len(matches))
-    pairs = graph.first_matches(small_table(spark, inflows, FLOW), small_table(spark, outflows, FLOW), 24)
-    found = {row["doc_id"]: (row["wait"], row["match_id"], row["matches"]) for row in records(pairs)}
+    sides = small_table(spark, inflows, FLOW), small_table(spark, outflows, FLOW)
+    pairs = records(graph.first_matches(*sides, max_wait=24))
+    found = {row["doc_id"]: (row["wait"], row["match_id"], row["matches"]) for row in pairs}
     assert found == expected

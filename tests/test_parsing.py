@@ -68,7 +68,7 @@ def test_messages_are_read_as_a_strict_parser_reads_them(spark):
     parsed = records(messages.with_transactions(_topic(spark, payloads)), "msg_offset")
     for payload, row in zip(payloads, parsed, strict=True):
         expected = brute_force.json_transaction(payload)
-        reason = "not_object" if expected is None else "bad_step" if expected["step"] is None else None
+        reason = "not_object" if not expected else "bad_step" if expected["step"] is None else None
         assert row["reason"] == reason, payload
         assert {name: row[name] for name in TRANSACTION} == (
             expected or dict.fromkeys(TRANSACTION)
@@ -136,7 +136,8 @@ def test_requests_get_the_status_that_their_body_deserves(spark):
     assert answers[1]["fraud_probability"] == pytest.approx(1 / (1 + math.exp(-3)))
     for row in answers:
         details = (row["fraud_probability"] is not None, row["model_version"], row["variant"])
-        assert details == ((True, "latest", "champion") if row["status"] == 200 else (False, None, None))
+        answered = row["status"] == 200
+        assert details == ((True, "latest", "champion") if answered else (False, None, None))
     assert records(messages.with_request_fields(requests), "request_id")[2]["step"] == 5
 
 
@@ -148,7 +149,7 @@ def test_ledger_lines_are_read_as_the_csv_module_reads_them(spark):
     for line, loose, strict in zip(lines, lenient, checked, strict=True):
         cells = brute_force.csv_cells(line)
         texts = dict(zip(TRANSACTION, cells + [""] * 11, strict=False))
-        values = {name: brute_force.csv_value(texts[name], kind) for name, kind in TRANSACTION.items()}
+        values = {name: brute_force.csv_value(texts[name], TRANSACTION[name]) for name in texts}
         assert {name: loose[name] for name in TRANSACTION} == values, line
         failures = ["too_few_fields"] * (len(cells) < 9) + [
             f"bad_{name}"
@@ -186,4 +187,6 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
             f"timestamp '{original['arrived_at']}' AS timestamp",
         )
         assert records(from_kafka_records(delivered)) == [original]
-    assert open_topic("kafka://a:9092,b:9092/payments") == KafkaTopic("a:9092,b:9092", "payments")
+    assert open_topic("kafka://a:9092,b:9092/payments?failOnDataLoss=false") == KafkaTopic(
+        "a:9092,b:9092", "payments", {"failOnDataLoss": "false"}
+    )

@@ -102,7 +102,8 @@ def test_senders_are_routed_by_their_hash(spark, share):
         assert (row["variant"], row["model_version"], row["fraud_probability"] == 0.5) == (
             ("challenger", 1, True) if challenged else ("champion", 2, False)
         )
-    assert {row["variant"] for row in records(score_variants(rows, models[:1], share))} == {"champion"}
+    unchallenged = records(score_variants(rows, models[:1], share))
+    assert {row["variant"] for row in unchallenged} == {"champion"}
 
 
 @pytest.mark.parametrize(
@@ -128,7 +129,8 @@ def test_the_rule_needs_every_one_of_its_conditions(spark):
         {"newbalanceDest": 5.01},
         {"oldbalanceDest": math.nan, "newbalanceDest": math.nan},
     ]
-    rows = stored(transaction(**RULE_HIT | change) for change in [{}, {"type": "CASH_OUT"}, *misses])
+    hits = [{}, {"type": "CASH_OUT"}]
+    rows = stored(transaction(**RULE_HIT | change) for change in hits + misses)
     decided = records(with_decisions(small_table(spark, rows, SCORED_TRANSACTION)), "doc_id")
     assert [row["rule_engine_flag"] for row in decided] == [True, True] + [False] * len(misses)
 

@@ -66,7 +66,7 @@ def test_lookups_find_their_rows_and_prune_the_scan(store):
     assert "EqualTo(nameOrig,C1)" in row_groups
 
 
-def test_expiry_keeps_the_cutoff_row_and_survives_an_interruption(spark, store, tmp_path, monkeypatch):
+def test_expiry_keeps_the_cutoff_row_and_survives_a_crash(spark, store, tmp_path, monkeypatch):
     now, retention = ROWS[-1]["processed_at"], timedelta(hours=30)
     with monkeypatch.context() as patch:
         patch.setattr(Location, "create_json", _fail)

@@ -50,7 +50,9 @@ def _offsets(rows):
     return sorted(row["msg_offset"] for row in records(rows))
 
 
-@pytest.mark.parametrize("job", ["fraud_rate_windows", "ingest_counters", "sender_exposure", "drift_monitor"])
+@pytest.mark.parametrize(
+    "job", ["fraud_rate_windows", "ingest_counters", "sender_exposure", "drift_monitor"]
+)
 def test_upserted_figures_do_not_depend_on_batches_or_crashes(
     spark, small_data_dir, tmp_path, settings, job
 ):
@@ -110,7 +112,7 @@ def test_archiving_twice_adds_only_what_is_new(spark, tmp_path, settings):
     assert _offsets(store.read()) == [0, 1]
 
 
-def test_closed_windows_wait_for_stragglers_and_report_what_came_too_late(spark, tmp_path, settings):
+def test_closed_windows_wait_for_stragglers_and_report_drops(spark, tmp_path, settings):
     def sent(offset, minute, **changes):
         return message(offset, transaction(**changes), sent_at=START + timedelta(minutes=minute))
 
@@ -136,7 +138,8 @@ def test_closed_windows_wait_for_stragglers_and_report_what_came_too_late(spark,
 def test_only_the_first_message_of_an_id_passes_across_restarts(spark, tmp_path, settings):
     def copy(offset, message_id, hours=0, **changes):
         arrived_at = START + timedelta(hours=hours)
-        return message(offset, b"%d" % offset, message_id=message_id, arrived_at=arrived_at, **changes)
+        changes |= {"message_id": message_id, "arrived_at": arrived_at}
+        return message(offset, b"%d" % offset, **changes)
 
     storm = [copy(offset, 1, hours=1) for offset in range(100, 400)]
     waves = [
@@ -154,7 +157,8 @@ def test_only_the_first_message_of_an_id_passes_across_restarts(spark, tmp_path,
 
 def test_progress_is_recorded_for_two_batches_even_of_two_tied_messages(spark, tmp_path):
     topic = [message(0, transaction()), message(1, None, arrived_at=START)]
-    (summary,) = records(progress.stream_progress_metrics(spark, add_rows(tmp_path, tx_messages=topic)))
+    data_dir = add_rows(tmp_path, tx_messages=topic)
+    (summary,) = records(progress.stream_progress_metrics(spark, data_dir))
     assert (summary["input_rows"], summary["stored_rows"], summary["batches"]) == (2, 1, 2)
     assert summary["total_duration_ms"] > 0
     assert summary["max_processed_rows_per_second"] > 0
@@ -235,7 +239,7 @@ def test_live_pages_show_the_newest_rows_of_all_waves(spark, tmp_path, monkeypat
     monkeypatch.setattr(dashboard, "WORKING_SET_ROWS", 4)
     payloads = [transaction(**RULE_HIT), *[transaction()] * 3, None]
     payloads += [transaction(amount=2000.0), transaction(amount=None), transaction(type=None)]
-    data_dir = add_rows(tmp_path, tx_messages=[message(*numbered) for numbered in enumerate(payloads)])
+    data_dir = add_rows(tmp_path, tx_messages=[message(*entry) for entry in enumerate(payloads)])
     ModelRegistry(spark, data_dir).register(stump_model())
     panels = {}
     for row in records(dashboard_live_refresh(spark, data_dir)):

@@ -110,7 +110,7 @@ def test_cross_validation_tests_every_row_once_per_depth(spark, tables, output):
 
 
 @pytest.mark.parametrize("drifted", [False, True])
-def test_a_challenger_is_trained_and_promoted_only_on_drift(spark, tmp_path, tables, output, drifted):
+def test_a_challenger_is_trained_only_on_drift(spark, tmp_path, tables, output, drifted):
     recent = [{name: row[name] for name in transaction()} for row in ROWS]
     if drifted:
         recent = [row | {"step": 24} for row in random_transactions(1200, seed=2, scale=3)]
