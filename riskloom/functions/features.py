@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
-from riskloom.functions.sql import finite, with_columns
+from riskloom.functions.sql import finite, is_finite, with_columns
 from riskloom.schemas import MONEY_FIELDS
 
 # Every feature, in model order, with the transaction fields that it is derived from.
@@ -20,6 +20,7 @@ FEATURE_INPUTS = {
     "type_encoded": ("type",),
 }
 FEATURES = tuple(FEATURE_INPUTS)
+CONTINUOUS = (*MONEY_FIELDS, "amount_to_balance_ratio")
 INDICATORS = ("balance_drained", "dest_balance_unchanged", "is_transfer_or_cashout")
 UNKNOWN_TYPE = -1
 
@@ -27,10 +28,8 @@ MOVES_FUNDS_OUT = "type IN ('TRANSFER', 'CASH_OUT')"
 LABELLED = "isFraud IN (0, 1)"
 
 # True for a transaction none of whose features is null; only such rows are fitted or scored.
-SCORABLE = " AND ".join(
-    ["step IS NOT NULL", "oldbalanceOrg != -1"]
-    + [f"{finite(name)} IS NOT NULL" for name in MONEY_FIELDS]
-)
+SCORABLE = " AND ".join(["step IS NOT NULL", "oldbalanceOrg != -1", *map(is_finite, MONEY_FIELDS)])
+USABLE = f"{LABELLED} AND {SCORABLE}"
 
 
 def require_inputs(transactions: DataFrame, features: Iterable[str] = FEATURES) -> None:

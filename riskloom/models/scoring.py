@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import FEATURES, type_code, with_derived_features, with_features
-from riskloom.functions.sql import with_columns
+from riskloom.functions.sql import rows_of, struct, with_columns
 from riskloom.models.ensemble import Model, margin_function
 
 CHAMPION = "champion"
@@ -92,6 +92,21 @@ def score(transactions: DataFrame, model: Model) -> DataFrame:
     ).drop("_margin")
 
 
+def scenario_scores(rows: DataFrame, margins: Mapping[int, Column], *keep: str) -> DataFrame:
+    """One row per labelled row and numbered ``scenario``, with that scenario's probability.
+
+    ``baseline`` is the row's probability in the first scenario.
+    """
+    names = {number: f"margin{position}" for position, number in enumerate(margins)}
+    scenarios = (struct(scenario=f"{number}L", margin=name) for number, name in names.items())
+    return (
+        rows.select("isFraud", *keep, *(margins[n].alias(name) for n, name in names.items()))
+        .selectExpr("*", f"{probability('margin0')} AS baseline")
+        .selectExpr("isFraud", *keep, "baseline", rows_of(*scenarios))
+        .selectExpr("* EXCEPT (margin)", f"{probability('margin')} AS fraud_probability")
+    )
+
+
 def variant(key: str, challenger_share: float) -> str:
     """Which model serves a key. Hashing keeps a sender on one side, in every run and job."""
     if not 0 <= challenger_share <= 1:

@@ -1,18 +1,25 @@
-"""Fitting boosted trees with Spark ML and bringing them into the registry's form."""
+"""Fitting boosted trees with Spark ML and bringing them into the registry's form.
+
+Boosting passes over its input once per level of every tree, six hundred times by default. But a
+tree sees only which quantile bin a value lies in, so rows that share their label and all their bins
+are first merged into one weighted example. Every row still counts, the table is scanned only twice,
+and the number of examples levels off as the table grows.
+"""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.errors import TrainingDataError
-from riskloom.functions.features import FEATURES, LABELLED, SCORABLE, require_inputs, with_features
-from riskloom.functions.sql import double, named
+from riskloom.functions.features import CONTINUOUS, FEATURES, LABELLED, SCORABLE, with_features
+from riskloom.functions.sql import double, finite, named, with_columns
 from riskloom.models.ensemble import Model, Node
 from riskloom.operators.ordered import with_preceding
+from riskloom.sources.tables import counted_scratch_table
 from riskloom.sources.workspace import run_folder, task_slots
 
 # A model carries its type dictionary to every task, so its size is checked against this bound.
@@ -25,13 +32,18 @@ MOST_PARTITION_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Hyperparameters. ``feature_share`` is the share of features that each split may try."""
+    """Hyperparameters. ``feature_share`` is the share of features that each split may try.
+
+    Each class brings its own quantiles to the bins, so that the rare frauds are resolved as finely
+    as the rest.
+    """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     feature_share: float = 0.5
+    bins_per_class: int = 16
     seed: int = 42
 
 
@@ -76,60 +88,85 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
     Rows with a null feature count towards that ratio but are not fitted.
     """
     spark = transactions.sparkSession
-    require_inputs(transactions)
-    labelled = transactions.where(LABELLED)
-    sizes = named(seen="count(*)", usable=f"count_if({SCORABLE})")
-    counts = labelled.groupBy("isFraud").agg(*sizes)
-    classes = {row.isFraud: row for row in counts.collect() if row.usable}
-    if len(classes) < 2:
-        raise TrainingDataError("training needs both frauds and non-frauds with complete features")
-    weight = classes[0].seen / classes[1].seen
-    rows = classes[0].usable + classes[1].usable
-
-    examples = with_features(labelled.where(SCORABLE), mapping).selectExpr(
-        *FEATURES, "double(isFraud) AS label", f"if(isFraud = 1, {double(weight)}, 1D) AS weight"
+    labelled = with_features(transactions.where(LABELLED), mapping)
+    others, frauds = _class_summaries(labelled, settings.bins_per_class)
+    weight, rows = others.seen / frauds.seen, others.usable + frauds.usable
+    # An edge lies just above its quantile, so that a common value such as 0 closes a bin.
+    edges = {
+        name: sorted({math.nextafter(value, math.inf) for value in others[name] + frauds[name]})
+        for name in CONTINUOUS
+    }
+    merged = with_bins(labelled.where(SCORABLE), edges).groupBy(*FEATURES, "isFraud")
+    examples, count = counted_scratch_table(
+        merged.agg(*named(weight=f"count(*) * if(isFraud = 1, {double(weight)}, 1D)")), "examples"
     )
     partitions = max(
-        min(task_slots(spark), math.ceil(rows / FEWEST_PARTITION_ROWS)),
-        math.ceil(rows / MOST_PARTITION_ROWS),
+        min(task_slots(spark), math.ceil(count / FEWEST_PARTITION_ROWS)),
+        math.ceil(count / MOST_PARTITION_ROWS),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     classifier = GBTClassifier(
+        labelCol="isFraud",
         weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
+        maxBins=2 * settings.bins_per_class,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=math.ceil(settings.min_leaf_rows * count / rows),
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
         checkpointInterval=10,
     )
-    # Asking for the folder first also tells Spark ML where to keep its checkpoints.
-    folder = run_folder(spark, "boosting")
     fitted = classifier.fit(assembler.transform(examples.repartition(partitions)))
-    model = Model(0, 0.0, FEATURES, dict(mapping), export_trees(spark, fitted, folder))
+    model = Model(0, 0.0, FEATURES, dict(mapping), export_trees(spark, fitted, edges))
     return Fit(model, {**asdict(settings), "fitted_rows": rows, "scale_pos_weight": weight})
 
 
+def _class_summaries(labelled: DataFrame, bins: int) -> list[Row]:
+    """For non-frauds and for frauds: their counts, and the quantiles of each continuous feature."""
+    ranks = f"array({', '.join(double(k / bins) for k in range(1, bins))})"
+    quantiles = {name: f"percentile_approx({finite(name)}, {ranks}, 1000)" for name in CONTINUOUS}
+    summaries = labelled.groupBy("isFraud").agg(
+        *named(seen="count(*)", usable=f"count_if({SCORABLE})", **quantiles)
+    )
+    classes = sorted(row for row in summaries.collect() if row.usable)
+    if len(classes) < 2:
+        raise TrainingDataError("training needs both frauds and non-frauds with complete features")
+    return classes
+
+
+def with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace features by their bins: the number of the feature's edges at or below the value."""
+    bins = {f"_{name}_bin": name for name in edges}
+    bucketizer = Bucketizer(
+        inputCols=list(edges),
+        outputCols=list(bins),
+        splitsArray=[[-math.inf, *values, math.inf] for values in edges.values()],
+    )
+    # The cast sheds the metadata by which Spark ML would treat the bins as unordered categories.
+    numbers = {name: f"int({column})" for column, name in bins.items()}
+    return with_columns(bucketizer.transform(rows), **numbers).drop(*bins)
+
+
 def export_trees(
-    spark: SparkSession, fitted: GBTClassificationModel, folder: str
+    spark: SparkSession, fitted: GBTClassificationModel, edges: Mapping[str, Sequence[float]]
 ) -> list[list[Node]]:
-    """Spark ML's trees as registry trees that give the same probabilities.
+    """Spark ML's trees over bins, as registry trees that give the same probabilities from values.
 
-    Spark ML goes left at or below a threshold and applies the logistic link to twice the weighted
-    sum of its leaves. So thresholds move up to the next double, and leaves absorb the factor.
+    Spark ML goes left at or below a threshold, the registry strictly below. And Spark ML applies
+    the logistic link to twice the weighted sum of its leaves, so the leaves absorb those factors.
     """
+    folder, weights = run_folder(spark, "boosting"), fitted.treeWeights
     fitted.write().save(folder)
-    weights = fitted.treeWeights
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow()
     trees = [[] for _ in weights]
     for node in saved.sort_by("id").to_pylist():
         if node["leftChild"] < 0:
             converted = Node(leaf_value=2 * weights[node["treeID"]] * node["prediction"])
         else:
-            split = node["split"]
-            threshold = math.nextafter(split["leftCategoriesOrThreshold"][0], math.inf)
-            children = node["leftChild"], node["rightChild"]
-            converted = Node(split["featureIndex"], threshold, *children)
+            index, (at_most,), _ = node["split"].values()
+            name = FEATURES[index]
+            below = edges[name][int(at_most)] if name in edges else math.floor(at_most) + 1.0
+            converted = Node(index, below, node["leftChild"], node["rightChild"])
         trees[node["treeID"]].append(converted)
     return trees

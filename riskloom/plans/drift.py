@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import statistics
 from riskloom.functions.clock import MICROSECOND, instant, micros_between
-from riskloom.functions.features import INDICATORS, with_derived_features
+from riskloom.functions.features import CONTINUOUS, INDICATORS, with_derived_features
 from riskloom.functions.sql import (
     double,
     finite,
@@ -19,7 +19,6 @@ from riskloom.functions.sql import (
 from riskloom.operators import distances
 from riskloom.operators.distances import REFERENCE
 from riskloom.operators.recency import WEEK, last_write, written_within
-from riskloom.schemas import MONEY_FIELDS
 from riskloom.sources.tables import read_table, small_table, write_table
 from riskloom.sources.workspace import run_folder
 
@@ -27,7 +26,6 @@ logger = logging.getLogger(__name__)
 
 # The type is compared as text, since its code depends on the model.
 CATEGORICAL = ("type", *INDICATORS)
-CONTINUOUS = (*MONEY_FIELDS, "amount_to_balance_ratio")
 NUMERIC = (*CONTINUOUS, "hour_of_day")
 
 DRIFT_DISTANCE = 0.1

@@ -1,9 +1,8 @@
 """Examining registered models on labelled history. Each report scores its rows in a single scan."""
 
-from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import MODEL_THRESHOLD
@@ -11,13 +10,14 @@ from riskloom.functions.features import (
     FEATURES,
     LABELLED,
     SCORABLE,
+    USABLE,
     type_code,
     with_derived_features,
     with_features,
 )
 from riskloom.functions.sql import double, named, total, with_blank_rows, with_columns
 from riskloom.models.registry import ModelRegistry, latest_model
-from riskloom.models.scoring import Scorer, probability, score, staged_errors
+from riskloom.models.scoring import Scorer, probability, scenario_scores, score, staged_errors
 from riskloom.operators.ordered import exact_quantiles
 from riskloom.operators.ranking import quality
 from riskloom.operators.splitting import with_split
@@ -37,26 +37,6 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(read_table(spark, data_dir, "tx_history"), "tx_id").where("split = 'test'")
 
 
-def scenario_scores(rows: DataFrame, margins: Mapping[int, Column], *keep: str) -> DataFrame:
-    """One row per input row and numbered ``scenario``, with that scenario's probability.
-
-    ``baseline`` is the row's probability in the first scenario.
-    """
-    numbers = ", ".join(f"{number}L" for number in margins)
-    return (
-        rows.select("isFraud", *keep, F.array(*margins.values()).alias("margins"))
-        .selectExpr("*", f"{probability('margins[0]')} AS baseline")
-        .selectExpr("isFraud", *keep, "baseline", "posexplode(margins) AS (position, margin)")
-        .selectExpr(
-            "isFraud",
-            *keep,
-            "baseline",
-            f"array({numbers})[position] AS scenario",
-            f"{probability('margin')} AS fraud_probability",
-        )
-    )
-
-
 def evaluate(spark: SparkSession, test_split: str, registry: str) -> DataFrame:
     """One row of metrics for a registry's latest model on a saved test split."""
     rows, model = read_path(spark, test_split), latest_model(spark, registry)
@@ -88,7 +68,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         model.version: Scorer(model).margin({"type_encoded": type_code(model.type_mapping)})
         for model in models
     }
-    rows = with_derived_features(history).where(f"{LABELLED} AND {SCORABLE}")
+    rows = with_derived_features(history.where(USABLE))
     metrics = quality(
         scenario_scores(rows, margins).withColumnRenamed("scenario", "model_version"),
         ["model_version"],
@@ -108,7 +88,7 @@ def type_mapping_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: how scores and decisions shift if serving codes types otherwise than training."""
     model = latest_model(spark, data_dir)
     history = read_table(spark, data_dir, "tx_history", "tx_id")
-    rows = with_features(history, model.type_mapping).where(SCORABLE)
+    rows = with_features(history.where(SCORABLE), model.type_mapping)
     scorer, serving_code = Scorer(model), type_code(SERVING_MAPPING)
     # Where the two codes agree the scores do too, so the trees are spared those rows.
     choice = "if(type_encoded = serving_idx, -1, 0)"
@@ -132,7 +112,7 @@ def type_mapping_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test loss and errors of the latest model after each tree, to see where it stops learning."""
     model = latest_model(spark, data_dir)
-    rows = with_features(_held_out(spark, data_dir), model.type_mapping).where(SCORABLE)
+    rows = with_features(_held_out(spark, data_dir).where(SCORABLE), model.type_mapping)
     every_tree = f"explode(sequence(1L, {len(model.trees)}))"
     return (
         with_blank_rows(staged_errors(rows, model), tree_no=every_tree)
@@ -145,7 +125,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature is worth: the latest model's AUC with that feature frozen at its median."""
     model = latest_model(spark, data_dir)
     history = read_table(spark, data_dir, "tx_history", "tx_id")
-    rows = with_features(history, model.type_mapping).where(f"{LABELLED} AND {SCORABLE}")
+    rows = with_features(history.where(USABLE), model.type_mapping)
     medians, splits = exact_quantiles(rows, FEATURES, Fraction(1, 2)), model.split_counts()
     scorer = Scorer(model)
     margins = {0: scorer.margin()} | {

@@ -13,29 +13,28 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingDataError
 from riskloom.functions.decisions import MODEL_THRESHOLD, above
-from riskloom.functions.features import (
-    LABELLED,
-    SCORABLE,
-    type_code,
-    with_derived_features,
-    with_features,
-)
+from riskloom.functions.features import USABLE, type_code, with_derived_features, with_features
 from riskloom.functions.sql import named, rows_of, struct, with_columns
 from riskloom.models.ensemble import Model
 from riskloom.models.registry import ModelRegistry, latest_model
-from riskloom.models.scoring import CHALLENGER, CHAMPION, Scorer, probability, score
+from riskloom.models.scoring import (
+    CHALLENGER,
+    CHAMPION,
+    Scorer,
+    probability,
+    scenario_scores,
+    score,
+)
 from riskloom.models.training import STANDARD, Fit, TrainingSettings, fit, learn_type_mapping
 from riskloom.operators.ordered import exact_quantiles
 from riskloom.operators.ranking import quality
 from riskloom.operators.recency import written_within
 from riskloom.operators.splitting import with_folds, with_split
 from riskloom.plans import drift
-from riskloom.plans.evaluation import scenario_scores
 from riskloom.schemas import TRANSACTION
 from riskloom.sources.tables import read_table, scratch_table, small_table, write_table
 from riskloom.sources.workspace import run_folder
 
-USABLE = f"{LABELLED} AND {SCORABLE}"
 METRICS = ("auc_roc", "f1", "precision", "recall")
 BACKTEST_TRAINING_SHARE = Fraction(4, 5)
 # A challenger is judged on the newest labelled transactions, which neither model has seen.

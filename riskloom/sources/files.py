@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark is configured for."""
 
+import contextlib
 import json
 import uuid
 from typing import Any
@@ -40,6 +41,14 @@ class Location:
         summary = self._fs.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def row_groups(self) -> int:
+        """The row groups of the Parquet files at or under this location. Opens every one."""
+        if self._fs.getFileStatus(self._path).isDirectory():
+            return sum((self / name).row_groups() for name in self.children())
+        readers = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with contextlib.closing(readers.open(self._fs.getConf(), self._path)) as reader:
+            return reader.getRowGroups().size()
+
     def move_to(self, target: "Location") -> None:
         """Rename this location; an existing target is never replaced."""
         if target.exists():
@@ -52,20 +61,14 @@ class Location:
         self._fs.delete(self._path, True)
 
     def read_json(self) -> Any:
-        stream = self._fs.open(self._path)
-        try:
+        with contextlib.closing(self._fs.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, value: Any) -> None:
         """Write a new one-line JSON file, which readers see whole or not at all."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
-        try:
+        with contextlib.closing(self._fs.create(draft._path, False)) as stream:
             stream.write(json.dumps(value).encode() + b"\n")
-        finally:
-            stream.close()
         try:
             draft.move_to(self)
         except OSError:

@@ -15,8 +15,7 @@ from riskloom.sources.files import Location
 from riskloom.sources.workspace import run_folder, task_slots
 
 TASK_BYTES = 128 << 20
-ROW_GROUP_BYTES = 32 << 20
-SMALLEST_TASK_BYTES = 512 << 10
+SMALLEST_TASK_BYTES = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,8 +62,9 @@ def spread(rows: DataFrame, source: Location, column: str) -> DataFrame:
     """
     files, size = source.usage()
     tasks = min(task_slots(rows.sparkSession), size // SMALLEST_TASK_BYTES)
-    splits = max(files, size // ROW_GROUP_BYTES, 1)
-    return rows.repartition(tasks, column) if tasks > 2 * splits else rows
+    if tasks > 2 * files and tasks > 2 * source.row_groups():
+        return rows.repartition(tasks, column)
+    return rows
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -23,10 +23,11 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_agrees_with_its_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = physical_plan(result)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
+    assert plan.count("ArrowEvalPython") <= 1, "the optimizer has copied the scoring into a filter"
 
 
 def test_scoring_stream_agrees_with_sql_but_for_its_clock(spark, data_dir):

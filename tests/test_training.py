@@ -8,11 +8,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskloom.errors import TrainingDataError
-from riskloom.functions.features import FEATURES, with_features
+from riskloom.functions.features import CONTINUOUS, FEATURES, with_features
 from riskloom.models.ensemble import Model
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.models.scoring import score
-from riskloom.models.training import TrainingSettings, export_trees
+from riskloom.models.training import TrainingSettings, export_trees, with_bins
 from riskloom.plans import training
 from riskloom.sources.tables import small_table
 from riskloom.streaming.deployment import train_deploy_and_score
@@ -47,13 +47,16 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def test_exported_trees_give_the_probabilities_of_spark_ml(spark, output):
-    rows = with_features(small_table(spark, _usable(ROWS), HISTORY), {})
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    fitted = GBTClassifier(labelCol="isFraud", maxIter=3, maxDepth=4).fit(vectors)
-    model = Model(1, 0.0, FEATURES, {}, export_trees(spark, fitted, output))
-    for row in score(fitted.transform(vectors), model).collect():
-        assert row.fraud_probability == pytest.approx(row.probability[1])
+def test_exported_trees_give_the_probabilities_of_spark_ml(spark):
+    rows = small_table(spark, _usable(ROWS), HISTORY)
+    edges = {name: [0.5, 0.99, 500.0, 3000.0] for name in CONTINUOUS}
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    vectors = assembler.transform(with_bins(with_features(rows, {"TRANSFER": 3}), edges))
+    fitted = GBTClassifier(labelCol="isFraud", maxIter=3, maxDepth=5).fit(vectors)
+    expected = {row.tx_id: row.probability[1] for row in fitted.transform(vectors).collect()}
+    model = Model(1, 0.0, FEATURES, {"TRANSFER": 3}, export_trees(spark, fitted, edges))
+    found = dict(score(rows, model).select("tx_id", "fraud_probability").collect())
+    assert found == pytest.approx(expected)
 
 
 def test_training_registers_a_model_that_does_well_on_its_test_side(spark, tables, output):
