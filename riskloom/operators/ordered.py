@@ -14,6 +14,7 @@ from riskloom.functions.sql import double, named, over, rows_of, struct, with_co
 from riskloom.sources.workspace import shuffle_width
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+MERGED_ROWS = 5_000_000
 # The rank error of the sketch that brackets an exact quantile is one part in this many.
 BRACKET_ACCURACY = 2000
 
@@ -84,10 +85,11 @@ def with_group_totals(
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order.
 
-    Every task keeps its own best rows and one task merges them. Coalescing first makes that merge
-    as large as the cluster is wide, instead of as large as the table has files.
+    Every task keeps its own best rows and one task merges them. Coalescing first keeps that merge
+    within ``MERGED_ROWS``, however many files the table has.
     """
-    return rows.coalesce(shuffle_width(rows.sparkSession)).orderBy(*order).limit(count)
+    tasks = min(shuffle_width(rows.sparkSession), math.ceil(MERGED_ROWS / count))
+    return rows.coalesce(tasks).orderBy(*order).limit(count)
 
 
 def exact_quantiles(
