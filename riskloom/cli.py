@@ -27,7 +27,7 @@ from riskloom.sources.tables import read_path, stream_path
 from riskloom.sources.topics import open_topic
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates, deployment, scoring
-from riskloom.streaming.dashboard import REFRESH_EVERY, start_dashboard
+from riskloom.streaming.dashboard import REFRESH_EVERY, LiveDashboard
 from riskloom.streaming.dedup import start_dedup
 from riskloom.streaming.drift import start_drift_monitor
 from riskloom.streaming.logs import start_log_routing
@@ -194,7 +194,7 @@ class Commands:
     def dashboard(self, scored, settings, types=None, risk_levels=None):
         """Stream: refresh the dashboard's pages as the store grows."""
         rows = scoring.follow_scored(self._spark, scored)
-        return start_dashboard(rows, settings, View(types, risk_levels))
+        return LiveDashboard(self._spark, settings, View(types, risk_levels)).start(rows)
 
     def route_logs(self, source, settings):
         """Stream: tag container logs and file them by day."""

@@ -31,11 +31,11 @@ from riskloom.sources.workspace import run_folder
 from riskloom.streaming.backlog import ARRIVAL_ORDER, in_arrival_order
 from riskloom.streaming.progress import recording_progress
 from riskloom.streaming.runtime import (
-    LARGE_STATE,
     StreamSettings,
     drain,
     interval,
-    query_defaults,
+    large_state,
+    small_state,
     start_appends,
     start_upserts,
 )
@@ -77,7 +77,8 @@ def start_fraud_rates(
         avg_fraud_score="avg(fraud_probability)",
         total_amount="sum(amount)",
     )
-    return start_upserts(rates, ["window_start", "type"], "fraud-rates", settings)
+    with small_state(messages.sparkSession):
+        return start_upserts(rates, ["window_start", "type"], "fraud-rates", settings)
 
 
 def stream_fraud_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def start_closed_windows(
     messages: DataFrame, model: Model, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each window of the senders' clocks once, when waiting for its messages has ended."""
-    return start_appends(windowed(messages, model, clock="sent_at"), "closed-windows", settings)
+    with small_state(messages.sparkSession):
+        return start_appends(windowed(messages, model, clock="sent_at"), "closed-windows", settings)
 
 
 def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,8 @@ def start_ingest_counters(messages: DataFrame, settings: StreamSettings) -> Stre
             )
         )
     )
-    return start_upserts(counters, ["partition_no", "hour_start"], "ingest-counters", settings)
+    with small_state(messages.sparkSession):
+        return start_upserts(counters, ["partition_no", "hour_start"], "ingest-counters", settings)
 
 
 def stream_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +150,8 @@ def start_live_kpis(scored: DataFrame, settings: StreamSettings) -> StreamingQue
             )
         )
     )
-    return start_upserts(figures, ["type", "risk_level"], "live-kpis", settings)
+    with small_state(scored.sparkSession):
+        return start_upserts(figures, ["type", "risk_level"], "live-kpis", settings)
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +183,7 @@ def start_sender_exposure(messages: DataFrame, settings: StreamSettings) -> Stre
             "* EXCEPT (latest)", "latest.step AS last_step", "latest.newbalanceOrig AS last_balance"
         )
     )
-    with query_defaults(messages.sparkSession, LARGE_STATE):
+    with large_state(messages.sparkSession):
         return start_upserts(exposure, ["nameOrig"], "sender-exposure", settings)
 
 

@@ -1,5 +1,6 @@
 """Keeping the dashboard's pages current while the scoring stream appends to the store."""
 
+import contextlib
 import functools
 from datetime import timedelta
 
@@ -15,14 +16,16 @@ from riskloom.operators.recency import newest
 from riskloom.plans import dashboard
 from riskloom.schemas import DECISION, SCORED_TRANSACTION
 from riskloom.sources.store import store_rows
+from riskloom.sources.tables import small_table
 from riskloom.sources.topics import input_topic
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import run_folder
 from riskloom.streaming.backlog import halves
-from riskloom.streaming.runtime import StreamSettings, drain, launch
-from riskloom.streaming.scoring import follow_scored, start_scoring
+from riskloom.streaming.runtime import StreamSettings, launch
+from riskloom.streaming.scoring import follow_scored, read_scored, start_scoring
 
 REFRESH_EVERY = timedelta(seconds=10)
+PAGE_ROW = {"page": "string", "panel": "string", "content": "string"}
 
 
 def render(recent: DataFrame, total_docs: int, view: View = EVERYTHING) -> DataFrame:
@@ -49,60 +52,78 @@ def render(recent: DataFrame, total_docs: int, view: View = EVERYTHING) -> DataF
     return functools.reduce(DataFrame.union, parts)
 
 
-def start_dashboard(
-    scored: DataFrame, settings: StreamSettings, view: View = EVERYTHING
-) -> StreamingQuery:
-    """Render the pages anew on every trigger at which the store has grown.
+class LiveDashboard:
+    """The pages in a folder, rendered anew on every trigger at which the store has grown.
 
     The working set is kept between refreshes and only merged with the new rows, so a refresh costs
     the same however large the store is. Readers see all pages of one refresh, never a mixture.
     """
-    working_set = VersionedTable(scored.sparkSession, f"{settings.output}/working_set")
-    pages = VersionedTable(scored.sparkSession, f"{settings.output}/pages")
-    columns = (*SCORED_TRANSACTION, *DECISION)
-
-    def docs_so_far() -> int:
-        return working_set.read().selectExpr("coalesce(max(total_docs), 0)").first()[0]
-
-    def refresh(added: DataFrame, batch_id: int) -> None:
-        if not working_set.has_applied(batch_id):
-            candidates, total_docs = store_rows(added).selectExpr(*columns), added.count()
-            if working_set.exists():
-                candidates = candidates.union(working_set.read().selectExpr(*columns))
-                total_docs += docs_so_far()
-            recent = newest(candidates, dashboard.WORKING_SET_ROWS)
-            working_set.overwrite(with_columns(recent, total_docs=f"{total_docs}L"), batch_id)
-            working_set.reclaim()
-        # Reclaiming before the write leaves the pages being replaced to their current readers.
-        pages.reclaim()
-        pages.overwrite(render(working_set.read(), docs_so_far(), view), batch_id)
-
-    return launch(scored.writeStream.foreachBatch(refresh), "dashboard", settings)
-
-
-def read_pages(spark: SparkSession, output: str) -> DataFrame:
-    """The pages of the last refresh; none before the store has had its first batch."""
-    pages = VersionedTable(spark, f"{output}/pages")
-    if not pages.exists():
-        return spark.createDataFrame([], "page string, panel string, content string")
-    return pages.read()
 
-
-def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the topic arrive in two waves at a running scoring stream, and return the final pages.
-
-    A deployed dashboard is triggered every ``REFRESH_EVERY``. Here it is triggered as soon as each
-    wave has been stored, which gives the same pages without the idle time.
+    def __init__(self, spark: SparkSession, settings: StreamSettings, view: View = EVERYTHING):
+        self._settings = settings
+        self._view = view
+        self._working_set = VersionedTable(spark, f"{settings.output}/working_set")
+        self._pages = VersionedTable(spark, f"{settings.output}/pages")
+        self.docs_shown = 0
+
+    def start(self, scored: DataFrame) -> StreamingQuery:
+        """Follow a stream of scored messages."""
+        return launch(scored.writeStream.foreachBatch(self._refresh), "dashboard", self._settings)
+
+    def pages(self) -> DataFrame:
+        """The pages of the last refresh; none before the first."""
+        if not self._pages.exists():
+            return small_table(self._pages.spark, [], PAGE_ROW)
+        return self._pages.read()
+
+    def _refresh(self, added: DataFrame, batch_id: int) -> None:
+        if not self._working_set.has_applied(batch_id):
+            self._take_in(added, batch_id)
+        total_docs = self._docs_taken_in()
+        # Reclaiming before the write leaves the pages being replaced to their current readers.
+        self._pages.reclaim()
+        self._pages.overwrite(render(self._working_set.read(), total_docs, self._view))
+        self.docs_shown = total_docs
+
+    def _take_in(self, added: DataFrame, batch_id: int) -> None:
+        columns = (*SCORED_TRANSACTION, *DECISION)
+        candidates, total_docs = store_rows(added).selectExpr(*columns), added.count()
+        if self._working_set.exists():
+            candidates = candidates.union(self._working_set.read().selectExpr(*columns))
+            total_docs += self._docs_taken_in()
+        recent = newest(candidates, dashboard.WORKING_SET_ROWS)
+        self._working_set.overwrite(with_columns(recent, total_docs=f"{total_docs}L"), batch_id)
+        self._working_set.reclaim()
+
+    def _docs_taken_in(self) -> int:
+        row = self._working_set.read().select("total_docs").first()
+        return row.total_docs if row else 0
+
+
+def dashboard_live_refresh(
+    spark: SparkSession, data_dir: str, every: timedelta = REFRESH_EVERY
+) -> DataFrame:
+    """Run the scoring stream and the dashboard side by side while the topic arrives in two waves.
+
+    Returns the pages once they have caught up with the store.
     """
     folder = run_folder(spark, "dashboard")
     scoring = StreamSettings.under(f"{folder}/scoring", every=timedelta(milliseconds=250))
-    refreshing = StreamSettings.under(f"{folder}/dashboard")
+    live = LiveDashboard(spark, StreamSettings.under(f"{folder}/dashboard", every))
     backlog = halves(spark, input_topic(data_dir), f"{folder}/topic")
-    scorer = start_scoring(backlog.stream(), latest_model(spark, data_dir), scoring)
-    try:
-        for _ in backlog.releases():
-            scorer.processAllAvailable()
-            drain(start_dashboard(follow_scored(spark, scoring.output), refreshing))
-    finally:
-        scorer.stop()
-    return read_pages(spark, refreshing.output)
+    with contextlib.ExitStack() as running:
+        backlog.release(0)
+        scorer = start_scoring(backlog.stream(), latest_model(spark, data_dir), scoring)
+        running.callback(scorer.stop)
+        scorer.processAllAvailable()
+
+        refresher = live.start(follow_scored(spark, scoring.output))
+        running.callback(refresher.stop)
+        backlog.release(1)
+        scorer.processAllAvailable()
+
+        stored = read_scored(spark, scoring.output).count()
+        while live.docs_shown < stored or refresher.status["isTriggerActive"]:
+            if refresher.awaitTermination(timeout=0.1):
+                break
+    return live.pages()

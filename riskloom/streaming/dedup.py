@@ -15,16 +15,16 @@ from riskloom.sources.topics import FolderTopic, input_topic
 from riskloom.sources.workspace import run_folder
 from riskloom.streaming.backlog import ARRIVAL_ORDER, in_arrival_order
 from riskloom.streaming.runtime import (
-    LARGE_STATE,
     StreamSettings,
     drain,
     interval,
+    large_state,
     launch,
-    query_defaults,
+    query_settings,
 )
 
 # Old ids can be forgotten along with the next batch of messages; they need no batch of their own.
-_DEFAULTS = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def start_dedup(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -53,7 +53,7 @@ def start_dedup(messages: DataFrame, settings: StreamSettings) -> StreamingQuery
 
     output.make_folder()
     both = messages.unionByName(new_ids, allowMissingColumns=True)
-    with query_defaults(spark, _DEFAULTS):
+    with large_state(spark), query_settings(spark, _NO_EMPTY_BATCHES):
         return launch(both.writeStream.foreachBatch(append), "dedup", settings)
 
 

@@ -14,7 +14,7 @@ from riskloom.schemas import MONEY_FIELDS, ddl
 from riskloom.sources.tables import read_table, scratch_table
 from riskloom.sources.topics import input_topic
 from riskloom.sources.versioned import UpsertTable
-from riskloom.streaming.runtime import StreamSettings, drain, launch
+from riskloom.streaming.runtime import StreamSettings, drain, launch, small_state
 
 DAILY_DRIFT = {
     "arrival_day": "date",
@@ -48,7 +48,8 @@ def start_drift_monitor(
     features = with_derived_features(valid_transactions(messages, ("type", *MONEY_FIELDS)))
     combinations = features.groupBy(*named(period=utc_day("arrived_at")), *CATEGORICAL).count()
     writer = combinations.writeStream.outputMode("complete").foreachBatch(upsert)
-    return launch(writer, "drift-monitor", settings)
+    with small_state(messages.sparkSession):
+        return launch(writer, "drift-monitor", settings)
 
 
 def _daily_distances(known: DataFrame, counts: DataFrame) -> DataFrame:

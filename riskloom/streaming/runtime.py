@@ -14,15 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.sources.versioned import UpsertTable
-from riskloom.sources.workspace import run_folder
-
-# For state with a row per sender or message: kept off the heap, and checkpointed as changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from riskloom.sources.workspace import run_folder, task_slots
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A query copies the session's settings as it starts, so it must not start under another's.
 _STARTING = threading.RLock()
 
@@ -53,17 +48,41 @@ def interval(period: timedelta) -> str:
 
 
 @contextlib.contextmanager
-def query_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Give the queries started inside these settings, where the session has not made a choice."""
+def query_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Give the queries started inside these settings, and leave the session as it was."""
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in changes}
         try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def small_state(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """For state with a row per window or type: no more partitions than can commit at once.
+
+    Every state partition writes a file per batch, and Spark does not merge small ones.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return query_settings(spark, {key: str(min(int(spark.conf.get(key)), task_slots(spark)))})
+
+
+def large_state(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """For state with a row per sender or message: off the heap, and checkpointed as changes.
+
+    A session that has chosen a state store keeps it.
+    """
+    wanted = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return query_settings(spark, {key: spark.conf.get(key, wanted[key]) for key in wanted})
 
 
 def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> StreamingQuery:

@@ -117,7 +117,9 @@ def add_rows(folder: Path, **tables: Sequence[Mapping]) -> str:
         table.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(ddl(LAYOUTS[name])))
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), part)
+        # A running stream must not see the file half written.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), table / "_draft")
+        (table / "_draft").rename(part)
     return str(folder)
 
 

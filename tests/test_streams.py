@@ -103,6 +103,23 @@ def test_a_failed_write_fails_the_job_and_a_restart_loses_nothing(spark, tmp_pat
     assert [letter["payload"] for letter in letters] == [b"\xff\xfe", None]
 
 
+def test_a_follower_may_start_before_anything_has_been_scored(spark, tmp_path):
+    often = timedelta(milliseconds=200)
+    scored, figures = (StreamSettings.under(str(tmp_path / name), often) for name in "ab")
+    (tmp_path / "tx_messages.parquet").mkdir()
+    scorer = scoring.start_scoring(input_topic(str(tmp_path)).stream(spark), stump_model(), scored)
+    follower = aggregates.start_live_kpis(scoring.follow_scored(spark, scored.output), figures)
+    try:
+        add_rows(tmp_path, tx_messages=[message(0, transaction(**RULE_HIT)), message(1, None)])
+        scorer.processAllAvailable()
+        follower.processAllAvailable()
+    finally:
+        scorer.stop()
+        follower.stop()
+    (row,) = records(UpsertTable(spark, figures.output).read())
+    assert (row["risk_level"], row["transactions"], row["capital_at_risk"]) == ("HIGH", 1, 300_000)
+
+
 def test_archiving_twice_adds_only_what_is_new(spark, tmp_path, settings):
     store = TransactionStore(spark, str(tmp_path / "store"))
     for offset in range(2):
@@ -242,7 +259,7 @@ def test_live_pages_show_the_newest_rows_of_all_waves(spark, tmp_path, monkeypat
     data_dir = add_rows(tmp_path, tx_messages=[message(*entry) for entry in enumerate(payloads)])
     ModelRegistry(spark, data_dir).register(stump_model())
     panels = {}
-    for row in records(dashboard_live_refresh(spark, data_dir)):
+    for row in records(dashboard_live_refresh(spark, data_dir, every=timedelta(seconds=1))):
         panels.setdefault(row["panel"], []).append(json.loads(row["content"]))
     (figures,) = panels["figures"]
     assert (figures["total_docs"], figures["throughput"], figures["threats"]) == (7, 4, 2)
