@@ -45,13 +45,20 @@ def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and signature.return_annotation is DataFrame and name[0] != "_":
+                if function.__module__ == found.name and _is_table_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def _is_table_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

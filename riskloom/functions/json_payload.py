@@ -18,8 +18,8 @@ IS_OBJECT = "_is_object"
 MEMBERS = "_members"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
-# The characters with which a JSON value other than a string or an object can begin.
-_BARE_VALUE_STARTS = "0123456789+-[tfNI"
+# How the text begins that `from_json` makes of a number, array, boolean or bare NaN.
+_BARE_VALUE_STARTS = '0123456789+-[tfNI"'
 # How the names of the VARIANT types begin that each declared type accepts.
 _JSON_TYPES = {"int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
 
