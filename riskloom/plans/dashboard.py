@@ -45,7 +45,13 @@ def analytics(recent: DataFrame, view: View = EVERYTHING) -> DataFrame:
 def explorer(recent: DataFrame, view: View = EVERYTHING) -> DataFrame:
     """The newest transactions of the view, formatted for a table."""
     return _first(view.apply(recent), EXPLORER_ROWS).select(
-        *("position", "doc_id", "processed_at", "type", "nameOrig", "nameDest", "risk_level"),
+        "position",
+        "doc_id",
+        "processed_at",
+        "type",
+        "nameOrig",
+        "nameDest",
+        "risk_level",
         *named(
             amount_text=display.amount_text("amount"),
             probability_text=display.score_text("fraud_probability"),
@@ -56,7 +62,11 @@ def explorer(recent: DataFrame, view: View = EVERYTHING) -> DataFrame:
 def alerts(recent: DataFrame) -> DataFrame:
     """The newest flagged transactions, formatted as cards. No view can hide an alert."""
     return _first(recent.where("fraud_flag"), ALERT_ROWS).select(
-        *("position", "doc_id", "nameOrig", "type", "nameDest"),
+        "position",
+        "doc_id",
+        "nameOrig",
+        "type",
+        "nameDest",
         *named(
             badge=display.alert_badge("fraud_probability"),
             probability_text=display.percent_text("fraud_probability"),

@@ -156,7 +156,9 @@ def weekly_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "tx_history")
     return compare(history, stored, period=f"int({age} div {WEEK // MICROSECOND})").selectExpr(
         "period AS weeks_ago",
-        *("feature", "distance", "drifted"),
+        "feature",
+        "distance",
+        "drifted",
         f"avg(int(drifted)) OVER (PARTITION BY period) >= {double(DRIFT_SHARE)} AS dataset_drift",
     )
 
@@ -178,9 +180,16 @@ def significance_report(
             {statistics.kolmogorov_p_value("ks", "reference_n", "current_n")},
             {statistics.chi_square_p_value("chi_square", "degrees")})""",
     ).selectExpr(
-        *("feature", "test", "statistic", "p_value"),
+        "feature",
+        "test",
+        "statistic",
+        "p_value",
         f"coalesce(p_value < {double(level)}, false) AS significant",
-        *("method", "distance", "drifted", "reference_n", "current_n"),
+        "method",
+        "distance",
+        "drifted",
+        "reference_n",
+        "current_n",
     )
     return tested.join(_summaries(reference, current), "feature", "left")
 

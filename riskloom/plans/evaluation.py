@@ -47,7 +47,16 @@ def evaluate(spark: SparkSession, test_split: str, registry: str) -> DataFrame:
     )
     return metrics.selectExpr(
         f"{model.version}L AS model_version",
-        *("test_rows", "unscored", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "auc_roc"),
+        "test_rows",
+        "unscored",
+        "tn",
+        "fp",
+        "fn",
+        "tp",
+        "precision",
+        "recall",
+        "f1",
+        "auc_roc",
     )
 
 

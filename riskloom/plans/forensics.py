@@ -86,7 +86,10 @@ def top_flagged_recipients(
         .selectExpr(
             "processed_day",
             f"row_number() OVER (PARTITION BY processed_day ORDER BY {order}) AS position",
-            *("nameDest", "flagged", "senders", "flagged_amount"),
+            "nameDest",
+            "flagged",
+            "senders",
+            "flagged_amount",
         )
         .where(f"position <= {per_day}")
     )
@@ -106,7 +109,10 @@ def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr(
         "doc_id AS transfer_doc_id",
         "match_id AS cashout_doc_id",
-        *("account", "amount", "wait AS steps_between", "matches"),
+        "account",
+        "amount",
+        "wait AS steps_between",
+        "matches",
     )
 
 

@@ -43,7 +43,9 @@ def variant_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "metric = 'prediction'",
-        *("variant", "latency_s", "error_text IS NOT NULL AS failed"),
+        "variant",
+        "latency_s",
+        "error_text IS NOT NULL AS failed",
     )
     variants = predictions.groupBy("variant").agg(
         *named(
@@ -53,7 +55,9 @@ def variant_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return variants.selectExpr(
-        *("variant", "requests", "errors"),
+        "variant",
+        "requests",
+        "errors",
         "requests / sum(requests) OVER () AS share",
         "mean_latency_s",
     )
@@ -110,8 +114,14 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         .selectExpr(
-            *("metric", "variant", "started_day", "observations"),
-            *("marks[0] AS p50_s", "marks[1] AS p95_s", "marks[2] AS p99_s", "max_s"),
+            "metric",
+            "variant",
+            "started_day",
+            "observations",
+            "marks[0] AS p50_s",
+            "marks[1] AS p95_s",
+            "marks[2] AS p99_s",
+            "max_s",
         )
     )
 

@@ -42,7 +42,10 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "scored_transactions")
     predicted = f"{finite('fraud_probability')} > {double(MODEL_THRESHOLD)}"
     return stored.select(*named(**statistics.outcomes(predicted), stored="count(*)")).select(
-        *("tn", "fp", "fn", "tp"),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
         *named(skipped="stored - tn - fp - fn - tp", **statistics.RATES),
     )
 
@@ -58,7 +61,9 @@ def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality(days, ["processed_day"]).select(
         "processed_day",
         *named(labelled="positives + negatives", frauds="positives"),
-        *("auc_roc", "precision", "recall"),
+        "auc_roc",
+        "precision",
+        "recall",
     )
 
 
@@ -149,9 +154,14 @@ def detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         verdicts.select(*named(**summaries))
         .selectExpr(rows_of(*summaries))
         .select(
-            *("detector", "tp", "fp", "fn", "tn"),
+            "detector",
+            "tp",
+            "fp",
+            "fn",
+            "tn",
             *named(**statistics.RATES),
-            *("caught_amount", "missed_amount"),
+            "caught_amount",
+            "missed_amount",
         )
     )
 

@@ -65,7 +65,9 @@ def _daily_distances(known: DataFrame, counts: DataFrame) -> DataFrame:
         .join(distances.categorical_distances(known, seen), ["period", "feature"], "left")
         .selectExpr(
             "period AS arrival_day",
-            *("feature", "current_n", "distance"),
+            "feature",
+            "current_n",
+            "distance",
             f"{has_drifted()} AS drifted",
         )
     )
