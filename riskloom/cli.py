@@ -96,6 +96,7 @@ OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "first day to take"},
     "source": {"help": "input folder, or kafka://broker:port/topic"},
     "store": {"help": "the investigators' store"},
+    "table": {"help": "path of a table"},
     "test_split": {"help": "saved test split"},
     "threshold": {"type": float, "help": "probability above which the model flags"},
     "topic": {"help": "topic folder, or kafka://broker:port/topic"},
@@ -118,6 +119,10 @@ class Commands:
         result = jobs[job](self._spark, data)
         return result.write.parquet(output) if output else result
 
+    def show(self, table):
+        """Print the first rows of any table that a command has written."""
+        return read_path(self._spark, table)
+
     def import_ledger(self, csv, output):
         """Turn CSV files into a ledger table."""
         ingest.import_ledger(self._spark, csv, output)
@@ -246,6 +251,10 @@ class Commands:
         )
         VersionedTable(self._spark, output).overwrite(hopeless)
 
+    def remove_copies(self, store):
+        """Take transactions that were written more than once out of the store."""
+        maintenance.remove_copies(TransactionStore(self._spark, store))
+
     def expire(self, store, now=None, retention_days=maintenance.RETENTION.days):
         """Take old rows out of the store, and print the folders that it no longer uses."""
         table = TransactionStore(self._spark, store)

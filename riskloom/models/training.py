@@ -6,6 +6,7 @@ are first merged into one weighted example. Every row still counts, the table is
 and the number of examples levels off as the table grows.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -13,6 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingDataError
 from riskloom.functions.features import CONTINUOUS, FEATURES, LABELLED, SCORABLE, with_features
@@ -22,7 +24,9 @@ from riskloom.operators.ordered import with_preceding
 from riskloom.sources.tables import counted_scratch_table
 from riskloom.sources.workspace import run_folder, task_slots
 
-# A model carries its type dictionary to every task, so its size is checked against this bound.
+logger = logging.getLogger(__name__)
+
+# A model carries its type dictionary to every task, so the dictionary has this bound.
 MAX_TYPE_CODES = 10_000
 # Boosting runs hundreds of stages over the same partitions: tiny ones are all overhead, and huge
 # ones do not fit an executor's cache.
@@ -59,27 +63,32 @@ class Fit:
 
 
 def type_dictionary(transactions: DataFrame, order: str) -> DataFrame:
-    """Each type (``code``) with the least ``order`` it occurs at (``first_seen``) and its ``idx``.
+    """Each type (``code``) with its ``idx``, ``rows``, and least ``order`` as ``first_seen``.
 
     Types are numbered from 0 by first appearance, so later rows never change an existing code.
     """
     types = transactions.where("type IS NOT NULL").groupBy(*named(code="type"))
     numbered = with_preceding(
-        types.agg(*named(first_seen=f"min({order})")),
+        types.agg(*named(first_seen=f"min({order})", rows="count(*)")),
         keys=[],
         order="first_seen, code",
         block="shiftright(first_seen, 20)",
         sums={"earlier": "1"},
     )
-    return numbered.selectExpr("code", "int(earlier) AS idx", "first_seen")
+    return numbered.selectExpr("code", "int(earlier) AS idx", "rows", "first_seen")
 
 
 def learn_type_mapping(transactions: DataFrame, order: str) -> dict[str, int]:
-    """The :func:`type_dictionary` in the form that a model carries."""
-    entries = type_dictionary(transactions, order).select("code", "idx").take(MAX_TYPE_CODES + 1)
+    """The :func:`type_dictionary` in the form that a model carries.
+
+    Should junk swell it beyond its bound, the rarest types count as unknown, in training and in
+    serving alike. Their rows are fitted all the same.
+    """
+    commonest_first = type_dictionary(transactions, order).orderBy(F.desc("rows"), "idx")
+    entries = commonest_first.select("idx", "code").take(MAX_TYPE_CODES + 1)
     if len(entries) > MAX_TYPE_CODES:
-        raise TrainingDataError(f"more than {MAX_TYPE_CODES} distinct transaction types")
-    return {entry.code: entry.idx for entry in entries}
+        logger.warning("only the %d commonest transaction types get a code", MAX_TYPE_CODES)
+    return {code: idx for idx, code in sorted(entries[:MAX_TYPE_CODES])}
 
 
 def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingSettings) -> Fit:
@@ -87,7 +96,6 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
 
     Rows with a null feature count towards that ratio but are not fitted.
     """
-    spark = transactions.sparkSession
     labelled = with_features(transactions.where(LABELLED), mapping)
     others, frauds = _class_summaries(labelled, settings.bins_per_class)
     weight, rows = others.seen / frauds.seen, others.usable + frauds.usable
@@ -100,8 +108,18 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
     examples, count = counted_scratch_table(
         merged.agg(*named(weight=f"count(*) * if(isFraud = 1, {double(weight)}, 1D)")), "examples"
     )
+    fitted = _boost(examples, count, rows, settings)
+    trees = export_trees(transactions.sparkSession, fitted, edges)
+    facts = {**asdict(settings), "fitted_rows": rows, "scale_pos_weight": weight}
+    return Fit(Model(0, 0.0, FEATURES, dict(mapping), trees), facts)
+
+
+def _boost(
+    examples: DataFrame, count: int, rows: int, settings: TrainingSettings
+) -> GBTClassificationModel:
+    """Run Spark ML on ``count`` weighted examples, which stand for ``rows`` rows."""
     partitions = max(
-        min(task_slots(spark), math.ceil(count / FEWEST_PARTITION_ROWS)),
+        min(task_slots(examples.sparkSession), math.ceil(count / FEWEST_PARTITION_ROWS)),
         math.ceil(count / MOST_PARTITION_ROWS),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -117,9 +135,7 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
         seed=settings.seed,
         checkpointInterval=10,
     )
-    fitted = classifier.fit(assembler.transform(examples.repartition(partitions)))
-    model = Model(0, 0.0, FEATURES, dict(mapping), export_trees(spark, fitted, edges))
-    return Fit(model, {**asdict(settings), "fitted_rows": rows, "scale_pos_weight": weight})
+    return classifier.fit(assembler.transform(examples.repartition(partitions)))
 
 
 def _class_summaries(labelled: DataFrame, bins: int) -> list[Row]:

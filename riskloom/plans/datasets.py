@@ -22,7 +22,7 @@ def fit_type_mapping(spark: SparkSession, data_dir: str, output: str | None = No
     """Learn and save the dictionary that numbers transaction types by their first appearance."""
     dictionary = type_dictionary(read_table(spark, data_dir, "tx_history"), "tx_id")
     return write_table(
-        dictionary.withColumnRenamed("first_seen", "first_tx_id"),
+        dictionary.selectExpr("code", "idx", "first_seen AS first_tx_id"),
         output or run_folder(spark, "type-mapping"),
     )
 

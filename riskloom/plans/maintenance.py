@@ -168,6 +168,11 @@ def first_copies(scored: DataFrame) -> DataFrame:
     )
 
 
+def remove_copies(store: TransactionStore) -> None:
+    """Keep only the first-written row of every transaction in a store."""
+    store.overwrite(first_copies(store.read()).select(*STORE_COLUMNS))
+
+
 def dedupe_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the store without the copies that retried batches left in it."""
     cleaned = first_copies(read_table(spark, data_dir, "scored_transactions"))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from riskloom.errors import MissingInputError
 from riskloom.schemas import TABLES, ddl
 from riskloom.sources.files import Location
+from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import run_folder, task_slots
 
 TASK_BYTES = 128 << 20
@@ -37,11 +38,14 @@ def read_path(
     layout: Mapping[str, str] | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Read a table with the given layout, or with the one in its files.
+    """Read a plain or versioned table, with the given layout or else with its own.
 
     CPU-heavy jobs name an id column in ``spread_by``; see :func:`spread`.
     """
     location = existing_table(spark, path)
+    versioned = VersionedTable(spark, path)
+    if versioned.exists():
+        return versioned.read().selectExpr(*(layout or "*"))
     reader = spark.read.schema(ddl(layout)) if layout else spark.read
     rows = reader.parquet(str(location))
     return spread(rows, location, spread_by) if spread_by else rows

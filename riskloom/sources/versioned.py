@@ -20,7 +20,10 @@ from riskloom.sources.files import Location
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """The state of a table. Number 0 stands for a table that has never been written."""
+    """The state of a table. Number 0 stands for a table that has never been written.
+
+    In a table with ``keys``, only the row from each key's latest micro-batch counts.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -49,7 +52,7 @@ class VersionedTable:
         if partitions is not None:
             folders = [name for name in version.folders if _partition_of(name) in partitions]
             version = dataclasses.replace(version, folders=folders)
-        return self._rows(version)
+        return self._rows(version).drop("batch_id")
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this micro-batch has been written before. Only the last one can come again."""
@@ -106,7 +109,11 @@ class VersionedTable:
         if version.folders:
             reader = reader.option("basePath", f"{self._root}/data")
         paths = [f"{self._root}/{folder}" for folder in version.folders]
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        rows = reader.parquet(*paths).selectExpr(*schema.names)
+        if not version.keys or len(paths) < 2:
+            return rows
+        age = f"row_number() {over(version.keys, 'batch_id DESC')}"
+        return with_columns(rows, _age=age).where("_age = 1").drop("_age")
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"data/write_id=w{uuid.uuid4().hex}"
@@ -146,9 +153,6 @@ class UpsertTable(VersionedTable):
             stamped = StructType(list(schema.fields)).add("batch_id", "long")
             self._commit(Version(keys=list(keys)), stamped, [])
 
-    def read(self) -> DataFrame:
-        return self._newest(self._current()).drop("batch_id")
-
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch once, however often it is delivered. Fits ``foreachBatch``."""
         if self.has_applied(batch_id):
@@ -160,16 +164,9 @@ class UpsertTable(VersionedTable):
         if len(kept) >= self.MAX_CHANGE_SETS:
             # What the previous fold replaced has had time to lose its readers.
             self.reclaim()
-            kept = self._write(self._newest(base))
+            kept = self._write(self._rows(base))
         self._commit(base, rows.schema, kept + self._write(rows), batch_id)
 
-    def _newest(self, version: Version) -> DataFrame:
-        rows = self._rows(version)
-        if len(version.folders) < 2:
-            return rows
-        age = f"row_number() {over(version.keys, 'batch_id DESC')}"
-        return with_columns(rows, _age=age).where("_age = 1").drop("_age")
-
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

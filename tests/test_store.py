@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import CheckpointError, ConcurrentWriteError, MissingInputError
 from riskloom.operators.messages import dead_letters
-from riskloom.plans import maintenance
+from riskloom.plans import maintenance, reports
 from riskloom.schemas import MESSAGE, SCORED_TRANSACTION, TRANSACTION
 from riskloom.sources.files import Location
 from riskloom.sources.store import TransactionStore
@@ -35,7 +35,7 @@ def scored(spark):
 
 @pytest.fixture
 def store(spark, tmp_path, scored):
-    table = TransactionStore(spark, str(tmp_path / "store"))
+    table = TransactionStore(spark, str(tmp_path / "scored_transactions.parquet"))
     table.load(scored)
     return table
 
@@ -53,6 +53,11 @@ def test_loading_again_doubles_nothing(store, scored):
     assert_same_rows(store.read().select(*SCORED_TRANSACTION), scored)
 
 
+def test_reports_run_on_the_maintained_store(spark, store, tmp_path):
+    maintenance.remove_copies(store)
+    assert reports.store_kpis(spark, str(tmp_path)).first().throughput == len(KINDS)
+
+
 def test_lookups_find_their_rows_and_prune_the_scan(store):
     day = START.date() + timedelta(days=1)
     assert _ids(store.lookup(flagged=True, types=["PAYMENT"])) == [3, 7, 11]
@@ -72,7 +77,7 @@ def test_expiry_keeps_the_cutoff_row_and_survives_a_crash(spark, store, tmp_path
         patch.setattr(Location, "create_json", _fail)
         with pytest.raises(OSError, match="dies here"):
             maintenance.expire(store, now, retention)
-    reopened = TransactionStore(spark, str(tmp_path / "store"))
+    reopened = TransactionStore(spark, str(tmp_path / "scored_transactions.parquet"))
     assert _ids(reopened.read()) == list(range(12))
 
     report = records(maintenance.expire(reopened, now, retention), "processed_day")
@@ -83,7 +88,7 @@ def test_expiry_keeps_the_cutoff_row_and_survives_a_crash(spark, store, tmp_path
 
 
 def test_only_what_a_run_wrote_itself_is_deleted(spark, store, scored, tmp_path):
-    later_run = TransactionStore(spark, str(tmp_path / "store"))
+    later_run = TransactionStore(spark, str(tmp_path / "scored_transactions.parquet"))
     later_run.load(scored)
     later_run.reclaim()
     assert len(later_run.unused_folders()) == 3

@@ -12,7 +12,7 @@ from riskloom.functions.features import CONTINUOUS, FEATURES, with_features
 from riskloom.models.ensemble import Model
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.models.scoring import score
-from riskloom.models.training import TrainingSettings, export_trees, with_bins
+from riskloom.models.training import TrainingSettings, export_trees, learn_type_mapping, with_bins
 from riskloom.plans import training
 from riskloom.sources.tables import small_table
 from riskloom.streaming.deployment import train_deploy_and_score
@@ -93,6 +93,12 @@ def test_training_is_refused_without_both_classes(spark, tmp_path, job):
         job(spark, add_rows(tmp_path, tx_history=history(rows)))
 
 
+def test_an_overfull_type_dictionary_keeps_the_commonest_types(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.models.training.MAX_TYPE_CODES", 2)
+    rows = history(transaction(type=kind) for kind in ["junk", "", None, "DEBIT", "DEBIT", ""])
+    assert learn_type_mapping(small_table(spark, rows, HISTORY), "tx_id") == {"": 1, "DEBIT": 2}
+
+
 def test_the_backtest_scores_only_hours_after_its_cut(spark, tables, output):
     later = records(training.time_split_backtest(spark, tables, output, QUICK), "tx_id")
     steps = sorted(row["step"] for row in _usable(ROWS))
