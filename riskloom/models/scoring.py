@@ -1,8 +1,8 @@
 """Scoring DataFrames. Batch and streaming jobs call the same functions, and none shuffles.
 
 Features and the logistic link run in the JVM. Only the eleven numbers of a row cross to an Arrow
-UDF for the trees: as CASE expressions, a hundred trees overflow whole-stage code generation, run
-several times slower and take seconds to plan again for every micro-batch.
+UDF for the trees: as CASE expressions, a hundred trees overflow whole-stage code generation, take
+half as long again per row, and cost seconds of planning in every micro-batch.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -1,8 +1,7 @@
 """Following payments from account to account: rings, trails and matching cash-outs.
 
 Every iteration is saved as a scratch table, so losing an executor costs one step at most. A hub
-account is reduced by partial aggregation wherever rows are grouped. Where they are joined, both
-sides come straight from a shuffle, which lets adaptive execution split the hub's partition.
+account is reduced by partial aggregation where rows are grouped, and salted where they are joined.
 """
 
 import functools
@@ -12,15 +11,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import named, with_columns
+from riskloom.operators.skew import SaltedJoin
 from riskloom.sources.tables import counted_scratch_table, scratch_table
 
 # How many Arrow batches of links a task looks at together; this bounds its memory.
 CHUNK_BATCHES = 50
 # The levels of a search are merged into one table this often, to keep its plan short.
 LEVELS_PER_MERGE = 16
+# From this many arrivals on, the first levels are too large to broadcast and shuffle the moves.
+WIDE_SEARCH_ARRIVALS = 5_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -75,8 +76,8 @@ def _offers(links: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the accounts in a column by those that they merged into."""
     targets = merges.select(*named(**{column: "account"}, _target="component"))
-    joined = rows.join(targets, column, "left")
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    joined = SaltedJoin(rows, [column]).join(targets, "left")
+    return with_columns(joined, **{column: f"coalesce(_target, {column})"}).drop("_target")
 
 
 def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame:
@@ -86,21 +87,26 @@ def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame
     that is made at most ``max_wait`` steps after it reached the sender. The search is breadth
     first and ends when a level brings nothing new, however long the trails are.
     """
-    span = max_wait + 1
-    moves = scratch_table(moves.select("sender", "account", "step"), "moves")
-    follows = F.expr(
-        f"sender = holder AND floor(step / {span}) = period"
-        f" AND bigint(step) - held_since BETWEEN 0 AND {max_wait}"
-    )
-    frontier, size = counted_scratch_table(arrivals.select("account", "step").distinct(), "hop")
+    state, span = ["account", "step"], max_wait + 1
+    moves = moves.selectExpr("sender", *state, f"floor(step / {span}) AS period")
+
+    def following(candidates: SaltedJoin, received: DataFrame) -> DataFrame:
+        """Joining by period lets a move meet the arrivals of two periods at most."""
+        held = received.selectExpr(
+            "account AS sender", "step AS held_since", f"{_periods('step', span, +1)} AS period"
+        )
+        return candidates.join(held, "semi", f"bigint(step) - held_since BETWEEN 0 AND {max_wait}")
+
+    frontier, size = counted_scratch_table(arrivals.select(*state).distinct(), "hop")
+    if size >= WIDE_SEARCH_ARRIVALS:
+        # Most moves follow no arrival at all, so one shuffle takes them out of all later ones.
+        any_arrival = frontier.union(moves.select(*state)).distinct()
+        moves = following(SaltedJoin(moves, ["sender", "period"]), any_arrival)
+    candidates = SaltedJoin(scratch_table(moves, "moves"), ["sender", "period"])
     reached, hops = frontier.selectExpr("*", "1 AS hops"), 1
     while size:
-        # Joining by period spreads a hub over time, and a move meets at most 2 * span arrivals.
-        held = frontier.selectExpr(
-            "account AS holder", "step AS held_since", f"{_periods('step', span, +1)} AS period"
-        )
-        onward = moves.join(held, follows, "left_semi").select("account", "step").distinct()
-        unseen = onward.join(reached, ["account", "step"], "left_anti")
+        onward = following(candidates, frontier).select(*state).distinct()
+        unseen = onward.join(reached, state, "left_anti")
         frontier, size = counted_scratch_table(unseen, "hop")
         hops += 1
         reached = reached.union(frontier.selectExpr("*", f"{hops} AS hops"))
@@ -122,10 +128,10 @@ def first_matches(inflows: DataFrame, outflows: DataFrame, max_wait: int) -> Dat
         *named(match_id="min(doc_id)", copies="count(*)")
     )
     candidates = per_step.selectExpr("*", f"{_periods('match_step', span, -1)} AS period")
+    by_period = inflows.selectExpr("*", f"floor(step / {span}) AS period")
     return (
-        inflows.selectExpr("*", f"floor(step / {span}) AS period")
-        .join(candidates, ["account", "amount", "period"])
-        .where(f"bigint(match_step) - step BETWEEN 0 AND {max_wait}")
+        SaltedJoin(by_period, ["account", "amount", "period"])
+        .join(candidates, where=f"bigint(match_step) - step BETWEEN 0 AND {max_wait}")
         .groupBy("doc_id", "account", "amount")
         .agg(
             *named(

@@ -56,32 +56,6 @@ def with_preceding(
     )
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    salt_by: str,
-    sums: Mapping[str, str] | None = None,
-    minima: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add sums and minima over each row's whole group. The keys must not be null.
-
-    A group is salted by the hash of ``salt_by``, which should differ between its rows.
-    """
-    aggregates = [(name, "sum", sql) for name, sql in (sums or {}).items()]
-    aggregates += [(name, "min", sql) for name, sql in (minima or {}).items()]
-    salt_keys = [*keys, "_salt"]
-    salts = shuffle_width(rows.sparkSession)
-    salted = with_columns(rows, _salt=f"pmod(xxhash64({salt_by}), {salts})")
-    parts = salted.groupBy(*salt_keys).agg(
-        *named(**{name: f"{function}({sql})" for name, function, sql in aggregates})
-    )
-    totals = parts.selectExpr(
-        *salt_keys,
-        *(f"{function}({name}) {over(keys)} AS {name}" for name, function, _ in aggregates),
-    )
-    return salted.join(totals, salt_keys, "left").drop("_salt")
-
-
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order.
 

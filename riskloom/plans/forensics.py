@@ -7,7 +7,7 @@ from riskloom.functions.decisions import FLAGGED, RULE_HIT, above
 from riskloom.functions.features import MOVES_FUNDS_OUT, with_finite_numbers
 from riskloom.functions.sql import finite, named, rows_of, struct, total
 from riskloom.operators import graph
-from riskloom.operators.ordered import with_group_totals
+from riskloom.operators.skew import with_group_totals
 from riskloom.sources.tables import read_table, scratch_table
 
 # Money that leaves an account within this many hourly steps counts as passed on.

@@ -44,7 +44,8 @@ def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[
     """Change a session setting for one test."""
 
     def change(key: str, value: int) -> None:
+        before = spark.conf.get(key)
+        request.addfinalizer(lambda: spark.conf.set(key, before))
         spark.conf.set(key, value)
-        request.addfinalizer(lambda: spark.conf.unset(key))
 
     return change

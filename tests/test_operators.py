@@ -11,11 +11,13 @@ from fractions import Fraction
 import pytest
 
 from riskloom.operators import distances, graph, ordered, ranking, recency, splitting
+from riskloom.operators.skew import SaltedJoin
 from riskloom.plans import forensics, ingest
 from riskloom.schemas import MESSAGE, SCORED_TRANSACTION
 from riskloom.sources.tables import small_table
 from tests import brute_force
 from tests.builders import START, message, records, stored, transaction
+from tests.comparison import assert_same_rows
 
 FLOW = {"doc_id": "bigint", "account": "string", "amount": "double", "step": "int"}
 MOVE = {"sender": "string", "account": "string", "step": "int"}
@@ -163,7 +165,9 @@ def test_rings_of_a_long_chain_a_hub_and_a_loner(spark, configure, monkeypatch,
     }
 
 
-def test_trails_respect_time_and_end_despite_cycles(spark, monkeypatch):
+@pytest.mark.parametrize("wide_from", [1, 2])
+def test_trails_respect_time_and_end_despite_cycles(spark, monkeypatch, wide_from):
+    monkeypatch.setattr(graph, "WIDE_SEARCH_ARRIVALS", wide_from)
     monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 3)
     draw = random.Random(6)
     accounts = ["hub"] * 10 + [f"C{number}" for number in range(20)]
@@ -206,3 +210,15 @@ def test_first_matches_with_heavily_repeated_payments(spark):
     pairs = records(graph.first_matches(*sides, max_wait=24))
     found = {row["doc_id"]: (row["wait"], row["match_id"], row["matches"]) for row in pairs}
     assert found == expected
+
+
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 20)
+    large = spark.range(0, 30_000, 1, 20).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    other = spark.range(20_000).selectExpr("id AS key", "-id AS found")
+    joined = SaltedJoin(large, ["key"]).join(other, "left")
+    assert_same_rows(joined, large.join(other, "key", "left"))
+    placed = records(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert max(Counter(row["task"] for row in placed).values()) < 4000
