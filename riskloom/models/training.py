@@ -22,7 +22,7 @@ from riskloom.functions.sql import double, finite, named, with_columns
 from riskloom.models.ensemble import Model, Node
 from riskloom.operators.ordered import with_preceding
 from riskloom.sources.tables import counted_scratch_table
-from riskloom.sources.workspace import run_folder, task_slots
+from riskloom.sources.workspace import checkpointed, run_folder, task_slots
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def type_dictionary(transactions: DataFrame, order: str) -> DataFrame:
     """
     types = transactions.where("type IS NOT NULL").groupBy(*named(code="type"))
     numbered = with_preceding(
-        types.agg(*named(first_seen=f"min({order})", rows="count(*)")),
+        checkpointed(types.agg(*named(first_seen=f"min({order})", rows="count(*)"))),
         keys=[],
         order="first_seen, code",
         block="shiftright(first_seen, 20)",

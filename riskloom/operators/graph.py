@@ -6,14 +6,14 @@ account is reduced by partial aggregation where rows are grouped, and salted whe
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named, with_columns
-from riskloom.operators.skew import SaltedJoin
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.tables import counted_scratch_table, scratch_table
 
 # How many Arrow batches of links a task looks at together; this bounds its memory.
@@ -37,11 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = _offers(links, seed=len(merges))
         lowest = offers.groupBy("account").agg(*named(component="min_by(offer, rank)"))
         merges.append(scratch_table(lowest, "merges"))
-        merged = _renamed(_renamed(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        merged = _renamed(links, ["a", "b"], merges[-1]).where("a != b")
         distinct = merged.select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
         links, remaining = counted_scratch_table(distinct, "links")
     return functools.reduce(
-        lambda later, earlier: _renamed(earlier, "component", later), reversed(merges)
+        lambda later, earlier: _renamed(earlier, ["component"], later), reversed(merges)
     )
 
 
@@ -50,6 +50,7 @@ def _offers(links: DataFrame, seed: int) -> DataFrame:
     chunk_batches = CHUNK_BATCHES
 
     def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+        """Hook each link's higher root under its lower one and flatten, until all links agree."""
         lowest = np.arange(count)
         while (lowest[a] != lowest[b]).any():
             np.minimum.at(lowest, np.r_[lowest[a], lowest[b]], np.r_[lowest[b], lowest[a]])
@@ -73,11 +74,14 @@ def _offers(links: DataFrame, seed: int) -> DataFrame:
     return pairs.mapInArrow(offer, "account string, offer string, rank bigint")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the accounts in a column by those that they merged into."""
-    targets = merges.select(*named(**{column: "account"}, _target="component"))
-    joined = SaltedJoin(rows, [column]).join(targets, "left")
-    return with_columns(joined, **{column: f"coalesce(_target, {column})"}).drop("_target")
+def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
+    """Replace the accounts in the columns by those that they merged into."""
+    renamed = rows
+    for column in columns:
+        targets = merges.selectExpr(f"account AS {column}", "component AS _target")
+        joined = HotKeys(rows, [column]).join(renamed, targets, "left")
+        renamed = with_columns(joined, **{column: f"coalesce(_target, {column})"}).drop("_target")
+    return renamed
 
 
 def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame:
@@ -87,25 +91,18 @@ def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame
     that is made at most ``max_wait`` steps after it reached the sender. The search is breadth
     first and ends when a level brings nothing new, however long the trails are.
     """
-    state, span = ["account", "step"], max_wait + 1
-    moves = moves.selectExpr("sender", *state, f"floor(step / {span}) AS period")
-
-    def following(candidates: SaltedJoin, received: DataFrame) -> DataFrame:
-        """Joining by period lets a move meet the arrivals of two periods at most."""
-        held = received.selectExpr(
-            "account AS sender", "step AS held_since", f"{_periods('step', span, +1)} AS period"
-        )
-        return candidates.join(held, "semi", f"bigint(step) - held_since BETWEEN 0 AND {max_wait}")
-
+    state, departure = ["account", "step"], ["sender", "period"]
+    moves = moves.selectExpr("sender", *state, f"{_period('step', max_wait)} AS period")
     frontier, size = counted_scratch_table(arrivals.select(*state).distinct(), "hop")
     if size >= WIDE_SEARCH_ARRIVALS:
         # Most moves follow no arrival at all, so one shuffle takes them out of all later ones.
         any_arrival = frontier.union(moves.select(*state)).distinct()
-        moves = following(SaltedJoin(moves, ["sender", "period"]), any_arrival)
-    candidates = SaltedJoin(scratch_table(moves, "moves"), ["sender", "period"])
+        moves = _following(moves, HotKeys(moves, departure), any_arrival, max_wait)
+    moves = scratch_table(moves, "moves")
+    hubs = HotKeys(moves, departure)
     reached, hops = frontier.selectExpr("*", "1 AS hops"), 1
     while size:
-        onward = following(candidates, frontier).select(*state).distinct()
+        onward = _following(moves, hubs, frontier, max_wait).select(*state).distinct()
         unseen = onward.join(reached, state, "left_anti")
         frontier, size = counted_scratch_table(unseen, "hop")
         hops += 1
@@ -115,6 +112,17 @@ def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame
     return reached
 
 
+def _following(moves: DataFrame, hubs: HotKeys, arrivals: DataFrame, max_wait: int) -> DataFrame:
+    """The moves that follow one of the distinct arrivals closely enough."""
+    period = _period("step", max_wait)
+    held = arrivals.selectExpr(
+        "account AS sender",
+        "step AS held_since",
+        f"explode(array({period}, {period} + 1)) AS period",
+    )
+    return hubs.join(moves, held, "semi", f"bigint(step) - held_since BETWEEN 0 AND {max_wait}")
+
+
 def first_matches(inflows: DataFrame, outflows: DataFrame, max_wait: int) -> DataFrame:
     """Pair each inflow with the first outflow of the same account and amount that follows it.
 
@@ -123,15 +131,15 @@ def first_matches(inflows: DataFrame, outflows: DataFrame, max_wait: int) -> Dat
     ``matches``. Outflows are merged per step first, so an inflow meets a bounded number of rows
     however often a payment is repeated.
     """
-    span = max_wait + 1
     per_step = outflows.groupBy("account", "amount", *named(match_step="step")).agg(
         *named(match_id="min(doc_id)", copies="count(*)")
     )
-    candidates = per_step.selectExpr("*", f"{_periods('match_step', span, -1)} AS period")
-    by_period = inflows.selectExpr("*", f"floor(step / {span}) AS period")
+    period = _period("match_step", max_wait)
+    candidates = per_step.selectExpr("*", f"explode(array({period} - 1, {period})) AS period")
+    waiting = inflows.selectExpr("*", f"{_period('step', max_wait)} AS period")
     return (
-        SaltedJoin(by_period, ["account", "amount", "period"])
-        .join(candidates, where=f"bigint(match_step) - step BETWEEN 0 AND {max_wait}")
+        HotKeys(waiting, ["account", "amount", "period"])
+        .join(waiting, candidates, where=f"bigint(match_step) - step BETWEEN 0 AND {max_wait}")
         .groupBy("doc_id", "account", "amount")
         .agg(
             *named(
@@ -143,6 +151,9 @@ def first_matches(inflows: DataFrame, outflows: DataFrame, max_wait: int) -> Dat
     )
 
 
-def _periods(step: str, span: int, direction: int) -> str:
-    """Generator: the period of ``span`` steps that a step lies in, and the one next to it."""
-    return f"explode(array(floor({step} / {span}), floor({step} / {span}) + ({direction})))"
+def _period(step: str, max_wait: int) -> str:
+    """A stretch of steps so long that any wait ends in the same one or the next.
+
+    As a join key, it lets a row meet only the steps of two periods instead of an account's history.
+    """
+    return f"floor({step} / {max_wait + 1})"

@@ -26,33 +26,35 @@ def with_preceding(
     block: str,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    lags: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows that come earlier in each row's group.
+    """Add sums and maxima over the earlier rows of each row's group, and values of the row before.
 
-    ``block`` cuts the group: it must not be null, nor fall as ``order`` rises. The keys must not be
-    null either. A group's first row gets sums of 0 and null maxima.
+    ``block`` cuts the group: it must not fall as ``order`` rises. Neither it, the keys nor lagged
+    values may be null. A group's first row gets sums of 0, and nulls otherwise.
     """
-    sums, maxima = sums or {}, maxima or {}
-    aggregates = [(name, "sum", sql) for name, sql in sums.items()]
-    aggregates += [(name, "max", sql) for name, sql in maxima.items()]
+    sums, maxima, lags = sums or {}, maxima or {}, lags or {}
+    kinds = {"sum": sums, "max": maxima, "last": lags}
+    aggregates = [(name, kind, sql) for kind in kinds for name, sql in kinds[kind].items()]
     block_keys = [*keys, "_block"]
     in_block, in_group = over(block_keys, order, EARLIER_ROWS), over(keys, "_block", EARLIER_ROWS)
 
     blocked = with_columns(rows, _block=block)
-    summaries = blocked.groupBy(*block_keys).agg(
-        *named(**{name: f"{function}({sql})" for name, function, sql in aggregates})
-    )
+    per_block = {name: f"{kind}({sql})" for name, kind, sql in aggregates}
+    per_block |= {name: f"max_by({sql}, {order})" for name, sql in lags.items()}
+    summaries = blocked.groupBy(*block_keys).agg(*named(**per_block))
     carried = summaries.selectExpr(
         *block_keys,
-        *(f"{function}({name}) {in_group} AS _carried_{name}" for name, function, _ in aggregates),
+        *(f"{kind}({name}) {in_group} AS _carried_{name}" for name, kind, _ in aggregates),
     )
     local = blocked.selectExpr(
-        "*", *(f"{function}({sql}) {in_block} AS {name}" for name, function, sql in aggregates)
+        "*", *(f"{kind}({sql}) {in_block} AS {name}" for name, kind, sql in aggregates)
     )
     return local.join(carried, block_keys, "left").selectExpr(
         *rows.columns,
         *(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0) AS {name}" for name in sums),
         *(f"greatest({name}, _carried_{name}) AS {name}" for name in maxima),
+        *(f"coalesce({name}, _carried_{name}) AS {name}" for name in lags),
     )
 
 

@@ -12,25 +12,26 @@ from riskloom.sources.workspace import shuffle_width
 MOST_HOT_KEYS = 200
 
 
-class SaltedJoin:
-    """Joins a large table, by some of its columns, to tables with few rows per key.
+class HotKeys:
+    """The keys of a table that would overfill a shuffle partition, sketched in one scan."""
 
-    One scan finds the keys that would overfill a shuffle partition. Their rows are then dealt out
-    over all partitions, and the other side's few rows for them are copied to each. Other keys are
-    joined as usual, and the result is the same whichever keys count as hot.
-    """
-
-    def __init__(self, large: DataFrame, keys: Sequence[str]):
-        self._large, self._keys = large, tuple(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = tuple(keys)
         self._hash = f"xxhash64({', '.join(keys)})"
-        self._salts = shuffle_width(large.sparkSession)
+        self._salts = shuffle_width(rows.sparkSession)
         commonest = f"approx_top_k({self._hash}, {MOST_HOT_KEYS})"
-        rows, candidates = large.selectExpr("count(*)", commonest).first()
-        self._hot = [f"{key}L" for key, count in candidates if 2 * count * self._salts > rows]
+        size, candidates = rows.selectExpr("count(*)", commonest).first()
+        self._hot = [f"{key}L" for key, count in candidates if 2 * count * self._salts > size]
+
+    def join(
+        self, large: DataFrame, other: DataFrame, how: str = "inner", where: str = "true"
+    ) -> DataFrame:
+        """Join on the keys, which both sides have with the same types, and on ``where``.
 
-    def join(self, other: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
-        """Join on the keys, which ``other`` has with the same names and types, and on ``where``."""
-        large, keys = self._large, self._keys
+        The large side's rows of a hot key are dealt out over all partitions, and the other side's
+        few rows for it are copied to each. The result is the same whichever keys count as hot.
+        """
+        keys = self._keys
         if self._hot:
             salts = f"if({self._hash} IN ({', '.join(self._hot)}), {self._salts}, 1)"
             # Unlike a hash of the row, the task's number also separates identical rows.

@@ -71,15 +71,15 @@ def offset_gaps(topic: DataFrame) -> DataFrame:
         ["partition_no"],
         order="msg_offset",
         block=OFFSET_BLOCK,
-        maxima={"previous": "struct(msg_offset, arrived_at)"},
+        lags={"previous_offset": "msg_offset", "previous_arrival": "arrived_at"},
     )
-    return neighbours.where("msg_offset - 1 > previous.msg_offset").select(
+    return neighbours.where("msg_offset - 1 > previous_offset").select(
         "partition_no",
         *named(
-            first_missing="previous.msg_offset + 1",
+            first_missing="previous_offset + 1",
             last_missing="msg_offset - 1",
-            missing="msg_offset - 1 - previous.msg_offset",
-            arrived_before="previous.arrived_at",
+            missing="msg_offset - 1 - previous_offset",
+            arrived_before="previous_arrival",
             arrived_after="arrived_at",
         ),
     )

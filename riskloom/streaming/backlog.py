@@ -16,7 +16,7 @@ from riskloom.schemas import MESSAGE, MESSAGE_KEY
 from riskloom.sources.files import Location
 from riskloom.sources.tables import batch_bytes, existing_table, read_path, stream_path
 from riskloom.sources.topics import FolderTopic
-from riskloom.sources.workspace import shuffle_width
+from riskloom.sources.workspace import shuffle_width, task_slots
 
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 SMALLEST_FILE_ROWS = 5000
@@ -108,13 +108,14 @@ def halves(spark: SparkSession, topic: FolderTopic, folder: str) -> Backlog:
 def in_several_batches(spark: SparkSession, topic: FolderTopic, folder: str) -> DataFrame:
     """A stream of the topic, in any order, that takes at least two batches for two messages.
 
-    Batches consist of whole files, so a topic that is a single file is copied into several.
+    Batches consist of whole files, so a topic that is a single file is copied into enough of them
+    to keep the cluster busy in every batch.
     """
-    path = topic.path
-    if len(topic.read(spark).inputFiles()) < 2:
-        half = math.ceil(topic.read(spark).count() / 2)
-        messages = read_path(spark, path, MESSAGE, spread_by="msg_offset")
-        messages.write.option("maxRecordsPerFile", half).parquet(folder)
+    path, messages = topic.path, topic.read(spark)
+    if len(messages.inputFiles()) < 2:
+        rows = messages.count()
+        files = min(2 + rows // SMALLEST_FILE_ROWS, 4 * task_slots(spark))
+        messages.write.option("maxRecordsPerFile", math.ceil(rows / files)).parquet(folder)
         path = folder
     _, size = Location(spark, path).usage()
-    return stream_path(spark, path, MESSAGE, bytes_per_batch=min(batch_bytes(spark), size // 2))
+    return stream_path(spark, path, MESSAGE, bytes_per_batch=min(batch_bytes(spark), size * 3 // 5))

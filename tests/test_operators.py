@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 
 from riskloom.operators import distances, graph, ordered, ranking, recency, splitting
-from riskloom.operators.skew import SaltedJoin
+from riskloom.operators.skew import HotKeys
 from riskloom.plans import forensics, ingest
 from riskloom.schemas import MESSAGE, SCORED_TRANSACTION
 from riskloom.sources.tables import small_table
@@ -218,7 +218,7 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, configure
     configure("spark.sql.shuffle.partitions", 20)
     large = spark.range(0, 30_000, 1, 20).selectExpr("if(id % 3 = 0, 0, id) AS key")
     other = spark.range(20_000).selectExpr("id AS key", "-id AS found")
-    joined = SaltedJoin(large, ["key"]).join(other, "left")
+    joined = HotKeys(large, ["key"]).join(large, other, "left")
     assert_same_rows(joined, large.join(other, "key", "left"))
     placed = records(joined.selectExpr("*", "spark_partition_id() AS task"))
     assert max(Counter(row["task"] for row in placed).values()) < 4000

@@ -2,13 +2,14 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import riskloom
 from riskloom.cli import table_jobs
 from riskloom.streaming import aggregates, results_sql, scoring
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, assert_same_table, physical_plan, run_sql
 
 JOBS = table_jobs()
 STATEMENTS = {
@@ -20,11 +21,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """Each selected job's DataFrame and rows. Small jobs mostly wait, so several run at once."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    cases = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = [case.params["job_name"] for case in cases if case and "job_name" in case.params]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job_name", sorted(STATEMENTS))
+def test_job_agrees_with_its_sql(runs, data_dir, job_name):
+    result, rows = runs[job_name].result()
+    assert_same_table(rows, run_sql(STATEMENTS[job_name], data_dir))
+    plan = physical_plan(result.select("*"))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
     assert plan.count("ArrowEvalPython") <= 1, "the optimizer has copied the scoring into a filter"
