@@ -24,7 +24,7 @@ def written_within(scored: DataFrame, period: timedelta) -> str:
 
 
 def newest(scored: DataFrame, count: int) -> DataFrame:
-    """The ``count`` newest rows with their ``position``; ties go to the smaller ``doc_id``.
+    """Like :func:`newest_of`, for a large table.
 
     Counting rows per minute, from the time column alone, first tells how far back to look. The
     scan of whole rows then skips every row group that is older.
@@ -37,7 +37,11 @@ def newest(scored: DataFrame, count: int) -> DataFrame:
         .where(f"newer < {count}")
         .selectExpr("timestamp_seconds(min(minute) * 60)")
     )
-    candidates = scored.where(F.col("processed_at") >= reach.scalar())
+    return newest_of(scored.where(F.col("processed_at") >= reach.scalar()), count)
+
+
+def newest_of(candidates: DataFrame, count: int) -> DataFrame:
+    """The ``count`` newest rows with their ``position``; ties go to the smaller ``doc_id``."""
     return first_rows(candidates, count, F.desc("processed_at"), "doc_id").selectExpr(
         "row_number() OVER (ORDER BY processed_at DESC, doc_id) AS position", "*"
     )

@@ -17,6 +17,8 @@ from riskloom.sources.workspace import run_folder, task_slots
 
 TASK_BYTES = 128 << 20
 SMALLEST_TASK_BYTES = 256 << 10
+# By default, Spark cuts no file into smaller pieces than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,9 +68,10 @@ def spread(rows: DataFrame, source: Location, column: str) -> DataFrame:
     """
     files, size = source.usage()
     tasks = min(task_slots(rows.sparkSession), size // SMALLEST_TASK_BYTES)
-    if tasks > 2 * files and tasks > 2 * source.row_groups():
-        return rows.repartition(tasks, column)
-    return rows
+    if tasks <= 2 * files:
+        return rows
+    splits = min(source.row_groups(), files + size // SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks, column) if tasks > 2 * splits else rows
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from riskloom.functions.sql import named, with_columns
 from riskloom.models.registry import latest_model
 from riskloom.operators import panels
 from riskloom.operators.panels import EVERYTHING, View
-from riskloom.operators.recency import newest
+from riskloom.operators.recency import newest_of
 from riskloom.plans import dashboard
 from riskloom.schemas import DECISION, SCORED_TRANSACTION
 from riskloom.sources.store import store_rows
@@ -68,7 +68,8 @@ class LiveDashboard:
 
     def start(self, scored: DataFrame) -> StreamingQuery:
         """Follow a stream of scored messages."""
-        return launch(scored.writeStream.foreachBatch(self._refresh), "dashboard", self._settings)
+        rows = store_rows(scored).selectExpr(*SCORED_TRANSACTION, *DECISION)
+        return launch(rows.writeStream.foreachBatch(self._refresh), "dashboard", self._settings)
 
     def pages(self) -> DataFrame:
         """The pages of the last refresh; none before the first."""
@@ -86,12 +87,11 @@ class LiveDashboard:
         self.docs_shown = total_docs
 
     def _take_in(self, added: DataFrame, batch_id: int) -> None:
-        columns = (*SCORED_TRANSACTION, *DECISION)
-        candidates, total_docs = store_rows(added).selectExpr(*columns), added.count()
+        candidates, total_docs = added, added.count()
         if self._working_set.exists():
-            candidates = candidates.union(self._working_set.read().selectExpr(*columns))
+            candidates = added.union(self._working_set.read().selectExpr(*added.columns))
             total_docs += self._docs_taken_in()
-        recent = newest(candidates, dashboard.WORKING_SET_ROWS)
+        recent = newest_of(candidates, dashboard.WORKING_SET_ROWS)
         self._working_set.overwrite(with_columns(recent, total_docs=f"{total_docs}L"), batch_id)
         self._working_set.reclaim()
 
