@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+import riskloom
 from riskloom import plans, streaming
 from riskloom.errors import MissingInputError, RiskloomError
 from riskloom.functions.decisions import MODEL_THRESHOLD, RISK_LEVELS
@@ -267,7 +268,7 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description=__doc__.partition(".")[0])
+    parser = argparse.ArgumentParser(prog="riskloom", description=riskloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that the command 'run' takes.")
     for name, method in vars(Commands).items():

@@ -17,6 +17,8 @@ from riskloom.errors import CheckpointError, ConcurrentWriteError, MissingInputE
 from riskloom.functions.sql import over, with_columns
 from riskloom.sources.files import Location
 
+VERSIONS = "versions"
+
 
 @dataclasses.dataclass(frozen=True)
 class Version:
@@ -96,10 +98,10 @@ class VersionedTable:
         return rows
 
     def _current(self) -> Version:
-        names = (self._root / "versions").children()
+        names = (self._root / VERSIONS).children()
         if not names:
             return Version()
-        return Version(**(self._root / f"versions/{names[-1]}").read_json())
+        return Version(**(self._root / f"{VERSIONS}/{names[-1]}").read_json())
 
     def _rows(self, version: Version) -> DataFrame:
         if version.schema is None:
@@ -169,7 +171,7 @@ class UpsertTable(VersionedTable):
 
 
 def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
+    return f"{VERSIONS}/{number:012d}.json"
 
 
 def _partition_of(folder: str) -> str:

@@ -62,7 +62,8 @@ def archive(scoring_output: str, store: TransactionStore, since: date) -> None:
     """Merge what the scoring stream has stored from day ``since`` on into the investigators' store.
 
     The stream leaves a few small files per batch; this turns them into large, sorted ones that can
-    be searched, scored again and expired. Running it twice adds nothing twice.
+    be searched, scored again and expired. Running it twice adds nothing twice. Messages are told
+    apart by partition and offset, so a store takes those of one topic only.
     """
     scored = read_scored(store.spark, scoring_output).where(f"processed_day >= DATE '{since}'")
     store.add_new(scored, {day for day in store.partitions() if day >= since.isoformat()})

@@ -13,7 +13,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.sources.versioned import UpsertTable
+from riskloom.errors import CheckpointError
+from riskloom.sources.files import Location
+from riskloom.sources.topics import KafkaTopic, open_topic
+from riskloom.sources.versioned import VERSIONS, UpsertTable
 from riskloom.sources.workspace import run_folder, task_slots
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -87,6 +90,7 @@ def large_state(spark: SparkSession) -> contextlib.AbstractContextManager:
 
 def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> StreamingQuery:
     """Start a query under a name that outlasts restarts but differs between deployments."""
+    _refuse_foreign_output(SparkSession.active(), settings)
     name = f"{job}-{zlib.crc32(settings.checkpoint.encode()):08x}"
     writer = writer.queryName(name).option("checkpointLocation", settings.checkpoint)
     if settings.every is None:
@@ -97,6 +101,16 @@ def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> Stre
         return writer.start()
 
 
+def _refuse_foreign_output(spark: SparkSession, settings: StreamSettings) -> None:
+    """A new checkpoint counts batches from 0, and a used output would skip them as written."""
+    if isinstance(open_topic(settings.output), KafkaTopic):
+        return
+    if not Location(spark, settings.checkpoint).children():
+        # A table that has only been declared has its versions, but nothing else.
+        if set(Location(spark, settings.output).children()) - {VERSIONS}:
+            raise CheckpointError(f"{settings.output} was not written from {settings.checkpoint}")
+
+
 def start_appends(
     rows: DataFrame, job: str, settings: StreamSettings, *partition_by: str
 ) -> StreamingQuery:

@@ -27,6 +27,33 @@ def test_jobs_are_listed_and_run_by_name(run, small_data_dir):
     run(f"run --job nonsense --data {small_data_dir}", status=1)
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "predict --source {tables}/tx_messages.parquet --registry {tables} {stream}",
+        "dead-letters --source {tables}/tx_messages.parquet {stream}",
+        "dedup --source {tables}/tx_messages.parquet {stream}",
+        "fraud-rates --source {tables}/tx_messages.parquet --registry {tables} {stream}",
+        "closed-windows --source {tables}/tx_messages.parquet --registry {tables} {stream}",
+        "ingest-counters --source {tables}/tx_messages.parquet {stream}",
+        "sender-exposure --source {tables}/tx_messages.parquet {stream}",
+        "watch-drift --source {tables}/tx_messages.parquet --reference {history} {stream}",
+        "route-logs --source {tables}/container_logs.parquet {stream}",
+        "serve --requests {tables}/predict_requests.parquet --registry {tables}",
+        "detect-drift --reference {history} --current {tables}/scored_transactions.parquet",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_what_a_command_writes_can_be_shown(run, small_data_dir, tmp_path, command):
+    line = command.format(
+        tables=small_data_dir,
+        history=f"{small_data_dir}/tx_history.parquet",
+        stream=f"--checkpoint {tmp_path}/checkpoint",
+    )
+    run(f"{line} --output {tmp_path}/output")
+    assert run(f"show --table {tmp_path}/output").count("\n|") > 1
+
+
 def test_a_deployment_from_csv_to_retention(spark, run, tmp_path):
     rows = [transaction()] * 60 + [transaction(**RULE_HIT, nameOrig="C9", isFraud=1)] * 30
     lines = [HEADER, *(",".join(map(str, row.values())) for row in rows)]

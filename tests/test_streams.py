@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.errors import CheckpointError
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.plans import dashboard
 from riskloom.plans.monitoring import hourly_gauges
@@ -103,6 +104,13 @@ def test_a_failed_write_fails_the_job_and_a_restart_loses_nothing(spark, tmp_pat
     assert [letter["payload"] for letter in letters] == [b"\xff\xfe", None]
 
 
+def test_a_new_checkpoint_is_refused_for_a_used_output(spark, tmp_path, settings):
+    stream = _arrive(spark, tmp_path, message(0, None))
+    drain(scoring.start_dead_letters(stream, settings))
+    with pytest.raises(CheckpointError):
+        scoring.start_dead_letters(stream, StreamSettings(settings.output, str(tmp_path / "new")))
+
+
 def test_a_follower_may_start_before_anything_has_been_scored(spark, tmp_path):
     often = timedelta(milliseconds=200)
     scored, figures = (StreamSettings.under(str(tmp_path / name), often) for name in "ab")
