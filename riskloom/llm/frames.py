@@ -30,6 +30,8 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))
+    if pa.types.is_primitive(values.type):
+        return np.zeros(len(values), np.int64)
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return length(values).fill_null(0).to_numpy()
 
