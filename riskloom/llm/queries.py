@@ -9,17 +9,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import named
-from riskloom.llm import bpe, neighbours, warc
+from riskloom.functions.sql import double, named
+from riskloom.llm import bpe, neighbours, pii, quality, toxicity, warc
 from riskloom.llm.decontamination import find_benchmark_passages
 from riskloom.llm.license_texts import BASE_PHRASES
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.near_duplicates import group_near_duplicates
+from riskloom.llm.pii_examples import starter_examples
+from riskloom.llm.pii_patterns import KINDS
 from riskloom.llm.substrings import remove_repeated_windows
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import run_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+# The fifth of the documents whose labels no model learns from.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +33,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The word-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return bpe.Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -87,6 +98,31 @@ def bpe_round_trip(
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spans of personal data in each document, with counts and a digest of the exact ones."""
+
+    def spelled(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+
+    tagger = pii.fit_tagger(starter_examples(spark))
+    found = pii.with_personal_data(documents(spark, data_dir), tagger).selectExpr(
+        "doc_id", "personal_data", "filter(personal_data, s -> s.exact) AS base"
+    )
+    counts = {f"n_{kind}": f"bigint(size(filter(base, s -> s.kind = '{kind}')))" for kind in KINDS}
+    return found.select(
+        "doc_id",
+        *named(**counts, base_sha256=f"sha2({spelled('base')}, 256)"),
+        *named(spans=spelled("personal_data")),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from those labelled good and the unlabelled corpus."""
+    profiles = quality.profile_table(documents(spark, data_dir))
+    model = quality.fit_quality(profiles, training_labels(spark, data_dir).where("quality = 1"))
+    return _predictions(quality.score_profiles(profiles, model), "quality_score", MIN_QUALITY)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, and what is left."""
     kept = remove_repeated_windows(read_table(spark, data_dir, "documents"))
@@ -98,6 +134,13 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from the significant passages in it."""
+    docs = documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    return _predictions(toxicity.with_toxicity(docs, model), "toxicity_score", MIN_TOXICITY)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -115,3 +158,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(strings: str) -> str:
     return f"array_join(array_sort(array_distinct({strings})), ',')"
+
+
+def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    predicted = f"int({score} >= {double(threshold)})"
+    return scored.select("doc_id", *named(held_out=HELD_OUT, score=score, predicted=predicted))
