@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from riskloom.functions.sql import named, with_columns
 from riskloom.operators.skew import HotKeys
@@ -35,8 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges, remaining = [], None
     while remaining != 0:
         offers = _offers(links, seed=len(merges))
-        lowest = offers.groupBy("account").agg(*named(component="min_by(offer, rank)"))
+        lowest = offers.groupBy("account").agg(
+            *named(component="min_by(offer, rank)", disputed="min(offer) != max(offer)")
+        )
+        chunks = Observation()
+        lowest = lowest.observe(chunks, *named(disagree="bool_or(disputed)")).drop("disputed")
         merges.append(scratch_table(lowest, "merges"))
+        if not chunks.get["disagree"]:
+            break
         merged = _renamed(links, ["a", "b"], merges[-1]).where("a != b")
         distinct = merged.select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
         links, remaining = counted_scratch_table(distinct, "links")
@@ -71,7 +77,8 @@ def _offers(links: DataFrame, seed: int) -> DataFrame:
 
     ranks = f"array(xxhash64(a, {seed}), xxhash64(b, {seed}))"
     pairs = links.select(*named(ends="array(a, b)", ranks=ranks))
-    return pairs.mapInArrow(offer, "account string, offer string, rank bigint")
+    kind = dict(links.dtypes)["a"]
+    return pairs.mapInArrow(offer, f"account {kind}, offer {kind}, rank bigint")
 
 
 def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
