@@ -56,10 +56,15 @@ def with_computed(
     return rows.drop(*schema.names).select("*", computed)
 
 
-def lookup_table(keys: DataFrame, name: str) -> DataFrame:
-    """Save rows of a few numbers for a join with texts.
+def counted_lookup_table(keys: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Save and count rows of a few numbers, for a join with texts or other bulky rows.
 
-    They are broadcast if their count allows it, which spares the texts a shuffle.
+    They are broadcast if their count allows it, which spares the other side a shuffle.
     """
     saved, count = counted_scratch_table(keys, name)
-    return F.broadcast(saved) if count <= MOST_BROADCAST_ROWS else saved
+    return F.broadcast(saved) if count <= MOST_BROADCAST_ROWS else saved, count
+
+
+def lookup_table(keys: DataFrame, name: str) -> DataFrame:
+    """A :func:`counted_lookup_table` without its count."""
+    return counted_lookup_table(keys, name)[0]

@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named, over
-from riskloom.llm.frames import lookup_table, with_computed
+from riskloom.llm.frames import counted_lookup_table, lookup_table, with_computed
 from riskloom.llm.signatures import ShingleSets, overlaps
 from riskloom.llm.words import records
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import HotKeys, with_group_totals
+from riskloom.operators.skew import with_group_totals
 from riskloom.sources.tables import counted_scratch_table, scratch_table
 
 # A bucket that is still open gets this many times the hubs that it had before.
-_HUB_GROWTH = 8
+_HUB_GROWTH = 16
 _LINKS_PER_TASK = 500_000
 
 
@@ -57,11 +57,12 @@ def group_near_duplicates(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     fields = "size bigint, high bigint, low bigint, buckets array<bigint>"
     signed = scratch_table(with_computed(texts, "text", sign, fields).drop("text"), "signatures")
-    copies = lookup_table(_copies(signed), "copies")
+    copies, copy_count = counted_lookup_table(_copies(signed), "copies")
     originals = signed.join(copies, ["doc_id", "high", "low"], "left_anti")
     groups = _link_buckets(
         originals.selectExpr("doc_id", "size", "explode(buckets) AS bucket"),
         copies.selectExpr("doc_id AS a", "original AS b"),
+        copy_count,
         texts,
         shingle_words,
         Fraction(similarity).limit_denominator(1_000_000),
@@ -94,47 +95,49 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _link_buckets(
-    members: DataFrame, links: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+    placed: DataFrame,
+    links: DataFrame,
+    link_count: int,
+    texts: DataFrame,
+    shingle_words: int,
+    least: Fraction,
 ) -> DataFrame:
     """Add the links within buckets to those given, and return the components of them all."""
-    members, _ = _contested(members, apart_by="doc_id")
-    texts = scratch_table(_texts_of(members, texts).distinct(), "candidate-texts")
-    groups = None
+    members, groups = _contested(placed.selectExpr("*", "doc_id AS component_id")), None
+    if members is None:
+        return _components(links, link_count)
+    wanted = lookup_table(members.select("doc_id").distinct(), "candidates")
+    texts = scratch_table(texts.join(wanted, "doc_id", "semi").distinct(), "candidate-texts")
     for step in itertools.count():
         hubs = scratch_table(_hubs(members, _HUB_GROWTH**step), "hubs")
-        edges = scratch_table(_star_edges(members, hubs, least), "star-edges")
-        confirmed = _confirmed(edges, texts, shingle_words, least)
+        confirmed = _confirmed(_star_edges(members, hubs, least), texts, shingle_words, least)
         confirmed, count = counted_scratch_table(confirmed, "links")
         if count or groups is None:
-            links = links.union(confirmed)
-            groups = _components(links)
-        others = members.join(hubs, ["bucket", "doc_id"], "left_anti")
-        members, count = _contested(_with_component(others, groups))
-        if count:
-            texts = scratch_table(_texts_of(members, texts), "candidate-texts")
-            members, count = _contested(_able_to_link(members, texts, groups, shingle_words, least))
-        if not count:
+            links, link_count = links.union(confirmed), link_count + count
+            groups = _components(links, link_count)
+        crowded = members.where(f"crowd > {_HUB_GROWTH**step + 1}")
+        others = crowded.join(hubs, ["bucket", "doc_id"], "left_anti")
+        members = _contested(_with_component(others, groups))
+        if members is not None:
+            texts = scratch_table(texts.join(members, "doc_id", "semi"), "candidate-texts")
+            members = _contested(_able_to_link(members, texts, groups, shingle_words, least))
+        if members is None:
             return groups
 
 
-def _contested(members: DataFrame, apart_by: str = "component_id") -> tuple[DataFrame, int]:
-    """Save and count the members of buckets that span several groups.
+def _contested(members: DataFrame) -> DataFrame | None:
+    """Save the members of the buckets that span several groups, if there are any.
 
     They get their bucket's ``crowd`` and the size of its ``smallest`` set. A crowded bucket is
     reduced by partial aggregation and then split by the adaptive join.
     """
+    mixed = "min(component_id) < max(component_id)"
     buckets = members.groupBy("bucket").agg(
-        *named(crowd="count(*)", smallest="min(size)", mixed=f"min({apart_by}) < max({apart_by})")
+        *named(crowd="count(*)", smallest="min(size)", mixed=mixed)
     )
-    contested = members.select(*dict.fromkeys(["bucket", "doc_id", "size", apart_by])).join(
-        lookup_table(buckets.where("mixed").drop("mixed"), "buckets"), "bucket"
-    )
-    columns = ["bucket", "doc_id", "size", f"{apart_by} AS component_id", "crowd", "smallest"]
-    return counted_scratch_table(contested.selectExpr(*columns), "members")
-
-
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(lookup_table(members.select("doc_id").distinct(), "ids"), "doc_id", "semi")
+    buckets, count = counted_lookup_table(buckets.where("mixed").drop("mixed"), "buckets")
+    contested = members.select("bucket", "doc_id", "size", "component_id").join(buckets, "bucket")
+    return scratch_table(contested, "members") if count else None
 
 
 def _hubs(members: DataFrame, count: int) -> DataFrame:
@@ -160,9 +163,8 @@ def _star_edges(members: DataFrame, hubs: DataFrame, least: Fraction) -> DataFra
 def _confirmed(
     edges: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
 ) -> DataFrame:
-    """The edges whose full sets are similar enough. Busy hubs are salted."""
-    halves = edges.join(texts.toDF("b", "b_text"), "b")
-    pairs = HotKeys(edges, ["a"]).join(halves, texts.toDF("a", "a_text"))
+    """The edges whose full sets are similar enough. The adaptive join splits a busy hub's."""
+    pairs = edges.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
     compare = functools.partial(overlaps, size=shingle_words)
     sized = with_computed(pairs, "struct(a_text, b_text)", compare, "common bigint, either bigint")
     return sized.where(f"common > 0 AND {_reaches('common', 'either', least)}").select("a", "b")
@@ -190,14 +192,11 @@ def _able_to_link(
     return bounded.where(_reaches("count", "size + greatest(smallest - count, 0)", least))
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame, count: int) -> DataFrame:
     """The smallest id that each linked ``doc_id`` can reach, as its ``root``."""
-    tasks = max(math.ceil(links.count() / _LINKS_PER_TASK), 1)
-    labelled = connected_components(
-        links.selectExpr("string(a) AS a", "string(b) AS b").coalesce(tasks)
-    ).selectExpr("bigint(account) AS doc_id", "component")
-    roots = lookup_table(labelled.groupBy("component").agg(*named(root="min(doc_id)")), "roots")
-    return lookup_table(labelled.join(roots, "component").drop("component"), "groups")
+    labelled = connected_components(links.coalesce(max(math.ceil(count / _LINKS_PER_TASK), 1)))
+    rooted = with_group_totals(labelled, ["component"], "account", minima={"root": "account"})
+    return lookup_table(rooted.selectExpr("account AS doc_id", "root"), "groups")
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
