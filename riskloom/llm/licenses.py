@@ -56,8 +56,10 @@ def scan_licenses(
         .groupBy(*_TEXT, "template", "template_words", *named(diagonal="at - template_at"))
         .agg(*named(votes="collect_set(struct(at, gram))"))
     )
-    spans = _verified(_merged(diagonals, max_shift), catalogue, gram_words, min_score)
-    match = f"if(score >= {min_score}, struct(start, stop, template, label, score), NULL)"
+    kinds = diagonals.selectExpr("*", f"template_words <= {2 * max_shift} AS verbatim")
+    spans = _verified(_merged(kinds, max_shift), catalogue, gram_words, min_score)
+    accepted = f"score >= if(verbatim, 1, {min_score})"
+    match = f"if({accepted}, struct(start, stop, template, label, score), NULL)"
     found = spans.groupBy(*_TEXT).agg(*named(matches=f"array_sort(collect_list({match}))"))
     return found.drop("text_key")
 
@@ -93,9 +95,8 @@ def _grams(worded: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 def _merged(diagonals: DataFrame, max_shift: int) -> DataFrame:
     """The diagonals that beat all their neighbours, with the neighbours' votes added."""
-    lane = f"if(template_words <= {2 * max_shift}, diagonal, 0)"
     band = over(
-        [*_TEXT, "template", lane],
+        [*_TEXT, "template", "if(verbatim, diagonal, 0)"],
         "diagonal",
         f"RANGE BETWEEN {max_shift} PRECEDING AND {max_shift} FOLLOWING",
     )
@@ -103,6 +104,7 @@ def _merged(diagonals: DataFrame, max_shift: int) -> DataFrame:
     return diagonals.selectExpr(
         *_TEXT,
         "template",
+        "verbatim",
         f"max({strength}) {band} <=> {strength} AS peak",
         f"flatten(collect_list(votes) {band}) AS votes",
     ).where("peak")
