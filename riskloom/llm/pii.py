@@ -1,8 +1,8 @@
 """Finding and masking personal data with a conditional random field over word shapes.
 
 The field tags every token of every line, so it can use context: a name after a title, a key after
-``password=``. What has a fixed form is also matched exactly, and those matches take precedence. The
-model is a few hundred kilobytes, and tagging is one pass without a shuffle.
+``password=``. What has a fixed form is also matched exactly; the field adds what those leave out.
+The model is a few hundred kilobytes, and tagging is one pass without a shuffle.
 """
 
 import functools
@@ -49,7 +49,8 @@ class Tagger(NamedTuple):
         tagged = np.flatnonzero(tags)
         rows = tokens.first.searchsorted(tagged, "right") - 1
         starts, stops = tokens.code_points(rows, tokens.edges.reshape(-1, 2)[tagged].T)
-        free = _covering(found, texts, rows, starts, stops) < 0
+        free = _covering(found, texts, rows, starts, starts + 1) < 0
+        free |= _covering(found, texts, rows, stops - 1, stops) < 0
         tagged, rows, starts, stops = tagged[free], rows[free], starts[free], stops[free]
 
         lines = bounds_of(tokens.line_lengths).searchsorted(tagged, "right")
