@@ -11,14 +11,25 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
 
 
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return _tables(request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
