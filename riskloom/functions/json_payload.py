@@ -1,9 +1,11 @@
 """Strict reading of JSON transactions.
 
 ``from_json`` alone is too forgiving for a fraud system: it ignores text after the closing brace,
-reads a number as a name, and cannot say why a field is null. Reading the fields as VARIANT keeps
-their JSON types and settles all that, at several times the cost. So every payload is first read
-with the transaction schema, and only those where that reading is in doubt are read again.
+reads a number as a name, and cannot say why a field is null. It also gives up on a whole object over
+a value that it cannot convert. Rewriting every value as a string that tells its JSON type settles
+all that, at several times the cost. So every payload is first read with the transaction schema, and
+only those where that reading is in doubt are read again. No conversion can fail in the second
+reading, so whether a payload is an object does not depend on the fields that are asked for.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,11 +19,13 @@ from riskloom.schemas import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION, ddl
 IS_OBJECT = "_is_object"
 MEMBERS = "_members"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
-# How the text begins that `from_json` makes of a number, array, boolean or bare NaN.
-_BARE_VALUE_STARTS = '0123456789+-[tfNI"'
-# How the names of the VARIANT types begin that each declared type accepts.
-_JSON_TYPES = {"int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'damaged')"""
+# How the text begins that `from_json` makes of a number, array or boolean.
+_BARE_VALUE_STARTS = '0123456789-[tf"'
+# A string, even an unclosed one, or a number that is not used as a name.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_NUMBER = r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)|NaN|-?Infinity)(?!\s*+:)"
 
 
 def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFrame:
@@ -29,7 +33,7 @@ def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFra
 
     A field is null if it is absent, mistyped or not finite. ``IS_OBJECT`` tells whether the payload
     is one complete JSON object. If any of its fields is mistyped or not finite, ``MEMBERS`` holds
-    them all as VARIANTs.
+    them all as written; see :func:`member_as`.
     """
     text = f"string({payload})"
     schema = ddl({name: TRANSACTION[name] for name in fields} | {"damaged": "string"})
@@ -48,12 +52,13 @@ def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFra
 
 
 def _is_certain(typed: str, payload: str, fields: Sequence[str]) -> str:
-    """The parser met no error, the object ends at the last byte, and no value was coerced."""
-    all_but_last_byte = f"string(substr(binary({payload}), 1, octet_length({payload}) - 1))"
+    """The parser met no error, at most a line break follows the object, and nothing was coerced."""
+    ending = f"if(endswith(string({payload}), '\\n'), 2, 1)"
+    before_end = f"string(substr(binary({payload}), 1, octet_length({payload}) - {ending}))"
     starts = ", ".join(str(ord(character)) for character in _BARE_VALUE_STARTS)
     doubts = [
         f"{typed} IS NULL OR {typed}.damaged IS NOT NULL",
-        f"contains({all_but_last_byte}, '}}')",
+        f"contains({before_end}, '}}')",
         f"NOT is_valid_utf8(string({payload}))",
         *(f"ascii({typed}.{name}) IN ({starts})" for name in fields if name in TEXT_FIELDS),
         *(f"abs({typed}.{name}) >= {INFINITY}" for name in fields if name in MONEY_FIELDS),
@@ -62,15 +67,17 @@ def _is_certain(typed: str, payload: str, fields: Sequence[str]) -> str:
 
 
 def _members(text: str, fields: Sequence[str]) -> str:
-    """The fields as a struct of VARIANTs; null unless the text is exactly one JSON object.
+    """The fields as a struct of strings; null unless the text is exactly one JSON object.
 
+    Strings, names among them, get a colon in front, and numbers get one behind and are quoted.
     The text is parsed as the first item of an array. Finding a marker second shows that nothing
     followed the object. The marker is the text's own hash, which the text cannot imitate.
     """
-    item = ", ".join([*(f"{name}: variant" for name in fields), "marker: string"])
+    item = ", ".join([*(f"`:{name}`: string" for name in fields), "marker: string"])
+    tagged = f"""regexp_replace(try_validate_utf8({text}), r'{_STRING}|{_NUMBER}', '"$2:$1"')"""
     marker = f"string(xxhash64({text}))"
     framed = f"""from_json(
-        concat('{{"items":[', try_validate_utf8({text}), ',{{"marker":"', {marker}, '"}}]}}'),
+        concat('{{"items":[', {tagged}, ',{{"marker":"', {marker}, '"}}]}}'),
         'items array<struct<{item}>>, damaged string', {_STRICT})"""
     whole = f"framed.damaged IS NULL AND get(framed.items, 1).marker = {marker}"
     return let("framed", framed, f"if({whole}, get(framed.items, 0), NULL)")
@@ -83,15 +90,21 @@ def _strict_value(name: str) -> str:
 
 def member_as(name: str, kind: str) -> str:
     """A field of ``MEMBERS`` as the given type, or null if JSON gave it another."""
-    member = f"{MEMBERS}.{name}"
-    fits = f"schema_of_variant({member}) RLIKE '^({_JSON_TYPES[kind]})'"
-    return f"if({fits}, try_cast({member} AS {kind}), NULL)"
+    member = f"{MEMBERS}.`:{name}`"
+    if kind == "string":
+        return f"if(startswith({member}, ':'), substr({member}, 2), NULL)"
+    spelling = r"-?\d+" if kind == "int" else r"[\w.+-]+"
+    return rf"try_cast(regexp_extract({member}, r'\A({spelling}):\z') AS {kind})"
+
+
+def member_text(name: str) -> str:
+    """A field of ``MEMBERS`` that is a string or a number, as text; null if it is neither."""
+    return rf"regexp_substr({MEMBERS}.`:{name}`, r'(?s)(?<=\A:).+|\A[\w.+-]+(?=:\z)')"
 
 
 def is_absent(name: str) -> str:
     """True for a parsed field that was missing or JSON null, rather than unreadable."""
-    member = f"{MEMBERS}.{name}"
-    return f"({name} IS NULL AND ({member} IS NULL OR is_variant_null({member})))"
+    return f"({name} IS NULL AND {MEMBERS}.`:{name}` IS NULL)"
 
 
 def encode(columns: Iterable[str]) -> str:

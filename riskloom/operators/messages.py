@@ -6,7 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from riskloom.functions.csv_record import parse_double
-from riskloom.functions.json_payload import IS_OBJECT, MEMBERS, is_absent, member_as, with_parsed
+from riskloom.functions.json_payload import (
+    IS_OBJECT,
+    MEMBERS,
+    is_absent,
+    member_as,
+    member_text,
+    with_parsed,
+)
 from riskloom.functions.sql import rows_of, struct, with_columns
 from riskloom.schemas import (
     LABELS,
@@ -85,7 +92,7 @@ def with_request_fields(requests: DataFrame) -> DataFrame:
     """
 
     def number(name: str) -> str:
-        return f"coalesce({name}, {parse_double(f'string({MEMBERS}.{name})')})"
+        return f"coalesce({name}, {parse_double(member_text(name))})"
 
     lenient = with_columns(
         with_parsed(requests, "body", list(TRANSACTION)),
@@ -94,7 +101,7 @@ def with_request_fields(requests: DataFrame) -> DataFrame:
     )
     checks = [f"{name} IS NOT NULL" for name in TRANSACTION]
     checks += [f"{name} % 1 = 0" for name in ("step", *LABELS)]
-    exact_step = f"try_cast({MEMBERS}.step AS decimal(38, 0))"
+    exact_step = f"try_cast({member_text('step')} AS decimal(38, 0))"
     return with_columns(
         lenient,
         accepted=" AND ".join(checks),
