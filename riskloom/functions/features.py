@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.sql import finite, is_finite, with_columns
 from riskloom.schemas import MONEY_FIELDS
+from riskloom.sources.tables import small_table
 
 # Every feature, in model order, with the transaction fields that it is derived from.
 FEATURE_INPUTS = {
@@ -32,13 +33,19 @@ SCORABLE = " AND ".join(["step IS NOT NULL", "oldbalanceOrg != -1", *map(is_fini
 USABLE = f"{LABELLED} AND {SCORABLE}"
 
 
+def is_feature_table(rows: DataFrame) -> bool:
+    """Whether the rows hold derived features in place of the raw step and type."""
+    present = set(rows.columns)
+    return present.isdisjoint({"step", "type"}) and bool(present & {*FEATURES} - {*MONEY_FIELDS})
+
+
 def require_inputs(transactions: DataFrame, features: Iterable[str] = FEATURES) -> None:
-    """Fail, naming the feature and the column, if a feature cannot be derived."""
-    present = set(transactions.columns)
+    """Fail, naming the feature and the column, if a feature is neither there nor derivable."""
+    present, ready = set(transactions.columns), is_feature_table(transactions)
     problems = [
         f"feature {feature} needs column {column}"
         for feature in features
-        for column in FEATURE_INPUTS[feature]
+        for column in ((feature,) if ready else FEATURE_INPUTS[feature])
         if column not in present
     ]
     if problems:
@@ -55,6 +62,8 @@ def with_finite_numbers(rows: DataFrame) -> DataFrame:
 def with_derived_features(transactions: DataFrame) -> DataFrame:
     """Add the features that are the same for every model: all but ``type_encoded``."""
     require_inputs(transactions)
+    if is_feature_table(transactions):
+        return with_finite_numbers(transactions)
     return with_columns(
         with_finite_numbers(transactions),
         balance_drained="if(newbalanceOrig = 0, 1, 0)",
@@ -65,14 +74,22 @@ def with_derived_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def type_code(mapping: Mapping[str, int]) -> Column:
-    """The code of column ``type`` in a model's dictionary; -1 for unknown and null types."""
-    if not mapping:
-        return F.lit(UNKNOWN_TYPE)
-    codes = F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry])
-    return F.coalesce(F.try_element_at(codes, "type"), F.lit(UNKNOWN_TYPE))
+def with_type_codes(rows: DataFrame, /, **mappings: Mapping[str, int]) -> DataFrame:
+    """Add the code of column ``type`` in each named dictionary; -1 for unknown and null types.
+
+    The dictionaries are one table of known size, which Spark broadcasts if it is small enough.
+    """
+    entries = [
+        {"_type": kind} | {name: mapping.get(kind) for name, mapping in mappings.items()}
+        for kind in sorted(set().union(*mappings.values()))
+    ]
+    layout = {"_type": "string"} | dict.fromkeys(mappings, "int")
+    codes = small_table(rows.sparkSession, entries, layout)
+    coded = rows.drop(*mappings).join(codes, F.expr("type = _type"), "left").drop("_type")
+    return with_columns(coded, **{name: f"coalesce({name}, {UNKNOWN_TYPE})" for name in mappings})
 
 
 def with_features(transactions: DataFrame, mapping: Mapping[str, int]) -> DataFrame:
-    """Add all eleven features, coding types by ``mapping``."""
-    return with_derived_features(transactions).withColumn("type_encoded", type_code(mapping))
+    """Add all eleven features, coding types by ``mapping``. A feature table keeps its own."""
+    derived = with_derived_features(transactions)
+    return derived if is_feature_table(derived) else with_type_codes(derived, type_encoded=mapping)

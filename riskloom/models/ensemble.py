@@ -1,9 +1,10 @@
 """A boosted-tree model, and its evaluation on batches of rows."""
 
 import functools
+import itertools
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,10 @@ from riskloom.functions.features import FEATURES
 WORD_BITS = 64
 # Rows evaluated together; few enough for their masks to stay in the CPU cache.
 CHUNK_ROWS = 256
+# The tables of trees that are evaluated together grow with the square of their number.
+GROUP_TREES = 100
+# The tables travel to every executor.
+MOST_TABLE_BYTES = 256 << 20
 
 
 class Node(NamedTuple):
@@ -59,14 +64,34 @@ def margin_function(model: Model, staged: bool = False) -> Callable[[np.ndarray]
     QuickScorer (Lucchese et al., SIGIR 2015). The function closes over plain arrays, so executors
     need numpy but not this package.
     """
+    groups, size, base_margin = [], 0, model.base_margin
+    for trees in itertools.batched(model.trees, GROUP_TREES):
+        leaf_sums, table_bytes = _group_function(replace(model, trees=trees), staged)
+        groups.append(leaf_sums)
+        if (size := size + table_bytes) > MOST_TABLE_BYTES:
+            raise ModelError(f"model {model.version} needs over {MOST_TABLE_BYTES} bytes to score")
+
+    def margins(matrix: np.ndarray) -> np.ndarray:
+        if not staged:
+            return sum(leaf_sums(matrix) for leaf_sums in groups) + base_margin
+        stages = [np.full((matrix.shape[1], 1), base_margin)]
+        for leaf_sums in groups:
+            stages.append(leaf_sums(matrix) + stages[-1][:, -1:])
+        return np.hstack(stages[1:])
+
+    return margins
+
+
+def _group_function(model: Model, staged: bool) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
+    """A function that sums the leaves that rows reach, and the bytes of the tables it holds."""
     low, high, values, last_words = _leaf_boxes(model)
     tables = [_feature_table(low[..., index], high[..., index]) for index in range(len(FEATURES))]
     # A word without a bit, as in a tree that spans several, points at the zero behind its values.
     leaf_values = np.pad(values, ((0, 0), (0, 1))).ravel()
     word_starts = np.arange(len(values)) * (WORD_BITS + 1)
-    base_margin, trees, chunk_rows = model.base_margin, len(model.trees), CHUNK_ROWS
+    trees, chunk_rows = len(model.trees), CHUNK_ROWS
 
-    def margins(matrix: np.ndarray) -> np.ndarray:
+    def leaf_sums(matrix: np.ndarray) -> np.ndarray:
         count = matrix.shape[1]
         lookups = [
             (masks, np.searchsorted(cuts, column, side="right"))
@@ -79,9 +104,9 @@ def margin_function(model: Model, staged: bool = False) -> Callable[[np.ndarray]
             reached = functools.reduce(operator.iand, possible)
             leaves = leaf_values.take(word_starts + np.bitwise_count(reached - np.uint64(1)))
             result[chunk] = leaves.cumsum(axis=1)[:, last_words] if staged else leaves.sum(axis=1)
-        return result + base_margin
+        return result
 
-    return margins
+    return leaf_sums, leaf_values.nbytes + sum(cuts.nbytes + masks.nbytes for cuts, masks in tables)
 
 
 def _leaves(model: Model, tree: Sequence[Node]) -> Iterator[tuple[list, list, float]]:

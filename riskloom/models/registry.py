@@ -29,7 +29,7 @@ LAYOUTS = {
     },
 }
 
-# Loaded models are shipped to every task, so their size is checked against this bound.
+# Models are loaded into one process, so the number of their trees is checked against this bound.
 MAX_TREES = 50_000
 
 

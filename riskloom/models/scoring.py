@@ -12,7 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.features import FEATURES, type_code, with_derived_features, with_features
+from riskloom.functions.features import (
+    FEATURES,
+    with_derived_features,
+    with_features,
+    with_type_codes,
+)
 from riskloom.functions.sql import rows_of, struct, with_columns
 from riskloom.models.ensemble import Model, margin_function
 
@@ -92,6 +97,25 @@ def score(transactions: DataFrame, model: Model) -> DataFrame:
     ).drop("_margin")
 
 
+def type_column(position: int) -> str:
+    """Where :func:`with_model_inputs` puts the type's code for the model at this position."""
+    return f"_type_encoded{position}"
+
+
+def with_model_inputs(transactions: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Add the shared features, and the type's code in the dictionary of each model."""
+    mappings = {type_column(position): model.type_mapping for position, model in enumerate(models)}
+    return with_type_codes(with_derived_features(transactions), **mappings)
+
+
+def own_margins(models: Sequence[Model]) -> list[Column]:
+    """Each model's margin over the columns of :func:`with_model_inputs`."""
+    return [
+        Scorer(model).margin({"type_encoded": F.col(type_column(position))})
+        for position, model in enumerate(models)
+    ]
+
+
 def scenario_scores(rows: DataFrame, margins: Mapping[int, Column], *keep: str) -> DataFrame:
     """One row per labelled row and numbered ``scenario``, with that scenario's probability.
 
@@ -125,16 +149,14 @@ def score_variants(
     """
     champion, challenger = models[0], models[-1]
     routed = with_columns(
-        with_derived_features(transactions),
+        with_model_inputs(transactions, models),
         variant=variant("nameOrig", challenger_share if len(models) > 1 else 0),
     )
     challenged = f"variant = '{CHALLENGER}'"
-    code = F.when(F.expr(challenged), type_code(challenger.type_mapping)).otherwise(
-        type_code(champion.type_mapping)
-    )
+    code = F.expr(f"if({challenged}, {type_column(len(models) - 1)}, {type_column(0)})")
     margin = Scorer(*models).margin({"type_encoded": code}, choice=f"int({challenged})")
     return with_columns(
         routed.withColumn("_margin", margin),
         model_version=f"if({challenged}, {challenger.version}L, {champion.version}L)",
         fraud_probability=probability("_margin"),
-    ).drop("_margin")
+    ).drop("_margin", *map(type_column, range(len(models))))

@@ -2,11 +2,10 @@
 
 Boosting passes over its input once per level of every tree, six hundred times by default. But a
 tree sees only which quantile bin a value lies in, so rows that share their label and all their bins
-are first merged into one weighted example. Every row still counts, the table is scanned only twice,
-and the number of examples levels off as the table grows.
+are first merged into one weighted example. The table is scanned only twice, and
+``TrainingSettings.max_class_rows`` bounds what boosting has to hold.
 """
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -14,7 +13,6 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingDataError
 from riskloom.functions.features import CONTINUOUS, FEATURES, LABELLED, SCORABLE, with_features
@@ -24,10 +22,6 @@ from riskloom.operators.ordered import with_preceding
 from riskloom.sources.tables import counted_scratch_table
 from riskloom.sources.workspace import checkpointed, run_folder, task_slots
 
-logger = logging.getLogger(__name__)
-
-# A model carries its type dictionary to every task, so the dictionary has this bound.
-MAX_TYPE_CODES = 10_000
 # Boosting runs hundreds of stages over the same partitions: tiny ones are all overhead, and huge
 # ones do not fit an executor's cache.
 FEWEST_PARTITION_ROWS = 10_000
@@ -39,15 +33,18 @@ class TrainingSettings:
     """Hyperparameters. ``feature_share`` is the share of features that each split may try.
 
     Each class brings its own quantiles to the bins, so that the rare frauds are resolved as finely
-    as the rest.
+    as the rest. A leaf has at least ``min_leaf_examples`` distinct combinations of bins and label.
+    A class with more than ``max_class_rows`` rows is fitted on a random sample of about that many,
+    weighted to stand for them all.
     """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
-    min_leaf_rows: int = 20
+    min_leaf_examples: int = 16
     feature_share: float = 0.5
     bins_per_class: int = 16
+    max_class_rows: int = 100_000_000
     seed: int = 42
 
 
@@ -79,16 +76,9 @@ def type_dictionary(transactions: DataFrame, order: str) -> DataFrame:
 
 
 def learn_type_mapping(transactions: DataFrame, order: str) -> dict[str, int]:
-    """The :func:`type_dictionary` in the form that a model carries.
-
-    Should junk swell it beyond its bound, the rarest types count as unknown, in training and in
-    serving alike. Their rows are fitted all the same.
-    """
-    commonest_first = type_dictionary(transactions, order).orderBy(F.desc("rows"), "idx")
-    entries = commonest_first.select("idx", "code").take(MAX_TYPE_CODES + 1)
-    if len(entries) > MAX_TYPE_CODES:
-        logger.warning("only the %d commonest transaction types get a code", MAX_TYPE_CODES)
-    return {code: idx for idx, code in sorted(entries[:MAX_TYPE_CODES])}
+    """The :func:`type_dictionary` in the form that a model carries, with every type."""
+    entries = type_dictionary(transactions, order).select("idx", "code").collect()
+    return {code: idx for idx, code in sorted(entries)}
 
 
 def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingSettings) -> Fit:
@@ -97,27 +87,29 @@ def fit(transactions: DataFrame, mapping: Mapping[str, int], settings: TrainingS
     Rows with a null feature count towards that ratio but are not fitted.
     """
     labelled = with_features(transactions.where(LABELLED), mapping)
-    others, frauds = _class_summaries(labelled, settings.bins_per_class)
-    weight, rows = others.seen / frauds.seen, others.usable + frauds.usable
+    others, frauds = classes = _class_summaries(labelled, settings.bins_per_class)
+    weight = others.seen / frauds.seen
+    shares = {side.isFraud: min(settings.max_class_rows / side.usable, 1.0) for side in classes}
+    rows = sum(min(side.usable, settings.max_class_rows) for side in classes)
     # An edge lies just above its quantile, so that a common value such as 0 closes a bin.
     edges = {
         name: sorted({math.nextafter(value, math.inf) for value in others[name] + frauds[name]})
         for name in CONTINUOUS
     }
-    merged = with_bins(labelled.where(SCORABLE), edges).groupBy(*FEATURES, "isFraud")
+    drawn = labelled.where(SCORABLE).sampleBy("isFraud", shares, settings.seed)
+    merged = with_bins(drawn, edges).groupBy(*FEATURES, "isFraud")
+    row_weight = f"if(isFraud = 1, {double(weight / shares[1])}, {double(1 / shares[0])})"
     examples, count = counted_scratch_table(
-        merged.agg(*named(weight=f"count(*) * if(isFraud = 1, {double(weight)}, 1D)")), "examples"
+        merged.agg(*named(weight=f"count(*) * {row_weight}")), "examples"
     )
-    fitted = _boost(examples, count, rows, settings)
+    fitted = _boost(examples, count, settings)
     trees = export_trees(transactions.sparkSession, fitted, edges)
     facts = {**asdict(settings), "fitted_rows": rows, "scale_pos_weight": weight}
     return Fit(Model(0, 0.0, FEATURES, dict(mapping), trees), facts)
 
 
-def _boost(
-    examples: DataFrame, count: int, rows: int, settings: TrainingSettings
-) -> GBTClassificationModel:
-    """Run Spark ML on ``count`` weighted examples, which stand for ``rows`` rows."""
+def _boost(examples: DataFrame, count: int, settings: TrainingSettings) -> GBTClassificationModel:
+    """Run Spark ML on ``count`` weighted examples."""
     partitions = max(
         min(task_slots(examples.sparkSession), math.ceil(count / FEWEST_PARTITION_ROWS)),
         math.ceil(count / MOST_PARTITION_ROWS),
@@ -130,7 +122,7 @@ def _boost(
         maxDepth=settings.max_depth,
         maxBins=2 * settings.bins_per_class,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=math.ceil(settings.min_leaf_rows * count / rows),
+        minInstancesPerNode=settings.min_leaf_examples,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
         checkpointInterval=10,

@@ -5,19 +5,27 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import MissingInputError
 from riskloom.functions.decisions import MODEL_THRESHOLD
 from riskloom.functions.features import (
     FEATURES,
     LABELLED,
     SCORABLE,
     USABLE,
-    type_code,
-    with_derived_features,
     with_features,
+    with_type_codes,
 )
 from riskloom.functions.sql import double, named, total, with_blank_rows, with_columns
 from riskloom.models.registry import ModelRegistry, latest_model
-from riskloom.models.scoring import Scorer, probability, scenario_scores, score, staged_errors
+from riskloom.models.scoring import (
+    Scorer,
+    own_margins,
+    probability,
+    scenario_scores,
+    score,
+    staged_errors,
+    with_model_inputs,
+)
 from riskloom.operators.ordered import exact_quantiles
 from riskloom.operators.ranking import quality
 from riskloom.operators.splitting import with_split
@@ -38,8 +46,10 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, test_split: str, registry: str) -> DataFrame:
-    """One row of metrics for a registry's latest model on a saved test split."""
+    """One row of metrics for a registry's latest model on saved transactions or features."""
     rows, model = read_path(spark, test_split), latest_model(spark, registry)
+    if "isFraud" not in rows.columns:
+        raise MissingInputError(f"{test_split} has no labels in a column isFraud")
     metrics = quality(
         score(rows.where(LABELLED), model),
         test_rows="count(*)",
@@ -73,11 +83,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every registered model, and how often it decides otherwise than the latest."""
     models = ModelRegistry(spark, data_dir).newest()
     history = read_table(spark, data_dir, "tx_history", "tx_id")
-    margins = {
-        model.version: Scorer(model).margin({"type_encoded": type_code(model.type_mapping)})
-        for model in models
-    }
-    rows = with_derived_features(history.where(USABLE))
+    margins = dict(zip((model.version for model in models), own_margins(models), strict=True))
+    rows = with_model_inputs(history.where(USABLE), models)
     metrics = quality(
         scenario_scores(rows, margins).withColumnRenamed("scenario", "model_version"),
         ["model_version"],
@@ -98,10 +105,10 @@ def type_mapping_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     model = latest_model(spark, data_dir)
     history = read_table(spark, data_dir, "tx_history", "tx_id")
     rows = with_features(history.where(SCORABLE), model.type_mapping)
-    scorer, serving_code = Scorer(model), type_code(SERVING_MAPPING)
+    scorer = Scorer(model)
     # Where the two codes agree the scores do too, so the trees are spared those rows.
     choice = "if(type_encoded = serving_idx, -1, 0)"
-    margins = rows.withColumn("serving_idx", serving_code).withColumns(
+    margins = with_type_codes(rows, serving_idx=SERVING_MAPPING).withColumns(
         {
             "trained": scorer.margin(choice=choice),
             "served": scorer.margin({"type_encoded": F.col("serving_idx")}, choice),

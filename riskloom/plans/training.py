@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingDataError
 from riskloom.functions.decisions import MODEL_THRESHOLD, above
-from riskloom.functions.features import USABLE, type_code, with_derived_features, with_features
+from riskloom.functions.features import USABLE, with_features
 from riskloom.functions.sql import named, rows_of, struct, with_columns
 from riskloom.models.ensemble import Model
 from riskloom.models.registry import ModelRegistry, latest_model
@@ -21,9 +21,11 @@ from riskloom.models.scoring import (
     CHALLENGER,
     CHAMPION,
     Scorer,
+    own_margins,
     probability,
     scenario_scores,
     score,
+    with_model_inputs,
 )
 from riskloom.models.training import STANDARD, Fit, TrainingSettings, fit, learn_type_mapping
 from riskloom.operators.ordered import exact_quantiles
@@ -225,12 +227,11 @@ def retrain_on_drift(
 
 def _side_by_side(transactions: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """The transactions with the champion's and the challenger's probability, null without one."""
-    margins = {CHALLENGER: F.lit(None).cast("double")} | {
-        side: Scorer(model).margin({"type_encoded": type_code(model.type_mapping)})
-        for side, model in models.items()
-    }
+    rivals = list(models.values())
+    margins = {CHALLENGER: F.lit(None).cast("double")}
+    margins.update(zip(models, own_margins(rivals), strict=True))
     return (
-        with_derived_features(transactions)
+        with_model_inputs(transactions, rivals)
         .withColumns(margins)
         .selectExpr(
             *transactions.columns,

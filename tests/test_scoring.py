@@ -13,6 +13,7 @@ from riskloom.errors import MissingInputError, ModelError
 from riskloom.functions import display
 from riskloom.functions.decisions import with_decisions
 from riskloom.functions.features import FEATURES
+from riskloom.models import ensemble
 from riskloom.models.ensemble import Model, Node, margin_function
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.models.scoring import score, score_variants
@@ -66,6 +67,19 @@ def test_bitmask_evaluation_equals_walking_the_trees(seed, depth, rows):
     )
 
 
+def test_tables_are_built_per_group_of_trees_and_checked_in_bytes(monkeypatch):
+    draw = np.random.default_rng(0)
+    model = Model(1, 0.5, FEATURES, {}, [_random_tree(draw, 4) for _ in range(7)])
+    matrix = draw.integers(-4, 5, (len(FEATURES), 50)).astype(float)
+    together = margin_function(model, staged=True)(matrix)
+    monkeypatch.setattr(ensemble, "GROUP_TREES", 3)
+    assert margin_function(model, staged=True)(matrix) == pytest.approx(together)
+    assert margin_function(model)(matrix) == pytest.approx(together[:, -1])
+    monkeypatch.setattr(ensemble, "MOST_TABLE_BYTES", 3000)
+    with pytest.raises(ModelError, match="bytes"):
+        margin_function(model)
+
+
 def test_a_row_is_unscored_exactly_when_a_feature_is_unknown(spark):
     rows = history(random_transactions(300, seed=1))
     scored = records(score(small_table(spark, rows, HISTORY), stump_model()), "tx_id")
@@ -79,7 +93,7 @@ def test_scoring_neither_shuffles_nor_reads_names(spark, tmp_path):
     scored = score(read_table(spark, data_dir, "tx_history"), stump_model())
     plan = physical_plan(scored.select("fraud_probability"))
     assert plan.count("ArrowEvalPython") == 1
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "nameOrig" not in plan
 
 

@@ -1,5 +1,6 @@
 """Training, judged on rows that the models have not seen. A few trees suffice for these rows."""
 
+import dataclasses
 import math
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from riskloom.errors import TrainingDataError
 from riskloom.functions.features import CONTINUOUS, FEATURES, with_features
-from riskloom.models.ensemble import Model
+from riskloom.models.ensemble import Model, Node
 from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.models.scoring import score
 from riskloom.models.training import TrainingSettings, export_trees, learn_type_mapping, with_bins
@@ -93,10 +94,29 @@ def test_training_is_refused_without_both_classes(spark, tmp_path, job):
         job(spark, add_rows(tmp_path, tx_history=history(rows)))
 
 
-def test_an_overfull_type_dictionary_keeps_the_commonest_types(spark, monkeypatch):
-    monkeypatch.setattr("riskloom.models.training.MAX_TYPE_CODES", 2)
-    rows = history(transaction(type=kind) for kind in ["junk", "", None, "DEBIT", "DEBIT", ""])
-    assert learn_type_mapping(small_table(spark, rows, HISTORY), "tx_id") == {"": 1, "DEBIT": 2}
+def test_every_one_of_many_types_is_coded_saved_and_used(spark, output):
+    count = 10_050
+    rows = small_table(spark, history(transaction(type=f"T{n}") for n in range(count)), HISTORY)
+    last_type = Node(FEATURES.index("type_encoded"), count - 1.0, 1, 2)
+    tree = [last_type, Node(leaf_value=-1.0), Node(leaf_value=1.0)]
+    model = Model(0, 0.0, FEATURES, learn_type_mapping(rows, "tx_id"), [tree])
+    ModelRegistry(spark, output).register(model)
+    scored = records(score(rows, latest_model(spark, output)), "tx_id")
+    assert [row["type_encoded"] for row in scored] == list(range(count))
+    assert [row["tx_id"] for row in scored if row["fraud_probability"] > 0.5] == [count - 1]
+
+
+def test_a_bound_on_the_rows_fitted_is_applied_and_recorded(spark, tables, output):
+    bounded = dataclasses.replace(QUICK, max_class_rows=150, min_leaf_examples=5)
+    assert brute_force.auc(records(training.train_fraud_model(spark, tables, output, bounded))) > 0.9
+    (run,) = records(spark.read.parquet(f"{output}/runs"))
+    assert (run["fitted_rows"], run["min_leaf_examples"]) == (300, 5)
+
+
+def test_the_shipped_settings_reach_their_auc_floor(spark, large_data_dir, output):
+    training.train_fraud_model(spark, large_data_dir, output)
+    (run,) = records(spark.read.parquet(f"{output}/runs"))
+    assert (run["trees"], run["max_depth"]) == (100, 6) and run["auc_roc"] >= 0.92
 
 
 def test_the_backtest_scores_only_hours_after_its_cut(spark, tables, output):
