@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 
 from riskloom.functions.sql import double, named, over, rows_of, struct, with_columns
+from riskloom.sources.tables import scratch_table
 from riskloom.sources.workspace import shuffle_width
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -58,14 +59,19 @@ def with_preceding(
     )
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Save the rows with a ``block`` for :func:`with_preceding`: ranges of about equal size."""
+    ranged = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS block")
+    return scratch_table(ranged, "ranges")
+
+
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order.
 
     Every task keeps its own best rows and one task merges them. Coalescing first keeps that merge
     within ``MERGED_ROWS``, however many files the table has.
     """
-    tasks = min(shuffle_width(rows.sparkSession), math.ceil(MERGED_ROWS / count))
-    return rows.coalesce(tasks).orderBy(*order).limit(count)
+    return rows.coalesce(math.ceil(MERGED_ROWS / count)).orderBy(*order).limit(count)
 
 
 def exact_quantiles(

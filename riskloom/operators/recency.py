@@ -2,12 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import EPOCH, from_micros, instant
+from riskloom.functions.clock import EPOCH, from_micros, instant, utc_date
 from riskloom.functions.sql import named
 from riskloom.operators.ordered import first_rows
+from riskloom.schemas import SCORED_TRANSACTION
+from riskloom.sources.store import TransactionStore
+from riskloom.sources.tables import read_table, table_path
 
 WEEK = timedelta(hours=168)
 
@@ -23,6 +26,31 @@ def written_within(scored: DataFrame, period: timedelta) -> str:
     return f"processed_at > {instant(last_write(scored) - period)}"
 
 
+def newest_days(spark: SparkSession, data_dir: str, count: int) -> DataFrame:
+    """Scored transactions that include a data folder's newest ``count``.
+
+    Of a store that is laid out by day, these are only the last few days, whose rows are counted
+    from the files' footers. Of a plain table, they are all.
+    """
+    store = TransactionStore(spark, table_path(data_dir, "scored_transactions"))
+    days, taken = sorted(store.partitions(), reverse=True), 1
+    if not days:
+        return read_table(spark, data_dir, "scored_transactions")
+    while taken < len(days) and store.read(days[:taken]).count() < count:
+        taken *= 2
+    return store.since(days[:taken][-1]).selectExpr(*SCORED_TRANSACTION)
+
+
+def written_lately(spark: SparkSession, data_dir: str, period: timedelta) -> DataFrame:
+    """The scored transactions less than ``period`` older than the last; older days are not read."""
+    rows = newest_days(spark, data_dir, 1)
+    start = last_write(rows) - period
+    store = TransactionStore(spark, table_path(data_dir, "scored_transactions"))
+    if store.exists():
+        rows = store.since(utc_date(start).isoformat()).selectExpr(*SCORED_TRANSACTION)
+    return rows.where(f"processed_at > {instant(start)}")
+
+
 def newest(scored: DataFrame, count: int) -> DataFrame:
     """Like :func:`newest_of`, for a large table.
 

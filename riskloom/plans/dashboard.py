@@ -8,7 +8,7 @@ from riskloom.functions.features import with_finite_numbers
 from riskloom.functions.sql import named, with_columns
 from riskloom.operators import panels
 from riskloom.operators.panels import EVERYTHING, View
-from riskloom.operators.recency import newest
+from riskloom.operators.recency import newest, newest_days
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import checkpointed, run_folder
 
@@ -83,7 +83,7 @@ def _first(recent: DataFrame, count: int) -> DataFrame:
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working set of every page: the ten thousand newest transactions, numbered from 1."""
-    stored = read_table(spark, data_dir, "scored_transactions")
+    stored = newest_days(spark, data_dir, WORKING_SET_ROWS)
     return with_finite_numbers(newest(stored, WORKING_SET_ROWS))
 
 

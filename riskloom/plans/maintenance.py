@@ -152,11 +152,13 @@ def first_copies(scored: DataFrame) -> DataFrame:
     An aggregate rather than a window: copies merge before the shuffle, however many there are.
     Leading the key with a hash lets the aggregate's sort decide most comparisons on one number.
     """
-    fields = [finite(name) if name in MONEY_FIELDS else name for name in TRANSACTION]
-    identity = {f"_key{position}": sql for position, sql in enumerate(fields)}
-    rest = [name for name in scored.columns if name not in ("processed_at", "doc_id")]
+    exact = [name for name in TRANSACTION if name not in MONEY_FIELDS]
+    money = {f"_{name}": finite(name) for name in MONEY_FIELDS}
+    rest = [name for name in scored.columns if name not in ("processed_at", "doc_id", *exact)]
+    columns = [name if name in exact else f"kept.{name}" for name in scored.columns]
+    digest = f"xxhash64({', '.join([*exact, *money.values()])})"
     return (
-        scored.groupBy(*named(_hash=f"xxhash64({', '.join(fields)})", **identity))
+        scored.groupBy(*named(_hash=digest, **money), *exact)
         .agg(
             *named(
                 kept=f"min(struct(processed_at, doc_id, {', '.join(rest)}))",
@@ -164,7 +166,7 @@ def first_copies(scored: DataFrame) -> DataFrame:
                 last_written_at="max(processed_at)",
             )
         )
-        .selectExpr(*(f"kept.{name}" for name in scored.columns), "copies", "last_written_at")
+        .selectExpr(*columns, "copies", "last_written_at")
     )
 
 

@@ -1,12 +1,12 @@
 """The investigators' store: scored transactions with their decisions, arranged for lookups."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import utc_day
+from riskloom.functions.clock import MICROSECOND, instant, utc_date, utc_day
 from riskloom.functions.decisions import MODEL_THRESHOLD, with_decisions
 from riskloom.functions.sql import is_finite, with_columns
 from riskloom.schemas import DECISION, MESSAGE_KEY, SCORED_TRANSACTION
@@ -22,7 +22,9 @@ PROVENANCE = {
 STORE_COLUMNS = (*SCORED_TRANSACTION, *DECISION, *PROVENANCE, "processed_day")
 
 # The document id of a row that came from a topic: its partition above its offset.
-MESSAGE_DOC_ID = "shiftleft(partition_no + 1, 48) ^ msg_offset"
+MESSAGE_DOC_ID = """if(partition_no BETWEEN 0 AND 32766 AND shiftright(msg_offset, 48) = 0,
+    shiftleft(partition_no + 1, 48) + msg_offset,
+    raise_error(concat('no id fits offset ', msg_offset, ' of partition ', partition_no)))"""
 
 
 def store_rows(decided: DataFrame) -> DataFrame:
@@ -67,20 +69,32 @@ class TransactionStore(VersionedTable):
             rows = rows.join(present, keys, "left_anti").selectExpr(*STORE_COLUMNS)
         self.append(rows)
 
+    def since(self, first_day: str) -> DataFrame:
+        """The rows from a day on. The folders of earlier days are not even listed."""
+        rows = self.read({day for day in self.partitions() if day >= first_day})
+        return rows.where(f"processed_day >= DATE '{first_day}'")
+
     def lookup(
         self,
         *,
         days: tuple[date, date] | None = None,
+        times: tuple[datetime, datetime] | None = None,
         risk_levels: Sequence[str] | None = None,
         flagged: bool | None = None,
         types: Sequence[str] | None = None,
         amounts: tuple[float, float] | None = None,
         sender: str | None = None,
     ) -> DataFrame:
-        """The rows that meet all the given criteria. Ranges include both ends."""
-        rows = self.read()
-        if days is not None:
-            rows = rows.where(F.col("processed_day").between(*days))
+        """The rows that meet all the given criteria. Only ``times`` excludes its upper end."""
+        first, last = days or (date.min, date.max)
+        if times is not None:
+            start, end = times
+            first, last = max(first, utc_date(start)), min(last, utc_date(end - MICROSECOND))
+        rows = self.read({day for day in self.partitions() if str(first) <= day <= str(last)})
+        if days is not None or times is not None:
+            rows = rows.where(f"processed_day BETWEEN DATE '{first}' AND DATE '{last}'")
+        if times is not None:
+            rows = rows.where(f"processed_at >= {instant(start)} AND processed_at < {instant(end)}")
         if risk_levels is not None:
             rows = rows.where(F.col("risk_level").isin(*risk_levels))
         if flagged is not None:

@@ -15,7 +15,9 @@ from riskloom.sources.files import Location
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import run_folder, task_slots
 
-TASK_BYTES = 128 << 20
+# The session setting, and its default, for the most input of one micro-batch.
+BATCH_BYTES = "spark.riskloom.batchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
 SMALLEST_TASK_BYTES = 256 << 10
 # By default, Spark cuts no file into smaller pieces than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -75,8 +77,8 @@ def spread(rows: DataFrame, source: Location, column: str) -> DataFrame:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The input of one micro-batch while a stream catches up: a few waves of tasks."""
-    return 4 * task_slots(spark) * TASK_BYTES
+    """The input of one micro-batch while a stream catches up."""
+    return int(spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
 
 
 def stream_path(
@@ -90,13 +92,16 @@ def stream_path(
     """Stream a table that grows by files.
 
     A micro-batch takes whole files up to ``bytes_per_batch``, by default :func:`batch_bytes`. If
-    ``partitioned``, folder names hold some of the columns.
+    ``partitioned``, folder names hold some of the columns. Of a versioned table, the stream has
+    the version that is current when it starts.
     """
-    location = existing_table(spark, path)
+    location, versioned = existing_table(spark, path), VersionedTable(spark, path)
     reader = spark.readStream.schema(ddl(layout)).options(
         recursiveFileLookup=not partitioned,
         maxBytesPerTrigger=bytes_per_batch or batch_bytes(spark),
     )
+    if versioned.exists():
+        return reader.parquet(versioned.folder_pattern()).selectExpr(*layout)
     rows = reader.parquet(str(location)).selectExpr(*layout)
     return spread(rows, location, spread_by) if spread_by else rows
 

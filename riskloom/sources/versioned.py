@@ -67,6 +67,10 @@ class VersionedTable:
         """The values of the leading partition column, as they are written in folder names."""
         return {_partition_of(folder) for folder in self._current().folders}
 
+    def folder_pattern(self) -> str:
+        """A glob of the folders that make up the table now, for a stream to read."""
+        return f"{self._root}/{{{','.join(self._current().folders) or 'none'}}}"
+
     def overwrite(self, rows: DataFrame, batch_id: int = -1) -> None:
         base = self._current()
         self._commit(base, rows.schema, self._write(rows), batch_id)
