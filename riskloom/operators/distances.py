@@ -3,31 +3,19 @@
 The current rows carry a ``period`` column, and every period is compared with the one reference.
 """
 
-import itertools
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.sql import double, named, rows_of, struct, total, with_columns
-from riskloom.sources.workspace import shuffle_width
+from riskloom.operators.ordered import in_ranges, with_preceding
+from riskloom.sources.tables import small_table
 
 # The period under which the reference is kept beside the current periods, which count from 0.
 REFERENCE = -1
 # Keeps the normalised Wasserstein distance finite for a feature that the reference holds constant.
 SMALLEST_SCALE = 0.001
 
-# What bounds memory: the Arrow batches that a task sorts together, the values in a block, and the
-# rows drawn to find the blocks' edges.
-CHUNK_BATCHES = 100
-BLOCK_VALUES = 4_000_000
-MOST_BLOCKS = 250_000
-DRAWS_PER_BLOCK = 8
-
-_COUNTED_VALUES = """feature string, block bigint, period bigint, below bigint, size bigint,
-    values array<double>, counts array<bigint>"""
-
 
 def category_counts(rows: DataFrame, features: Sequence[str], weight: str = "1") -> DataFrame:
     """How many rows (``n``) each ``period`` has per ``feature`` and non-null ``category``."""
@@ -74,120 +62,74 @@ def categorical_distances(reference: DataFrame, current: DataFrame) -> DataFrame
     )
 
 
-def profile(rows: DataFrame, numeric: Sequence[str], others: Sequence[str]) -> dict[int, Row]:
-    """Per period and feature: its number ``n`` of values and, if numeric, their ``spread``."""
-    summaries = {name: struct(n=f"count({name})") for name in others}
-    for name in numeric:
-        summaries[name] = struct(n=f"count({name})", spread=f"stddev_pop({name})")
-    return {row.period: row for row in rows.groupBy("period").agg(*named(**summaries)).collect()}
-
+def value_counts(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """Save how many rows (``n``) have each non-null ``value`` or ``category`` of each ``feature``.
 
-def numeric_distances(
-    rows: DataFrame, features: Sequence[str], profiles: Mapping[int, Row]
-) -> DataFrame:
-    """Compare the periods of ``rows`` with its ``REFERENCE`` period, given their :func:`profile`.
-
-    ``distance`` is the Wasserstein-1 distance in units of the reference's standard deviation, and
-    ``ks`` the greatest gap between the two distribution functions. An empty side gives no row.
-
-    Both need every value in order. Each feature's range is cut into blocks of similar size; tasks
-    count their own values and shuffle them as one array per block, and each block is then swept on
-    its own. A value that many rows share travels once per task.
+    This is the only pass over the rows. Counts are per ``period``, and in blocks of values.
     """
-    period_rows = rows.selectExpr("period", *(f"double({name}) AS {name}" for name in features))
-    counter = _value_counter(_block_cuts(period_rows, features, profiles))
-    scale = " ".join(
-        f"WHEN '{name}' THEN {double(max(_spread(profiles, name), SMALLEST_SCALE))}"
-        for name in features
-    )
-    return (
-        period_rows.mapInArrow(counter, _COUNTED_VALUES)
-        # Arrays compress so well that adaptive execution would merge too many of these tasks.
-        .repartition(shuffle_width(rows.sparkSession), "feature", "block")
-        .groupBy("feature", "block")
-        .applyInArrow(_block_sweeper(), "period bigint, feature string, area double, gap double")
-        .groupBy(*named(period="int(period)"), "feature")
-        .agg(*named(distance=f"abs(sum(area)) / CASE feature {scale} END", ks="max(gap)"))
+    cells = [
+        struct(feature=f"'{name}'", value=f"double({name})", category="string(NULL)")
+        for name in numeric
+    ] + [
+        struct(feature=f"'{name}'", value="double(NULL)", category=f"string({name})")
+        for name in categorical
+    ]
+    counts = (
+        rows.selectExpr("period", rows_of(*cells))
+        .where("value IS NOT NULL OR category IS NOT NULL")
+        .groupBy("feature", "value", "category", "period")
+        .agg(*named(n="count(*)"))
     )
+    return in_ranges(counts, "feature", "value", "category")
 
 
-def _spread(profiles: Mapping[int, Row], feature: str) -> float:
-    return profiles[REFERENCE][feature].spread or 0 if REFERENCE in profiles else 0
-
+def profile(counts: DataFrame) -> dict[tuple[int, str], Row]:
+    """Per period and feature of :func:`value_counts`: its ``size`` and, if numeric, ``mean``."""
+    summaries = counts.groupBy("period", "feature").agg(
+        *named(size="sum(n)", mean="sum(n * value) / sum(n)")
+    )
+    return {(row.period, row.feature): row for row in summaries.collect()}
 
-def _block_cuts(
-    rows: DataFrame, features: Sequence[str], profiles: Mapping[int, Row]
-) -> dict[str, np.ndarray]:
-    """Per feature, the values at which its blocks meet. They steer the work, not the result."""
-    count = max(sum(side[name].n for side in profiles.values()) for name in features)
-    blocks = min(max(shuffle_width(rows.sparkSession), count // BLOCK_VALUES), MOST_BLOCKS)
-    drawn = rows.sample(min(1.0, DRAWS_PER_BLOCK * blocks / max(count, 1)), seed=0).toArrow()
-    return {
-        name: np.unique(np.sort(drawn[name].drop_null().to_numpy())[::DRAWS_PER_BLOCK])
-        for name in features
-    }
 
+def numeric_distances(counts: DataFrame, profiles: Mapping[tuple[int, str], Row]) -> DataFrame:
+    """Compare the periods of :func:`value_counts` with ``REFERENCE``, given their :func:`profile`.
 
-def _value_counter(cuts: Mapping[str, np.ndarray]) -> Callable:
-    """The task side of the shuffle, which reports every chunk of rows to every block.
+    ``distance`` is the Wasserstein-1 distance in units of the reference's standard deviation, and
+    ``ks`` the greatest gap between the two distribution functions. An empty side gives no row.
 
-    A report also says how many of the chunk's values lie ``below`` the block, and its ``size``. So
-    a block can work out the distribution functions without hearing from any other.
+    Each period is a column of counts beside the reference's, so one ordered pass serves them all.
     """
-    chunk_batches = CHUNK_BATCHES
-
-    def report(period: int, feature: str, column: pa.ChunkedArray) -> pa.RecordBatch:
-        values, counts = np.unique(column.drop_null().to_numpy(), return_counts=True)
-        starts = np.r_[0, np.searchsorted(values, cuts[feature]), len(values)].astype(np.int32)
-        blocks = len(starts) - 1
-        return pa.record_batch(
-            {
-                "feature": pa.repeat(feature, blocks),
-                "block": np.arange(blocks),
-                "period": np.full(blocks, period),
-                "below": np.r_[0, counts.cumsum()][starts[:-1]],
-                "size": np.full(blocks, counts.sum()),
-                "values": pa.ListArray.from_arrays(starts, values),
-                "counts": pa.ListArray.from_arrays(starts, counts),
-            }
-        )
-
-    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in map(pa.Table.from_batches, itertools.batched(batches, chunk_batches)):
-            for period in chunk["period"].unique().to_pylist():
-                side = chunk.filter(chunk["period"].to_numpy() == period)
-                yield from (report(period, feature, side[feature]) for feature in cuts)
-
-    return count_values
-
-
-def _block_sweeper() -> Callable:
-    """The block side of the shuffle: a block's part of each period's distances."""
-    reference = REFERENCE
-    schema = pa.schema({"period": "int64", "feature": "string", "area": "double", "gap": "double"})
-
-    def sweep(reports: pa.Table) -> pa.Table:
-        def flat(table: pa.Table, column: str) -> np.ndarray:
-            return table[column].combine_chunks().flatten().to_numpy()
-
-        values, periods = np.unique(flat(reports, "values")), reports["period"].to_numpy()
-
-        def distribution(period: int) -> np.ndarray:
-            """The share of a side below the block, and then at or below each of its values."""
-            side = reports.filter(periods == period)
-            positions = np.searchsorted(values, flat(side, "values")) + 1
-            steps = np.bincount(positions, flat(side, "counts"), minlength=len(values) + 1)
-            return (side["below"].to_numpy().sum() + steps.cumsum()) / side["size"].to_numpy().sum()
-
-        filled, parts = set(periods[reports["size"].to_numpy() > 0].tolist()), []
-        if reference in filled:
-            known = distribution(reference)
-            for period in filled - {reference}:
-                gaps = np.abs(known - distribution(period))
-                # The area between the two functions, summed by parts, needs no neighbouring block.
-                area = -(values * np.diff(gaps)).sum()
-                feature = reports["feature"][0].as_py()
-                parts.append(dict(period=period, feature=feature, area=area, gap=gaps.max()))
-        return pa.Table.from_pylist(parts, schema)
-
-    return sweep
+    periods = sorted({REFERENCE, 0, *(period for period, _ in profiles)})
+    sides = {period: f"side{number}" for number, period in enumerate(periods)}
+    known = sides[REFERENCE]
+    facts = [
+        {"feature": feature, "mean": row.mean}
+        | {f"{sides[p]}_size": profiles[p, feature].size for p in sides if (p, feature) in profiles}
+        for (period, feature), row in profiles.items()
+        if period == REFERENCE
+    ]
+    layout = {"feature": "string", "mean": "double"}
+    layout |= {f"{side}_size": "bigint" for side in sides.values()}
+
+    values = (
+        counts.where("value IS NOT NULL")
+        .groupBy("feature", "block", "value")
+        .agg(*named(**{side: total("n", f"period = {period}") for period, side in sides.items()}))
+    )
+    below = {f"{side}_below": side for side in sides.values()}
+    steps = with_preceding(values, ["feature"], "value", "block", below, lags={"previous": "value"})
+    spread = f"sqrt(sum({known} / {known}_size * pow(value - mean, 2)))"
+    measures = {}
+    for period in periods[1:]:
+        side = sides[period]
+        gap = f"abs({known}_below / {known}_size - {side}_below / {side}_size)"
+        area = f"sum({gap} * coalesce(value - previous, 0))"
+        distance = f"{area} / greatest({spread}, {double(SMALLEST_SCALE)})"
+        measures[side] = struct(period=str(period), distance=distance, ks=f"max({gap})")
+    return (
+        steps.join(small_table(counts.sparkSession, facts, layout), "feature")
+        .groupBy("feature")
+        .agg(*named(**measures))
+        .selectExpr("feature", rows_of(*measures))
+        .where("ks IS NOT NULL")
+    )

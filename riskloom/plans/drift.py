@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.errors import MissingInputError
 from riskloom.functions import statistics
 from riskloom.functions.clock import MICROSECOND, instant, micros_between
 from riskloom.functions.features import CONTINUOUS, INDICATORS, with_derived_features
@@ -18,7 +19,7 @@ from riskloom.functions.sql import (
 )
 from riskloom.operators import distances
 from riskloom.operators.distances import REFERENCE
-from riskloom.operators.recency import WEEK, last_write, written_within
+from riskloom.operators.recency import WEEK, last_write, newest_days, written_lately
 from riskloom.sources.tables import read_table, small_table, write_table
 from riskloom.sources.workspace import run_folder
 
@@ -44,14 +45,22 @@ _COMPARED = {
 }
 
 
-def compared_features(transactions: DataFrame, period: str | int) -> DataFrame:
+def compared_features(transactions: DataFrame, period: str | int, kind: str = "type") -> DataFrame:
     """Only what is compared, under the given ``period``. Labels and names never are."""
     rows = with_columns(
         with_derived_features(transactions),
         period=str(period),
         amount_to_balance_ratio=finite("amount_to_balance_ratio"),
     )
-    return rows.selectExpr("period", *NUMERIC, *CATEGORICAL)
+    return rows.selectExpr("period", *NUMERIC, kind, *INDICATORS)
+
+
+def _type_column(reference: DataFrame, current: DataFrame) -> str:
+    """Feature tables no longer have the type as text, so there its code stands in for it."""
+    for name in ("type", "type_encoded"):
+        if name in reference.columns and name in current.columns:
+            return name
+    raise MissingInputError("both tables need the column type, or both type_encoded")
 
 
 def _both_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -69,16 +78,18 @@ def compare(
     period: str | None = None,
     threshold: float = DRIFT_DISTANCE,
 ) -> DataFrame:
-    """The exact distance of every feature between two tables of transactions.
+    """The exact distance of every feature between two tables of transactions or of features.
 
     ``period`` is an expression that numbers parts of ``current`` from 0, to compare each alone.
     """
-    before, after = compared_features(reference, REFERENCE), compared_features(current, period or 0)
-    rows = before.union(after)
-    profiles = distances.profile(rows, NUMERIC, CATEGORICAL)
+    kind = _type_column(reference, current)
+    before = compared_features(reference, REFERENCE, kind)
+    rows = before.union(compared_features(current, period or 0, kind))
+    counts = distances.value_counts(rows, NUMERIC, (kind, *INDICATORS))
+    profiles = distances.profile(counts)
 
     def count(side: int, feature: str) -> int:
-        return profiles[side][feature].n if side in profiles else 0
+        return profiles[side, feature].size if (side, feature) in profiles else 0
 
     wanted = [
         {
@@ -88,14 +99,14 @@ def compare(
             "reference_n": count(REFERENCE, feature),
             "current_n": count(side, feature),
         }
-        for side in (profiles.keys() - {REFERENCE} if period else {0})
-        for feature in (*NUMERIC, *CATEGORICAL)
+        for side in ({side for side, _ in profiles} - {REFERENCE} if period else {0})
+        for feature in (*NUMERIC, kind, *INDICATORS)
     ]
+    categories = counts.where("category IS NOT NULL")
     categorical = distances.categorical_distances(
-        distances.category_counts(before, CATEGORICAL),
-        distances.category_counts(after, CATEGORICAL),
+        categories.where(f"period = {REFERENCE}"), categories.where(f"period != {REFERENCE}")
     )
-    measured = distances.numeric_distances(rows, NUMERIC, profiles).unionByName(
+    measured = distances.numeric_distances(counts, profiles).unionByName(
         categorical, allowMissingColumns=True
     )
     report = small_table(reference.sparkSession, wanted, _COMPARED).join(
@@ -133,8 +144,7 @@ def _per_feature(report: DataFrame) -> DataFrame:
 
 def history_and_last_week(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The usual two sides of a drift check."""
-    stored = read_table(spark, data_dir, "scored_transactions")
-    return read_table(spark, data_dir, "tx_history"), stored.where(written_within(stored, WEEK))
+    return read_table(spark, data_dir, "tx_history"), written_lately(spark, data_dir, WEEK)
 
 
 def detect_dataset_drift(
@@ -152,7 +162,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift check for every week in the store, to find when the data changed."""
     stored = read_table(spark, data_dir, "scored_transactions")
-    age = micros_between("processed_at", instant(last_write(stored)))
+    age = micros_between("processed_at", instant(last_write(newest_days(spark, data_dir, 1))))
     history = read_table(spark, data_dir, "tx_history")
     return compare(history, stored, period=f"int({age} div {WEEK // MICROSECOND})").selectExpr(
         "period AS weeks_ago",

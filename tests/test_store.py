@@ -5,17 +5,28 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from riskloom.errors import CheckpointError, ConcurrentWriteError, MissingInputError
 from riskloom.operators.messages import dead_letters
-from riskloom.plans import maintenance, reports
+from riskloom.plans import dashboard, drift, maintenance, reports, search
 from riskloom.schemas import MESSAGE, SCORED_TRANSACTION, TRANSACTION
 from riskloom.sources.files import Location
-from riskloom.sources.store import TransactionStore
+from riskloom.sources.store import TransactionStore, store_rows
 from riskloom.sources.tables import small_table
 from riskloom.sources.versioned import UpsertTable, VersionedTable
-from tests.builders import RULE_HIT, START, message, records, stored, stump_model, transaction
+from riskloom.streaming.aggregates import stream_live_kpis
+from tests.builders import (
+    RULE_HIT,
+    START,
+    add_rows,
+    message,
+    records,
+    stored,
+    stump_model,
+    transaction,
+)
 from tests.comparison import assert_same_rows, physical_plan
 
 KINDS = (
@@ -71,6 +82,39 @@ def test_lookups_find_their_rows_and_prune_the_scan(store):
     assert "EqualTo(nameOrig,C1)" in row_groups
 
 
+def test_a_search_by_time_excludes_its_end_and_reads_only_its_days(store):
+    times = START + timedelta(hours=30), START + timedelta(hours=48)
+    assert all("2025-05-02" in path for path in store.lookup(times=times).inputFiles())
+    found = records(search.search(store, {"hours": {"times": times}}), "position")
+    assert [(row["position"], row["doc_id"]) for row in found] == [(1, 7), (2, 6), (3, 5)]
+
+
+def test_the_dashboard_and_last_week_read_only_the_newest_days(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "WORKING_SET_ROWS", 5)
+    monkeypatch.setattr(drift, "WEEK", timedelta(hours=30))
+    data_dir = add_rows(tmp_path, tx_history=[])
+    _, last_week = drift.history_and_last_week(spark, data_dir)
+    for rows in (dashboard.recent_transactions(spark, data_dir), last_week):
+        assert _ids(rows) == [7, 8, 9, 10, 11]
+        _, *scans = physical_plan(rows, "formatted").split("PartitionFilters: ")
+        assert scans and all(">= 2025-05-02" in scan.splitlines()[0] for scan in scans)
+
+
+def test_live_figures_of_a_rescored_store_count_each_row_once(spark, store, tmp_path):
+    reopened = TransactionStore(spark, str(tmp_path / "scored_transactions.parquet"))
+    maintenance.rescore(reopened, stump_model(), START + timedelta(days=1))
+    assert reopened.unused_folders()
+    live = stream_live_kpis(spark, str(tmp_path))
+    batch = store.read().groupBy("type", "risk_level").count()
+    assert_same_rows(live.selectExpr("type", "risk_level", "transactions AS count"), batch)
+
+
+def test_an_offset_that_would_take_another_messages_id_is_refused(store):
+    placed = store.read().drop("doc_id", "partition_no", "msg_offset")
+    with pytest.raises(SparkRuntimeException, match="no id fits"):
+        store_rows(placed.selectExpr("*", "0L partition_no", f"{2**48} msg_offset")).collect()
+
+
 def test_expiry_keeps_the_cutoff_row_and_survives_a_crash(spark, store, tmp_path, monkeypatch):
     now, retention = ROWS[-1]["processed_at"], timedelta(hours=30)
     with monkeypatch.context() as patch:
