@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import named, with_columns
 from riskloom.operators.skew import HotKeys
@@ -20,8 +21,6 @@ from riskloom.sources.tables import counted_scratch_table, scratch_table
 CHUNK_BATCHES = 50
 # The levels of a search are merged into one table this often, to keep its plan short.
 LEVELS_PER_MERGE = 16
-# From this many arrivals on, the first levels are too large to broadcast and shuffle the moves.
-WIDE_SEARCH_ARRIVALS = 5_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -95,39 +94,82 @@ def reachable(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame
     """Every (``account``, ``step``) at which money can arrive, with the fewest ``hops`` it takes.
 
     ``arrivals`` are the first hop. Money goes on along a move (``sender``, ``account``, ``step``)
-    that is made at most ``max_wait`` steps after it reached the sender. The search is breadth
-    first and ends when a level brings nothing new, however long the trails are.
+    that is made at most ``max_wait`` steps after it reached the sender.
+
+    A place that money can enter in only one way is a fixed number of hops behind the last place
+    where ways merge, which pointer doubling finds. So the search takes one step per merge on a
+    trail, not per hop, and ends when a step shortens nothing, however long the trails are.
     """
-    state, departure = ["account", "step"], ["sender", "period"]
-    moves = moves.selectExpr("sender", *state, f"{_period('step', max_wait)} AS period")
-    frontier, size = counted_scratch_table(arrivals.select(*state).distinct(), "hop")
-    if size >= WIDE_SEARCH_ARRIVALS:
-        # Most moves follow no arrival at all, so one shuffle takes them out of all later ones.
-        any_arrival = frontier.union(moves.select(*state)).distinct()
-        moves = _following(moves, HotKeys(moves, departure), any_arrival, max_wait)
-    moves = scratch_table(moves, "moves")
-    hubs = HotKeys(moves, departure)
-    reached, hops = frontier.selectExpr("*", "1 AS hops"), 1
+    starts = arrivals.selectExpr("struct(account, step) AS place", "1L AS hops").distinct()
+    frontier, size = counted_scratch_table(starts, "hop")
+    ways = _ways(arrivals, moves, max_wait).join(frontier, "place", "left_anti")
+    ways = scratch_table(ways, "ways")
+    chains = _chains(ways)
+    jumps = (
+        ways.join(chains, "place", "left_anti")
+        .join(chains.withColumnRenamed("place", "origin"), "origin", "left")
+        .groupBy("place", *named(origin="coalesce(anchor, origin)"))
+        .agg(*named(length="min(coalesce(behind, 0)) + 1"))
+    )
+    jumps, reached, level = scratch_table(jumps, "jumps"), frontier, 0
     while size:
-        onward = _following(moves, hubs, frontier, max_wait).select(*state).distinct()
-        unseen = onward.join(reached, state, "left_anti")
-        frontier, size = counted_scratch_table(unseen, "hop")
-        hops += 1
-        reached = reached.union(frontier.selectExpr("*", f"{hops} AS hops"))
-        if hops % LEVELS_PER_MERGE == 0:
+        offers = jumps.join(frontier.toDF("origin", "hops"), "origin").groupBy("place")
+        shorter = offers.agg(*named(hops="min(hops + length)")).join(
+            reached.toDF("known", "fewest"), F.expr("place = known AND fewest <= hops"), "left_anti"
+        )
+        frontier, size = counted_scratch_table(shorter, "hop")
+        reached, level = reached.union(frontier), level + 1
+        if level % LEVELS_PER_MERGE == 0:
             reached = scratch_table(reached, "reached")
-    return reached
+    merges = reached.groupBy("place").agg(*named(hops="min(hops)"))
+    along = chains.join(merges.toDF("anchor", "hops"), "anchor")
+    everywhere = merges.union(along.selectExpr("place", "hops + behind"))
+    return everywhere.selectExpr("place.*", "int(hops) AS hops")
 
 
-def _following(moves: DataFrame, hubs: HotKeys, arrivals: DataFrame, max_wait: int) -> DataFrame:
-    """The moves that follow one of the distinct arrivals closely enough."""
+def _ways(arrivals: DataFrame, moves: DataFrame, max_wait: int) -> DataFrame:
+    """Each distinct way from an ``origin`` to another ``place``: one per move and step of waiting.
+
+    Moves that follow no arrival at all are left out here, once.
+    """
     period = _period("step", max_wait)
-    held = arrivals.selectExpr(
+    leaving = moves.selectExpr("sender", "account", "step", f"{period} AS period")
+    places = arrivals.select("account", "step").union(moves.select("account", "step")).distinct()
+    held = places.selectExpr(
         "account AS sender",
-        "step AS held_since",
+        "struct(account, step) AS origin",
         f"explode(array({period}, {period} + 1)) AS period",
     )
-    return hubs.join(moves, held, "semi", f"bigint(step) - held_since BETWEEN 0 AND {max_wait}")
+    in_time = f"bigint(step) - origin.step BETWEEN 0 AND {max_wait}"
+    joined = HotKeys(leaving, ["sender", "period"]).join(leaving.distinct(), held, where=in_time)
+    return joined.selectExpr("struct(account, step) AS place", "origin").where("place != origin")
+
+
+def _chains(ways: DataFrame) -> DataFrame:
+    """Each ``place`` with one way in, how far ``behind`` the nearest other kind, its ``anchor``.
+
+    Places on a closed loop never find one, and are left out: nothing can reach them.
+    """
+    chains = (
+        ways.groupBy("place")
+        .agg(*named(anchor="min(origin)", behind="count(*)"))
+        .where("behind = 1")
+        .selectExpr("*", "false AS anchored")
+    )
+    unanchored = None
+    while True:
+        further = chains.toDF("anchor", "next_anchor", "gap", "next_anchored")
+        doubled = chains.join(further, "anchor", "left").selectExpr(
+            "place",
+            "coalesce(next_anchor, anchor) AS anchor",
+            "behind + coalesce(gap, 0) AS behind",
+            "coalesce(next_anchored, true) AS anchored",
+        )
+        seen = Observation()
+        chains = scratch_table(doubled.observe(seen, *named(n="count_if(NOT anchored)")), "chains")
+        if seen.get["n"] in (0, unanchored):
+            return chains.where("anchored").drop("anchored")
+        unanchored = seen.get["n"]
 
 
 def first_matches(inflows: DataFrame, outflows: DataFrame, max_wait: int) -> DataFrame:

@@ -113,8 +113,9 @@ def test_auc_counts_every_pair(spark, configure):
     assert alone[0]["auc_roc"] == pytest.approx(expected)
 
 
-def test_numeric_distances_over_many_blocks_and_tasks(spark, monkeypatch):
-    monkeypatch.setattr(distances, "BLOCK_VALUES", 50)
+def test_numeric_distances_over_many_blocks_and_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 12)
     draw = random.Random(4)
     reference = [0.0] * 300 + [round(draw.gauss(10, 30), 1) for _ in range(600)]
     sides = {
@@ -126,7 +127,8 @@ def test_numeric_distances_over_many_blocks_and_tasks(spark, monkeypatch):
     }
     rows = [{"period": period, "x": x} for period, side in sides.items() for x in [*side, None]]
     table = small_table(spark, rows, {"period": "int", "x": "double"}).repartition(3)
-    result = distances.numeric_distances(table, ["x"], distances.profile(table, ["x"], []))
+    counts = distances.value_counts(table, ["x"], [])
+    result = distances.numeric_distances(counts, distances.profile(counts))
     found = {row["period"]: (row["ks"], row["distance"]) for row in records(result)}
     assert found.pop(2) == (0, 0)
     assert found == {
@@ -165,14 +167,25 @@ def test_rings_of_a_long_chain_a_hub_and_a_loner(spark, configure, monkeypatch,
     }
 
 
-@pytest.mark.parametrize("wide_from", [1, 2])
-def test_trails_respect_time_and_end_despite_cycles(spark, monkeypatch, wide_from):
-    monkeypatch.setattr(graph, "WIDE_SEARCH_ARRIVALS", wide_from)
-    monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 3)
+def _tangle():
     draw = random.Random(6)
     accounts = ["hub"] * 10 + [f"C{number}" for number in range(20)]
     moves = [(*draw.choices(accounts, k=2), draw.randrange(-60, 60)) for _ in range(200)]
     moves += [("C0", "C1", -50), ("C1", "C0", -50), ("C0", "in time", -26), ("C0", "too late", -75)]
+    return moves
+
+
+def _long_trail():
+    """500 hops with a hub, a cycle and a shortcut on the way, and a loop that nothing enters."""
+    moves = [(f"C{number}", f"C{number + 1}", number // 10 - 50) for number in range(500)]
+    moves += [("C100", f"spoke {number}", -40) for number in range(300)]
+    moves += [(f"spoke {number}", "sink", -39) for number in range(300)]
+    return [*moves, ("C208", "C202", -30), ("C300", "C305", -20), ("x", "y", 0), ("y", "x", 0)]
+
+
+@pytest.mark.parametrize("moves", [_tangle(), _long_trail()], ids=["tangle", "long"])
+def test_trails_respect_time_and_end_despite_cycles(spark, monkeypatch, moves):
+    monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 3)
     expected, frontier, hops = {}, {("C0", -50)}, 1
     while frontier:
         expected |= dict.fromkeys(frontier, hops)
