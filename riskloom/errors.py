@@ -18,8 +18,12 @@ class TrainingDataError(RiskloomError):
 
 
 class CheckpointError(RiskloomError):
-    """A stream's checkpoint does not belong to the output that it is writing to."""
+    """A stream's checkpoint does not belong to the output or the input that it is given."""
 
 
 class ConcurrentWriteError(RiskloomError):
     """Another writer changed a table while this one was preparing its change."""
+
+
+class IncompleteRecordsError(RiskloomError):
+    """Spark has not delivered all progress reports of a query that has ended."""

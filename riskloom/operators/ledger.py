@@ -1,13 +1,17 @@
 """Typing the lines of a CSV ledger: leniently for training, strictly for the replay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions import csv_record, json_payload
 from riskloom.functions.sql import let, named, rows_of, struct, with_columns
+from riskloom.operators.ordered import with_preceding
 from riskloom.schemas import LABELS, LEDGER_LINE, REQUIRED_FIELDS, TEXT_FIELDS, TRANSACTION, ddl
 
 HEADER = ",".join(TRANSACTION)
 TOPIC_PARTITIONS = 6
+PARTITION_NO = f"pmod(xxhash64(nameOrig), {TOPIC_PARTITIONS})"
 REJECTED_LINE = {**LEDGER_LINE, "reason": "string"}
 
 _IS_REGULAR = csv_record.is_regular("line_text", TRANSACTION.values())
@@ -52,19 +56,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_LINE)
 
 
-def as_messages(checked: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def as_messages(checked: DataFrame, next_offsets: Sequence[int]) -> DataFrame:
     """The passing lines of :func:`checked_transactions` as JSON messages keyed by sender.
 
-    A message takes its id and offset from its line, so a retry produces the very same message.
+    A message has its line's id. Each partition's messages are numbered in line order, without gaps,
+    from its entry in ``next_offsets``; so a retry produces the very same messages.
     """
-    return checked.where("reason IS NULL").select(
+    passing = with_columns(checked.where("reason IS NULL"), partition_no=PARTITION_NO)
+    numbered = with_preceding(
+        passing, ["partition_no"], "line_id", "shiftright(line_id, 20)", sums={"earlier": "1"}
+    )
+    return numbered.select(
+        "partition_no",
         *named(
-            partition_no=f"pmod(xxhash64(nameOrig), {partitions})",
-            msg_offset="line_id",
+            msg_offset=f"array({', '.join(map(str, next_offsets))})[partition_no] + earlier",
             message_id="line_id",
             msg_key="nameOrig",
             payload=json_payload.encode(TRANSACTION),
             sent_at="current_timestamp()",
             arrived_at="current_timestamp()",
-        )
+        ),
     )

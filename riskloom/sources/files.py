@@ -49,6 +49,12 @@ class Location:
         with contextlib.closing(readers.open(self._fs.getConf(), self._path)) as reader:
             return reader.getRowGroups().size()
 
+    def set_modified(self, millis: int) -> None:
+        """Date a file. Fails where the file system cannot, as object stores do not."""
+        self._fs.setTimes(self._path, millis, -1)
+        if self._fs.getFileStatus(self._path).getModificationTime() != millis:
+            raise OSError(f"the file system does not keep the time given to {self}")
+
     def move_to(self, target: "Location") -> None:
         """Rename this location; an existing target is never replaced."""
         if target.exists():

@@ -25,6 +25,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_path(spark, self.path, MESSAGE, spread_by="msg_offset")
 
+    def append(self, messages: DataFrame) -> None:
+        messages.write.mode("append").parquet(self.path)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Exactly-once: the sink's log hides the files of a batch that was tried twice."""
         return messages.writeStream.format("parquet").option("path", self.path)
@@ -49,16 +52,22 @@ class KafkaTopic:
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def append(self, messages: DataFrame) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self._producer_options()).save()
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """At-least-once: a retried batch is sent again under the same message ids."""
-        options = {
+        records = to_kafka_records(messages)
+        return records.writeStream.format("kafka").options(**self._producer_options())
+
+    def _producer_options(self) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.brokers,
             "kafka.enable.idempotence": "true",
             "kafka.compression.type": "lz4",
             "topic": self.name,
             **self.options,
         }
-        return to_kafka_records(messages).writeStream.format("kafka").options(**options)
 
 
 Topic = FolderTopic | KafkaTopic

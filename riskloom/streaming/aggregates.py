@@ -4,9 +4,10 @@ All are built-in streaming aggregations. Every task reduces its rows before the
 or type with much of the traffic reaches its state as one row per task.
 """
 
+import functools
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +29,12 @@ from riskloom.sources.tables import read_output, stream_table
 from riskloom.sources.topics import input_topic
 from riskloom.sources.versioned import UpsertTable
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import ARRIVAL_ORDER, in_arrival_order
+from riskloom.streaming.backlog import (
+    ARRIVAL_ORDER,
+    STANDARD_SLICING,
+    Slicing,
+    run_in_arrival_order,
+)
 from riskloom.streaming.progress import recording_progress
 from riskloom.streaming.runtime import (
     StreamSettings,
@@ -48,45 +54,58 @@ CLOSED_WINDOW = {
     "total_transactions": "bigint",
     "fraud_count": "bigint",
 }
+RATES = {"avg_fraud_score": "avg(fraud_probability)", "total_amount": "sum(amount)"}
 
 
-def windowed(messages: DataFrame, model: Model, clock: str, **more: str) -> DataFrame:
-    """Volume, flagged count and ``more`` aggregates per five minutes of column ``clock`` and type.
+def five_minutes(clock: str) -> Column:
+    """The ``window`` that a timestamp column falls into."""
+    return F.window(clock, interval(WINDOW))
 
-    On a stream, a window's state is dropped once the clock is ten minutes past its end.
-    """
-    decided = with_decisions(score(valid_transactions(messages), model))
+
+def windowed(decided: DataFrame, clock: str, **more: str) -> DataFrame:
+    """Volume, flagged count and ``more`` aggregates per five minutes of ``clock`` and type."""
     return (
-        decided.select(clock, "type", "amount", "fraud_probability", "fraud_flag")
-        .where(f"{clock} IS NOT NULL")
-        .withWatermark(clock, interval(ALLOWED_LATENESS))
-        .groupBy(F.window(clock, interval(WINDOW)), "type")
+        decided.groupBy(five_minutes(clock), "type")
         .agg(*named(total_transactions="count(*)", fraud_count="count_if(fraud_flag)", **more))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
 
 
+def _decided(messages: DataFrame, model: Model, clock: str) -> DataFrame:
+    """Scored messages, whose windows are closed once the clock is ten minutes past their end."""
+    return (
+        with_decisions(score(valid_transactions(messages), model))
+        .select(clock, "type", "amount", "fraud_probability", "fraud_flag")
+        .where(f"{clock} IS NOT NULL")
+        .withWatermark(clock, interval(ALLOWED_LATENESS))
+    )
+
+
+def start_window_upserts(decided: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Keep the figures of every arrival window current, including the window that is still open."""
+    rates = windowed(decided, "arrived_at", **RATES)
+    with small_state(decided.sparkSession):
+        return start_upserts(rates, ["window_start", "type"], "fraud-rates", settings)
+
+
 def start_fraud_rates(
     messages: DataFrame, model: Model, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep the figures of every arrival window current, including the window that is still open."""
-    rates = windowed(
-        messages,
-        model,
-        clock="arrived_at",
-        avg_fraud_score="avg(fraud_probability)",
-        total_amount="sum(amount)",
-    )
-    with small_state(messages.sparkSession):
-        return start_upserts(rates, ["window_start", "type"], "fraud-rates", settings)
+    """Score messages that come in arrival order, and keep the figures of their windows."""
+    return start_window_upserts(_decided(messages, model, "arrived_at"), settings)
 
 
-def stream_fraud_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_rate_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slicing: Slicing = STANDARD_SLICING,
+) -> DataFrame:
     """The topic's volume, fraud count, mean score and amount per five minutes and type."""
-    folder, model = run_folder(spark, "fraud-rates"), latest_model(spark, data_dir)
-    settings = StreamSettings.under(folder)
-    for messages in in_arrival_order(spark, input_topic(data_dir), f"{folder}/topic"):
-        drain(start_fraud_rates(messages, model, settings))
+    settings = StreamSettings.under(output or run_folder(spark, "fraud-rates"))
+    model = latest_model(spark, data_dir)
+    start = functools.partial(start_fraud_rates, model=model, settings=settings)
+    run_in_arrival_order(spark, input_topic(data_dir), start, settings, slicing)
     return UpsertTable(spark, settings.output).read()
 
 
@@ -94,17 +113,23 @@ def start_closed_windows(
     messages: DataFrame, model: Model, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each window of the senders' clocks once, when waiting for its messages has ended."""
+    closed = windowed(_decided(messages, model, "sent_at"), "sent_at")
     with small_state(messages.sparkSession):
-        return start_appends(windowed(messages, model, clock="sent_at"), "closed-windows", settings)
+        return start_appends(closed, "closed-windows", settings)
 
 
-def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slicing: Slicing = STANDARD_SLICING,
+) -> DataFrame:
     """The topic's final counts by event time. What came too late shows in the progress records."""
-    folder, model = run_folder(spark, "closed-windows"), latest_model(spark, data_dir)
-    settings = StreamSettings.under(folder)
-    with recording_progress(spark, f"{folder}/progress"):
-        for messages in in_arrival_order(spark, input_topic(data_dir), f"{folder}/topic"):
-            drain(start_closed_windows(messages, model, settings))
+    output, model = output or run_folder(spark, "closed-windows"), latest_model(spark, data_dir)
+    settings = StreamSettings.under(output)
+    start = functools.partial(start_closed_windows, model=model, settings=settings)
+    with recording_progress(spark, f"{output}/progress"):
+        run_in_arrival_order(spark, input_topic(data_dir), start, settings, slicing)
     return read_output(spark, settings.output, CLOSED_WINDOW)
 
 

@@ -1,108 +1,107 @@
 """Feeding a stored table to a stream in a chosen order.
 
-Spark's file source takes files by age, which says nothing about the rows in them. A job with a
-watermark would then drop whole files as late. So the table is cut into ordered slices, and they are
-released into a watched folder one at a time.
+Spark's file source takes files by age, which says nothing about the rows in them, so a job with a
+watermark would drop whole files as late. What has arrived is therefore copied, once, into files of
+consecutive rows that are dated in their order. One ordinary query then reads the copy, and may end
+a batch after any file.
 """
 
+import dataclasses
+import functools
+import logging
 import math
-import sys
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.schemas import MESSAGE, MESSAGE_KEY
+from riskloom.functions.sql import named, over
+from riskloom.operators.ordered import in_ranges, with_preceding
+from riskloom.schemas import MESSAGE, MESSAGE_KEY, ddl
+from riskloom.sources.batches import BatchFolder
 from riskloom.sources.files import Location
-from riskloom.sources.tables import batch_bytes, existing_table, read_path, stream_path
-from riskloom.sources.topics import FolderTopic
+from riskloom.sources.tables import batch_bytes, existing_table, stream_path
+from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskloom.sources.workspace import shuffle_width, task_slots
+from riskloom.streaming.runtime import StreamSettings, drain, launch
+
+logger = logging.getLogger(__name__)
 
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 SMALLEST_FILE_ROWS = 5000
 
 
-class Backlog:
-    """Slices of rows that wait in a folder. After a stop, releasing goes on where it left off."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Mapping[str, str]):
-        self._spark = spark
-        self._layout = layout
-        self._root = Location(spark, folder)
-        self._note = self._root / "staged.json"
-        self._released = self._root / "released"
-
-    def is_staged(self) -> bool:
-        return self._note.exists()
-
-    def stage(self, rows: DataFrame, slice_no: str) -> None:
-        """Write the rows into the slices that the expression ``slice_no`` gives them."""
-        name = f"waiting-{uuid.uuid4().hex}"
-        sliced = rows.selectExpr(*self._layout, f"{slice_no} AS slice")
-        sliced.write.partitionBy("slice").parquet(str(self._root / name))
-        self._released.make_folder()
-        self._note.create_json(name)
-
-    def stage_in_order(self, rows: DataFrame, order: Sequence[str], slices: int) -> None:
-        """Write the rows as consecutive slices of similar size, each of them by many tasks."""
-        slice_rows = rows.count() // slices
-        per_slice = min(shuffle_width(self._spark), 1 + slice_rows // SMALLEST_FILE_ROWS)
-        ranged = rows.repartitionByRange(slices * per_slice, *order)
-        self.stage(ranged, f"spark_partition_id() div {per_slice}")
-
-    def stream(self) -> DataFrame:
-        """The released rows. A slice is never split between micro-batches."""
-        folder = str(self._released)
-        return stream_path(self._spark, folder, self._layout, bytes_per_batch=sys.maxsize)
-
-    def releases(self) -> Iterator[DataFrame]:
-        """Release the next slice, and yield the :meth:`stream`, until none is left.
-
-        Yields once even so if nothing waits, since the last release may not have been processed.
-        """
-        numbers = sorted(int(name.removeprefix("slice=")) for name in self._waiting().children())
-        for slice_no in numbers or [0]:
-            self.release(slice_no)
-            yield self.stream()
-
-    def release(self, slice_no: int) -> None:
-        """Let a slice arrive, if it has rows and is still waiting."""
-        waiting = self._waiting() / f"slice={slice_no}"
-        if waiting.exists():
-            waiting.move_to(self._released / f"slice={slice_no}")
-
-    def _waiting(self) -> Location:
-        return self._root / self._note.read_json()
-
-
-def in_arrival_order(
-    spark: SparkSession, topic: FolderTopic, folder: str, fewest_batches: int = 1
-) -> Iterator[DataFrame]:
-    """Yield a stream of the topic once per batch, with the next messages in order added each time.
-
-    A topic that fits into a single micro-batch is in order as it is, and is not copied.
+@dataclasses.dataclass(frozen=True)
+class Slicing:
+    """How an ordered topic is cut. Batches follow from this and the messages, not the cluster.
+
+    A file ends after about ``file_rows`` messages, and at every multiple of ``file_span``.
     """
-    _, size = existing_table(spark, topic.path).usage()
-    batches = max(fewest_batches, math.ceil(size / batch_bytes(spark)))
-    backlog = Backlog(spark, folder, MESSAGE)
-    if not backlog.is_staged():
-        if batches == 1:
-            yield topic.stream(spark)
-            return
-        backlog.stage_in_order(topic.read(spark), ARRIVAL_ORDER, batches)
-    yield from backlog.releases()
-
-
-def halves(spark: SparkSession, topic: FolderTopic, folder: str) -> Backlog:
-    """A backlog of the messages from before the middle of the topic's time span, and the rest."""
-    span = "unix_micros(min(arrived_at)) + unix_micros(max(arrived_at))"
-    twice_midpoint = topic.read(spark).selectExpr(span).first()[0] or 0
-    backlog = Backlog(spark, folder, MESSAGE)
-    backlog.stage(
-        read_path(spark, topic.path, MESSAGE, spread_by="msg_offset"),
-        slice_no=f"int(2 * unix_micros(arrived_at) >= {twice_midpoint})",
-    )
-    return backlog
+
+    files_per_batch: int = 16
+    file_rows: int = 1_000_000
+    file_span: timedelta = timedelta(hours=2)
+
+
+STANDARD_SLICING = Slicing()
+
+
+def run_in_arrival_order(
+    spark: SparkSession,
+    topic: Topic,
+    start: Callable[[DataFrame], StreamingQuery],
+    settings: StreamSettings,
+    slicing: Slicing = STANDARD_SLICING,
+) -> int:
+    """Run the query that ``start`` makes of the topic's messages, in the order of their arrival.
+
+    The ordered copy of a folder is kept with the checkpoint, so a later run resumes, and copies only
+    new files. Kafka is read as it is. Returns how many rows the query dropped as late, and logs it.
+    """
+    if isinstance(topic, KafkaTopic):
+        queries = [start(topic.stream(spark))]
+    else:
+        copy = StreamSettings.under(f"{settings.checkpoint}/_ordered")
+        cut = functools.partial(_by_arrival, slicing)
+        drain(_start_copy(spark, topic.path, MESSAGE, cut, copy))
+        queries = [start(_files(spark, copy.output, MESSAGE, slicing.files_per_batch))]
+        if settings.every is not None:
+            following = dataclasses.replace(copy, every=settings.every)
+            queries.append(_start_copy(spark, topic.path, MESSAGE, cut, following))
+    dropped: dict[int, int] = {}
+
+    def note_drops() -> None:
+        for report in queries[0].recentProgress:
+            count = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+            if count and report.batchId not in dropped:
+                dropped[report.batchId] = count
+                logger.warning("batch %d dropped %d late rows", report.batchId, count)
+
+    drain(*queries, watch=note_drops)
+    logger.info("%s dropped %d late rows in all", queries[0].name, sum(dropped.values()))
+    return sum(dropped.values())
+
+
+def in_bursts(
+    spark: SparkSession,
+    path: str,
+    layout: Mapping[str, str],
+    order: Sequence[str],
+    folder: str,
+    burst_rows: int,
+) -> DataFrame:
+    """A stream of a table in order, ``burst_rows`` to a batch, so that its trigger sets a pace."""
+    files = math.ceil(burst_rows / STANDARD_SLICING.file_rows)
+
+    def by_rank(rows: DataFrame) -> DataFrame:
+        ranked = with_preceding(in_ranges(rows, *order), [], ", ".join(order), "block", {"n": "1"})
+        return ranked.selectExpr(*layout, f"n div {math.ceil(burst_rows / files)} AS slice")
+
+    copy = StreamSettings.under(folder)
+    drain(_start_copy(spark, path, layout, by_rank, copy))
+    return _files(spark, copy.output, layout, files)
 
 
 def in_several_batches(spark: SparkSession, topic: FolderTopic, folder: str) -> DataFrame:
@@ -119,3 +118,48 @@ def in_several_batches(spark: SparkSession, topic: FolderTopic, folder: str) ->
         path = folder
     _, size = Location(spark, path).usage()
     return stream_path(spark, path, MESSAGE, bytes_per_batch=min(batch_bytes(spark), size * 3 // 5))
+
+
+def _files(
+    spark: SparkSession, path: str, layout: Mapping[str, str], per_batch: int | None = None
+) -> DataFrame:
+    limit = {"maxFilesPerTrigger": per_batch} if per_batch else {}
+    reader = spark.readStream.schema(ddl(layout)).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(str(existing_table(spark, path)))
+
+
+def _by_arrival(slicing: Slicing, messages: DataFrame) -> DataFrame:
+    """Add each message's ``slice``, from the number of messages in each second.
+
+    A second that fills several files is divided by id, which keeps resent copies together.
+    """
+    span = f"floor(second / {math.ceil(slicing.file_span.total_seconds())})"
+    timed = messages.selectExpr("*", "unix_seconds(arrived_at) AS second")
+    seconds = timed.groupBy("second").agg(*named(n="count(*)"))
+    placed = seconds.selectExpr("*", f"sum(n) {over([span], 'second')} - n AS earlier")
+    rank = "earlier + pmod(xxhash64(coalesce(message_id, msg_offset)), n)"
+    number = f"shiftleft({span}, 24) + ({rank}) div {slicing.file_rows}"
+    return timed.join(placed, "second", "left").selectExpr(*MESSAGE, f"nvl({number}, 0) AS slice")
+
+
+def _start_copy(
+    spark: SparkSession,
+    path: str,
+    layout: Mapping[str, str],
+    cut: Callable[[DataFrame], DataFrame],
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Copy all new files of a table together, into one file per ``slice`` that ``cut`` assigns."""
+    copies = BatchFolder(spark, settings.output)
+
+    def copy(rows: DataFrame, batch_id: int) -> None:
+        with copies.adding(batch_id) as (folder, note):
+            sliced = cut(rows).repartition(shuffle_width(spark), "slice")
+            sliced.write.partitionBy("slice").parquet(str(folder))
+            millis = max(time.time_ns() // 10**6, copies.note(batch_id - 1).get("last_millis", 0))
+            for name in sorted(folder.children(), key=lambda name: int(name.partition("=")[2])):
+                for file in (folder / name).children():
+                    (folder / f"{name}/{file}").set_modified(millis := millis + 1)
+            note["last_millis"] = millis
+
+    return launch(_files(spark, path, layout).writeStream.foreachBatch(copy), "ordering", settings)

@@ -20,7 +20,6 @@ from riskloom.sources.tables import small_table
 from riskloom.sources.topics import input_topic
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import halves
 from riskloom.streaming.runtime import StreamSettings, launch
 from riskloom.streaming.scoring import follow_scored, read_scored, start_scoring
 
@@ -103,23 +102,19 @@ class LiveDashboard:
 def dashboard_live_refresh(
     spark: SparkSession, data_dir: str, every: timedelta = REFRESH_EVERY
 ) -> DataFrame:
-    """Run the scoring stream and the dashboard side by side while the topic arrives in two waves.
+    """Run the scoring stream and the dashboard side by side on the topic.
 
     Returns the pages once they have caught up with the store.
     """
     folder = run_folder(spark, "dashboard")
     scoring = StreamSettings.under(f"{folder}/scoring", every=timedelta(milliseconds=250))
     live = LiveDashboard(spark, StreamSettings.under(f"{folder}/dashboard", every))
-    backlog = halves(spark, input_topic(data_dir), f"{folder}/topic")
+    messages, model = input_topic(data_dir).stream(spark), latest_model(spark, data_dir)
     with contextlib.ExitStack() as running:
-        backlog.release(0)
-        scorer = start_scoring(backlog.stream(), latest_model(spark, data_dir), scoring)
+        scorer = start_scoring(messages, model, scoring)
         running.callback(scorer.stop)
-        scorer.processAllAvailable()
-
         refresher = live.start(follow_scored(spark, scoring.output))
         running.callback(refresher.stop)
-        backlog.release(1)
         scorer.processAllAvailable()
 
         stored = read_scored(spark, scoring.output).count()

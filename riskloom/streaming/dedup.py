@@ -1,6 +1,6 @@
 """Suppressing resent messages."""
 
-import uuid
+import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,10 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.sql import named
 from riskloom.operators.messages import TOPIC_RETENTION
 from riskloom.schemas import MESSAGE, MESSAGE_KEY
-from riskloom.sources.files import Location
+from riskloom.sources.batches import BatchFolder
 from riskloom.sources.topics import FolderTopic, input_topic
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import ARRIVAL_ORDER, in_arrival_order
+from riskloom.streaming.backlog import (
+    ARRIVAL_ORDER,
+    STANDARD_SLICING,
+    Slicing,
+    run_in_arrival_order,
+)
 from riskloom.streaming.runtime import (
     StreamSettings,
     drain,
@@ -34,7 +39,7 @@ def start_dedup(messages: DataFrame, settings: StreamSettings) -> StreamingQuery
     copies in one batch it would keep any. So it is asked only which ids are new, and the batch then
     picks the earliest message of each.
     """
-    spark, output = messages.sparkSession, Location(messages.sparkSession, settings.output)
+    spark, output = messages.sparkSession, BatchFolder(messages.sparkSession, settings.output)
     ids = messages.where("message_id IS NOT NULL").select("message_id", "arrived_at")
     new_ids = (
         _thinned(ids)
@@ -43,15 +48,10 @@ def start_dedup(messages: DataFrame, settings: StreamSettings) -> StreamingQuery
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # Readers skip the hidden folder. A batch that was published before is only evaluated.
-        draft, final = output / f"_{uuid.uuid4().hex}", output / f"batch={batch_id}"
-        _earliest_of_new(batch).write.parquet(str(draft))
-        if final.exists():
-            draft.remove()
-        else:
-            draft.move_to(final)
-
-    output.make_folder()
+        # A batch that was added before is still evaluated, since that is what commits its state.
+        with output.adding(batch_id) as (folder, _):
+            _earliest_of_new(batch).write.parquet(str(folder))
+
     both = messages.unionByName(new_ids, allowMissingColumns=True)
     with large_state(spark), query_settings(spark, _NO_EMPTY_BATCHES):
         return launch(both.writeStream.foreachBatch(append), "dedup", settings)
@@ -86,10 +86,14 @@ def _earliest_of_new(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slicing: Slicing = STANDARD_SLICING,
+) -> DataFrame:
     """Copy the topic without its resent messages, and list the messages that remain."""
-    folder = run_folder(spark, "dedup")
-    settings = StreamSettings.under(folder)
-    for messages in in_arrival_order(spark, input_topic(data_dir), f"{folder}/topic"):
-        drain(start_dedup(messages, settings))
+    settings = StreamSettings.under(output or run_folder(spark, "dedup"))
+    start = functools.partial(start_dedup, settings=settings)
+    run_in_arrival_order(spark, input_topic(data_dir), start, settings, slicing)
     return FolderTopic(settings.output).read(spark).drop("payload")

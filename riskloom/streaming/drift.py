@@ -31,7 +31,7 @@ def start_drift_monitor(
     """Keep each day's distance from the reference transactions current, per categorical feature.
 
     The state is a count per day and combination of categories, from which every batch derives the
-    distances anew. The reference is counted once, at the start.
+    distances of the days that it touched. The reference is counted once, at the start.
     """
     table = UpsertTable(messages.sparkSession, settings.output)
     table.create(StructType.fromDDL(ddl(DAILY_DRIFT)), ["arrival_day", "feature"])
@@ -41,12 +41,16 @@ def start_drift_monitor(
     def upsert(counts: DataFrame, batch_id: int) -> None:
         counts.persist()
         try:
-            table.upsert(_daily_distances(known, counts), batch_id)
+            fresh = "max(touched_at) OVER (PARTITION BY period) = max(touched_at) OVER () AS fresh"
+            touched = counts.selectExpr("*", fresh).where("fresh")
+            table.upsert(_daily_distances(known, touched), batch_id)
         finally:
             counts.unpersist()
 
     features = with_derived_features(valid_transactions(messages, ("type", *MONEY_FIELDS)))
-    combinations = features.groupBy(*named(period=utc_day("arrived_at")), *CATEGORICAL).count()
+    combinations = features.groupBy(*named(period=utc_day("arrived_at")), *CATEGORICAL).agg(
+        *named(count="count(*)", touched_at="max(current_timestamp())")
+    )
     writer = combinations.writeStream.outputMode("complete").foreachBatch(upsert)
     with small_state(messages.sparkSession):
         return launch(writer, "drift-monitor", settings)

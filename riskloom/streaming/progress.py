@@ -16,6 +16,7 @@ from pyspark.sql.streaming.listener import (
     QueryTerminatedEvent,
 )
 
+from riskloom.errors import IncompleteRecordsError
 from riskloom.functions.sql import named, total
 from riskloom.operators.messages import valid_transactions
 from riskloom.schemas import PROGRESS, TRANSACTION, ddl
@@ -83,10 +84,11 @@ class ProgressRecorder(StreamingQueryListener):
     def await_records(self, still_active: set[str]) -> None:
         """Events come in the background; wait for those of all runs but the given ones."""
         with self._changed:
+            ended = self._running - still_active
             if not self._changed.wait_for(
-                lambda: self._running <= still_active, EVENT_DELIVERY_TIMEOUT_S
+                lambda: self._running.isdisjoint(ended), EVENT_DELIVERY_TIMEOUT_S
             ):
-                logger.warning("the records of runs %s may be incomplete", self._running)
+                raise IncompleteRecordsError(f"reports of the runs {ended} are missing")
 
     def _write_run(
         self, event: QueryStartedEvent | QueryTerminatedEvent, change: str, **details: str | None
@@ -115,8 +117,10 @@ def recording_progress(spark: SparkSession, folder: str) -> Iterator[None]:
     try:
         yield
     finally:
-        recorder.await_records({str(query.runId) for query in spark.streams.active})
-        spark.streams.removeListener(recorder)
+        try:
+            recorder.await_records({str(query.runId) for query in spark.streams.active})
+        finally:
+            spark.streams.removeListener(recorder)
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,21 +4,23 @@ import logging
 import math
 import time
 from collections import Counter
-from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.errors import CheckpointError
 from riskloom.functions.sql import named
 from riskloom.operators import ledger
 from riskloom.operators.messages import with_transactions
 from riskloom.schemas import LEDGER_LINE, TRANSACTION
+from riskloom.sources.batches import BatchFolder
 from riskloom.sources.files import Location
-from riskloom.sources.tables import read_path, stream_path, table_path
-from riskloom.sources.topics import FolderTopic, open_topic
+from riskloom.sources.tables import stream_path, table_path
+from riskloom.sources.topics import FolderTopic, KafkaTopic, open_topic
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming.backlog import Backlog
-from riskloom.streaming.runtime import StreamSettings, drain, launch, start_appends
+from riskloom.streaming.backlog import in_bursts
+from riskloom.streaming.runtime import StreamSettings, drain, launch
 
 logger = logging.getLogger(__name__)
 
@@ -26,17 +28,49 @@ logger = logging.getLogger(__name__)
 BURST_SECONDS = 5
 
 
-def start_publishing(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Publish the readable lines to the output topic; a batch's progress counts its ``lines``."""
-    counts = named(produced="count_if(reason IS NULL)", skipped="count(reason)")
-    checked = ledger.checked_transactions(lines).observe("lines", *counts)
-    writer = open_topic(settings.output).writer(ledger.as_messages(checked))
-    return launch(writer, "replay", settings)
+def deliveries(spark: SparkSession, topic: str, folder: str) -> BatchFolder:
+    """A replay's batches, each noting what it ``produced`` and ``skipped``, and its ``latency_s``.
 
-
-def start_quarantine(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Append the lines that cannot be published, with their reasons, to the output table."""
-    return start_appends(ledger.rejected_lines(lines), "quarantine", settings)
+    In a topic folder, a note appears together with its messages, so neither can be doubled.
+    """
+    in_kafka = isinstance(open_topic(topic), KafkaTopic)
+    return BatchFolder(spark, f"{folder}/deliveries" if in_kafka else topic)
+
+
+def start_replay(
+    lines: DataFrame, topic: str, folder: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Publish the readable lines, and add the others with their reasons to ``folder``/skipped."""
+    spark, target = lines.sparkSession, open_topic(topic)
+    delivered, skipped = deliveries(spark, topic, folder), BatchFolder(spark, f"{folder}/skipped")
+
+    def deliver(checked: DataFrame, batch_id: int) -> None:
+        handed_over = time.monotonic()
+        destination = named(partition_no=f"if(reason IS NULL, {ledger.PARTITION_NO}, NULL)")
+        counts = Counter(dict(checked.groupBy(*destination).count().collect()))
+        with skipped.adding(batch_id) as (draft, _):
+            rejects = checked.where("reason IS NOT NULL").selectExpr(*ledger.REJECTED_LINE)
+            rejects.write.parquet(str(draft))
+        offsets = delivered.note(batch_id - 1).get("next_offsets", [0] * ledger.TOPIC_PARTITIONS)
+        with delivered.adding(batch_id) as (draft, note):
+            sink = target if isinstance(target, KafkaTopic) else FolderTopic(str(draft))
+            sink.append(ledger.as_messages(checked, offsets))
+            note.update(
+                skipped=counts.pop(None, 0),
+                produced=counts.total(),
+                next_offsets=[offset + counts[number] for number, offset in enumerate(offsets)],
+                latency_s=time.monotonic() - handed_over,
+            )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        checked = ledger.checked_transactions(batch).persist()
+        try:
+            deliver(checked, batch_id)
+        finally:
+            checked.unpersist()
+
+    settings = StreamSettings(topic, f"{folder}/checkpoints/topic", every)
+    return launch(lines.writeStream.foreachBatch(publish), "replay", settings)
 
 
 def replay(
@@ -49,53 +83,37 @@ def replay(
     """Publish a ledger table, and return how many lines this run ``produced`` and ``skipped``.
 
     ``folder`` keeps the replay's position, so that a second run publishes only what the first did
-    not, and the skipped lines in its table ``skipped``. Without a pace, it runs flat out.
+    not, and the skipped lines in its table ``skipped``. Without a pace, it runs flat out. A paced
+    replay reads an ordered copy of the ledger, so one that began without a pace cannot get one.
     """
-    publishing = StreamSettings(topic, f"{folder}/checkpoints/topic")
-    skipping = StreamSettings(f"{folder}/skipped", f"{folder}/checkpoints/skipped")
-    counts = Counter(produced=0, skipped=0)
-    for lines in _bursts(spark, ledger_path, folder, lines_per_second):
-        counts.update(_publish(lines, publishing, skipping))
+    paced = Location(spark, f"{folder}/paced")
+    burst = paced / "burst_lines.json"
+    if lines_per_second is not None and not burst.exists():
+        if Location(spark, f"{folder}/checkpoints/topic").exists():
+            raise CheckpointError(f"the replay in {folder} began without a pace")
+        burst.create_json(math.ceil(lines_per_second * BURST_SECONDS))
+    if burst.exists():
+        size = burst.read_json()
+        lines = in_bursts(spark, ledger_path, LEDGER_LINE, ["line_id"], str(paced), size)
+    else:
+        lines = stream_path(spark, ledger_path, LEDGER_LINE, spread_by="line_id")
+
+    delivered = deliveries(spark, topic, folder)
+    earlier = len(delivered.notes())
+    if lines_per_second is None:
+        drain(start_replay(lines, topic, folder))
+    else:
+        query = start_replay(lines, topic, folder, timedelta(seconds=size / lines_per_second))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    notes = delivered.notes()[earlier:]
+    counts = Counter({name: sum(note[name] for note in notes) for name in ("produced", "skipped")})
     logger.info("produced %(produced)d messages and skipped %(skipped)d lines", counts)
     return counts
 
 
-def _publish(
-    lines: DataFrame, publishing: StreamSettings, skipping: StreamSettings
-) -> Counter[str]:
-    """Work off the available lines. A query remembers only its last reports, hence the watching."""
-    publisher, batches = start_publishing(lines, publishing), {}
-
-    def note_counts() -> None:
-        for report in publisher.recentProgress:
-            if "lines" in report.observedMetrics:
-                batches[report.batchId] = Counter(report.observedMetrics["lines"].asDict())
-
-    drain(publisher, start_quarantine(lines, skipping), watch=note_counts)
-    return sum(batches.values(), Counter())
-
-
-def _bursts(
-    spark: SparkSession, ledger_path: str, folder: str, lines_per_second: float | None
-) -> Iterator[DataFrame]:
-    """Yield a stream of the ledger as often as there are new lines in it."""
-    backlog = Backlog(spark, f"{folder}/backlog", LEDGER_LINE)
-    if not backlog.is_staged():
-        # A position in the ledger means nothing in a paced copy, so an unpaced replay stays so.
-        if lines_per_second is None or Location(spark, f"{folder}/checkpoints").exists():
-            yield stream_path(spark, ledger_path, LEDGER_LINE, spread_by="line_id")
-            return
-        lines = read_path(spark, ledger_path, LEDGER_LINE)
-        bursts = math.ceil(lines.count() / (lines_per_second * BURST_SECONDS))
-        backlog.stage_in_order(lines, ["line_id"], max(bursts, 1))
-    due = time.monotonic()
-    for lines in backlog.releases():
-        if lines_per_second is not None:
-            time.sleep(max(due - time.monotonic(), 0))
-            due = time.monotonic() + BURST_SECONDS
-        yield lines
-
-
 def replay_ledger_to_topic(
     spark: SparkSession, data_dir: str, lines_per_second: float | None = None
 ) -> DataFrame:

@@ -38,6 +38,13 @@ CLOSED_WINDOWS_WITHOUT_DROPS = f"""
     WHERE window_end <= (SELECT max(sent_at) FROM {VALID_MESSAGES}) - INTERVAL 10 MINUTE
     GROUP BY window_start, type"""
 
+# The messages that no watermark may drop: none that arrived by then was sent ten minutes later.
+PUNCTUAL_MESSAGES_PER_WINDOW = f"""
+    SELECT time_bucket(INTERVAL 5 MINUTE, sent_at) AS window_start, type,
+        count(*) AS total_transactions
+    FROM (SELECT *, max(sent_at) OVER (ORDER BY arrived_at) AS latest FROM {VALID_MESSAGES})
+    WHERE sent_at >= latest - INTERVAL 10 MINUTE GROUP BY ALL"""
+
 STREAM_DEAD_LETTERS = f"""
     SELECT partition_no, msg_offset, hex(payload) AS payload_hex,
         if(is_object, 'bad_step', 'not_object') AS reason
@@ -61,6 +68,17 @@ STREAM_FRAUD_RATE_WINDOWS = f"""
         sum(amount) AS total_amount
     FROM {_DECIDED_MESSAGES} GROUP BY ALL"""
 
+STREAM_SCORE_ALL_SINKS = f"""
+    SELECT unnest(['windows', 'store']) AS sink, window_start, type, total_transactions AS messages,
+        fraud_count, avg_fraud_score, total_amount
+    FROM ({STREAM_FRAUD_RATE_WINDOWS})
+    UNION ALL BY NAME
+    SELECT 'dead_letters' AS sink, time_bucket(INTERVAL 5 MINUTE, arrived_at) AS window_start,
+        count(*) AS messages
+    FROM {MESSAGES} WHERE step IS NULL GROUP BY window_start
+    UNION ALL BY NAME
+    SELECT 'progress' AS sink, count(*) AS messages FROM tx_messages"""
+
 STREAM_INGEST_COUNTERS = f"""
     SELECT partition_no, date_trunc('hour', arrived_at) AS hour_start, count(step) AS accepted,
         {count("is_object AND step IS NULL")} AS bad_step, {count("NOT is_object")} AS not_object,

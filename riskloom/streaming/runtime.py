@@ -17,7 +17,11 @@ from riskloom.errors import CheckpointError
 from riskloom.sources.files import Location
 from riskloom.sources.topics import KafkaTopic, open_topic
 from riskloom.sources.versioned import VERSIONS, UpsertTable
-from riskloom.sources.workspace import run_folder, task_slots
+from riskloom.sources.workspace import run_folder
+
+# The session setting, and its default, for the partitions of state that has few rows.
+SMALL_STATE_PARTITIONS = "spark.riskloom.smallStatePartitions"
+DEFAULT_SMALL_STATE_PARTITIONS = 4
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +48,10 @@ class StreamSettings:
     def for_one_run(cls, spark: SparkSession, job: str) -> "StreamSettings":
         return cls.under(run_folder(spark, job))
 
+    def part(self, name: str) -> "StreamSettings":
+        """The settings of one of several queries that make up a job."""
+        return StreamSettings(f"{self.output}/{name}", f"{self.checkpoint}/{name}", self.every)
+
 
 def interval(period: timedelta) -> str:
     """A period in the notation of triggers, windows and watermarks."""
@@ -68,12 +76,12 @@ def query_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[
 
 
 def small_state(spark: SparkSession) -> contextlib.AbstractContextManager:
-    """For state with a row per window or type: no more partitions than can commit at once.
+    """For state with a row per window or type: a few partitions, whatever the cluster's size.
 
     Every state partition writes a file per batch, and Spark does not merge small ones.
     """
-    key = "spark.sql.shuffle.partitions"
-    return query_settings(spark, {key: str(min(int(spark.conf.get(key)), task_slots(spark)))})
+    partitions = spark.conf.get(SMALL_STATE_PARTITIONS, str(DEFAULT_SMALL_STATE_PARTITIONS))
+    return query_settings(spark, {"spark.sql.shuffle.partitions": partitions})
 
 
 def large_state(spark: SparkSession) -> contextlib.AbstractContextManager:
@@ -88,11 +96,16 @@ def large_state(spark: SparkSession) -> contextlib.AbstractContextManager:
     return query_settings(spark, {key: spark.conf.get(key, wanted[key]) for key in wanted})
 
 
+def query_name(job: str, settings: StreamSettings) -> str:
+    """A name that outlasts restarts but differs between deployments."""
+    return f"{job}-{zlib.crc32(settings.checkpoint.encode()):08x}"
+
+
 def launch(writer: DataStreamWriter, job: str, settings: StreamSettings) -> StreamingQuery:
-    """Start a query under a name that outlasts restarts but differs between deployments."""
+    """Start a query under its :func:`query_name`."""
     _refuse_foreign_output(SparkSession.active(), settings)
-    name = f"{job}-{zlib.crc32(settings.checkpoint.encode()):08x}"
-    writer = writer.queryName(name).option("checkpointLocation", settings.checkpoint)
+    writer = writer.queryName(query_name(job, settings))
+    writer = writer.option("checkpointLocation", settings.checkpoint)
     if settings.every is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -19,6 +19,8 @@ JSON_VALUES = [
     *("1", "-7", "0", "12.0", "1e2", "2.5", "2147483647", "2147483648", "1" * 25, "1e999"),
     *("NaN", "Infinity", "-Infinity", "null", "true", "[1]", '{"step": 3}', '""', '"12"', '"NaN"'),
     *('"PAYMENT"', '"true"', '"a}b"', r'"DÉPÔT \"x\""', '"支店"'),
+    *('{"a":1,"a":2}', '[{"step":1,"step":[2]}]', "+INF", "-INF", "+Infinity", '"+INF"', "-0"),
+    *("1" * 1200 + ".0", "0." + "3" * 1200, '":"', '"1:"', r'"\\"', "1.", "-", "1e", "-NaN"),
 ]
 BROKEN_PAYLOADS = [
     *(None, b"", b" ", b"null", b"7", b'"text"', b"[]", b'[{"step": 1}]', b"{}", b"\xff\x00\x07"),
@@ -27,6 +29,7 @@ BROKEN_PAYLOADS = [
     *(b'{"step": 1},{"marker": "1"}]}', b'{"step": 1, "marker": [2], "damaged": "no"}'),
     *(b' \n{"step": 1}\t ', b'{"step": "x", "step": 4}', b'{"step": 4, "step": "x"}'),
     *(b'{"step": 1, "type": "\xff"}', b'{"step": 1, "type": "a\nb"}', b'{"step": 1, "x": [1,}'),
+    *(b'{"step": 1, 2: 3}', rb'{"step": 1, "x": "a\1}', b'{"step": 1}\n', rb'{"st\u0065p": 1}'),
 ]
 CSV_CELLS = [
     *("", "0", "1", "-3", "+4", " 5 ", "12.0", ".5", "5.", "1.5e3", "1e999", "2147483648", "NaN"),
@@ -84,6 +87,16 @@ def test_valid_messages_and_dead_letters_make_up_the_topic(spark):
     assert all(row["payload"] == payloads[row["msg_offset"]] for row in letters)
 
 
+def test_all_readers_agree_on_what_is_an_object(spark):
+    amounts = ['{"a":1,"a":2}', "+INF", "-INF", "7" * 1200]
+    topic = _topic(spark, [b'{"step":1,"amount":%s}' % amount.encode() for amount in amounts])
+    for fields in (), ("amount",), TRANSACTION:
+        parsed = records(messages.with_transactions(topic, fields), "msg_offset")
+        assert [row["reason"] for row in parsed] == [None, "not_object", "not_object", None]
+    found = records(messages.schema_violations(topic).where("problem != 'missing'"), "msg_offset")
+    assert [row["problem"] for row in found] == ["wrong_type", *["not_object"] * 2, "not_finite"]
+
+
 def test_violations_name_field_and_problem(spark):
     payloads = [
         transaction(isFraud=None),
@@ -165,7 +178,7 @@ def test_publishing_and_parsing_changes_no_value(spark):
     extremes = "1,,4.9e-324,,1.7976931348623157e308,0.1,\"a\"\"}\",123456789.123456789,-0.0,,"
     checked = ledger.checked_transactions(_ledger(spark, [extremes, *_random_lines(300)]))
     sent = records(checked.where("reason IS NULL").select("line_id", *TRANSACTION), "line_id")
-    received = messages.with_transactions(ledger.as_messages(checked))
+    received = messages.with_transactions(ledger.as_messages(checked, [0] * 6))
     assert records(received.selectExpr("message_id AS line_id", *TRANSACTION), "line_id") == sent
     assert (sent[0]["type"], sent[0]["isFraud"]) == ("", 0)
 

@@ -9,6 +9,7 @@ import pytest
 import riskloom
 from riskloom.cli import table_jobs
 from riskloom.streaming import aggregates, results_sql, scoring
+from riskloom.streaming.backlog import Slicing
 from tests.comparison import assert_matches_sql, assert_same_table, physical_plan, run_sql
 
 JOBS = table_jobs()
@@ -53,5 +54,5 @@ def test_scoring_stream_agrees_with_sql_but_for_its_clock(spark, data_dir):
 
 
 def test_event_time_windows_drop_nothing_within_one_batch(spark, data_dir):
-    windows = aggregates.stream_event_time_windows(spark, data_dir)
+    windows = aggregates.stream_event_time_windows(spark, data_dir, slicing=Slicing(1000))
     assert_matches_sql(windows, results_sql.CLOSED_WINDOWS_WITHOUT_DROPS, data_dir)

@@ -5,7 +5,6 @@ import time
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,13 +14,13 @@ from riskloom.models.registry import ModelRegistry, latest_model
 from riskloom.plans import dashboard
 from riskloom.plans.monitoring import hourly_gauges
 from riskloom.schemas import LEDGER_LINE, MESSAGE
+from riskloom.sources.batches import BatchFolder
 from riskloom.sources.store import TransactionStore
 from riskloom.sources.tables import read_output, read_table, stream_table, table_path
 from riskloom.sources.topics import FolderTopic, input_topic
 from riskloom.sources.versioned import UpsertTable
 from riskloom.streaming import aggregates, deployment, logs, progress, replay, results_sql, scoring
-from riskloom.streaming.backlog import in_arrival_order
-from riskloom.streaming.dashboard import dashboard_live_refresh
+from riskloom.streaming.dashboard import LiveDashboard, dashboard_live_refresh
 from riskloom.streaming.dedup import start_dedup
 from riskloom.streaming.drift import start_drift_monitor
 from riskloom.streaming.runtime import StreamSettings, drain
@@ -63,10 +62,10 @@ def test_upserted_figures_do_not_depend_on_batches_or_crashes(
         "sender_exposure": (aggregates.start_sender_exposure,),
         "drift_monitor": (start_drift_monitor, read_table(spark, small_data_dir, "tx_history")),
     }[job]
-    batches = in_arrival_order(spark, input_topic(small_data_dir), str(tmp_path / "topic"), 2)
-    drain(start(next(batches), *inputs, settings))
+    messages = records(input_topic(small_data_dir).read(spark), "arrived_at")
+    drain(start(_arrive(spark, tmp_path, *messages[:200]), *inputs, settings))
     _forget_last_commit(settings)
-    drain(start(next(batches), *inputs, settings))
+    drain(start(_arrive(spark, tmp_path, *messages[200:]), *inputs, settings))
     statement = getattr(results_sql, f"STREAM_{job.upper()}")
     assert_matches_sql(UpsertTable(spark, settings.output).read(), statement, small_data_dir)
 
@@ -233,20 +232,24 @@ LINE = ",".join(map(str, transaction().values()))
 
 
 def test_a_paced_replay_takes_its_time_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
-    def stop(seconds):
-        if seconds > 0:
-            raise KeyboardInterrupt
-
-    ledger = _ledger(tmp_path, 0, LINE, "junk", LINE, LINE)
-    topic, folder = str(tmp_path / "topic"), str(tmp_path / "replay")
-    monkeypatch.setattr(replay, "BURST_SECONDS", 1000)
-    with monkeypatch.context() as patch:
-        patch.setattr(replay, "time", SimpleNamespace(monotonic=time.monotonic, sleep=stop))
-        with pytest.raises(KeyboardInterrupt):
-            replay.replay(spark, ledger, topic, folder, lines_per_second=0.002)
+    def stop_at_the_second_burst(folder, batch_id):
+        if batch_id == 1:
+            raise OSError("the job dies here")
+        return adding(folder, batch_id)
+
+    ledger, adding = _ledger(tmp_path, 0, LINE, "junk", *[LINE] * 4), BatchFolder.adding
+    topic, folder = table_path(str(tmp_path), "tx_messages"), str(tmp_path / "replay")
+    monkeypatch.setattr(replay, "BURST_SECONDS", 0.1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchFolder, "adding", stop_at_the_second_burst)
+        replay.replay(spark, ledger, topic, folder, lines_per_second=20)
     assert _offsets(FolderTopic(topic).read(spark)) == [0]
-    assert replay.replay(spark, ledger, topic, folder) == Counter(produced=2)
-    assert _offsets(FolderTopic(topic).read(spark)) == [0, 2, 3]
+    resumed = time.monotonic()
+    assert replay.replay(spark, ledger, topic, folder, lines_per_second=0.5) == Counter(produced=4)
+    assert time.monotonic() - resumed >= 4
+    published = records(FolderTopic(topic).read(spark), "msg_offset")
+    assert [row["msg_offset"] for row in published] == [0, 1, 2, 3, 4]
+    assert [row["message_id"] for row in published] == [0, 2, 3, 4, 5]
     skipped = records(read_output(spark, f"{folder}/skipped", LEDGER_LINE))
     assert [row["line_text"] for row in skipped] == ["junk"]
 
@@ -258,16 +261,22 @@ def test_the_whole_chain_can_be_run_again_on_a_grown_ledger(spark, tmp_path):
         ledger = _ledger(tmp_path, first_id, LINE, "junk", LINE)
         (summary,) = records(deployment.ledger_to_store(spark, ledger, registry, folder))
         assert summary["transactions"] == expected
+    assert _offsets(FolderTopic(f"{folder}/topic").read(spark)) == [0, 1, 2, 3]
+    with pytest.raises(CheckpointError, match="without a pace"):
+        replay.replay(spark, ledger, f"{folder}/topic", folder, lines_per_second=1)
 
 
-def test_live_pages_show_the_newest_rows_of_all_waves(spark, tmp_path, monkeypatch):
+def test_live_pages_show_the_newest_rows_of_all_waves(spark, tmp_path, settings, monkeypatch):
     monkeypatch.setattr(dashboard, "WORKING_SET_ROWS", 4)
     payloads = [transaction(**RULE_HIT), *[transaction()] * 3, None]
     payloads += [transaction(amount=2000.0), transaction(amount=None), transaction(type=None)]
-    data_dir = add_rows(tmp_path, tx_messages=[message(*entry) for entry in enumerate(payloads)])
-    ModelRegistry(spark, data_dir).register(stump_model())
+    messages = [message(*entry) for entry in enumerate(payloads)]
+    live = LiveDashboard(spark, StreamSettings.under(str(tmp_path / "live")))
+    for wave in (messages[:4], messages[4:]):
+        drain(scoring.start_scoring(_arrive(spark, tmp_path, *wave), stump_model(), settings))
+        drain(live.start(scoring.follow_scored(spark, settings.output)))
     panels = {}
-    for row in records(dashboard_live_refresh(spark, data_dir, every=timedelta(seconds=1))):
+    for row in records(live.pages()):
         panels.setdefault(row["panel"], []).append(json.loads(row["content"]))
     (figures,) = panels["figures"]
     assert (figures["total_docs"], figures["throughput"], figures["threats"]) == (7, 4, 2)
@@ -276,3 +285,10 @@ def test_live_pages_show_the_newest_rows_of_all_waves(spark, tmp_path, monkeypat
     assert alerts == {1: "$2,000.00", 2: "$300,000.00"}
     assert panels["step_volume"] == [{"step": 1, "total": 3, "fraud": 2}]
     assert len(panels["transactions"]) == len(panels["scatter"]) == 4
+
+
+def test_live_pages_catch_up_with_a_running_scoring_stream(spark, tmp_path):
+    data_dir = add_rows(tmp_path, tx_messages=[message(0, transaction()), message(1, None)])
+    ModelRegistry(spark, data_dir).register(stump_model())
+    pages = dashboard_live_refresh(spark, data_dir, every=timedelta(seconds=1))
+    assert json.loads(pages.where("panel = 'figures'").first().content)["total_docs"] == 1
