@@ -2,6 +2,7 @@
 
 import argparse
 import contextlib
+import functools
 import importlib
 import inspect
 import logging
@@ -20,17 +21,20 @@ from riskloom.models.training import STANDARD, TrainingSettings
 from riskloom.operators.ledger import lenient_transactions
 from riskloom.operators.panels import View
 from riskloom.operators.recency import WEEK, last_write
-from riskloom.plans import drift, evaluation, ingest, maintenance, serving, training
+from riskloom.plans import drift, evaluation, ingest, maintenance, search, serving, training
 from riskloom.schemas import LOG_LINE, PREDICT_REQUEST
 from riskloom.session import get_session
 from riskloom.sources.store import TransactionStore
 from riskloom.sources.tables import read_path, stream_path
-from riskloom.sources.topics import open_topic
+from riskloom.sources.topics import FolderTopic, open_topic
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates, deployment, scoring
+from riskloom.streaming.application import reconcile, run_application
+from riskloom.streaming.backlog import STANDARD_SLICING, Slicing, run_in_arrival_order
 from riskloom.streaming.dashboard import REFRESH_EVERY, LiveDashboard
 from riskloom.streaming.dedup import start_dedup
 from riskloom.streaming.drift import start_drift_monitor
+from riskloom.streaming.load_test import load_test
 from riskloom.streaming.logs import start_log_routing
 from riskloom.streaming.progress import recording_progress
 from riskloom.streaming.replay import replay
@@ -38,6 +42,8 @@ from riskloom.streaming.runtime import StreamSettings, drain
 
 logger = logging.getLogger(__name__)
 
+_FILES_PER_BATCH = STANDARD_SLICING.files_per_batch
+
 
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that runs on the tables of a data folder, by name."""
@@ -74,16 +80,18 @@ OPTIONS = {
     "challenger_share": {"type": float, "help": "share of senders that the challenger scores"},
     "checkpoint": {"help": "folder in which the job keeps its position"},
     "csv": {"help": "CSV file, or folder of them"},
-    "current": {"help": "table of recent transactions"},
+    "current": {"help": "table of recent transactions, or of their features"},
     "data": {"help": "folder with the standard tables"},
     "days": {"type": date.fromisoformat, "nargs": 2, "help": "first and last day"},
     "every": {"type": _seconds, "help": "seconds between batches; without it, catch up and stop"},
+    "files_per_batch": {"type": int, "help": "files of up to a million messages in a batch"},
     "flagged": {"action": argparse.BooleanOptionalAction, "help": "flagged rows, or the others"},
     "history": {"help": "labelled transactions with a tx_id, or a ledger table"},
     "job": {"help": "name of a job; see the command 'jobs'"},
     "ledger": {"help": "ledger table"},
     "lines_per_second": {"type": float, "help": "pace of the replay; without it, flat out"},
     "max_depth": {"type": int, "help": "greatest depth of a tree"},
+    "messages_per_second": {"type": float, "help": "rate at which messages are published"},
     "now": {"type": _moment, "help": "present time, in UTC unless it has an offset"},
     "output": {"help": "where to write"},
     "progress": {"help": "folder for a record of every micro-batch"},
@@ -98,8 +106,9 @@ OPTIONS = {
     "source": {"help": "input folder, or kafka://broker:port/topic"},
     "store": {"help": "the investigators' store"},
     "table": {"help": "path of a table"},
-    "test_split": {"help": "saved test split"},
+    "test_split": {"help": "saved test split, of transactions or of their features"},
     "threshold": {"type": float, "help": "probability above which the model flags"},
+    "times": {"type": _moment, "nargs": 2, "help": "first moment, and the first not to take"},
     "topic": {"help": "topic folder, or kafka://broker:port/topic"},
     "trees": {"type": int, "help": "number of boosted trees"},
     "types": {"nargs": "+", "help": "transaction types to keep"},
@@ -164,6 +173,17 @@ class Commands:
         model = latest_model(self._spark, registry)
         return scoring.start_scoring(self._messages(source), model, settings, threshold)
 
+    def application(self, source, registry, settings, threshold=MODEL_THRESHOLD):
+        """Stream: score a topic once, into a store, dead letters, windows and progress records."""
+        model = latest_model(self._spark, registry)
+        run_application(self._spark, open_topic(source), model, settings, threshold)
+        return reconcile(self._spark, settings).groupBy("sink").sum("messages")
+
+    def load_test(self, source, registry, output, messages_per_second=None):
+        """Score a topic folder as it is published anew, and report lag, latency and throughput."""
+        model = latest_model(self._spark, registry)
+        return load_test(self._spark, FolderTopic(source), model, output, messages_per_second)
+
     def predict(self, source, registry, settings, challenger_share=0.0):
         """Stream: publish a prediction for every valid message to the output topic."""
         models = ModelRegistry(self._spark, registry).newest(2)
@@ -173,19 +193,19 @@ class Commands:
         """Stream: set a topic's invalid messages aside."""
         return scoring.start_dead_letters(self._messages(source), settings)
 
-    def dedup(self, source, settings):
+    def dedup(self, source, settings, files_per_batch=_FILES_PER_BATCH):
         """Stream: copy a topic without its resent messages."""
-        return start_dedup(self._messages(source), settings)
+        self._in_order(start_dedup, source, settings, files_per_batch)
 
-    def fraud_rates(self, source, registry, settings):
+    def fraud_rates(self, source, registry, settings, files_per_batch=_FILES_PER_BATCH):
         """Stream: keep five-minute figures by arrival time up to date."""
-        model = latest_model(self._spark, registry)
-        return aggregates.start_fraud_rates(self._messages(source), model, settings)
+        start, model = aggregates.start_fraud_rates, latest_model(self._spark, registry)
+        self._in_order(start, source, settings, files_per_batch, model=model)
 
-    def closed_windows(self, source, registry, settings):
+    def closed_windows(self, source, registry, settings, files_per_batch=_FILES_PER_BATCH):
         """Stream: append final five-minute counts by event time."""
-        model = latest_model(self._spark, registry)
-        return aggregates.start_closed_windows(self._messages(source), model, settings)
+        start, model = aggregates.start_closed_windows, latest_model(self._spark, registry)
+        self._in_order(start, source, settings, files_per_batch, model=model)
 
     def ingest_counters(self, source, settings):
         """Stream: count accepted and rejected messages."""
@@ -221,21 +241,25 @@ class Commands:
         self,
         store,
         days=None,
+        times=None,
         risk_levels=None,
         flagged=None,
         types=None,
         amounts=None,
         sender=None,
     ):
-        """Search the investigators' store."""
-        return TransactionStore(self._spark, store).lookup(
-            days=days,
-            risk_levels=risk_levels,
-            flagged=flagged,
-            types=types,
-            amounts=amounts,
-            sender=sender,
-        )
+        """Search the investigators' store, newest first."""
+        criteria = {
+            "days": days,
+            "times": times,
+            "risk_levels": risk_levels,
+            "flagged": flagged,
+            "types": types,
+            "amounts": amounts,
+            "sender": sender,
+        }
+        found = search.search(TransactionStore(self._spark, store), {"lookup": criteria})
+        return found.drop("search_name").orderBy("position")
 
     def rescore(self, store, registry):
         """Let the latest model judge the store's last week again."""
@@ -263,6 +287,11 @@ class Commands:
         print(*table.unused_folders(), sep="\n")
         return report
 
+    def _in_order(self, start, source, settings, files_per_batch, **inputs) -> None:
+        job = functools.partial(start, settings=settings, **inputs)
+        topic, slicing = open_topic(source), Slicing(files_per_batch)
+        run_in_arrival_order(self._spark, topic, job, settings, slicing)
+
     def _messages(self, source: str) -> DataFrame:
         return open_topic(source).stream(self._spark)
 
