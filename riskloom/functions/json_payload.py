@@ -1,7 +1,7 @@
 """Strict reading of JSON transactions.
 
 ``from_json`` alone is too forgiving for a fraud system: it ignores text after the closing brace,
-reads a number as a name, and cannot say why a field is null. It also gives up on a whole object over
+reads a number as a name, and cannot say why a field is null. It also gives up on an object over
 a value that it cannot convert. Rewriting every value as a string that tells its JSON type settles
 all that, at several times the cost. So every payload is first read with the transaction schema, and
 only those where that reading is in doubt are read again. No conversion can fail in the second

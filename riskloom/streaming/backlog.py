@@ -57,7 +57,7 @@ def run_in_arrival_order(
 ) -> int:
     """Run the query that ``start`` makes of the topic's messages, in the order of their arrival.
 
-    The ordered copy of a folder is kept with the checkpoint, so a later run resumes, and copies only
+    The ordered copy of a folder is kept with the checkpoint, so a later run resumes and copies only
     new files. Kafka is read as it is. Returns how many rows the query dropped as late, and logs it.
     """
     if isinstance(topic, KafkaTopic):

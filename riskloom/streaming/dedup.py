@@ -19,14 +19,7 @@ from riskloom.streaming.backlog import (
     Slicing,
     run_in_arrival_order,
 )
-from riskloom.streaming.runtime import (
-    StreamSettings,
-    drain,
-    interval,
-    large_state,
-    launch,
-    query_settings,
-)
+from riskloom.streaming.runtime import StreamSettings, interval, large_state, launch, query_settings
 
 # Old ids can be forgotten along with the next batch of messages; they need no batch of their own.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}

@@ -67,7 +67,8 @@ def test_service_metrics_count_a_retried_batch_once(spark, tmp_path):
 
 def test_the_load_test_keeps_its_rate_and_catches_up(spark, tmp_path):
     messages = [message(offset, transaction()) for offset in (0, 5, 9)]
-    topic = input_topic(add_rows(tmp_path, tx_messages=[*messages, message(2, None, partition_no=1)]))
+    messages.append(message(2, None, partition_no=1))
+    topic = input_topic(add_rows(tmp_path, tx_messages=messages))
     report = load_test(spark, topic, stump_model(), f"{tmp_path}/run", messages_per_second=1)
     valid, invalid = records(report, "partition_no")
     counters = ("published", "stored", "dead_letters", "last_offset", "final_lag")

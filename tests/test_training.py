@@ -108,7 +108,8 @@ def test_every_one_of_many_types_is_coded_saved_and_used(spark, output):
 
 def test_a_bound_on_the_rows_fitted_is_applied_and_recorded(spark, tables, output):
     bounded = dataclasses.replace(QUICK, max_class_rows=150, min_leaf_examples=5)
-    assert brute_force.auc(records(training.train_fraud_model(spark, tables, output, bounded))) > 0.9
+    held_out = records(training.train_fraud_model(spark, tables, output, bounded))
+    assert brute_force.auc(held_out) > 0.9
     (run,) = records(spark.read.parquet(f"{output}/runs"))
     assert (run["fitted_rows"], run["min_leaf_examples"]) == (300, 5)
 
