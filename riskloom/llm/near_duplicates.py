@@ -2,13 +2,12 @@
 
 Documents with equal sets are merged first. Within a bucket, members are compared with a hub rather
 than with each other, so a bucket of any size costs one comparison per member. Two members may be
-alike although neither is like the hub, so a bucket is only closed once it cannot hold a new link:
-when its members are in one group, or too few of their shingles occur outside their own groups. The
-few buckets that stay open get further hubs. Nothing is capped.
+alike although neither is like the hub. So the members of buckets that still span several groups go
+through an exact prefix filter, which names the few pairs that could be missing. Nothing is capped,
+and the number of steps does not depend on the size of any group.
 """
 
 import functools
-import itertools
 import math
 from fractions import Fraction
 
@@ -20,11 +19,10 @@ from riskloom.llm.frames import counted_lookup_table, lookup_table, with_compute
 from riskloom.llm.signatures import ShingleSets, overlaps
 from riskloom.llm.words import records
 from riskloom.operators.graph import connected_components
-from riskloom.operators.skew import with_group_totals
 from riskloom.sources.tables import counted_scratch_table, scratch_table
 
-# A bucket that is still open gets this many times the hubs that it had before.
-_HUB_GROWTH = 16
+# Groups are first tried through one member each if that spares so many comparisons for every one.
+_WORTH_A_TRIAL = 100
 _LINKS_PER_TASK = 500_000
 
 
@@ -57,18 +55,13 @@ def group_near_duplicates(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     fields = "size bigint, high bigint, low bigint, buckets array<bigint>"
     signed = scratch_table(with_computed(texts, "text", sign, fields).drop("text"), "signatures")
-    copies, copy_count = counted_lookup_table(_copies(signed), "copies")
-    originals = signed.join(copies, ["doc_id", "high", "low"], "left_anti")
-    groups = _link_buckets(
-        originals.selectExpr("doc_id", "size", "explode(buckets) AS bucket"),
-        copies.selectExpr("doc_id AS a", "original AS b"),
-        copy_count,
-        texts,
-        shingle_words,
-        Fraction(similarity).limit_denominator(1_000_000),
-    )
+    placed = signed.where("size > 0").join(_copied_sets(signed), ["high", "low"], "left")
+    linker = _Linker(shingle_words, Fraction(similarity).limit_denominator(1_000_000))
+    linker.add(placed.where("doc_id != original").selectExpr("original AS a", "doc_id AS b"))
+    originals = placed.where("doc_id = coalesce(original, doc_id)")
+    linker.search(originals.selectExpr("doc_id", "size", "explode(buckets) AS bucket"), texts)
     sizes = signed.groupBy("doc_id").agg(*named(n_shingles="max(size)"))
-    return _with_component(sizes, groups).selectExpr("*", "doc_id = component_id AS kept")
+    return linker.with_component(sizes).selectExpr("*", "doc_id = component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -87,123 +80,144 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
-def _copies(signed: DataFrame) -> DataFrame:
-    """The documents whose set an ``original`` with a smaller id has too."""
-    sets = signed.where("size > 0").select("doc_id", "high", "low")
-    ranked = with_group_totals(sets, ["high", "low"], "doc_id", minima={"original": "doc_id"})
-    return ranked.where("doc_id != original")
+def _copied_sets(signed: DataFrame) -> DataFrame:
+    """The digests of the sets that several documents have, and the first of these."""
+    sets = signed.groupBy("high", "low").agg(*named(original="min(doc_id)", last="max(doc_id)"))
+    return lookup_table(sets.where("original < last").drop("last"), "copied-sets")
 
 
-def _link_buckets(
-    placed: DataFrame,
-    links: DataFrame,
-    link_count: int,
-    texts: DataFrame,
-    shingle_words: int,
-    least: Fraction,
-) -> DataFrame:
-    """Add the links within buckets to those given, and return the components of them all."""
-    members, groups = _contested(placed.selectExpr("*", "doc_id AS component_id")), None
-    if members is None:
-        return _components(links, link_count)
-    wanted = lookup_table(members.select("doc_id").distinct(), "candidates")
-    texts = scratch_table(texts.join(wanted, "doc_id", "semi").distinct(), "candidate-texts")
-    for step in itertools.count():
-        hubs = scratch_table(_hubs(members, _HUB_GROWTH**step), "hubs")
-        confirmed = _confirmed(_star_edges(members, hubs, least), texts, shingle_words, least)
-        confirmed, count = counted_scratch_table(confirmed, "links")
-        if count or groups is None:
-            links, link_count = links.union(confirmed), link_count + count
-            groups = _components(links, link_count)
-        crowded = members.where(f"crowd > {_HUB_GROWTH**step + 1}")
-        others = crowded.join(hubs, ["bucket", "doc_id"], "left_anti")
-        members = _contested(_with_component(others, groups))
-        if members is not None:
-            texts = scratch_table(texts.join(members, "doc_id", "semi"), "candidate-texts")
-            members = _contested(_able_to_link(members, texts, groups, shingle_words, least))
-        if members is None:
-            return groups
-
-
-def _contested(members: DataFrame) -> DataFrame | None:
-    """Save the members of the buckets that span several groups, if there are any.
-
-    They get their bucket's ``crowd`` and the size of its ``smallest`` set. A crowded bucket is
-    reduced by partial aggregation and then split by the adaptive join.
-    """
-    mixed = "min(component_id) < max(component_id)"
-    buckets = members.groupBy("bucket").agg(
-        *named(crowd="count(*)", smallest="min(size)", mixed=mixed)
-    )
-    buckets, count = counted_lookup_table(buckets.where("mixed").drop("mixed"), "buckets")
-    contested = members.select("bucket", "doc_id", "size", "component_id").join(buckets, "bucket")
-    return scratch_table(contested, "members") if count else None
-
-
-def _hubs(members: DataFrame, count: int) -> DataFrame:
-    """Each bucket's members with the most company over all their buckets.
-
-    These lie nearest to the middle of a group, and tend to be the hubs of its other buckets too,
-    so that the stars of different bands coincide.
-    """
-    company = members.selectExpr("*", f"sum(crowd) {over(['doc_id'])} AS company")
-    rank = f"row_number() {over(['bucket'], 'company DESC, doc_id')} AS rank"
-    ranked = company.selectExpr("bucket", "doc_id", "size", "component_id", rank)
-    return ranked.where(f"rank <= {count}").drop("rank")
-
-
-def _star_edges(members: DataFrame, hubs: DataFrame, least: Fraction) -> DataFrame:
-    """Distinct pairs of a hub ``a`` and a member ``b`` of another group and of a fitting size."""
-    centres = hubs.toDF("bucket", "a", "hub_size", "hub_component")
-    fitting = _reaches("least(size, hub_size)", "greatest(size, hub_size)", least)
-    edges = members.join(centres, "bucket").where(f"component_id != hub_component AND {fitting}")
-    return edges.selectExpr("a", "doc_id AS b").distinct()
-
-
-def _confirmed(
-    edges: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
-) -> DataFrame:
-    """The edges whose full sets are similar enough. The adaptive join splits a busy hub's."""
-    pairs = edges.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
-    compare = functools.partial(overlaps, size=shingle_words)
-    sized = with_computed(pairs, "struct(a_text, b_text)", compare, "common bigint, either bigint")
-    return sized.where(f"common > 0 AND {_reaches('common', 'either', least)}").select("a", "b")
-
-
-def _able_to_link(
-    members: DataFrame, texts: DataFrame, groups: DataFrame, shingle_words: int, least: Fraction
-) -> DataFrame:
-    """Leave out the members that provably have no link to another group in their bucket.
+def _spanning(rows: DataFrame, key: str, owner: str) -> tuple[DataFrame, int]:
+    """The values of ``key`` that several owners have, with their ``crowd`` of rows, and how many.
 
-    At best, a document has in common with a partner all its shingles that other groups have, and
-    the partner is the bucket's smallest. This closes the buckets that shared boilerplate fills.
+    A hot value is reduced by partial aggregation here, and split by the adaptive join afterwards.
     """
-    listed = with_computed(
-        _with_component(texts, groups),
-        "text",
-        lambda batch: records(shingles=ShingleSets(batch, shingle_words).as_lists()),
-        "shingles array<bigint>",
-    )
-    shingles = listed.selectExpr("doc_id", "component_id", "explode(shingles) AS shingle")
-    spread = shingles.groupBy("shingle").agg(*named(mixed="min(component_id) < max(component_id)"))
-    widespread = lookup_table(spread.where("mixed").select("shingle"), "shared-shingles")
-    shared = shingles.join(widespread, "shingle", "semi").groupBy("doc_id").count()
-    bounded = members.join(lookup_table(shared, "shared-counts"), "doc_id")
-    return bounded.where(_reaches("count", "size + greatest(smallest - count, 0)", least))
-
-
-def _components(links: DataFrame, count: int) -> DataFrame:
-    """The smallest id that each linked ``doc_id`` can reach, as its ``root``."""
-    labelled = connected_components(links.coalesce(max(math.ceil(count / _LINKS_PER_TASK), 1)))
-    rooted = with_group_totals(labelled, ["component"], "account", minima={"root": "account"})
-    return lookup_table(rooted.selectExpr("account AS doc_id", "root"), "groups")
-
-
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.drop("component_id").join(groups, "doc_id", "left")
-    return joined.selectExpr("*", "coalesce(root, doc_id) AS component_id").drop("root")
-
-
-def _reaches(part: str, whole: str, least: Fraction) -> str:
-    """Whether ``part / whole`` is at least the fraction, in integers."""
-    return f"({part}) * {least.denominator} >= ({whole}) * {least.numerator}"
+    shared = rows.groupBy(key).agg(*named(crowd="count(*)", mixed=f"min({owner}) < max({owner})"))
+    return counted_lookup_table(shared.where("mixed").drop("mixed"), f"shared-{key}")
+
+
+class _Linker:
+    """Gathers confirmed links between documents ``a`` and ``b``, in tables of the shared folder."""
+
+    def __init__(self, shingle_words: int, least: Fraction):
+        self._shingle_words, self._least = shingle_words, least
+        self._links: list[DataFrame] = []
+        self._count = 0
+        self._groups: DataFrame | None = None
+
+    def add(self, links: DataFrame) -> None:
+        saved, count = counted_scratch_table(links, "links")
+        self._links.append(saved)
+        if count:
+            self._count, self._groups = self._count + count, None
+
+    def with_component(self, rows: DataFrame) -> DataFrame:
+        """Add the ``component_id`` of each ``doc_id``: the smallest that the links lead to."""
+        if self._groups is None:
+            links = functools.reduce(DataFrame.union, self._links)
+            tasks = max(math.ceil(self._count / _LINKS_PER_TASK), 1)
+            labelled = connected_components(links.coalesce(tasks))
+            roots = labelled.groupBy("component").agg(*named(root="min(account)"))
+            rooted = labelled.join(lookup_table(roots, "roots"), "component")
+            self._groups = lookup_table(rooted.selectExpr("account AS doc_id", "root"), "groups")
+        joined = rows.drop("component_id").join(self._groups, "doc_id", "left")
+        return joined.selectExpr("*", "coalesce(root, doc_id) AS component_id").drop("root")
+
+    def search(self, placed: DataFrame, texts: DataFrame) -> None:
+        """Connect all that is alike within each ``bucket``."""
+        buckets, count = _spanning(placed, "bucket", "doc_id")
+        if not count:
+            return
+        members = scratch_table(placed.join(buckets, "bucket"), "members")
+        company = members.groupBy("doc_id").agg(*named(company="sum(crowd)"))
+        company = lookup_table(company, "candidates")
+        texts = scratch_table(texts.join(company, "doc_id", "semi").distinct(), "candidate-texts")
+
+        # The member with the most company lies nearest to the middle of its group. It tends to be
+        # the hub of its other buckets too, so that the stars of different bands coincide.
+        hub = "max(struct(company, doc_id AS a, size AS a_size))"
+        hubs = members.join(company, "doc_id").groupBy("bucket").agg(*named(hub=hub))
+        hubs = lookup_table(hubs.select("bucket", "hub.a", "hub.a_size"), "hubs")
+        spokes = members.join(hubs, "bucket").where("doc_id != a")
+        fitting = spokes.where(self._suffices("least(size, a_size)", "size + a_size"))
+        self._confirm(fitting.selectExpr("a", "doc_id AS b"), texts)
+
+        unsettled, count = _spanning(self.with_component(spokes), "bucket", "component_id")
+        if count:
+            doubtful = spokes.join(unsettled, "bucket", "semi").select("doc_id").distinct()
+            self._complete(texts.join(lookup_table(doubtful, "doubtful"), "doc_id", "semi"))
+
+    def _complete(self, texts: DataFrame) -> None:
+        """Find exactly the links between different groups of these documents.
+
+        Two sets overlap in no more than what either has from their rarest common shingle on. A
+        document meets a whole group through one summary row per shingle, and its members only if
+        that bound holds for the summary; so boilerplate and a large group's fringe cost little.
+        """
+        prefixes = scratch_table(self._prefixes(texts), "prefixes")
+        meetings = self._meetings(prefixes)
+        count, pairs = meetings.selectExpr("count(*)", "sum(members)").first()
+        if not count:
+            return
+        if pairs > _WORTH_A_TRIAL * count:
+            self._confirm(meetings.selectExpr("a", "likeliest AS b"), texts)
+            prefixes = self.with_component(prefixes)
+            meetings = self._meetings(prefixes)
+        possible = f"size <= a_size AND {self._suffices('least(rest, a_rest)', 'size + a_size')}"
+        edges = meetings.join(self._as_smaller(prefixes), ["shingle", "component_id"])
+        self._confirm(edges.where(possible).selectExpr("a", "doc_id AS b"), texts)
+
+    def _prefixes(self, texts: DataFrame) -> DataFrame:
+        """The shingles that may be the rarest one common to a document and another group's.
+
+        ``rest`` counts that shingle and the commoner ones that other groups have too.
+        """
+        size = self._shingle_words
+        listed = with_computed(
+            self.with_component(texts).selectExpr("*", "xxhash64(text) AS text_key"),
+            "text",
+            lambda batch: records(shingles=ShingleSets(batch, size).as_lists()),
+            "shingles array<bigint>",
+        ).selectExpr("* EXCEPT (text)", "bigint(size(shingles)) AS size")
+        shingles = listed.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+        widespread, _ = _spanning(shingles, "shingle", "component_id")
+        rest = f"bigint(row_number() {over(['doc_id', 'text_key'], 'crowd DESC, shingle')}) AS rest"
+        ranked = shingles.join(widespread, "shingle").selectExpr("* EXCEPT (text_key, crowd)", rest)
+        return ranked.where(self._suffices("rest", "size + rest"))
+
+    def _as_smaller(self, prefixes: DataFrame) -> DataFrame:
+        """The shorter prefixes that do when the partner is at least as large."""
+        return prefixes.where(self._suffices("rest", "2 * size"))
+
+    def _meetings(self, prefixes: DataFrame) -> DataFrame:
+        """Each document ``a`` and shingle with the other groups that may hold a smaller partner."""
+        room = self._surplus("rest", "size")
+        summaries = self._as_smaller(prefixes).groupBy("shingle", "component_id").agg(
+            *named(members="count(*)", smallest="min(size)", room=f"max({room})"),
+            *named(likeliest=f"max_by(doc_id, {room})"),
+        )
+        larger = prefixes.select(
+            "shingle", *named(a="doc_id", a_group="component_id", a_size="size", a_rest="rest")
+        )
+        possible = (
+            f"a_group != component_id AND room >= a_size * {self._least.numerator}"
+            f" AND smallest <= a_size AND {self._suffices('a_rest', 'a_size + smallest')}"
+        )
+        summaries = lookup_table(summaries, "prefix-summaries")
+        return scratch_table(larger.join(summaries, "shingle").where(possible), "meetings")
+
+    def _confirm(self, edges: DataFrame, texts: DataFrame) -> None:
+        """Add the edges whose full sets are similar enough. The adaptive join splits a busy hub."""
+        halves = edges.distinct().join(texts.toDF("b", "b_text"), "b")
+        pairs = halves.join(texts.toDF("a", "a_text"), "a")
+        compare = functools.partial(overlaps, size=self._shingle_words)
+        sized = with_computed(pairs, "struct(a_text, b_text)", compare, "common long, either long")
+        alike = f"common > 0 AND {self._suffices('common', 'common + either')}"
+        self.add(sized.where(alike).select("a", "b"))
+
+    def _surplus(self, overlap: str, sizes: str) -> str:
+        part, whole = self._least.as_integer_ratio()
+        return f"({overlap}) * {part + whole} - ({sizes}) * {part}"
+
+    def _suffices(self, overlap: str, sizes: str) -> str:
+        """Whether two sets with this overlap and sum of sizes are similar enough, in integers."""
+        return f"{self._surplus(overlap, sizes)} >= 0"

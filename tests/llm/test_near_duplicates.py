@@ -56,9 +56,14 @@ def test_groups_equal_brute_force_without_broadcasts(spark, monkeypatch):
     assert sorted(map(tuple, actual)) == brute_force(rows)
 
 
-def test_links_that_miss_the_hub_of_a_bucket_are_found(spark):
-    """All share a passage that is too short to link them, and pairs share an ending as well."""
-    endings = (f"{numbered(f'pair{n // 2}_', 0, 25)} own{n}" for n in range(50))
+@pytest.mark.parametrize("trial_from", [0, near_duplicates._WORTH_A_TRIAL])
+def test_links_that_miss_the_hub_of_a_bucket_are_found(spark, monkeypatch, trial_from):
+    """All share a passage that is too short to link them; threes share an ending of some length."""
+    monkeypatch.setattr(near_duplicates, "_WORTH_A_TRIAL", trial_from)
+    endings = (
+        f"{numbered(f'set{n // 3}_', 0, 24 + n // 3 % 4)} {numbered(f'own{n}_', 0, 18 + n % 7)}"
+        for n in range(90)
+    )
     rows = list(enumerate(f"{numbered('all', 0, 104)} {ending}" for ending in endings))
     least = ShingleSets(pa.array([text for _, text in rows]), 5).signatures(1)[:, 0]
     together = [row for row, value in zip(rows, least, strict=True) if value == least.max()]
