@@ -48,8 +48,9 @@ def start_drift_monitor(
             counts.unpersist()
 
     features = with_derived_features(valid_transactions(messages, ("type", *MONEY_FIELDS)))
-    combinations = features.groupBy(*named(period=utc_day("arrived_at")), *CATEGORICAL).agg(
-        *named(count="count(*)", touched_at="max(current_timestamp())")
+    stamped = features.selectExpr("*", "current_timestamp() AS batch_time")
+    combinations = stamped.groupBy(*named(period=utc_day("arrived_at")), *CATEGORICAL).agg(
+        *named(count="count(*)", touched_at="max(batch_time)")
     )
     writer = combinations.writeStream.outputMode("complete").foreachBatch(upsert)
     with small_state(messages.sparkSession):
