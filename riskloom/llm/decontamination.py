@@ -100,7 +100,7 @@ def _findings(
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """The distinct windows' ``words`` and ``item_ids``, and their shingles' hashes and ``width``."""
+    """Distinct windows' ``words`` and ``item_ids``, and their shingles' hashes and ``width``."""
 
     def cut(texts: pa.Array) -> pa.StructArray:
         words = Words(texts, NON_ALPHANUMERIC, fold=True)

@@ -16,6 +16,7 @@ CLASHING = (
     "personal_data component_id kept root count a b family payload content salt original code"
 ).split()
 
+_SYLLABLES = "ta ri mo sen ul ké dar vi lo ne".split()
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -23,7 +24,7 @@ def prose(seed: int, count: int) -> list[str]:
     """Invented words in sentences; different seeds share no long passage."""
     chance, words = random.Random(seed), []
     for _ in range(count):
-        syllables = chance.choices("ta ri mo sen ul ké dar vi lo ne".split(), k=chance.randint(2, 4))
+        syllables = chance.choices(_SYLLABLES, k=chance.randint(2, 4))
         word = chance.choice(["the", "of", "in"]) if chance.random() < 0.3 else "".join(syllables)
         word = word.capitalize() if not words or words[-1].endswith(".") else word
         words.append(word + chance.choices(["", ",", "."], [18, 1, 2])[0])

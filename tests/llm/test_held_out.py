@@ -11,7 +11,8 @@ CASES = [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "to
 def test_accuracy_on_either_class(spark, large_data_dir, report, label, threshold):
     scored = report(spark, large_data_dir).toPandas()
     assert len(scored) == queries.documents(spark, large_data_dir).count()
-    assert scored.score.between(0, 1).all() and (scored.predicted == scored.score.ge(threshold)).all()
+    assert scored.score.between(0, 1).all()
+    assert (scored.predicted == scored.score.ge(threshold)).all()
     labels = spark.read.parquet(f"{large_data_dir}/labels.parquet").toPandas()
     unseen = scored[scored.held_out].merge(labels, on="doc_id")
     assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= 0.9

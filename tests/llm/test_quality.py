@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskloom.llm import quality, queries
+from riskloom.llm import quality
 from riskloom.llm.solvers import sigmoid
 from tests.llm.corpus import awkward_rows, docs_of, prose, text_of
 
@@ -16,7 +16,8 @@ JUNK = (
 @pytest.fixture(scope="module")
 def docs(spark):
     """Every fourth document is junk."""
-    rows = [(n, text_of(n, 40 + n % 90) if n % 4 else JUNK[n % 3](prose(n, 80))) for n in range(800)]
+    texts = (text_of(n, 40 + n % 90) if n % 4 else JUNK[n % 3](prose(n, 80)) for n in range(800))
+    rows = list(enumerate(texts))
     return docs_of(spark, rows + rows[:5] + [(None, None), (900, "")])
 
 

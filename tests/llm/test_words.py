@@ -14,7 +14,8 @@ TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=30).map("".join), max_siz
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_are_those_of_the_patterns(texts):
-    for separators, fold, split in (BLANKS, False, spaced_words), (NON_ALPHANUMERIC, 1, plain_words):
+    rules = (BLANKS, False, spaced_words), (NON_ALPHANUMERIC, True, plain_words)
+    for separators, fold, split in rules:
         words = Words(pa.array(texts, pa.string()), separators, fold)
         assert words.counts.tolist() == [len(split(text)) for text in texts]
         assert words.strings(np.arange(len(words))).to_pylist() == sum(map(split, texts), [])
