@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import over
+from riskloom.functions.sql import named, over
 from riskloom.llm.words import BLANKS, Words, bounds_of, lists, mix, run_heads
 from riskloom.sources.workspace import task_slots
 
@@ -77,9 +77,13 @@ def remove_repeated_windows(
         nominate, "reused boolean, high bigint, low int, doc_id bigint, slot int"
     )
     # However many documents have a window, it has one row per block here.
-    verdicts = first_uses.selectExpr(
-        block, "reused", f"doc_id > min(doc_id) {over(['high', 'low'])} AS preceded", "slot"
-    ).where("preceded OR reused")
+    preceded = f"doc_id > min(doc_id) {over(['high', 'low'])} AS preceded"
+    verdicts = (
+        first_uses.selectExpr(block, "slot", "reused", preceded)
+        .where("preceded OR reused")
+        .groupBy("block")
+        .agg(*named(slots="collect_list(2 * slot + int(preceded))"))
+    )
     return beside_blocks(verdicts).applyInArrow(cut, RESULT)
 
 
@@ -169,10 +173,13 @@ class _Block:
         )
 
     def without(self, verdicts: pa.Table) -> pa.Table:
-        """Cut the windows found repeated, from their first document here too if it is preceded."""
+        """Cut the windows found repeated.
+
+        A verdict is twice a slot, plus one if the window goes from its first document here too.
+        """
+        judged, everywhere = np.divmod(pc.list_flatten(verdicts["slots"]).to_numpy(), 2)
         repeated, preceded = np.zeros((2, len(self._heads)), bool)
-        repeated[verdicts["slot"].to_numpy()] = True
-        preceded[verdicts["slot"].to_numpy()] = verdicts["preceded"].to_numpy()
+        repeated[judged], preceded[judged] = True, everywhere
         slot = np.repeat(np.arange(len(self._heads)), np.diff(self._heads, append=len(self._users)))
         later = repeated[slot] & (self._users > self._first_users[slot])
         starts = self._starts[preceded[slot] | later]
