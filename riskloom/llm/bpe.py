@@ -1,11 +1,11 @@
 """Encoding texts with a published byte-level BPE vocabulary, and decoding token ids.
 
-Both are one pass without a shuffle. The vocabulary file's own rules normalise a text and split it
-into words, through the tokenizers library and hence with its Unicode tables. The merging is that of
-:mod:`riskloom.llm.bpe_merges`, and a task does it once for each word that it keeps seeing.
+Both are one pass without a shuffle. A text is split by :mod:`riskloom.llm.bpe_words`, and a task
+merges each word that it keeps seeing only once, by :mod:`riskloom.llm.bpe_merges`.
 """
 
 import array
+import functools
 import json
 import re
 from pathlib import Path
@@ -14,16 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from riskloom.llm.bpe_merges import Memo, Merges
+from riskloom.llm.bpe_words import BYTE_SYMBOLS, WordRules, from_symbols, to_symbols
 from riskloom.llm.frames import with_computed
-from riskloom.llm.words import bounds_of, lists, ranges, records
+from riskloom.llm.words import bounds_of, lists, records
 
 # A vocabulary travels with the tasks.
 MOST_VOCABULARY_BYTES = 64 << 20
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 500_000
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -38,36 +38,25 @@ class Vocabulary:
         _check_supported(spec)
         model = spec["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = Merges(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        encoder = Merges(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_length = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._rules = Tokenizer.from_str(json.dumps(spec | no_model))
-        probe = ["It's", " 12", " 3 ", " a.\n", " (b", " c"]
-        if self._words("".join(probe)) != [word for part in probe for word in self._words(part)]:
-            raise ValueError(f"{path} has words that reach across spaces")
-        self._chunk_ids = Memo(self._encode_chunk, _REMEMBERED_WORDS)
-        self._word_ids = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._rules = WordRules(spec)
+        self._word_ids = Memo(functools.partial(_encode_word, encoder), _REMEMBERED_WORDS)
 
         self._restores_bytes = spec["decoder"] is not None
         names = {number: name for name, number in (model["vocab"] | self._special_ids).items()}
-        spell = _token_bytes if self._restores_bytes else str.encode
+        spell = from_symbols if self._restores_bytes else str.encode
         spellings = [spell(names.get(number, "")) for number in range(max(names) + 1)]
         self._blob = b"".join(spellings)
         self._offsets = bounds_of(list(map(len, spellings))).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Special tokens in a text are recognised; none are added."""
-        chunks, text_bounds = _chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._chunk_ids.__getitem__, distinct))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        which = coded.indices.to_numpy()
-        places = ranges(bounds_of(sizes)[which], sizes[which])
-        ids = np.frombuffer(b"".join(packed), np.int32)[places]
-        return lists(np.diff(bounds_of(sizes[which])[text_bounds]), ids)
+        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        packed = [self._encode_text(text.decode(errors="replace")) for text in encoded]
+        return lists([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Gather the tokens' bytes through the offset table. Unknown and null ids are skipped.
@@ -85,23 +74,15 @@ class Vocabulary:
         joined = pc.binary_join(lists(counts, tokens), b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        if (normalizer := self._rules.normalizer) is not None:
-            text = normalizer.normalize_str(text)
-        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def _encode_text(self, text: str) -> bytes:
         packed = []
-        for part in self._special.split(chunk.decode(errors="replace")):
+        for part in self._special.split(text):
             if part in self._special_ids:
                 packed.append(array.array("i", [self._special_ids[part]]).tobytes())
             else:
-                packed += map(self._word_ids.__getitem__, self._words(part))
+                packed += map(self._word_ids.__getitem__, self._rules.words(part))
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
-        return array.array("i", self._merges.encode(word)).tobytes()
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``; a null or empty text has none.
@@ -133,48 +114,16 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(docs, "text", both, "token_ids array<int>, decoded string")
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a word is sure to end: before a space next to a visible ASCII character.
-
-    Also returns the number of each text's first chunk, followed by the number of chunks.
-    """
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    offsets = bounds_of(list(map(len, encoded)))
-    data = np.frombuffer(b"".join([*encoded, b" "]), np.uint8)
-    visible = (data > 0x20) & (data < 0x7F)
-    cut = (data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1))
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return chunks, cuts.searchsorted(offsets)
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """Printable bytes stand for themselves; the others take the code points from 256 on."""
-    printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    others = sorted(set(range(256)).difference(printable))
-    stand_ins = {chr(256 + number): byte for number, byte in enumerate(others)}
-    return {chr(byte): byte for byte in printable} | stand_ins
-
-
-_BYTE_OF = _byte_alphabet()
-
-
-def _token_bytes(name: str) -> bytes:
-    if all(symbol in _BYTE_OF for symbol in name):
-        return bytes(_BYTE_OF[symbol] for symbol in name)
-    return name.encode()
+def _encode_word(merges: Merges, word: str) -> bytes:
+    return array.array("i", merges.encode(to_symbols(word))).tobytes()
 
 
 def _check_supported(spec: dict) -> None:
     model, added = spec["model"], spec["added_tokens"]
-    if model["type"] != "BPE" or not _BYTE_OF.keys() <= model["vocab"].keys():
+    if model["type"] != "BPE" or not set(BYTE_SYMBOLS) <= model["vocab"].keys():
         raise ValueError("only byte-level BPE vocabularies are supported")
     options = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
     options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(t.get(name) for t in added)]
-    if any(" " in token["content"] for token in added):
-        options.append("added tokens with spaces")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         options.append(f"the decoder {spec['decoder']['type']}")
     if options:

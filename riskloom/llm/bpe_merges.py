@@ -28,6 +28,37 @@ class Memo(dict):
         return value
 
 
+class Pairs:
+    """How tokens are made of pairs. A pair is the number ``left * stride + right``."""
+
+    def __init__(self, symbols: int, merges: int):
+        self._symbols, self.stride = symbols, symbols + merges
+        self._parts: list[tuple[int, int] | None] = [None] * symbols
+        self._merged: dict[int, int] = {}
+
+    def merge(self, left: int, right: int) -> bool:
+        """Make the next token of these two, unless earlier merges cut their text elsewhere."""
+        if applies := self.stay_apart(pair := left * self.stride + right):
+            self._merged[pair] = len(self._parts)
+            self._parts.append((left, right))
+        return applies
+
+    def stay_apart(self, pair: int) -> bool:
+        """Undo two tokens' merges, latest first, and see if one across the seam would have won.
+
+        Of equal merges the leftmost wins, so the seam beats the right token's but not the left's.
+        """
+        (left, right), undone = divmod(pair, self.stride), math.inf
+        while self._merged.get(left * self.stride + right, undone) >= undone:
+            if max(left, right) < self._symbols:
+                return True
+            if left > right:
+                undone, left = left, self._parts[left][1]
+            else:
+                undone, right = right + 1, self._parts[right][0]
+        return False
+
+
 class Merges:
     """A list of merges, prepared for encoding. Tokens are numbered in the order they arise."""
 
@@ -36,27 +67,22 @@ class Merges:
         names = [name for name in ids if len(name.removesuffix(word_end)) == 1]
         spellings = [name if len(name) == 1 else _final(name[0]) for name in names]
         numbers = {name: number for number, name in enumerate(names)}
-        self._symbols, self._stride = len(names), len(names) + len(merges)
-        self._parts: list[tuple[int, int] | None] = [None] * len(names)
-        self._merged: dict[int, int] = {}
-        unreachable = set()
+        pairs, unreachable = Pairs(len(names), len(merges)), set()
         for left, right in merges:
             if any(part not in numbers and part not in unreachable for part in (left, right)):
                 raise ValueError(f"{left!r} and {right!r} are merged before they exist")
             parts = numbers.get(left), numbers.get(right)
-            # A merge never applies if earlier ones cut its text in another place.
-            if None in parts or not self._stay_apart(pair := parts[0] * self._stride + parts[1]):
+            if None in parts or not pairs.merge(*parts):
                 unreachable.add(left + right)
                 continue
-            numbers[left + right] = self._merged[pair] = len(names)
+            numbers[left + right] = len(names)
             names.append(left + right)
             spellings.append(spellings[parts[0]] + spellings[parts[1]])
-            self._parts.append(parts)
 
         self._ids = [ids[name] for name in names]
         self._lengths = list(map(len, spellings))
         self._shorter = _longest_prefixes(spellings)
-        self._compatible = Memo(self._stay_apart, 300_000)
+        self._compatible, self._stride = Memo(pairs.stay_apart, 300_000), pairs.stride
         # Matches are reported where they end, so a backward scan finds them where they begin.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, spelling in enumerate(spellings):
@@ -84,21 +110,6 @@ class Merges:
                 token = tokens.pop()
                 place += lengths[token]
 
-    def _stay_apart(self, pair: int) -> bool:
-        """Undo two tokens' merges, latest first, and see if one across the seam would have won.
-
-        Of equal merges the leftmost wins, so the seam beats the right token's but not the left's.
-        """
-        (left, right), undone = divmod(pair, self._stride), math.inf
-        while self._merged.get(left * self._stride + right, undone) >= undone:
-            if left < self._symbols > right:
-                return True
-            if left > right:
-                undone, left = left, self._parts[left][1]
-            else:
-                undone, right = right + 1, self._parts[right][0]
-        return False
-
 
 def _final(symbol: str) -> str:
     return chr(ord(symbol) + _FINAL)

@@ -1,8 +1,10 @@
 import functools
 import hashlib
 import itertools
+import json
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -12,10 +14,11 @@ from tokenizers import Tokenizer
 
 from riskloom.llm import bpe, queries
 from riskloom.llm.bpe_merges import Merges
+from riskloom.llm.bpe_words import SETTLED, WordRules
 from tests.llm.corpus import awkward_rows, docs_of
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "</w>", "ΟΔΟΣ", "İ", "é", "\x1c\x85"]
+TRICKY = [" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "</w>", "ΟΔΟΣ", "İ", "e\u0301", "\x1c\x85"]
 PIECES = st.sampled_from(TRICKY) | st.text(max_size=6) | st.text("aberst!.1", max_size=20)
 
 
@@ -40,11 +43,20 @@ def test_any_text_is_coded_as_by_the_tokenizers_library(name, texts):
     assert list(actual) == [expected(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_settled_character_is_split_as_by_the_library(name):
+    rules = WordRules(json.loads(both(name)[1].to_str()))
+    settled = re.findall(f"[{SETTLED}]", "".join(map(chr, range(0xD800))))
+    text = "".join(f"a{c}1{c}.{c} {c}{c}'S\n" for c in settled) + "".join(settled)
+    assert rules.words(text) == rules.words_by_library(text)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_very_long_words(name):
     vocabulary, library = both(name)
     texts = ["a" * 100_001, "".join(random.Random(0).choices("thein", k=100_000)), "!" * 9_999]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected(library, t)[0] for t in texts]
+    ids = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert ids == [expected(library, text)[0] for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(20))
