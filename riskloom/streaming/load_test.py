@@ -14,6 +14,7 @@ from riskloom.models.ensemble import Model
 from riskloom.models.registry import latest_model
 from riskloom.schemas import MESSAGE, MESSAGE_KEY, ddl
 from riskloom.sources.batches import BatchFolder
+from riskloom.sources.files import Location
 from riskloom.sources.tables import read_output, stream_path, write_table
 from riskloom.sources.topics import FolderTopic, input_topic
 from riskloom.sources.workspace import run_folder
@@ -25,7 +26,7 @@ LAG = {"batch_no": "bigint", "partition_no": "bigint", "lag": "bigint", "recorde
 
 BURST_SECONDS = 2
 # Without a given rate, the topic is published in so many bursts.
-DEFAULT_BURSTS = 3
+DEFAULT_BURSTS = 5
 
 _POLL = timedelta(milliseconds=100)
 
@@ -73,16 +74,16 @@ def load_test(
     topic = FolderTopic(publishing.output)
     messages = in_bursts(spark, source.path, MESSAGE, ARRIVAL_ORDER, f"{folder}/paced", burst)
 
-    began, queries = time.monotonic(), []
+    Location(spark, topic.path).make_folder()
+    began = time.monotonic()
     with contextlib.ExitStack() as running:
-        for start in (
-            lambda: launch(topic.writer(messages), "publishing", publishing),
-            lambda: start_scoring(topic.stream(spark), model, scoring),
-            lambda: start_lag_monitor(spark, topic, scoring.output, lag),
-        ):
-            queries.append(start())
-            running.callback(queries[-1].stop)
-        for query in queries:
+        scorer = start_scoring(topic.stream(spark), model, scoring)
+        running.callback(scorer.stop)
+        monitor = start_lag_monitor(spark, topic, scoring.output, lag)
+        running.callback(monitor.stop)
+        publisher = launch(topic.writer(messages), "publishing", publishing)
+        running.callback(publisher.stop)
+        for query in (publisher, scorer, monitor):
             query.processAllAvailable()
     seconds = time.monotonic() - began
 
