@@ -37,16 +37,18 @@ def with_parsed(rows: DataFrame, payload: str, fields: Sequence[str]) -> DataFra
     """
     text = f"string({payload})"
     schema = ddl({name: TRANSACTION[name] for name in fields} | {"damaged": "string"})
-    first = rows.selectExpr("*", f"from_json({text}, '{schema}', {_STRICT}) AS _typed")
-    judged = first.selectExpr("*", f"{_is_certain('_typed', payload, fields)} AS _certain")
-    second = judged.selectExpr("*", f"if(_certain, NULL, {_members(text, fields)}) AS {MEMBERS}")
-    values = {name: f"if(_certain, _typed.{name}, {_strict_value(name)})" for name in fields}
-    parsed = struct(**values, **{IS_OBJECT: f"_certain OR {MEMBERS} IS NOT NULL"}, _kept=MEMBERS)
-    return (
-        second.selectExpr("*", rows_of(parsed))
-        .drop("_typed", "_certain", MEMBERS)
-        .withColumnRenamed("_kept", MEMBERS)
+    typed_values = {name: f"_typed.{name}" for name in fields}
+    as_read = struct(**typed_values, _is_object="true", _members="NULL")
+    strictly = struct(
+        **{name: _strict_value(name) for name in fields},
+        _is_object=f"{MEMBERS} IS NOT NULL",
+        _members=MEMBERS,
     )
+    read_again = let(MEMBERS, _members(text, fields), strictly)
+    choice = f"if({_is_certain('_typed', payload, fields)}, {as_read}, {read_again})"
+    first = rows.selectExpr("*", f"from_json({text}, '{schema}', {_STRICT}) AS _typed")
+    chosen = first.selectExpr("*", f"{choice} AS _parsed")
+    return chosen.selectExpr("*", rows_of("_parsed")).drop("_typed", "_parsed")
 
 
 def _is_certain(typed: str, payload: str, fields: Sequence[str]) -> str:
