@@ -5,10 +5,13 @@ documents are dealt into blocks, whose sketches are merged to estimate how often
 An estimate is never too low, so the exact grouping of the windows estimated to repeat loses none.
 
 A sketch of fixed size would fill up. This one grows with the corpus: it is divided by hash into
-shards of fixed size, each merged and queried by one task, and is never gathered or broadcast.
+shards of fixed size, each merged and queried by one task, and is never gathered or broadcast. Where
+a block would have only a few keys for each shard, the sketches are merged in two steps.
 """
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,10 @@ SHARD_TEXT_BYTES = 2 << 20
 
 # Within its shard, a window is known by so many bytes of its hash; they choose its counters.
 _KEY_BYTES = 3
+# A piece of a sketch: the keys that one ``source`` has for one ``target``, a run of shards.
+_PIECE = "source bigint, target bigint, keys binary"
+# The first of two merges gathers about as many keys as so many blocks have.
+_POOLED_BLOCKS = 4
 
 
 def remove_repeated_windows(
@@ -35,13 +42,16 @@ def remove_repeated_windows(
     window_words: int = 13,
     block_bytes: int = 4 << 20,
     sketch_width: int = SKETCH_WIDTH,
+    shard_bytes: int = SHARD_TEXT_BYTES,
+    most_pieces: int = 1 << 15,
 ) -> DataFrame:
     """Drop every word inside a window that also occurs in a document with a smaller id.
 
     Returns the columns of ``RESULT``; ``kept_text`` is the remaining words, joined by spaces. Words
     are separated by ASCII white space and compared unchanged. Windows are judged on the input, and
     are told apart by a 96-bit fingerprint. A repeat within one document stays. ``block_bytes`` of
-    text are handled at a time; neither that nor ``sketch_width`` changes the result.
+    text are handled at a time, and their sketch travels in up to ``most_pieces`` rows to the
+    shards, of which there is one per ``shard_bytes`` of text. No size changes the result.
 
     A null text has no words. Rows without an id take no part. Rows that share an id each get a
     result and remove nothing from one another. Other columns are ignored.
@@ -49,19 +59,16 @@ def remove_repeated_windows(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     slots = task_slots(docs.sparkSession)
-    shards = max(math.ceil(size / SHARD_TEXT_BYTES), slots)
+    layout = _Layout.of(max(math.ceil(size / shard_bytes), slots), most_pieces)
     block = f"pmod(xxhash64(doc_id), {max(math.ceil(size / block_bytes), slots)}) AS block"
     # The three passes over the blocks read the output of this one shuffle.
     blocks = texts.selectExpr("*", block).repartition("block")
 
     def sketch(key: tuple, rows: pa.Table) -> pa.Table:
-        return _block_sketch(key[0], rows, window_words, shards)
-
-    def merge(sketches: pa.Table) -> pa.Table:
-        return _estimated_repeats(sketches, sketch_width)
+        return _block_sketch(key[0], rows, window_words, layout)
 
     def nominate(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _Block(rows, window_words).first_uses(repeats, shards)
+        return _Block(rows, window_words).first_uses(repeats, layout)
 
     def cut(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
         return _Block(rows, window_words).without(verdicts)
@@ -70,9 +77,8 @@ def remove_repeated_windows(
         fresh = blocks.toDF(*blocks.columns)
         return fresh.groupBy("block").cogroup(rows.groupBy("block"))
 
-    piece = "block bigint, shard bigint, keys binary"
-    sketches = blocks.groupBy("block").applyInArrow(sketch, piece)
-    repeats = sketches.groupBy("shard").applyInArrow(merge, piece)
+    sketches = blocks.groupBy("block").applyInArrow(sketch, _PIECE)
+    repeats = _repeated_keys(sketches, layout, sketch_width).withColumnRenamed("source", "block")
     first_uses = beside_blocks(repeats).applyInArrow(
         nominate, "reused boolean, high bigint, low int, doc_id bigint, slot int"
     )
@@ -87,54 +93,118 @@ def remove_repeated_windows(
     return beside_blocks(verdicts).applyInArrow(cut, RESULT)
 
 
-def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Each hash's shard and, in the low bytes, its key. The order of hashes is preserved."""
-    return (hashes // np.uint64(2**64 // (shards << 8 * _KEY_BYTES) + 1)).astype(np.int64)
+class _Layout(NamedTuple):
+    """How a sketch is cut into pieces. An address is a target followed by ``key_bytes`` of key."""
 
+    shards: int
+    key_bytes: int = _KEY_BYTES
 
-def _pack(addresses: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The keys between each two bounds, as one binary value."""
-    data = addresses.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_KEY_BYTES].tobytes()
-    offsets = pa.py_buffer((bounds * _KEY_BYTES).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+    @classmethod
+    def of(cls, shards: int, most_pieces: int) -> "_Layout":
+        """The shortest keys that leave no more than ``most_pieces`` targets."""
+        layout = cls(shards)
+        while layout.targets > max(most_pieces, 1):
+            layout = cls(shards, layout.key_bytes + 1)
+        return layout
 
+    @property
+    def shards_per_target(self) -> int:
+        return 256 ** (self.key_bytes - _KEY_BYTES)
 
-def _unpack(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The addresses of all pieces, and the bounds between the pieces."""
-    keys = pieces["keys"].combine_chunks().cast(pa.binary())
-    counts = pc.binary_length(keys).to_numpy() // _KEY_BYTES
-    data = pc.binary_join(lists([len(keys)], keys), b"")[0].as_py()
-    padded = np.zeros((counts.sum(), 4), np.uint8)
-    padded[:, :_KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _KEY_BYTES)
-    origins = np.repeat(pieces["shard"].to_numpy() << 8 * _KEY_BYTES, counts)
-    return origins + padded.view("<u4").ravel(), bounds_of(counts)
+    @property
+    def targets(self) -> int:
+        return math.ceil(self.shards / self.shards_per_target)
 
+    def addresses(self, hashes: np.ndarray) -> np.ndarray:
+        """Scale hashes to the range of the addresses, which preserves their order."""
+        return (hashes // np.uint64(2**64 // (self.shards << 8 * _KEY_BYTES) + 1)).astype(np.int64)
 
-def _block_sketch(block: pa.Scalar, rows: pa.Table, window_words: int, shards: int) -> pa.Table:
-    """A block's sketch in sparse form: per shard that it touches, the keys to count.
+    def pieces(self, source: pa.Scalar, addresses: np.ndarray) -> pa.Table:
+        """A sketch in sparse form: per target that it touches, the keys to count.
 
-    Only one and many need telling apart, so no key is listed more than twice.
-    """
+        Only one and many need telling apart, so no key is listed more than twice.
+        """
+        addresses = np.sort(addresses)
+        addresses = np.delete(addresses, np.flatnonzero(addresses[2:] == addresses[:-2]))
+        targets = addresses >> 8 * self.key_bytes
+        heads = np.flatnonzero(run_heads(targets))
+        keys = self._pack(addresses, np.append(heads, len(addresses)))
+        sources = pa.repeat(source, len(heads))
+        return pa.table({"source": sources, "target": targets[heads], "keys": keys})
+
+    def unpack(self, pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The addresses of all pieces, and the bounds between the pieces."""
+        keys = pieces["keys"].combine_chunks().cast(pa.binary())
+        counts = pc.binary_length(keys).to_numpy() // self.key_bytes
+        data = pc.binary_join(lists([len(keys)], keys), b"")[0].as_py() + bytes(8)
+        octets = np.ndarray(counts.sum(), "<i8", data, strides=(self.key_bytes,))
+        origins = np.repeat(pieces["target"].to_numpy() << 8 * self.key_bytes, counts)
+        return origins + (octets & (256**self.key_bytes - 1)), bounds_of(counts)
+
+    def sift(self, pieces: pa.Table, passes: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        """The pieces with only the addresses that pass, and without those that are left empty."""
+        addresses, bounds = self.unpack(pieces)
+        passing = passes(addresses)
+        kept = bounds_of(passing)[bounds]
+        keys = self._pack(addresses[passing], kept)
+        sifted = pieces.select(["source", "target"]).append_column("keys", keys)
+        return sifted.filter(np.diff(kept) > 0)
+
+    def _pack(self, addresses: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The keys between each two bounds, as one binary value."""
+        data = addresses.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes].tobytes()
+        offsets = (bounds * self.key_bytes).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _block_sketch(block: pa.Scalar, rows: pa.Table, window_words: int, layout: _Layout) -> pa.Table:
     words = Words(rows["text"], BLANKS)
     hashes = words.run_hashes(words.windows(window_words), window_words)
-    addresses = _addresses(np.sort(hashes), shards)
-    addresses = np.delete(addresses, np.flatnonzero(addresses[2:] == addresses[:-2]))
-    shard = addresses >> 8 * _KEY_BYTES
-    heads = np.flatnonzero(run_heads(shard))
-    keys = _pack(addresses, np.append(heads, len(addresses)))
-    return pa.table({"block": pa.repeat(block, len(heads)), "shard": shard[heads], "keys": keys})
+    return layout.pieces(block, layout.addresses(hashes))
+
+
+def _repeated_keys(sketches: DataFrame, layout: _Layout, width: int) -> DataFrame:
+    """Merge the sketches, and leave each piece its keys that are estimated to repeat.
+
+    If a target has many shards, a team of sources first pools its pieces for that target and cuts
+    them anew, by shard. Either step thus moves full rows, and the answers go back the same way.
+    """
+    by_shard = _Layout(layout.shards)
 
+    def merge(pieces: pa.Table) -> pa.Table:
+        return by_shard.sift(pieces, lambda addresses: _estimated_repeats(addresses, width))
 
-def _estimated_repeats(sketches: pa.Table, width: int) -> pa.Table:
-    """Sum one shard of all sketches, and leave each block its keys whose least count exceeds 1."""
-    addresses, bounds = _unpack(sketches)
+    def pool(key: tuple, pieces: pa.Table) -> pa.Table:
+        return by_shard.pieces(key[0], layout.unpack(pieces)[0])
+
+    def hand_back(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+        return layout.sift(pieces, lambda addresses: _among(addresses, by_shard.unpack(answers)[0]))
+
+    if layout == by_shard:
+        return sketches.groupBy("target").applyInArrow(merge, _PIECE)
+    team = f"source div {_POOLED_BLOCKS * layout.targets} AS team"
+    teams = sketches.selectExpr("*", team).repartition("team", "target")
+    pooled = teams.groupBy("team", "target").applyInArrow(pool, _PIECE)
+    answers = _repeated_keys(pooled, by_shard, width).selectExpr(
+        "*", f"target div {layout.shards_per_target} AS run"
+    )
+    asked = teams.toDF(*teams.columns).groupBy("team", "target")
+    return asked.cogroup(answers.groupBy("source", "run")).applyInArrow(hand_back, _PIECE)
+
+
+def _estimated_repeats(addresses: np.ndarray, width: int) -> np.ndarray:
+    """Count all of one shard's addresses, and tell those whose least counter exceeds 1."""
     repeated = np.ones(len(addresses), bool)
     for row in range(SKETCH_DEPTH):
         counters = ((mix(addresses, row) >> 32) * np.uint64(width) >> 32).astype(np.int64)
         repeated &= (np.bincount(counters) > 1)[counters]
-    kept = bounds_of(repeated)[bounds]
-    answers = sketches.select(["block", "shard"])
-    return answers.append_column("keys", _pack(addresses[repeated], kept)).filter(np.diff(kept) > 0)
+    return repeated
+
+
+def _among(addresses: np.ndarray, flagged: np.ndarray) -> np.ndarray:
+    flagged = np.sort(flagged)
+    return np.append(flagged, -1)[flagged.searchsorted(addresses)] == addresses
 
 
 class _Block:
@@ -156,11 +226,9 @@ class _Block:
         self._users = np.repeat(self._ids, words.counts)[self._starts]
         self._first_users = np.minimum.reduceat(self._users, self._heads)
 
-    def first_uses(self, repeats: pa.Table, shards: int) -> pa.Table:
+    def first_uses(self, repeats: pa.Table, layout: _Layout) -> pa.Table:
         """Per window estimated to repeat: its first document here, and if a later one has it."""
-        flagged = np.sort(_unpack(repeats)[0])
-        addresses = _addresses(self._high, shards)
-        slots = np.flatnonzero(np.append(flagged, -1)[flagged.searchsorted(addresses)] == addresses)
+        slots = np.flatnonzero(_among(layout.addresses(self._high), layout.unpack(repeats)[0]))
         reused = np.maximum.reduceat(self._users, self._heads) > self._first_users
         return pa.table(
             {

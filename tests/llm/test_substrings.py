@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -20,22 +21,40 @@ def brute_force(rows, size):
         yield doc_id, len(words), len(gone), kept
 
 
-@pytest.mark.parametrize("sketch_width", [1, substrings.SKETCH_WIDTH])
-def test_the_result_is_exact_however_full_the_sketch_is(spark, sketch_width):
+SKETCHES = {
+    "default": {},
+    "full": {"sketch_width": 1},
+    "merged in two steps": {"shard_bytes": 500, "most_pieces": 8},
+    "merged through one target": {"shard_bytes": 1000, "most_pieces": 1},
+}
+
+
+@pytest.mark.parametrize("sizes", SKETCHES.values(), ids=SKETCHES)
+def test_the_result_is_exact_whatever_the_sketch_is_like(spark, sizes):
     chance = random.Random(0)
     rows = [(n, " ".join(chance.choices("abcAé", k=chance.randrange(25)))) for n in range(-9, 90)]
     rows += [(n, f"{text_of(n, 9)}\n{text_of(7, 30)}") for n in range(100, 160)]
     rows += [(200, "z " * 50), (200, "z " * 9), (None, text_of(7, 30)), rows[0], *awkward_rows()]
     rows += [(9999, rows[-1][1][-500:] + " end")]
-    actual = remove_repeated_windows(docs_of(spark, rows), 4, 20_000, sketch_width)
+    actual = remove_repeated_windows(docs_of(spark, rows), 4, 20_000, **sizes)
     assert sorted(map(tuple, actual.collect())) == sorted(brute_force(rows, 4))
 
 
 def test_the_sketch_passes_few_unique_windows():
     block = pa.table({"text": [text_of(n, 500) for n in range(100)] + [text_of(0, 500)]})
-    sketch = substrings._block_sketch(pa.scalar(0), block, 13, shards=1)
-    passed, _ = substrings._unpack(substrings._estimated_repeats(sketch, 1 << 18))
-    assert 2 * 488 <= len(passed) < 2 * 488 + 1000
+    layout = substrings._Layout(shards=1)
+    addresses, _ = layout.unpack(substrings._block_sketch(pa.scalar(0), block, 13, layout))
+    assert 2 * 488 <= substrings._estimated_repeats(addresses, 1 << 18).sum() < 2 * 488 + 1000
+
+
+@pytest.mark.parametrize("shards", [1, 1000, 1001, 50_000_000])
+def test_a_sketch_travels_whole_in_few_rows_however_large_the_corpus_is(shards):
+    layout = substrings._Layout.of(shards, most_pieces=1000)
+    hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    addresses = layout.addresses(np.append(hashes, np.array([0, 2**64 - 1], np.uint64)))
+    pieces = layout.pieces(pa.scalar(0), addresses)
+    assert len(pieces) <= 1000
+    assert layout.unpack(pieces)[0].tolist() == sorted(addresses.tolist())
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
