@@ -17,6 +17,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

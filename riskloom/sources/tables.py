@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.sql import quoted
 from riskloom.schemas import TABLES, ddl
 from riskloom.sources.files import Location
 from riskloom.sources.versioned import VersionedTable
@@ -119,7 +120,8 @@ def read_output(spark: SparkSession, path: str, layout: Mapping[str, str]) -> Da
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return the saved copy. An existing path is never overwritten."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return saved.selectExpr(*map(quoted, rows.columns))
 
 
 def scratch_table(rows: DataFrame, name: str) -> DataFrame:
