@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import double, named, over, rows_of, struct, with_columns
 from riskloom.sources.tables import scratch_table
@@ -74,6 +75,24 @@ def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.coalesce(math.ceil(MERGED_ROWS / count)).orderBy(*order).limit(count)
 
 
+def hash_sample(rows: DataFrame, count: int, key: str, seed: int) -> DataFrame:
+    """The ``count`` rows whose unique ``key`` hashes lowest: a uniform and repeatable sample.
+
+    Counting the hashes per power of two, from the key column alone, first gives a bound that leaves
+    up to about twice ``count`` rows. So the scan keeps all its tasks, and little is left to merge.
+    """
+    draw = f"shiftrightunsigned(xxhash64({key}, {seed}), 1)"
+    magnitude = f"floor(log2({draw} + 1D))"
+    bound = (
+        rows.groupBy(*named(magnitude=magnitude))
+        .count()
+        .selectExpr("magnitude", f"sum(count) {over([], 'magnitude')} - count AS lower")
+        .where(f"lower < {count}")
+        .selectExpr("max(magnitude)")
+    )
+    return rows.where(F.expr(magnitude) <= bound.scalar()).orderBy(F.expr(draw), key).limit(count)
+
+
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], share: Fraction
 ) -> dict[str, float | None]:

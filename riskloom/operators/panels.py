@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.display import risk_band
 from riskloom.functions.sql import named, share, total, with_blank_rows
-from riskloom.operators.ordered import first_rows
+from riskloom.operators.ordered import hash_sample
 
 SCORE_BINS = 50
 SCATTER_POINTS = 1000
@@ -112,5 +112,5 @@ def score_distribution(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
 
 def scatter_points(decided: DataFrame, points: int = SCATTER_POINTS, seed: int = 42) -> DataFrame:
     """A uniform sample for the balance-against-amount plot; the same on every run."""
-    drawn = first_rows(decided, points, F.expr(f"xxhash64(doc_id, {seed})"), "doc_id")
+    drawn = hash_sample(decided, points, "doc_id", seed)
     return drawn.select("doc_id", "oldbalanceOrg", "amount", "fraud_flag")

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from riskloom.functions.statistics import chi_square_p_value, kolmogorov_p_value
+from riskloom.operators.ordered import hash_sample
 from riskloom.plans import drift, forensics, monitoring, quality, reports
 from riskloom.schemas import MONEY_FIELDS
 from riskloom.sources.tables import read_table
@@ -21,6 +22,7 @@ from tests.builders import (
     stored,
     transaction,
 )
+from tests.comparison import physical_plan
 
 HISTORY_ROWS = history(random_transactions(2500, seed=1))
 
@@ -159,3 +161,12 @@ def test_the_scatter_sample_is_even_and_repeatable(spark, tables):
         amount = STORE_ROWS[row["doc_id"]]["amount"]
         assert row["amount"] == (amount if brute_force.is_finite(amount) else None)
     assert records(reports.scatter_sample(spark, tables), "doc_id") == sample
+
+
+@pytest.mark.parametrize("size", [0, 7, 50, 5000])
+def test_a_hash_sample_has_exactly_the_lowest_hashes_and_does_not_narrow_the_scan(spark, size):
+    rows = spark.range(size)
+    draws = rows.selectExpr("shiftrightunsigned(xxhash64(id, 3), 1)", "id").collect()
+    sample = hash_sample(rows, 50, "id", seed=3)
+    assert "Coalesce" not in physical_plan(sample)
+    assert [row.id for row in sample.collect()] == [row.id for row in sorted(draws)[:50]]
