@@ -43,6 +43,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
+            # The recovery tests lose shuffles far more often than a cluster loses executors.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
