@@ -4,16 +4,24 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 Every stage accepts an empty table, null and empty texts, repeated rows and further columns; the
 operator that it calls says what becomes of them.
+
+From a shell: ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import CheckpointError
 from riskloom.llm import bpe, pii, quality
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.near_duplicates import drop_near_duplicates
 from riskloom.llm.pii_examples import starter_examples
 from riskloom.llm.queries import MIN_QUALITY, default_vocabulary, documents, training_labels
+from riskloom.session import get_session
+from riskloom.sources.files import Location
 from riskloom.sources.tables import read_table, write_table
 from riskloom.sources.workspace import run_folder
 
@@ -59,9 +67,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, saving each result in the shared folder."""
-    folder, docs = run_folder(spark, "corpus"), documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table, and save each result in ``output``.
+
+    By default that is a new folder in the shared one. A finished stage leaves ``NAME.json`` there,
+    with its ``table`` and number of ``rows``. A later run on the same data and output goes on after
+    the last finished stage, and never reads what an interrupted one had written.
+    """
+    folder, docs = Location(spark, output or run_folder(spark, "corpus")), documents(spark, sf_dir)
+    source = str(Location(spark, sf_dir))
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        record = folder / f"{name}.json"
+        if not record.exists():
+            table = f"{name}-{uuid.uuid4().hex}"
+            saved = write_table(stage(spark, docs, sf_dir), str(folder / table))
+            record.create_json({"source": source, "table": table, "rows": saved.count()})
+        finished = record.read_json()
+        if finished["source"] != source:
+            raise CheckpointError(f"{record} was made from {finished['source']}, not {source}")
+        source = finished["table"]
+        docs = spark.read.parquet(str(folder / source))
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print what each stage kept and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    options, spark = parser.parse_args(), get_session("corpus pipeline")
+    run(spark, options.data, options.output)
+    folder = Location(spark, options.output)
+    for name, _ in STAGES:
+        finished = (folder / f"{name}.json").read_json()
+        print(f"{name}: {finished['rows']} rows in {folder / finished['table']}")
+
+
+if __name__ == "__main__":
+    main()
