@@ -2,6 +2,7 @@
 
 The field tags every token of every line, so it can use context: a name after a title, a key after
 ``password=``. What has a fixed form is also matched exactly; the field adds what those leave out.
+Shapes cannot tell a card from any other long number, so a tagged card must also pass its checksum.
 The model is a few hundred kilobytes, and tagging is one pass without a shuffle.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import named
 from riskloom.llm.crf import Chain, fit_chain
 from riskloom.llm.frames import with_computed
-from riskloom.llm.pii_patterns import KINDS, pattern_spans
+from riskloom.llm.pii_patterns import KINDS, holds_card, pattern_spans
 from riskloom.llm.word_shapes import FEATURE_COUNT, Tokens
 from riskloom.llm.words import bounds_of, records, run_heads
 
@@ -57,7 +58,9 @@ class Tagger(NamedTuple):
         heads = run_heads(tagged - np.arange(len(tagged)), tags[tagged], lines)
         columns = rows[heads], tags[tagged[heads]], starts[heads], stops[np.roll(heads, -1)]
         for row, tag, start, stop in np.column_stack(columns).tolist():
-            found[row].append(Span(self.kinds[tag - 1], start, stop, False))
+            kind = self.kinds[tag - 1]
+            if kind != "card" or holds_card(texts[row][start:stop]):
+                found[row].append(Span(kind, start, stop, False))
         return [sorted(spans, key=lambda s: (self.kinds.index(s.kind), s.start)) for spans in found]
 
 

@@ -9,6 +9,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.pii_patterns import check_digit
 from riskloom.llm.word_shapes import CUES
 from riskloom.sources.tables import small_table
 
@@ -88,5 +89,7 @@ def _example(mask: str, chance: random.Random) -> dict:
     if not marked:
         return {"text": before, "spans": []}
     kind, value, after = marked
+    if kind == "card":
+        value = value[:-1] + check_digit(re.sub("[ -]", "", value[:-1]))
     span = {"kind": kind, "start": len(before), "stop": len(before) + len(value)}
     return {"text": before + value + after, "spans": [span]}

@@ -4,6 +4,7 @@ Matches of one kind are the leftmost that do not overlap. One that fails its che
 no shorter match is tried in its place. Every search takes linear time, whatever the text.
 """
 
+import itertools
 import re
 import string
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_DIGIT_GROUP = re.compile("[0-9]+")
+_CARD_DIGITS = range(13, 20)
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -33,15 +36,31 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0]))
 
 
+def holds_card(text: str) -> bool:
+    """Whether some consecutive groups of digits make a card number, whatever stands around them."""
+    groups = _DIGIT_GROUP.findall(text)
+    return any(
+        len(digits) in _CARD_DIGITS and _is_card(digits)
+        for first in range(len(groups))
+        for digits in itertools.accumulate(groups[first : first + _CARD_DIGITS[-1]])
+    )
+
+
+def check_digit(digits: str) -> str:
+    """The last digit of a card number that begins with these, by the Luhn formula."""
+    values = [int(digit) for digit in reversed(digits)]
+    total = sum(values[1::2]) + sum(sum(divmod(2 * value, 10)) for value in values[0::2])
+    return str(-total % 10)
+
+
 def _is_address(text: str) -> bool:
     parts = (part.lstrip("0") for part in text.split("."))
     return all((len(part), part) <= (3, "255") for part in parts)
 
 
 def _is_card(text: str) -> bool:
-    digits = [int(digit) for digit in reversed(_DIGIT.findall(text))]
-    luhn = sum(digits[0::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+    digits = "".join(_DIGIT_GROUP.findall(text))
+    return len(digits) in _CARD_DIGITS and digits[-1] == check_digit(digits[:-1])
 
 
 def _is_phone(text: str) -> bool:

@@ -107,6 +107,14 @@ def test_masking_changes_only_personal_data(spark, tagger):
     assert sorted(map(tuple, actual.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_long_number_is_a_card_only_if_its_checksum_holds(tagger):
+    texts = ["parcel 4111111111111112 left", "paid by 4111111111111111 2031 today"]
+    assert [plain_spans(text) for text in texts] == [[], []]
+    parcel, (card, *_) = tagger.spans(texts)
+    assert parcel == []
+    assert (card.kind, card.start, card.exact) == ("card", 8, False) and card.stop >= 24
+
+
 def test_empty_tables(spark):
     untrained = pii.fit_tagger(starter_examples(spark, count=0))
     assert untrained.spans(["Mr. Quill, a@b.example", ""]) == [[("email", 11, 22, True)], []]
