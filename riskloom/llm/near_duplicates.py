@@ -14,7 +14,7 @@ from fractions import Fraction
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import named, over
+from riskloom.functions.sql import named, over, quoted
 from riskloom.llm.frames import counted_lookup_table, lookup_table, with_computed
 from riskloom.llm.signatures import ShingleSets, overlaps
 from riskloom.llm.words import records
@@ -67,7 +67,8 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share a kept id, one stays. Rows without an id all stay.
+    Of rows that share a kept id, one stays: that with the longest text, and then the last in text
+    order. Rows without an id all stay.
     """
     groups = group_near_duplicates(docs, **options)
     dropped = lookup_table(groups.where("NOT kept").select("doc_id"), "near-duplicates")
@@ -75,9 +76,12 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     counts = kept.where("doc_id IS NOT NULL").groupBy("doc_id").count()
     repeated, count = counted_scratch_table(counts.where("count > 1").select("doc_id"), "repeats")
     if count:
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        sharing = kept.join(repeated, "doc_id", "left_semi")
+        wrapped = sharing.selectExpr("doc_id", "text", "struct(*) AS whole")
+        longest = named(whole="max_by(whole, struct(length(text), text))")
+        once = wrapped.groupBy("doc_id").agg(*longest).select("whole.*")
         kept = kept.join(repeated, "doc_id", "left_anti").union(once)
-    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _copied_sets(signed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm import frames, near_duplicates, queries, queries_sql
-from riskloom.llm.near_duplicates import group_near_duplicates
+from riskloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from riskloom.llm.signatures import ShingleSets
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import awkward_rows, docs_of, prose, runs, spaced_words, text_of
@@ -71,6 +71,15 @@ def test_links_that_miss_the_hub_of_a_bucket_are_found(spark, monkeypatch, trial
     assert len(together) > 20 and sorted(map(tuple, actual)) == brute_force(together)
 
 
+def test_of_rows_that_share_an_id_the_longest_stays(spark):
+    staying = [(1, text_of(1, 40)), (2, "b"), (3, None), (None, "c"), (None, "c")]
+    going = [(1, None), (1, "short"), (2, "a"), (3, None), (4, text_of(1, 40))]
+    docs = docs_of(spark, going + staying).selectExpr("map('k', 1) AS `a.b`", "*")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == staying
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(docs_of(spark, [])).collect() == []
 
