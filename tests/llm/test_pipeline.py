@@ -4,6 +4,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from riskloom.errors import CheckpointError
 from riskloom.llm.queries import VOCABULARY_FILE
 from riskloom.sources.tables import write_table
 from tests.llm.corpus import docs_of, prose, text_of
@@ -29,7 +30,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     leak = (600, f"{text_of(600, 70)} {QUESTION}")
     private = (700, f"{text_of(700, 70)} jo@mail.example.com")
     docs = docs_of(spark, [*clean, *odd, *junk, *copies, leak, private])
-    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "1 AS `crawl.batch no`")
 
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -49,6 +50,31 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     assert {row.doc_id: row.token_ids for row in kept["bpe"]} == expected
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    docs_of(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{folder}/documents.parquet")
+    output, calls = f"{folder}/output", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise InterruptedError
+        return docs.where("doc_id < 3")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    assert [row.text for row in corpus_pipeline.run(spark, folder, output).collect()] == ["b"]
+    assert calls == ["first", "second", "second"]
+
+    docs_of(spark, []).write.parquet(f"{folder}/other/documents.parquet")
+    with pytest.raises(CheckpointError, match="was made from"):
+        corpus_pipeline.run(spark, f"{folder}/other", output)
+
+
 def test_an_empty_corpus(spark, folder):
     docs_of(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).select("doc_id", "token_ids").collect() == []
