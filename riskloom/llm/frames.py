@@ -18,6 +18,10 @@ from riskloom.sources.tables import counted_scratch_table
 SLICE_BYTES = 1 << 20
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 MOST_BROADCAST_ROWS = 1_000_000
+# The session setting, and the default here, for the size of a batch on its way to Python. A task
+# holds several copies of it, all outside the heap, so Spark's own 64 MB is too much for texts.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_ARROW_BATCH_BYTES = 2 * SLICE_BYTES
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -41,8 +45,11 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``fields`` that a kernel computes from the expression ``source``, row for row.
 
-    Only that expression leaves the JVM. Columns named like a field are replaced.
+    Only that expression leaves the JVM. Columns named like a field are replaced. A session that has
+    not chosen ``ARROW_BATCH_BYTES`` gets the default here.
     """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, DEFAULT_ARROW_BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -50,6 +57,9 @@ def with_computed(
         for batch in batches:
             for values in slices(batch):
                 yield kernel(values).cast(arrow_type)
+        # Workers are reused, and would otherwise stay as large as their hungriest task made them.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Catalyst would copy a projection into the filters above it, but runs a generator once.
     computed = F.inline(F.array(F.arrow_udf(compute, schema)(F.expr(source))))
