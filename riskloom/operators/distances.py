weekly_drift_monitor: sort narrow counts in small blocks

Symptom: The running totals behind exact drift spill on large stores, and need more memory with every week stored.
Evidence: Counts were pivoted to a column per week, and whole value ranges hashed onto the same task. On 0.08 GB the largest window task sorted 1.5 M of 6.9 M rows and held 285 MB.
Fix: Shuffle and sort the counts as they are, and widen only one block of at most 16,384 rows at a time. The number of sorting tasks follows the input's rows. The other exact drift queries share this code.
Effect: at 1 GB of input CPU 1145 -> 815 s, shuffle 3.99 -> 2.50 GB, spill 1.45 -> 0.00 GB, read 1.37 -> 1.62 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 1242 -> 671 MB; at 6 GB of input CPU 5512 -> 3802 s, shuffle 19.98 -> 13.83 GB, spill 9.92 -> 6.54 GB, read 7.88 -> 8.69 GB, longest task 71 -> 39 s, peak JVM execution memory of a task 1476 -> 1141 MB; with hot keys, at 1 GB of input CPU 1084 -> 754 s, shuffle 3.99 -> 2.50 GB, spill 1.42 -> 0.00 GB, read 1.37 -> 1.62 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 906 -> 671 MB.

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.sql import double, named, rows_of, struct, total, with_columns
-from riskloom.operators.ordered import in_ranges, with_preceding
+from riskloom.operators.ordered import in_ranges, sort_tasks, with_preceding
 from riskloom.sources.tables import small_table
 
 # The period under which the reference is kept beside the current periods, which count from 0.
@@ -65,7 +65,7 @@ def categorical_distances(reference: DataFrame, current: DataFrame) -> DataFrame
 def value_counts(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Save how many rows (``n``) have each non-null ``value`` or ``category`` of each ``feature``.
 
-    This is the only pass over the rows. Counts are per ``period``, and in blocks of values.
+    This is the only pass over the features. Counts are per ``period``, and in blocks of values.
     """
     cells = [
         struct(feature=f"'{name}'", value=f"double({name})", category="string(NULL)")
@@ -80,7 +80,8 @@ def value_counts(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[
         .groupBy("feature", "value", "category", "period")
         .agg(*named(n="count(*)"))
     )
-    return in_ranges(counts, "feature", "value", "category")
+    tasks = sort_tasks(rows.sparkSession, rows.count() * len(numeric))
+    return in_ranges(counts, "feature", "value", "category", tasks=tasks, cut_by="value")
 
 
 def profile(counts: DataFrame) -> dict[tuple[int, str], Row]:
@@ -97,7 +98,8 @@ def numeric_distances(counts: DataFrame, profiles: Mapping[tuple[int, str], Row]
     ``distance`` is the Wasserstein-1 distance in units of the reference's standard deviation, and
     ``ks`` the greatest gap between the two distribution functions. An empty side gives no row.
 
-    Each period is a column of counts beside the reference's, so one ordered pass serves them all.
+    Each period has a running total beside the reference's, so one ordered pass serves them all.
+    The counts are shuffled and sorted as they are; only the block in hand has a column per period.
     """
     periods = sorted({REFERENCE, 0, *(period for period, _ in profiles)})
     sides = {period: f"side{number}" for number, period in enumerate(periods)}
@@ -111,18 +113,24 @@ def numeric_distances(counts: DataFrame, profiles: Mapping[tuple[int, str], Row]
     layout = {"feature": "string", "mean": "double"}
     layout |= {f"{side}_size": "bigint" for side in sides.values()}
 
-    values = (
-        counts.where("value IS NOT NULL")
-        .groupBy("feature", "block", "value")
-        .agg(*named(**{side: total("n", f"period = {period}") for period, side in sides.items()}))
+    weights = {side: f"if(period = {period}, n, 0)" for period, side in sides.items()}
+    numbers = sum(row.size for row in profiles.values() if row.mean is not None)
+    steps = with_preceding(
+        counts.where("value IS NOT NULL"),
+        keys=["feature"],
+        order="value",
+        block="block",
+        sums={f"{side}_below": weight for side, weight in weights.items()},
+        lags={"previous": "value"},
+        tasks=sort_tasks(counts.sparkSession, numbers),
     )
-    below = {f"{side}_below": side for side in sides.values()}
-    steps = with_preceding(values, ["feature"], "value", "block", below, lags={"previous": "value"})
-    spread = f"sqrt(sum({known} / {known}_size * pow(value - mean, 2)))"
+    spread = f"sqrt(sum({weights[known]} / {known}_size * pow(value - mean, 2)))"
     measures = {}
     for period in periods[1:]:
         side = sides[period]
-        gap = f"abs({known}_below / {known}_size - {side}_below / {side}_size)"
+        difference = f"{known}_below / {known}_size - {side}_below / {side}_size"
+        # A value has a row per period; only the first has totals of the smaller values alone.
+        gap = f"if(value <=> previous, NULL, abs({difference}))"
         area = f"sum({gap} * coalesce(value - previous, 0))"
         distance = f"{area} / greatest({spread}, {double(SMALLEST_SCALE)})"
         measures[side] = struct(period=str(period), distance=distance, ks=f"max({gap})")

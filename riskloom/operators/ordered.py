@@ -8,17 +8,29 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import double, named, over, rows_of, struct, with_columns
 from riskloom.sources.tables import scratch_table
-from riskloom.sources.workspace import shuffle_width
+from riskloom.sources.workspace import shuffle_width, task_slots
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 MERGED_ROWS = 5_000_000
 # The rank error of the sketch that brackets an exact quantile is one part in this many.
 BRACKET_ACCURACY = 2000
+# Sorting this many narrow rows takes a task about 100 MB.
+SORTED_ROWS = 1_000_000
+# A window buffers a whole block. Blocks this small also hash evenly over the tasks.
+BLOCK_ROWS = 16_384
+
+
+def sort_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks sort this many narrow rows in memory, with no core idle.
+
+    Adaptive execution goes by compressed bytes, which understate such rows about tenfold.
+    """
+    return max(math.ceil(rows / SORTED_ROWS), task_slots(spark))
 
 
 def with_preceding(
@@ -29,11 +41,15 @@ def with_preceding(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     lags: Mapping[str, str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the earlier rows of each row's group, and values of the row before.
 
     ``block`` cuts the group: it must not fall as ``order`` rises. Neither it, the keys nor lagged
     values may be null. A group's first row gets sums of 0, and nulls otherwise.
+
+    Given a number of ``tasks``, these sort the rows before any expression is evaluated, so that the
+    sort does not carry a column for each sum. ``order`` must then be the name of one column.
     """
     sums, maxima, lags = sums or {}, maxima or {}, lags or {}
     kinds = {"sum": sums, "max": maxima, "last": lags}
@@ -49,6 +65,8 @@ def with_preceding(
         *block_keys,
         *(f"{kind}({name}) {in_group} AS _carried_{name}" for name, kind, _ in aggregates),
     )
+    if tasks:
+        blocked = blocked.repartition(tasks, *block_keys).sortWithinPartitions(*block_keys, order)
     local = blocked.selectExpr(
         "*", *(f"{kind}({sql}) {in_block} AS {name}" for name, kind, sql in aggregates)
     )
@@ -60,10 +78,20 @@ def with_preceding(
     )
 
 
-def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Save the rows with a ``block`` for :func:`with_preceding`: ranges of about equal size."""
-    ranged = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS block")
-    return scratch_table(ranged, "ranges")
+def in_ranges(
+    rows: DataFrame, *order: Column | str, tasks: int | None = None, cut_by: str | None = None
+) -> DataFrame:
+    """Save the rows with a ``block`` for :func:`with_preceding`: ranges of about equal size.
+
+    ``tasks`` is the number of ranges, by default the session's. Given ``cut_by``, the column that
+    orders the rows of a group, each range is cut further into blocks of at most ``BLOCK_ROWS``.
+    """
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    block = "spark_partition_id()"
+    if cut_by:
+        ranged = ranged.sortWithinPartitions(cut_by)
+        block = f"monotonically_increasing_id() div {BLOCK_ROWS}"
+    return scratch_table(ranged.selectExpr("*", f"{block} AS block"), "ranges")
 
 
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
